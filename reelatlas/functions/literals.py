@@ -1,0 +1,16 @@
+"""Model-sized constants inside expressions."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list, data_type: str) -> Column:
+    """A list of numbers, strings or dicts as one typed literal.
+
+    ``lit`` builds an expression per element; this is folded into a single value when the plan is optimised.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type)

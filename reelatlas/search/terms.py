@@ -1,0 +1,73 @@
+"""An inverted index for sparse vectors of length 1 or 0, in which each term is a cell.
+
+A candidate that shares with a query only terms of total squared weight m has a cosine of at most sqrt(m). A query that
+needs a higher cosine can therefore skip those terms, and it picks its lightest and most widespread ones (prefix
+filtering: Bayardo, Ma and Srikant, Scaling Up All Pairs Similarity Search, WWW 2007).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelatlas.functions.literals import constant
+from reelatlas.functions.vectors import has_terms
+from reelatlas.settings import MAX_VOCABULARY_SIZE
+from reelatlas.sources.tables import collect_settings
+
+# The cell of the candidates that can be neighbours without sharing a term.
+NO_TERM = -1
+# The first, cheap look files each candidate under this many of its most telling terms.
+_HOME_TERMS = 3
+
+
+class TermIndex:
+    """Assigns the rows of a search to term cells."""
+
+    def __init__(self, candidates: DataFrame) -> None:
+        self._candidates = candidates
+        counts = candidates.select(F.explode("vector.indices").alias("term")).groupBy("term").count()
+        lengths = dict(collect_settings(counts, MAX_VOCABULARY_SIZE, "terms"))
+        self._lengths = [lengths.get(term) for term in range(max(lengths, default=0) + 1)]
+
+    def home_cells(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Queries and candidates under their most telling terms only: few pairs, and mostly close ones."""
+        telling_first = F.reverse(self._least_telling_first()["term"])
+        return (
+            _in_cells(queries, F.slice(telling_first, 1, 1)),
+            _in_cells(self._candidates, F.slice(telling_first, 1, _HOME_TERMS)),
+        )
+
+    def members(self, fillers: DataFrame) -> DataFrame:
+        """Every candidate under each of its terms, and ``fillers`` under ``NO_TERM``."""
+        return _in_cells(self._candidates, F.col("vector.indices")).union(_in_cells(fillers, F.lit([NO_TERM])))
+
+    def cells_in_reach(self, queries: DataFrame) -> DataFrame:
+        """Each query in cells that together hold every candidate within its ``reach``."""
+        reach, terms = F.col("reach"), F.col("terms")
+        least_cosine = F.greatest(1 - reach * reach / 2 - 1e-8, F.lit(0.0))
+
+        def skip(state: Column, entry: Column) -> Column:
+            spare = state.spare - entry.mass
+            return F.struct(spare.alias("spare"), (state.skipped + (spare > 0).cast("int")).alias("skipped"))
+
+        start = F.struct((least_cosine * least_cosine).alias("spare"), F.lit(0).alias("skipped"))
+        needed = F.slice(terms["term"], F.aggregate(terms, start, skip)["skipped"] + 1, F.size(terms))
+        # Without a shared term, two vectors are at least 1 apart unless both are zero.
+        cells = F.when((reach >= 1) | ~has_terms(), F.array_append(needed, NO_TERM)).otherwise(needed)
+        return _in_cells(queries.withColumn("terms", self._least_telling_first()), cells).drop("terms")
+
+    def _least_telling_first(self) -> Column:
+        """A vector's terms that some candidate holds, ordered by squared weight per holder."""
+        lengths = constant(self._lengths, "array<bigint>")
+
+        def rate(term: Column, weight: Column) -> Column:
+            mass = weight * weight
+            return F.struct((mass / F.get(lengths, term)).alias("gain"), term.alias("term"), mass.alias("mass"))
+
+        rated = F.zip_with("vector.indices", "vector.weights", rate)
+        return F.sort_array(F.filter(rated, lambda entry: entry.gain.isNotNull()))
+
+
+def _in_cells(rows: DataFrame, terms: Column) -> DataFrame:
+    return rows.withColumn("cell", F.explode(terms.cast("array<bigint>")))
