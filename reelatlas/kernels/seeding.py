@@ -25,7 +25,7 @@ def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterati
         shares = np.zeros((len(centres), len(points)), points.dtype)
         shares[squared_distances(centres, points).argmin(axis=0), np.arange(len(points))] = weights
         mass = shares.sum(axis=1, keepdims=True)
-        moved = np.divide(shares @ points, mass, out=centres.copy(), where=mass > 0)
+        moved = np.where(mass > 0, (shares / np.where(mass > 0, mass, 1)) @ points, centres)
         if np.array_equal(moved, centres):
             break
         centres = moved

@@ -15,7 +15,7 @@ from reelatlas.functions.vectors import entries
 from reelatlas.operators.grouping import top_per_key
 from reelatlas.operators.tfidf import TextModel
 from reelatlas.settings import POPULAR, RECENT
-from reelatlas.sources.tables import MAX_CENTRES, collect_settings, model_table
+from reelatlas.sources.tables import MAX_CENTRES, centres_table, collect_settings, model_table
 
 # What a chart needs: position, colour (cluster), symbol (category) and the hover text.
 COLUMNS = ("film_id", "title", "release_date", "vote_average", "category", "x", "y", "cluster")
@@ -57,21 +57,16 @@ def silhouettes(chart: DataFrame) -> DataFrame:
 def profiles(chart: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Every cluster's size, mix of feeds, rating, release span, most central film and radius."""
     central = F.struct(F.col("film_id").alias("central_id"), F.col("title").alias("central_title"))
-    # One row of nulls per centre keeps the clusters without films.
-    placeholders = model_table(chart.sparkSession, [[centre.cluster] for centre in centres], "cluster bigint")
-    described = (
-        chart.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("cluster")
-        .agg(
-            *_category_counts(),
-            F.avg(F.when(is_finite(F.col("vote_average")), F.col("vote_average"))).alias("mean_rating"),
-            F.min("release_date").alias("first_release"),
-            F.max("release_date").alias("last_release"),
-            F.min_by(central, F.struct("centre.distance", "film_id")).alias("central"),
-            F.max("centre.distance").alias("radius"),
-        )
+    described = chart.groupBy("cluster").agg(
+        *_category_counts(),
+        F.avg(F.when(is_finite(F.col("vote_average")), F.col("vote_average"))).alias("mean_rating"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
+        F.min_by(central, F.struct("centre.distance", "film_id")).alias("central"),
+        F.max("centre.distance").alias("radius"),
     )
-    return described.select(*described.columns[:-2], "central.*", "radius")
+    every_cluster = centres_table(chart.sparkSession, centres).join(described, "cluster", "left")
+    return every_cluster.fillna(0, ["n_popular", "n_recent"]).select(*described.columns[:-2], "central.*", "radius")
 
 
 def top_terms(chart: DataFrame, vectors: DataFrame, model: TextModel, limit: int) -> DataFrame:

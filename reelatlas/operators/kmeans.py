@@ -20,6 +20,7 @@ from reelatlas.functions.geometry import Centre, nearest_centre, squared_distanc
 from reelatlas.functions.ordering import uniform_draw
 from reelatlas.functions.vectors import digest, has_terms
 from reelatlas.kernels.arrays import to_matrix, values
+from reelatlas.kernels.distances import squared_distances
 from reelatlas.kernels.moments import label_vectors, partial_cluster_sums
 from reelatlas.kernels.seeding import farthest_point, seed_centres
 from reelatlas.operators.grouping import lookup_join
@@ -121,15 +122,20 @@ def _numbered(positions: np.ndarray) -> list[Centre]:
 
 
 def _map_sample(spots: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that favours points far from a rough clustering, so that no costly outlier is missed."""
+    """A weighted sample that misses no costly outlier.
+
+    A plain sample gives a rough clustering. The second favours points far from its centres or in its small clusters.
+    """
     rows, size = spots.withColumn("vector", F.array("x", "y")), max(SAMPLE_ROWS, 2 * k)
     sample, weights = _priority_sample(rows, F.col("copies"), size, 2, seed)
     if len(sample) < size:
         return sample, weights
-    rough = seed_centres(sample, weights, k, seed)
-    typical = np.average(np.square(sample[:, None] - rough).sum(axis=2).min(axis=1), weights=weights)
-    cost = F.pow(nearest_centre(_numbered(rough))["distance"], 2)
-    return _priority_sample(rows, F.col("copies") * (cost + float(typical)), size, 2, seed + 1)
+    rough = _numbered(seed_centres(sample, weights, k, seed))
+    costs = squared_distances(sample, np.array(rough)[:, 1:])
+    sizes = np.bincount(costs.argmin(axis=1), weights, k)
+    floors = constant((weights @ costs.min(axis=1) / k / np.maximum(sizes, 1)).tolist(), "array<double>")
+    importance = F.col("copies") * (F.pow("centre.distance", 2) + floors[F.col("cluster").cast("int")])
+    return _priority_sample(with_nearest_centre(rows, rough), importance, size, 2, seed + 1)
 
 
 def _priority_sample(rows: DataFrame, importance: Column, size: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,19 +13,14 @@ from reelatlas.operators.points import unusable_points, usable_points
 from reelatlas.plans.charts import stored_points
 from reelatlas.plans.graph import stored_vectors
 from reelatlas.settings import YEAR_END, Settings
-from reelatlas.sources.tables import collect_centres, model_table, read_centres, read_table
+from reelatlas.sources.tables import CENTRES_SCHEMA, centres_table, collect_centres, model_table, read_centres, read_table
 from reelatlas.sources.workspace import Workspace
 
-CENTRES_SCHEMA = "cluster bigint, x double, y double"
-
 
 def stage_centres(workspace: Workspace, points: DataFrame, settings: Settings) -> list[Centre]:
     """Fit and publish ``centres``, with which further points can be labelled without refitting."""
-
-    def fit() -> DataFrame:
-        return model_table(workspace.spark, kmeans.fit_map_centres(points, settings), CENTRES_SCHEMA)
-
-    return collect_centres(workspace.stage("centres", fit))
+    stored = workspace.stage("centres", lambda: centres_table(workspace.spark, kmeans.fit_map_centres(points, settings)))
+    return collect_centres(stored)
 
 
 def cluster_map_points(

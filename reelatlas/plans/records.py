@@ -43,12 +43,12 @@ def upsert_films(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     table = workspace.merged_table("films", records.latest_per_film)
     if table.latest() is None:
         table.replace(records.as_oldest_records(films).withColumn("action", F.lit("unchanged")))
-    for batch in _landing_batches(log, batches):
+    for batch in landing_batches(log, batches):
         table.merge(records.film_changes(films, batch))
     return table.compact().select("film_id", *records.STATE, F.col("fetched_at").alias("updated_at"), "action")
 
 
-def _landing_batches(log: DataFrame, batches: int) -> Iterator[DataFrame]:
+def landing_batches(log: DataFrame, batches: int) -> Iterator[DataFrame]:
     """The log cut into spans of whole days, oldest first, by filters that reach the scan."""
 
     def landed_before(day: date) -> Column:

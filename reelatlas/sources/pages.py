@@ -9,16 +9,13 @@ from reelatlas.sources.tables import require_columns
 
 OK = "ok"
 
-# The declared fields of a film record. Others are ignored, and absent ones read as null.
-RECORD_FIELDS = {
-    "id": "bigint",
-    "title": "string",
-    "overview": "string",
-    "release_date": "string",
-    "vote_average": "double",
-    "vote_count": "bigint",
-}
-RECORD_SCHEMA = f"struct<{','.join(f'{name}:{kind}' for name, kind in RECORD_FIELDS.items())}>"
+# The declared fields of a page and of its records. Others are ignored, and absent ones read as null.
+PAGE_HEADER_SCHEMA = "struct<page:int,total_pages:int,total_results:bigint>"
+_RECORD_FIELDS = "id:bigint,title:string,overview:string,release_date:string,vote_average:double,vote_count:bigint"
+RECORD_SCHEMA = f"struct<{_RECORD_FIELDS}>"
+WHOLE_RECORD_SCHEMA = f"struct<{_RECORD_FIELDS},popularity:double,genre_ids:array<int>,original_language:string>"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,15 +41,19 @@ def decode_responses(responses: DataFrame, record_schema: str = RECORD_SCHEMA) -
     # Spark's parser stops after the first value and would accept anything behind it. So the body is parsed as the
     # first element of an array, and is one complete value exactly if a seal turns up as the second.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]')))
-    parsed = responses.select("*", _evaluated_once(sealed).alias("sealed"))
+    sealed = F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]'))
+    parsed = responses.select("*", _evaluated_once(F.try_parse_json(sealed)).alias("sealed"))
+    # A variant cannot hold an object that repeats a name, so what it rejects gets a second, plain parse.
+    second = F.coalesce(
+        F.try_variant_get("sealed", "$[1]", "string"), F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1)
+    )
 
     results = F.try_variant_get("sealed", "$[0].results", f"array<{record_schema}>")
     decoded = parsed.select("*", _evaluated_once(results).alias("results"))
     verdict = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(~F.try_variant_get("sealed", "$[1]", "string").eqNullSafe(seal), "not_json")
+        .when(~second.eqNullSafe(seal), "not_json")
         .when(F.col("results").isNull(), "no_results")
         .otherwise(OK)
     )

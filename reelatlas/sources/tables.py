@@ -31,6 +31,8 @@ STREAM_SCHEMAS = {
 MAX_STOP_WORDS = 20_000
 MAX_CENTRES = 4096
 
+CENTRES_SCHEMA = "cluster bigint, x double, y double"
+
 _SPLIT_BYTES = 128 << 20
 
 
@@ -90,6 +92,11 @@ def collect_centres(centres: DataFrame) -> list[Centre]:
     return sorted(Centre(*row) for row in collect_settings(centres.select(*Centre._fields), MAX_CENTRES, "centres"))
 
 
+def centres_table(spark: SparkSession, centres: Iterable[Centre]) -> DataFrame:
+    """The reverse of ``collect_centres``."""
+    return model_table(spark, centres, CENTRES_SCHEMA)
+
+
 def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table of settings; more than ``limit`` is an error."""
     found = rows.take(limit + 1)

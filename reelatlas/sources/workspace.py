@@ -37,6 +37,10 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> Workspace:
+        """A workspace in a subfolder, for a part of the job that has stages of its own."""
+        return Workspace(self.spark, self.path(name), self._fingerprint)
+
     def table(self, name: str, file_format: str = "parquet") -> OutputTable:
         return OutputTable(self.spark, self.path(name), file_format)
 

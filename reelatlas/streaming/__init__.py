@@ -1 +1,21 @@
-"""Structured Streaming jobs that keep tables current while input files arrive."""
+"""Structured Streaming jobs that keep tables current while input files arrive.
+
+Given the same ``out_dir``, a job goes on from where it stopped, without losing or doubling rows.
+"""
+
+from reelatlas.streaming.lookups import stream_answer_lookups, stream_daily_lookups
+from reelatlas.streaming.maps import refresh_map_incrementally
+from reelatlas.streaming.pages import stream_catalog_from_pages
+from reelatlas.streaming.records import stream_film_vectors, stream_popular_feed, stream_vocabulary
+from reelatlas.streaming.runner import Pace
+
+__all__ = [
+    "Pace",
+    "refresh_map_incrementally",
+    "stream_answer_lookups",
+    "stream_catalog_from_pages",
+    "stream_daily_lookups",
+    "stream_film_vectors",
+    "stream_popular_feed",
+    "stream_vocabulary",
+]

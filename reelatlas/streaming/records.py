@@ -13,19 +13,17 @@ from reelatlas.functions.ordering import highest_first
 from reelatlas.operators.feeds import has_enough_votes
 from reelatlas.operators.grouping import top_rows
 from reelatlas.operators.records import READ_ORDER, latest_per_film, with_film
-from reelatlas.operators.tfidf import TextModel, term_totals
+from reelatlas.operators.tfidf import TextModel
 from reelatlas.plans.text import vocabulary_idf
 from reelatlas.settings import YEAR_END, Settings
-from reelatlas.sources.outputs import MergedTable
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import read_stop_words
 from reelatlas.sources.workspace import Workspace
+from reelatlas.streaming.corpus import RunningCorpus
 from reelatlas.streaming.runner import Pace, run_stream
 
 # The ranking is kept this many times longer than it is shown, so that a film which drops out is replaced cheaply.
 _RESERVE = 10
-# No token is empty, so this term is free to count the films.
-_EVERY_FILM = ""
 
 
 def stream_popular_feed(
@@ -36,7 +34,8 @@ def stream_popular_feed(
     Only the ``leaders`` and the films of the batch are ranked again. All ``films`` are, if too few leaders remain.
     """
     workspace = Workspace(spark, out_dir)
-    films, leaders = workspace.merged_table("films", latest_per_film), workspace.table("leaders")
+    films = workspace.merged_table("films", latest_per_film)
+    leaders, ranking = workspace.table("leaders"), workspace.table("ranking")
     shown = ["title", "vote_average", "vote_count", "fetched_at"]
     order = [highest_first("vote_average"), "film_id"]
 
@@ -58,7 +57,6 @@ def stream_popular_feed(
         ranked = leaders.replace(top_rows(contenders, order, _RESERVE * settings.feed_length, "feed_rank"), batch_id)
         ranking.replace(ranked.where(F.col("feed_rank") <= settings.feed_length).select("film_id", "feed_rank", *shown))
 
-    ranking = workspace.table("ranking")
     run_stream(workspace, data_dir, "feed_records", handle, pace)
     return ranking.read()
 
@@ -66,26 +64,14 @@ def stream_popular_feed(
 def stream_vocabulary(
     spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Publish the text model as ``vocabulary`` after each batch, while films appear and overviews are edited.
-
-    Only overviews that changed are split into words: the new text is added to ``term_totals``, the old subtracted.
-    """
+    """Publish the text model as ``vocabulary`` after each batch, while films appear and overviews are edited."""
     workspace = Workspace(spark, out_dir)
-    stop_words = read_stop_words(spark, data_dir, settings.stop_languages)
-    texts = workspace.merged_table("overviews", latest_per_film)
-    totals = workspace.merged_table("term_totals", _add_up_totals)
+    corpus = RunningCorpus(workspace, read_stop_words(spark, data_dir, settings.stop_languages))
     vocabulary = workspace.table("vocabulary")
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        arrived = materialize(latest_per_film(records.select("film_id", "overview", *READ_ORDER)))
-        # The totals go first: they are worked out against the texts as they stood before this batch.
-        if not totals.has_merged(batch_id):
-            totals.merge(_change_in_totals(arrived, texts, stop_words), batch_id)
-        texts.merge(arrived, batch_id)
-
-        current, is_count = totals.read(), F.col("term") == _EVERY_FILM
-        n_films = current.where(is_count).agg(F.sum("doc_freq")).first()[0] or 0
-        vocabulary.replace(TextModel.from_totals(current.where(~is_count), n_films, settings.max_terms).vocabulary)
+        corpus.merge(records.select("film_id", "overview", *READ_ORDER), batch_id)
+        vocabulary.replace(corpus.fit_model(settings.max_terms).vocabulary, batch_id)
 
     run_stream(workspace, data_dir, "feed_records", handle, pace)
     return vocabulary.read()
@@ -107,24 +93,3 @@ def stream_film_vectors(
 
     run_stream(workspace, data_dir, "feed_records", handle, pace)
     return model.term_weights(vectors.read())
-
-
-def _add_up_totals(totals: DataFrame) -> DataFrame:
-    sums = totals.groupBy("term").agg(F.sum("total").alias("total"), F.sum("doc_freq").alias("doc_freq"))
-    return sums.where((F.col("total") != 0) | (F.col("doc_freq") != 0))
-
-
-def _change_in_totals(arrived: DataFrame, texts: MergedTable, stop_words: list[str]) -> DataFrame:
-    """What the latest records of a batch add to and take from each term's totals."""
-    stored = texts.rows_for(arrived.select("film_id")) if texts.latest() else arrived.limit(0)
-    old = stored.select("film_id", F.col("overview").alias("old_overview"), F.struct(*READ_ORDER).alias("old_order"))
-    is_new = F.col("old_order").isNull()
-    is_edit = (F.struct(*READ_ORDER) > F.col("old_order")) & ~F.col("overview").eqNullSafe(F.col("old_overview"))
-    changes = materialize(arrived.join(old, "film_id", "left").where(is_new | is_edit))
-
-    removed = term_totals(changes.select(F.col("old_overview").alias("overview")), stop_words)
-    return (
-        term_totals(changes, stop_words)
-        .union(removed.select("term", -F.col("total"), -F.col("doc_freq")))
-        .union(changes.where(is_new).select(F.lit(_EVERY_FILM), F.lit(0), F.lit(1)))
-    )
