@@ -8,8 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelatlas.functions.literals import constant
-
 # Distances and weights are compared at this precision, so that floating-point noise decides no tie.
 DECIMALS = 9
 
@@ -33,14 +31,14 @@ def squared_distance_to(x: Column | float, y: Column | float) -> Column:
     return across * across + up * up
 
 
-def nearest_centre(centres: Sequence[Centre]) -> Column:
-    """``struct<distance, cluster, x, y>`` of the centre nearest the row; the lowest cluster wins ties."""
-    scale = 10.0**DECIMALS
-
-    def measure(centre: Column) -> Column:
-        # rint stays in floating point, where round would go through BigDecimal for every centre.
-        distance = F.rint(F.sqrt(squared_distance_to(centre.x, centre.y)) * scale) / scale
-        return F.struct(distance.alias("distance"), *(centre[name].alias(name) for name in Centre._fields))
+def distances_to(centres: Sequence[Centre]) -> Column:
+    """The array of rounded distances from the row's ``x`` and ``y`` to each centre.
 
-    known = constant([centre._asdict() for centre in centres], "array<struct<cluster:bigint,x:double,y:double>>")
-    return F.array_min(F.transform(known, measure))
+    One term per centre keeps this in generated code, which a higher-order function would leave, and ``rint`` stays in
+    floating point, where ``round`` would go through BigDecimal.
+    """
+    terms = (
+        f"rint(sqrt(pow(x - {centre.x!r}D, 2) + pow(y - {centre.y!r}D, 2)) * 1e{DECIMALS}) / 1e{DECIMALS}"
+        for centre in centres
+    )
+    return F.expr(f"array({', '.join(terms)})").cast("array<double>")

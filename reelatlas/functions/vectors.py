@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPARSE_VECTOR = "struct<indices:array<int>,weights:array<double>>"
+from reelatlas.functions.expressions import let
 
 
 def array_sum(numbers: Column) -> Column:
@@ -17,6 +17,24 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def tally(values: Column) -> Column:
+    """The distinct values of an array in ascending order, each in a struct with the number of its occurrences."""
+
+    def runs(ordered: Column) -> Column:
+        def run_end(value: Column, place: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, place + 1)), place)
+
+        def with_lengths(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                return F.struct(ordered[end], (end - F.coalesce(F.get(ends, number - 1), F.lit(-1))).cast("bigint"))
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(ordered, run_end)), with_lengths)
+
+    return let(F.sort_array(values), runs)
+
+
 def has_terms() -> Column:
     """Whether the sparse vector is not zero."""
     return F.size("vector.indices") > 0

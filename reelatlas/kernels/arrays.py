@@ -37,13 +37,19 @@ def to_matrix(vectors: Vectors, width: int, dtype: type = np.float64) -> np.ndar
     vectors = _in_one_piece(vectors)
     if not is_sparse(vectors):
         return vectors.flatten().to_numpy().reshape(len(vectors), width).astype(dtype, copy=False)
-    indices = vectors.field("indices")
-    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
+    rows, indices, weights = sparse_entries(vectors)
     matrix = np.zeros((len(vectors), width), dtype)
-    matrix[rows, indices.flatten().to_numpy()] = vectors.field("weights").flatten().to_numpy()
+    matrix[rows, indices] = weights
     return matrix
 
 
+def sparse_entries(vectors: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the index and the weight of every entry of sparse vectors, in order."""
+    indices, weights = _in_one_piece(vectors).flatten()
+    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
+    return rows, indices.flatten().to_numpy(), weights.flatten().to_numpy()
+
+
 def from_matrix(matrix: np.ndarray, sparse: bool = False) -> pa.Array:
     """The rows of a matrix as sparse or dense vectors."""
     kept = matrix != 0 if sparse else np.ones(matrix.shape, bool)

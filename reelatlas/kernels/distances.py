@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 
-from reelatlas.kernels.arrays import is_sparse, slices, to_matrix, values, width_of
+from reelatlas.kernels.arrays import MATRIX_ENTRIES, Vectors, is_sparse, slices, sparse_entries, to_matrix, values, width_of
 
 # Distances are compared in whole steps of 1e-9, so that floating-point noise decides no tie.
 STEPS_PER_UNIT = 1e9
@@ -15,6 +17,7 @@ STEPS_PER_UNIT = 1e9
 _DIRECT_WIDTH = 4
 # Single-precision squared distances between unit vectors that differ by less than this count as tied.
 _TIE_TOLERANCE = 2e-6
+_NEAR = 1e-3
 
 _HITS = pa.schema(
     {"src": pa.int64(), "dst": pa.int64(), "neighbour_rank": pa.int32(), "distance": pa.float64(), "tie": pa.float64()}
@@ -26,11 +29,8 @@ _COUNTS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "closer": pa.int64()}
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The matrix of squared Euclidean distances between the rows of two matrices."""
     if left.shape[1] <= _DIRECT_WIDTH:
-        squared = np.zeros((len(left), len(right)), left.dtype)
-        for axis in range(left.shape[1]):
-            difference = np.subtract.outer(left[:, axis], np.ascontiguousarray(right[:, axis]))
-            squared += np.square(difference, out=difference)
-        return squared
+        differences = (np.subtract.outer(own, other) for own, other in zip(left.T, np.ascontiguousarray(right.T)))
+        return reduce(iadd, (np.square(difference, out=difference) for difference in differences))
     squared = (-2 * left) @ right.T
     squared += _squared_lengths(right)
     squared += _squared_lengths(left)[:, None]
@@ -104,10 +104,12 @@ def _screen(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[pa.Table,
     right = to_matrix(candidates["vector"], width, dtype)
     unit_error = 0.0 if width <= _DIRECT_WIDTH else (width + 8) * float(np.finfo(dtype).eps)
     longest = _squared_lengths(right).max()
-    for part in slices(queries, max(len(candidates), width)):
+    groups = values(candidates, "group")
+    # A matrix product gains from large slices, while direct differences want slices that fit the processor's cache.
+    for part in slices(queries, max(len(candidates), width) * (16 if width <= _DIRECT_WIDTH else 1)):
         left = to_matrix(part["vector"], width, dtype)
         squared = squared_distances(left, right)
-        squared[values(part, "group")[:, None] == values(candidates, "group")] = np.inf
+        squared[values(part, "group")[:, None] == groups] = np.inf
         yield part, squared, unit_error * (_squared_lengths(left).astype(np.float64) + longest)
 
 
@@ -117,17 +119,29 @@ def _kth(squared: np.ndarray, k: int) -> np.ndarray:
     return squared.min(axis=1) if k == 1 else np.partition(squared, k - 1, axis=1)[:, k - 1]
 
 
-def _measure(left: pa.Array, left_rows: np.ndarray, right: pa.Array, right_rows: np.ndarray) -> np.ndarray:
-    """Rounded distances of the given pairs from their coordinate differences, so equal vectors are exactly 0 apart."""
+def _measure(left: Vectors, left_rows: np.ndarray, right: Vectors, right_rows: np.ndarray) -> np.ndarray:
+    """Rounded distances of the given pairs in double precision: the same both ways, and exactly 0 for equal vectors."""
     width = width_of(left, right)
-    lengths = [np.empty(0)]
-    for pairs in slices(pa.table({"left": left_rows, "right": right_rows}), 32 * width):
-        difference = to_matrix(left.take(pairs["left"]), width) - to_matrix(right.take(pairs["right"]), width)
-        lengths.append(np.sqrt(_squared_lengths(difference)))
-    fraction, whole = np.modf(np.concatenate(lengths))
-    steps = np.floor(fraction * STEPS_PER_UNIT + 0.5)
-    # Beyond 2 ** 23 a double has no ninth decimal to round.
-    return np.where(whole < 2**23, (whole * STEPS_PER_UNIT + steps) / STEPS_PER_UNIT, whole + fraction)
+    matrix, squared = to_matrix(left, width), np.zeros(len(left_rows))
+    if is_sparse(left):
+        rows, _, weights = sparse_entries(left)
+        own = np.bincount(rows, weights * weights, len(left))
+        for pairs in _runs(np.arange(len(squared)), width):
+            pair, index, weight = sparse_entries(right.take(right_rows[pairs]))
+            dots = np.bincount(pair, weight * matrix[left_rows[pairs][pair], index], len(pairs))
+            squared[pairs] = own[left_rows[pairs]] + np.bincount(pair, weight * weight, len(pairs)) - 2 * dots
+    # That difference loses its digits for near pairs, so those and all dense pairs are subtracted axis by axis.
+    for pairs in _runs(np.flatnonzero(squared < _NEAR), 16 * width):
+        squared[pairs] = _squared_lengths(matrix[left_rows[pairs]] - to_matrix(right.take(right_rows[pairs]), width))
+
+    distance = np.sqrt(squared)
+    # Beyond 2 ** 22 a double has no ninth decimal to round.
+    return np.where(distance < 2**22, np.floor(distance * STEPS_PER_UNIT + 0.5) / STEPS_PER_UNIT, distance)
+
+
+def _runs(pairs: np.ndarray, entries_per_pair: int) -> Iterator[np.ndarray]:
+    step = max(1, MATRIX_ENTRIES // entries_per_pair)
+    return (pairs[start : start + step] for start in range(0, len(pairs), step))
 
 
 def _squared_lengths(matrix: np.ndarray) -> np.ndarray:

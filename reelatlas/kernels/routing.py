@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from reelatlas.kernels.arrays import from_matrix, is_sparse, slices, to_matrix, values, width_of
+from reelatlas.kernels.arrays import from_matrix, is_sparse, rebatch, slices, to_matrix, values, width_of
 from reelatlas.kernels.distances import squared_distances, with_margin
 from reelatlas.kernels.seeding import settle
 
@@ -30,17 +32,24 @@ def fit_pivots(sample: pa.Table, rows_per_pivot: float) -> pa.Table:
     return pa.table({"cell": cell, "id": child, "vector": from_matrix(pivots, sparse)})
 
 
+def route_batches(
+    batches: Iterable[pa.RecordBatch], kernel: Callable[[pa.Table, pa.Table], pa.Table], children: pa.Table, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Apply one of the routing functions below to a task's batches, about ``rows`` at a time."""
+    for table in rebatch(batches, rows):
+        yield from kernel(table, children).to_batches()
+
+
 def to_nearest_children(rows: pa.Table, children: pa.Table, beam: int) -> pa.Table:
     """Each row once for each of the ``beam`` children with the nearest pivots, with the squared distance ``gap``."""
     if not len(rows) or not len(children):
         return _moved(rows, values(rows, "cell") * MAX_CHILDREN, np.zeros(len(rows)))
     width = width_of(rows["vector"], children["vector"])
-    dtype = np.float32 if is_sparse(rows["vector"]) else np.float64
     children = children.sort_by("id")
-    pivots = to_matrix(children["vector"], width, dtype)
+    pivots = to_matrix(children["vector"], width)
     moved = []
-    for part in slices(rows.sort_by("id"), max(len(children), width)):
-        gaps = squared_distances(to_matrix(part["vector"], width, dtype), pivots)
+    for part in slices(rows, max(len(children), width)):
+        gaps = squared_distances(to_matrix(part["vector"], width), pivots)
         gaps[_own_group_only(part, children)] = np.inf
         nearest = gaps.argmin(axis=1)[:, None] if beam == 1 else gaps.argsort(axis=1, kind="stable")[:, :beam]
         row, child = np.repeat(np.arange(len(part)), nearest.shape[1]), nearest.ravel()

@@ -1,4 +1,4 @@
-"""Reports on the chart: catalogue films with ``x``, ``y``, ``cluster`` and their ``centre``."""
+"""Reports on the chart: catalogue films with ``x``, ``y``, ``cluster`` and the distance ``to_centre``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelatlas.functions.cleaning import is_finite
 from reelatlas.functions.geometry import Centre, rounded, squared_distance_to
-from reelatlas.functions.literals import constant
+from reelatlas.functions.expressions import constant
 from reelatlas.functions.ordering import highest_first, uniform_draw
 from reelatlas.functions.vectors import entries
 from reelatlas.operators.grouping import top_per_key
@@ -62,18 +62,18 @@ def profiles(chart: DataFrame, centres: Sequence[Centre]) -> DataFrame:
         F.avg(F.when(is_finite(F.col("vote_average")), F.col("vote_average"))).alias("mean_rating"),
         F.min("release_date").alias("first_release"),
         F.max("release_date").alias("last_release"),
-        F.min_by(central, F.struct("centre.distance", "film_id")).alias("central"),
-        F.max("centre.distance").alias("radius"),
+        F.min_by(central, F.struct("to_centre", "film_id")).alias("central"),
+        F.max("to_centre").alias("radius"),
     )
     every_cluster = centres_table(chart.sparkSession, centres).join(described, "cluster", "left")
     return every_cluster.fillna(0, ["n_popular", "n_recent"]).select(*described.columns[:-2], "central.*", "radius")
 
 
-def top_terms(chart: DataFrame, vectors: DataFrame, model: TextModel, limit: int) -> DataFrame:
+def top_terms(chart: DataFrame, model: TextModel, limit: int) -> DataFrame:
     """Per cluster, the terms whose mean weight there most exceeds their mean weight on the whole chart."""
     sizes = collect_settings(chart.groupBy("cluster").count(), MAX_CENTRES, "clusters")
     sums = (
-        vectors.join(chart.select("film_id", "cluster"), "film_id")
+        model.vectorize(chart, "cluster")
         .select("cluster", F.inline(entries()))
         .groupBy("cluster", "term_idx")
         .agg(F.count("*").alias("n_films"), F.sum("weight").alias("weight"))

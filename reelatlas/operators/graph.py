@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelatlas.functions.vectors import array_sum, has_terms
+from reelatlas.kernels.bandwidth import decay_rates
 from reelatlas.operators.grouping import lookup_join
 
 # A film's bandwidth is at least this share of its mean neighbour distance, and smaller weights count as 0.
 MIN_BANDWIDTH_SHARE = 1e-3
 MIN_WEIGHT = 1e-6
-_NEWTON_STEPS = 64
-_NEWTON_TOLERANCE = 1e-12
 
 
 def as_search_rows(vectors: DataFrame) -> DataFrame:
@@ -28,44 +27,21 @@ def fuzzy_weights(neighbours: DataFrame, n_neighbours: int) -> DataFrame:
     A neighbour weighs ``exp(-gap / sigma)``, where the gap is its distance beyond ``rho``, the least positive one.
     The bandwidth sigma is such that a film's weights sum to ``log2(n_neighbours)``.
     """
-    lists = neighbours.groupBy("src").agg(F.sort_array(F.collect_list(F.struct("distance", "dst"))).alias("list"))
-    distances = F.col("list.distance")
-    rho = F.coalesce(F.array_min(F.filter(distances, lambda distance: distance > 0)), F.lit(0.0))
-
-    def gap(distance: Column) -> Column:
-        return F.greatest(distance - F.col("rho"), F.lit(0.0))
-
-    floor = MIN_BANDWIDTH_SHARE * array_sum(distances) / n_neighbours
-    scaled = (
-        lists.withColumn("rho", rho)
-        .withColumn("gaps", F.transform(distances, gap))
-        .withColumn("rate", F.least(_decay_rate(F.col("gaps"), math.log2(n_neighbours)), F.try_divide(F.lit(1), floor)))
-        .select("src", "rho", "rate", F.inline("list"))
+    own_list = Window.partitionBy("src")
+    rho = F.coalesce(F.min(F.when(F.col("distance") > 0, F.col("distance"))).over(own_list), F.lit(0.0))
+    gap = F.greatest(F.col("distance") - F.col("rho"), F.lit(0.0))
+    lists = (
+        neighbours.withColumn("rho", rho)
+        .groupBy("src", "rho")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "dst", gap.alias("gap")))).alias("list"))
     )
-    beyond = gap(F.col("distance"))
-    decayed = F.exp(-beyond * F.col("rate"))
-    weight = F.when(beyond == 0, 1.0).when(decayed < MIN_WEIGHT, 0.0).otherwise(decayed)
-    return scaled.select("src", "dst", "distance", "rho", weight.alias("weight"))
+    solve = F.arrow_udf(lambda gaps: decay_rates(gaps, math.log2(n_neighbours)), "double")
+    fastest = F.try_divide(F.lit(n_neighbours), MIN_BANDWIDTH_SHARE * array_sum(F.col("list.distance")))
+    rated = lists.withColumn("rate", F.least(solve("list.gap"), fastest)).select("src", "rho", "rate", F.inline("list"))
 
-
-def _decay_rate(gaps: Column, target: float) -> Column:
-    """The rate 1 / sigma at which the weights sum to ``target``: 0 if they never reach it, infinite if they never fall to it.
-
-    The sum is convex and falls with the rate, so Newton's method climbs to the root from 0 without overshooting.
-    """
-
-    def step(state: Column, _: Column) -> Column:
-        excess = F.aggregate(gaps, F.lit(-target), lambda total, gap: total + F.exp(-gap * state.rate))
-        slope = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * F.exp(-gap * state.rate))
-        advanced = F.struct((state.rate + excess / slope).alias("rate"), state.rate.alias("before"))
-        return F.when(state.rate - state.before > _NEWTON_TOLERANCE * state.rate, advanced).otherwise(state)
-
-    start = F.struct(F.lit(0.0).alias("rate"), F.lit(-1.0).alias("before"))
-    return (
-        F.when(F.size(gaps) <= target, 0.0)
-        .when(F.size(F.filter(gaps, lambda gap: gap == 0)) >= target, math.inf)
-        .otherwise(F.aggregate(F.array_repeat(F.lit(0), _NEWTON_STEPS), start, step)["rate"])
-    )
+    decayed = F.exp(-F.col("gap") * F.col("rate"))
+    weight = F.when(F.col("gap") == 0, 1.0).when(decayed < MIN_WEIGHT, 0.0).otherwise(decayed)
+    return rated.select("src", "dst", "distance", "rho", weight.alias("weight"))
 
 
 def fuzzy_union(weights: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """k-means on map positions and on text vectors.
 
 Centres start from k-means++ on a bounded sample and are then improved on all rows, with one aggregation per step.
-Samples are drawn by hashing, so a seed gives the same clusters however the input is partitioned; MLlib's k-means does
+Samples are drawn by hashing, so a seed gives the same clusters however the input is partitioned. MLlib's k-means does
 not, and can neither start from given centres nor fit several cluster counts in one pass.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelatlas.errors import TooFewFilmsError
-from reelatlas.functions.geometry import Centre, nearest_centre, squared_distance_to
+from reelatlas.functions.expressions import constant
+from reelatlas.functions.geometry import Centre, distances_to
 from reelatlas.functions.ordering import uniform_draw
 from reelatlas.functions.vectors import digest, has_terms
 from reelatlas.kernels.arrays import to_matrix, values
@@ -29,92 +30,127 @@ from reelatlas.settings import Settings
 from reelatlas.sources.scratch import materialize
 
 SAMPLE_ROWS = 4096
-# A fit has settled when the squared shifts of its centres sum to less than this share of the variance per axis.
-TOLERANCE = 1e-4
-# For text, the share of the films that may still be changing cluster.
-_TEXT_TOLERANCE = 1e-3
+# A fit has settled when the squared shifts of its centres sum to less than this share of the rows' variance.
+TOLERANCE = 5e-5
+_CHECKSUM_RANGE = 1 << 20
 
 
-class Cluster(NamedTuple):
-    """A centre and the points nearest to it. Without points, ``mean`` is the centre.
+class Clustering(NamedTuple):
+    """Centres, and per centre the mean, the number and a checksum of the rows nearest to it.
 
-    ``inertia`` is their summed squared distance to the centre, and ``members`` a checksum of which points they are.
+    ``inertia`` is their summed squared distance to the centre. Without rows, the mean is the centre.
     """
 
-    centre: Centre
-    mean: Centre
-    size: int = 0
-    inertia: float = 0.0
-    members: int = 0
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    inertia: np.ndarray
+    checksums: np.ndarray
 
+    def moved_to_means(self) -> Clustering:
+        """The same clusters with each centre at its mean."""
+        gain = self.sizes * np.square(self.means - self.centres).sum(axis=1)
+        return self._replace(centres=self.means, inertia=np.maximum(0, self.inertia - gain))
 
-def fit_map(points: DataFrame, cluster_counts: Sequence[int], settings: Settings) -> dict[int, list[Cluster]]:
-    """The clusters for each of ``cluster_counts`` that the distinct points allow, all fitted in the same passes."""
+    def has_settled(self) -> bool:
+        offsets = self.means - np.average(self.means, axis=0, weights=self.sizes)
+        scatter = self.moved_to_means().inertia.sum() + self.sizes @ np.square(offsets).sum(axis=1)
+        return self.sizes.all() and np.square(self.means - self.centres).sum() <= TOLERANCE * scatter / self.sizes.sum()
+
+    def summary(self) -> list[tuple]:
+        """Per cluster, the coordinates of its centre, its size and its inertia."""
+        return list(zip(*self.centres.T.tolist(), self.sizes.tolist(), self.inertia.tolist()))
+
+
+def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add the nearest centre as ``cluster``, ``centre_x``, ``centre_y`` and ``to_centre``. The lowest id wins ties."""
+    centres = sorted(centres)
+    known = constant([centre._asdict() for centre in centres], "array<struct<cluster:bigint,x:double,y:double>>")
+    measured = points.withColumn("distances", distances_to(centres)).withColumn("to_centre", F.array_min("distances"))
+    centre = F.get(known, F.array_position("distances", F.col("to_centre")).cast("int") - 1)
+    labels = {"cluster": centre.cluster, "centre_x": centre.x, "centre_y": centre.y}
+    return measured.withColumns(labels).drop("distances")
+
+
+def fit_map(points: DataFrame, cluster_counts: Sequence[int], settings: Settings) -> dict[int, Clustering]:
+    """A clustering for each of ``cluster_counts`` that the distinct points allow, all fitted in the same passes."""
     spots = _distinct_spots(points)
     sample, weights = _map_sample(spots, max(cluster_counts), settings.seed)
-    counts = [k for k in cluster_counts if k <= len(sample)]
-    running = {k: _numbered(seed_centres(sample, weights, k, settings.seed)) for k in counts}
-    fitted = {}
-    for _ in range(settings.max_iterations):
-        if not running:
-            break
-        fitted.update(zip(running, _assign(spots, list(running.values()))))
-        running = {k: _next_centres(fitted[k], sample) for k in running if not _has_settled(fitted[k])}
-    return fitted
+    return _fit(spots, sample, weights, [k for k in cluster_counts if k <= len(sample)], settings)
 
 
 def fit_map_centres(points: DataFrame, settings: Settings) -> list[Centre]:
-    """The centres of ``settings.clusters`` clusters, numbered from 0."""
+    """The centres of ``settings.clusters`` clusters, numbered from 0 from left to right."""
     fitted = fit_map(points, [settings.clusters], settings)
     if not fitted:
         raise TooFewFilmsError(f"{settings.clusters} clusters need at least as many distinct points")
-    return [cluster.centre for cluster in fitted[settings.clusters]]
+    return _numbered(fitted[settings.clusters].centres)
 
 
-def settle_centres(points: DataFrame, centres: Sequence[Centre], max_iterations: int) -> list[Cluster]:
-    """Run k-means from given centres until no point changes cluster. A centre without points stays where it is."""
-    spots, members = _distinct_spots(points), None
+def settle_centres(points: DataFrame, centres: Sequence[Centre], max_iterations: int) -> list[tuple]:
+    """Run k-means from given centres until no point changes cluster. A centre without points stays where it is.
+
+    The result has each cluster's id, position, number of points and inertia.
+    """
+    spots, centres = _distinct_spots(points), sorted(centres)
+    positions, members = np.reshape([centre[1:] for centre in centres], (-1, 2)), None
     for _ in range(max_iterations):
-        [clusters] = _assign(spots, [centres])
-        before, members = members, [cluster.members for cluster in clusters]
-        if members == before:
+        [clustering] = _assign(spots, [positions])
+        before, members = members, np.c_[clustering.sizes, clustering.checksums]
+        if np.array_equal(before, members):
             break
-        centres = [cluster.mean for cluster in clusters]
-    return [_moved_to_mean(cluster) for cluster in clusters]
-
-
-def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """Add ``cluster``, and ``centre`` with that centre's ``x``, ``y`` and rounded ``distance``."""
-    return points.withColumn("centre", nearest_centre(centres)).withColumn("cluster", F.col("centre.cluster"))
+        positions = clustering.means
+    return [(centre.cluster, *fitted) for centre, fitted in zip(centres, clustering.moved_to_means().summary())]
 
 
 def cluster_texts(vectors: DataFrame, settings: Settings) -> DataFrame:
     """Each stored vector's ``cluster`` and ``distance`` to that cluster's mean; both are null for a zero vector."""
-    k, width = settings.clusters, settings.max_terms
-    keyed = vectors.withColumn("digest", digest())
-    texts = keyed.where(has_terms()).groupBy("digest").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-    texts = materialize(texts)
-    sample, weights = _priority_sample(texts, F.col("copies"), max(SAMPLE_ROWS, k), width, settings.seed)
-    if len(np.unique(sample.round(12), axis=0)) < k:
+    k, keyed = settings.clusters, vectors.withColumn("digest", digest())
+    distinct = keyed.where(has_terms()).groupBy("digest")
+    texts = materialize(distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
+    sample, weights = _priority_sample(texts, F.col("copies"), max(SAMPLE_ROWS, k), settings.max_terms, settings.seed)
+    if len({vector.tobytes() for vector in sample.round(12)}) < k:
         raise TooFewFilmsError(f"{k} clusters need at least as many distinct non-zero vectors")
 
-    means, sizes = seed_centres(sample, weights, k, settings.seed), np.zeros((k, 1))
+    fitted = _fit(texts, sample, weights, [k], settings)[k]
+    schema = "digest struct<high:bigint,low:bigint>, cluster int, distance double"
+    labels = texts.mapInArrow(partial(label_vectors, centres=fitted.centres, means=fitted.means), schema)
+    return lookup_join(keyed.select("film_id", "digest"), labels, ["digest"], "left").drop("digest")
+
+
+def _fit(
+    rows: DataFrame, sample: np.ndarray, weights: np.ndarray, cluster_counts: Sequence[int], settings: Settings
+) -> dict[int, Clustering]:
+    """Improve seeds from ``sample`` on all ``rows``. A centre without rows moves to the worst served sample row."""
+
+    def next_centres(clustering: Clustering) -> np.ndarray:
+        return np.where(clustering.sizes[:, None] > 0, clustering.means, farthest_point(sample, clustering.means))
+
+    fitted, running = {}, {k: seed_centres(sample, weights, k, settings.seed) for k in cluster_counts}
     for _ in range(settings.max_iterations):
-        centres, before = means, sizes
-        sums = sum_over_tasks(texts.drop("digest"), partial(partial_cluster_sums, centres=centres), (k, width + 1))
-        sizes = sums[:, -1:]
-        means = np.where(sizes > 0, sums[:, :-1] / np.maximum(sizes, 1), farthest_point(sample, centres))
-        steady = np.abs(sizes - before).sum() <= 2 * _TEXT_TOLERANCE * sizes.sum()
-        if sizes.all() and steady and np.square(means - centres).sum() <= _TEXT_TOLERANCE:
+        if not running:
             break
+        fitted.update(zip(running, _assign(rows, list(running.values()))))
+        running = {k: next_centres(fitted[k]) for k in running if not fitted[k].has_settled()}
+    return fitted
 
-    schema = "digest struct<high:bigint,low:bigint>, cluster int, distance double"
-    labels = texts.mapInArrow(partial(label_vectors, centres=centres, means=means), schema)
-    return lookup_join(keyed.select("film_id", "digest"), labels, ["digest"], "left").drop("digest")
+
+def _assign(rows: DataFrame, models: Sequence[np.ndarray]) -> list[Clustering]:
+    """One step for several sets of centres, in a single pass over rows with ``vector`` and ``copies``."""
+    marked = rows.select("vector", "copies", F.pmod(F.hash("vector"), F.lit(_CHECKSUM_RANGE)).alias("mark"))
+    centres = np.vstack(models)
+    totals = sum_over_tasks(marked, partial(partial_cluster_sums, models=models), (len(centres), centres.shape[1] + 3))
+    sizes, inertia, checksums = totals[:, -3:].T
+    means = np.divide(totals[:, :-3], sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+
+    ends = np.cumsum([len(model) for model in models])[:-1]
+    columns = (np.split(column, ends) for column in (centres, means, sizes.astype(np.int64), inertia, checksums))
+    return [Clustering(*parts) for parts in zip(*columns)]
 
 
 def _distinct_spots(points: DataFrame) -> DataFrame:
-    return materialize(points.groupBy("x", "y").agg(F.count("*").alias("copies")))
+    spots = materialize(points.groupBy("x", "y").agg(F.count("*").alias("copies")))
+    return spots.withColumn("vector", F.array("x", "y"))
 
 
 def _numbered(positions: np.ndarray) -> list[Centre]:
@@ -126,20 +162,22 @@ def _map_sample(spots: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.nda
 
     A plain sample gives a rough clustering. The second favours points far from its centres or in its small clusters.
     """
-    rows, size = spots.withColumn("vector", F.array("x", "y")), max(SAMPLE_ROWS, 2 * k)
-    sample, weights = _priority_sample(rows, F.col("copies"), size, 2, seed)
+    size = max(SAMPLE_ROWS, 2 * k)
+    sample, weights = _priority_sample(spots, F.col("copies"), size, 2, seed)
     if len(sample) < size:
         return sample, weights
     rough = _numbered(seed_centres(sample, weights, k, seed))
     costs = squared_distances(sample, np.array(rough)[:, 1:])
     sizes = np.bincount(costs.argmin(axis=1), weights, k)
     floors = constant((weights @ costs.min(axis=1) / k / np.maximum(sizes, 1)).tolist(), "array<double>")
-    importance = F.col("copies") * (F.pow("centre.distance", 2) + floors[F.col("cluster").cast("int")])
-    return _priority_sample(with_nearest_centre(rows, rough), importance, size, 2, seed + 1)
+    importance = F.col("copies") * (F.pow("to_centre", 2) + floors[F.col("cluster").cast("int")])
+    return _priority_sample(with_nearest_centre(spots, rough), importance, size, 2, seed + 1)
 
 
-def _priority_sample(rows: DataFrame, importance: Column, size: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` vectors drawn by ``importance``, with unbiased weights (Duffield, Lund and Thorup, JACM 2007)."""
+def _priority_sample(
+    rows: DataFrame, importance: Column, size: int, width: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` vectors drawn by ``importance``, with unbiased weights (Duffield, Lund and Thorup, 2007)."""
     priority = F.col("importance") / uniform_draw(seed, "vector")
     ranked = rows.select("vector", "copies", importance.alias("importance")).withColumn("priority", priority)
     drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
@@ -147,45 +185,3 @@ def _priority_sample(rows: DataFrame, importance: Column, size: int, width: int,
     drawn = drawn.slice(0, size)
     weights = values(drawn, "copies") * np.maximum(1, threshold / values(drawn, "importance"))
     return to_matrix(drawn["vector"], width), weights
-
-
-def _assign(spots: DataFrame, models: Sequence[Sequence[Centre]]) -> list[list[Cluster]]:
-    """One step for several sets of centres, in a single pass over the points."""
-    assigned = spots.select("*", F.posexplode(F.array(*map(nearest_centre, models))).alias("model", "centre"))
-    copies = F.col("copies")
-    sums = assigned.groupBy("model", "centre.cluster").agg(
-        *((F.sum(copies * F.col(axis)) / F.sum(copies)).alias(axis) for axis in "xy"),
-        F.sum(copies).alias("size"),
-        F.sum(copies * squared_distance_to(F.col("centre.x"), F.col("centre.y"))).alias("inertia"),
-        F.bit_xor(F.xxhash64("x", "y")).alias("members"),
-    )
-    found = {(row.model, row.cluster): row for row in sums.collect()}
-
-    def cluster_of(model: int, centre: Centre) -> Cluster:
-        row = found.get((model, centre.cluster))
-        if row is None:
-            return Cluster(centre, centre)
-        return Cluster(centre, Centre(row.cluster, row.x, row.y), row.size, row.inertia, row.members)
-
-    return [[cluster_of(model, centre) for centre in centres] for model, centres in enumerate(models)]
-
-
-def _squared_shift(cluster: Cluster) -> float:
-    return (cluster.mean.x - cluster.centre.x) ** 2 + (cluster.mean.y - cluster.centre.y) ** 2
-
-
-def _moved_to_mean(cluster: Cluster) -> Cluster:
-    return cluster._replace(centre=cluster.mean, inertia=max(0.0, cluster.inertia - cluster.size * _squared_shift(cluster)))
-
-
-def _has_settled(clusters: Sequence[Cluster]) -> bool:
-    sizes = [cluster.size for cluster in clusters]
-    between = np.trace(np.cov([cluster.mean[1:] for cluster in clusters], rowvar=False, aweights=sizes, bias=True))
-    within = sum(_moved_to_mean(cluster).inertia for cluster in clusters) / sum(sizes)
-    return all(sizes) and sum(map(_squared_shift, clusters)) <= TOLERANCE * (between + within) / 2
-
-
-def _next_centres(clusters: Sequence[Cluster], sample: np.ndarray) -> list[Centre]:
-    """The means. A centre without points moves to the sample point that is served worst."""
-    spare = farthest_point(sample, np.array([cluster.mean[1:] for cluster in clusters])).tolist()
-    return [cluster.mean if cluster.size else Centre(cluster.centre.cluster, *spare) for cluster in clusters]

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelatlas.functions.literals import constant
+from reelatlas.functions.expressions import constant
 from reelatlas.operators.grouping import Order
 from reelatlas.sources.scratch import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelatlas.functions.geometry import rounded
-from reelatlas.functions.literals import constant
+from reelatlas.functions.expressions import constant
 from reelatlas.functions.vectors import array_sum
 from reelatlas.operators import catalog
 from reelatlas.operators.grouping import first_per_key, lookup_join

@@ -13,7 +13,7 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelatlas.functions.literals import constant
+from reelatlas.functions.expressions import constant
 from reelatlas.functions.text import fold_title
 from reelatlas.operators import catalog
 from reelatlas.operators.grouping import first_per_key
@@ -38,7 +38,9 @@ def suggest_titles(requested: DataFrame, members: DataFrame, crowd: int = CROWD)
     titles = materialize(first_per_key(_folded(films, "known"), ["known"], ["order"]))
 
     edits = F.levenshtein("typed", "known", MAX_EDITS)
-    pairs = _candidate_pairs(missing.select("typed").distinct(), titles.select("known", "order"), crowd)
+    typed, known = missing.select("typed").distinct(), titles.select("known", "order")
+    same = F.col("typed") == F.col("known")
+    pairs = typed.join(known, same).union(_candidate_pairs(typed.join(known, same, "left_anti"), known, crowd))
     near = pairs.select("typed", "order", edits.alias("edits")).where(F.col("edits") >= 0)
     best = first_per_key(near, ["typed"], ["edits", "order"]).select("typed", "order.film_id", "edits")
     suggestions = best.join(titles.select("film_id", F.col("title").alias("suggested_title")), "film_id")
@@ -54,12 +56,11 @@ def _candidate_pairs(typed: DataFrame, known: DataFrame, crowd: int) -> DataFram
 
     Along the way, ``key`` names what a pair agrees on and ``open`` is the text that may still differ.
     """
-    slots = task_slots(typed.sparkSession)
-    typed = typed.repartition(slots, "typed").withColumns({"key": F.lit(0), "open": F.col("typed")})
-    known = known.repartition(slots, "known").withColumns({"key": F.lit(0), "open": F.col("known")})
+    typed = typed.withColumns({"key": F.lit(0), "open": F.col("typed")})
+    known = known.withColumns({"key": F.lit(0), "open": F.col("known")})
     pairs = []
     while True:
-        typed, known = materialize(_agreements(typed, (-1, 0, 1))), materialize(_agreements(known, (0,)))
+        typed, known = _agreements(typed, (-1, 0, 1)), _agreements(known, (0,))
         counts = count_sides(typed, known, "key")
         crowded = materialize(counts.where(F.least("n_queries", "n_candidates") > crowd).select("key"))
         if crowded.isEmpty():
@@ -84,7 +85,8 @@ def _agreements(rows: DataFrame, growths: tuple[int, ...]) -> DataFrame:
         # Adjacent pieces form one stretch, so only their total growth matters.
         if second > first + 1 or early + late != 0 or early == 0
     ]
-    cuts = rows.select("*", F.inline(constant(ways, "array<struct<first:int,second:int,early:int,late:int>>")))
+    spread = rows.repartition(task_slots(rows.sparkSession), F.xxhash64("key", "open"))
+    cuts = spread.select("*", F.inline(constant(ways, "array<struct<first:int,second:int,early:int,late:int>>")))
     first, second, early, late = map(F.col, ("first", "second", "early", "late"))
     length = F.length("open") - early - late
 
@@ -129,4 +131,5 @@ def _best_by_letters(typed: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _paired(typed: DataFrame, known: DataFrame) -> DataFrame:
-    return typed.join(known, "key").select("typed", "known", "order")
+    # Spark does not know how much the cuts have multiplied the rows, and must not take a side for small.
+    return typed.join(known.hint("merge"), "key").select("typed", "known", "order")

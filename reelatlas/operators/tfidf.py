@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from reelatlas.errors import EmptyVocabularyError
 from reelatlas.functions.cleaning import fill_text
 from reelatlas.functions.geometry import rounded
-from reelatlas.functions.literals import constant
+from reelatlas.functions.expressions import constant, evaluated_once, let, position_in
 from reelatlas.functions.text import remove_stop_words, tokenize
-from reelatlas.functions.vectors import array_sum, entries
+from reelatlas.functions.vectors import entries, tally
 from reelatlas.settings import MAX_VOCABULARY_SIZE
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import collect_settings, model_table
@@ -27,10 +27,11 @@ VOCABULARY_SCHEMA = "term string, term_idx int, total bigint, doc_freq bigint, i
 
 @dataclass(frozen=True)
 class TextModel:
-    """A fitted vocabulary of at most ``MAX_VOCABULARY_SIZE`` terms: as a table, and as a list in index order."""
+    """A fitted vocabulary of at most ``MAX_VOCABULARY_SIZE`` terms: as a table, and as lists in index order."""
 
     vocabulary: DataFrame
     terms: list[str]
+    idf: list[float]
 
     @classmethod
     def fit(cls, documents: DataFrame, stop_words: Sequence[str], max_terms: int) -> TextModel:
@@ -44,17 +45,15 @@ class TextModel:
     def from_totals(cls, totals: DataFrame, n_documents: int, max_terms: int) -> TextModel:
         """Keep the terms with the most occurrences, index them in code-point order and give each its smoothed idf."""
         kept = sorted(totals.select("term", "total", "doc_freq").orderBy(F.desc("total"), "term").take(max_terms))
-        rows = [
-            (term, index, total, doc_freq, math.log((1 + n_documents) / (1 + doc_freq)) + 1)
-            for index, (term, total, doc_freq) in enumerate(kept)
-        ]
-        return cls(model_table(totals.sparkSession, rows, VOCABULARY_SCHEMA), [row.term for row in kept])
+        idf = [math.log((1 + n_documents) / (1 + row.doc_freq)) + 1 for row in kept]
+        rows = [(row.term, index, row.total, row.doc_freq, idf[index]) for index, row in enumerate(kept)]
+        return cls(model_table(totals.sparkSession, rows, VOCABULARY_SCHEMA), [row.term for row in kept], idf)
 
     @classmethod
     def load(cls, vocabulary: DataFrame) -> TextModel:
         """The model whose ``vocabulary`` was saved."""
-        rows = collect_settings(vocabulary.select("term_idx", "term"), MAX_VOCABULARY_SIZE, "terms")
-        return cls(vocabulary, [row.term for row in sorted(rows)])
+        rows = sorted(collect_settings(vocabulary.select("term_idx", "term", "idf"), MAX_VOCABULARY_SIZE, "terms"))
+        return cls(vocabulary, [row.term for row in rows], [row.idf for row in rows])
 
     def term_at(self, index: Column) -> Column:
         """The term with the given index."""
@@ -62,24 +61,25 @@ class TextModel:
 
     def term_counts(self, documents: DataFrame) -> DataFrame:
         """One row per film and vocabulary term in its overview, with the number of occurrences."""
-        counts = self._count(documents, [], "inner")
+        counts = documents.select("film_id", F.inline(self._counts()))
         return counts.select("film_id", self.term_at(F.col("term_idx")).alias("term"), "term_idx", "term_count")
 
     def vectorize(self, documents: DataFrame, *keep: str) -> DataFrame:
         """``film_id``, ``keep`` and a sparse ``vector`` for every document; zero if it has no vocabulary term.
 
-        Equal overviews get vectors that are equal to the last bit, because sums are taken in index order.
+        Nothing is shuffled. Equal overviews get vectors that are equal to the last bit.
         """
-        entry = F.struct("term_idx", (F.col("term_count") * F.col("idf")).alias("score"))
-        scored = (
-            self._count(documents, keep, "left")
-            .groupBy("film_id", *keep)
-            .agg(F.sort_array(F.collect_list(F.when(F.col("term_idx").isNotNull(), entry))).alias("terms"))
-        )
-        length = F.sqrt(array_sum(F.transform("terms.score", lambda score: score * score)))
-        weights = F.zip_with("terms.score", F.array_repeat(length, F.size("terms")), lambda score, by: score / by)
-        vector = F.struct(F.col("terms.term_idx").alias("indices"), weights.alias("weights"))
-        return scored.select("film_id", *keep, vector.alias("vector"))
+        idf = constant(self.idf, "array<double>")
+
+        def to_unit_length(scores: Column) -> Column:
+            length = F.sqrt(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score * score))
+            return let(length, lambda by: F.transform(scores, lambda score: score / by))
+
+        def as_vector(counts: Column) -> Column:
+            scores = F.transform(counts, lambda entry: entry.term_count * idf[entry.term_idx])
+            return F.struct(counts.term_idx.alias("indices"), let(scores, to_unit_length).alias("weights"))
+
+        return documents.select("film_id", *keep, evaluated_once(let(self._counts(), as_vector)).alias("vector"))
 
     def term_weights(self, vectors: DataFrame) -> DataFrame:
         """Vectors in long form: one row per film and term."""
@@ -95,16 +95,14 @@ class TextModel:
 
     def coverage(self, documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         """How many of each film's tokens the vocabulary knows, and why a film ends as a zero vector."""
-        empty = (fill_text("overview") == "").alias("empty")
-        tokens = documents.select("film_id", empty, F.explode_outer(tokenize("overview")).alias("term"))
-        is_token = F.col("term").isNotNull() & ~F.col("term").isin(*stop_words)
-        counts = (
-            tokens.join(F.broadcast(self.vocabulary), "term", "left")
-            .groupBy("film_id", "empty")
-            .agg(F.count_if(is_token).cast("int").alias("n_tokens"), F.count("term_idx").cast("int").alias("n_known"))
+        counts = documents.withColumn("words", tokenize("overview")).withColumns(
+            {
+                "n_tokens": F.size(remove_stop_words(F.col("words"), stop_words)),
+                "n_known": F.size(self._indices_of(F.col("words"))),
+            }
         )
         status = (
-            F.when(F.col("empty"), "empty")
+            F.when(fill_text("overview") == "", "empty")
             .when(F.col("n_tokens") == 0, "no_tokens")
             .when(F.col("n_known") == 0, "out_of_vocabulary")
             .otherwise("ok")
@@ -112,10 +110,13 @@ class TextModel:
         share = F.try_divide("n_known", "n_tokens")
         return counts.select("film_id", "n_tokens", "n_known", share.alias("coverage"), status.alias("status"))
 
-    def _count(self, documents: DataFrame, keep: Sequence[str], how: str) -> DataFrame:
-        tokens = documents.select("film_id", *keep, F.explode_outer(tokenize("overview")).alias("term"))
-        known = tokens.join(F.broadcast(self.vocabulary), "term", how)
-        return known.groupBy("film_id", *keep, "term_idx", "idf").agg(F.count("*").alias("term_count"))
+    def _indices_of(self, words: Column) -> Column:
+        return F.array_compact(F.transform(words, position_in(self.terms)))
+
+    def _counts(self) -> Column:
+        """The overview's vocabulary terms in index order, as ``array<struct<term_idx, term_count>>``."""
+        counts = tally(self._indices_of(tokenize("overview")))
+        return counts.cast("array<struct<term_idx:int,term_count:bigint>>")
 
 
 def overview_tokens(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:

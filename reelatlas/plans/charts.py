@@ -8,7 +8,7 @@ from reelatlas.operators import chart
 from reelatlas.operators.kmeans import with_nearest_centre
 from reelatlas.operators.points import usable_points
 from reelatlas.plans.catalog import catalog_members
-from reelatlas.plans.text import film_vectors
+from reelatlas.plans.text import film_model
 from reelatlas.settings import YEAR_END, Settings
 from reelatlas.sources.tables import read_centres, read_table
 from reelatlas.sources.workspace import Workspace
@@ -57,8 +57,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str, settings: Settings = YE
 
 def cluster_top_terms(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 10) -> DataFrame:
     """Label each cluster with the terms that most set it apart."""
-    model, vectors = film_vectors(spark, data_dir, settings)
-    return chart.top_terms(stored_chart(spark, data_dir, settings), vectors, model, limit)
+    return chart.top_terms(stored_chart(spark, data_dir, settings), film_model(spark, data_dir, settings), limit)
 
 
 def cluster_genre_purity(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:

@@ -32,16 +32,15 @@ def cluster_map_points(
     points = usable_points(stored)
     labelled = kmeans.with_nearest_centre(points, stage_centres(workspace, points, settings))
     workspace.publish("rejected_points", unusable_points(stored))
-    centre = [F.col(f"centre.{axis}").alias(f"centre_{axis}") for axis in "xy"]
-    return workspace.publish("labels", labelled.select(*points.columns, F.col("cluster").cast("int"), *centre))
+    labels = labelled.select(*points.columns, F.col("cluster").cast("int"), "centre_x", "centre_y")
+    return workspace.publish("labels", labels)
 
 
 def kmeans_from_given_centres(
     spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None
 ) -> DataFrame:
     """Run k-means from the hand-placed centres until it settles, keeping their ids. Writes ``centres``."""
-    clusters = kmeans.settle_centres(stored_points(spark, data_dir), read_centres(spark, data_dir), settings.max_iterations)
-    rows = [(*cluster.centre, cluster.size, cluster.inertia) for cluster in clusters]
+    rows = kmeans.settle_centres(stored_points(spark, data_dir), read_centres(spark, data_dir), settings.max_iterations)
     fitted = model_table(spark, rows, f"{CENTRES_SCHEMA}, n_points bigint, inertia double")
     return Workspace(spark, out_dir).publish("centres", fitted)
 
@@ -51,7 +50,7 @@ def cluster_count_sweep(
 ) -> DataFrame:
     """Fit k-means for several cluster counts, to choose the count from the error curve."""
     fitted = kmeans.fit_map(stored_points(spark, data_dir), counts, settings)
-    rows = [(k, *cluster.centre, cluster.size, cluster.inertia) for k, clusters in fitted.items() for cluster in clusters]
+    rows = [(k, cluster, *summary) for k in fitted for cluster, summary in enumerate(fitted[k].summary())]
     return model_table(spark, rows, "k int, cluster int, x double, y double, n_points bigint, inertia double")
 
 

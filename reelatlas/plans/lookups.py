@@ -12,7 +12,7 @@ from reelatlas.operators.spelling import suggest_titles
 from reelatlas.operators.tfidf import TextModel
 from reelatlas.plans.catalog import catalog_members
 from reelatlas.plans.charts import mapped_members, stored_chart
-from reelatlas.plans.text import film_vectors
+from reelatlas.plans.text import film_model
 from reelatlas.search import approximate_nearest
 from reelatlas.settings import YEAR_END, Settings
 from reelatlas.sources.scratch import materialize
@@ -101,10 +101,11 @@ def match_distance_quantiles(spark: SparkSession, data_dir: str, settings: Setti
 
 def explain_matches(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 3) -> DataFrame:
     """Explain each recommendation by the words that the two overviews share."""
-    films = materialize(mapped_members(spark, data_dir, settings).select(*catalog.ORDER, "title", "x", "y"))
+    model, members = film_model(spark, data_dir, settings), mapped_members(spark, data_dir, settings)
+    vectors = materialize(model.vectorize(members, "title", "category", "feed_key", "x", "y"))
+    films = vectors.drop("vector")
     matches = recommend.closest_recent(_requested_anchors(films, data_dir), films)
-    model, vectors = film_vectors(spark, data_dir, settings)
-    return recommend.explain(matches, materialize(vectors.join(films, "film_id", "left_semi")), model, limit)
+    return recommend.explain(matches, vectors, model, limit)
 
 
 def closest_recent_by_text(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
@@ -133,4 +134,4 @@ def _catalog_vectors(spark: SparkSession, data_dir: str, settings: Settings) ->
     """The catalogue films with vectors fitted on them alone, stored."""
     members = catalog.categorize(read_spread(spark, data_dir, "films", "film_id"), settings)
     model = TextModel.fit(members, read_stop_words(spark, data_dir, settings.stop_languages), settings.max_terms)
-    return materialize(model.vectorize(members).join(members.select(*catalog.ORDER, "title"), "film_id"))
+    return materialize(model.vectorize(members, "title", "category", "feed_key"))

@@ -71,7 +71,7 @@ def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored point its nearest stored centre and its distance to it."""
     labelled = with_nearest_centre(stored_points(spark, data_dir), read_centres(spark, data_dir))
-    return labelled.select("film_id", "x", "y", "cluster", "centre.distance")
+    return labelled.select("film_id", "x", "y", "cluster", F.col("to_centre").alias("distance"))
 
 
 def attach_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ from reelatlas.sources.tables import read_overviews, read_stop_words, read_table
 from reelatlas.sources.workspace import Workspace
 
 
+def film_model(spark: SparkSession, data_dir: str, settings: Settings) -> TextModel:
+    """The text model fitted on all films."""
+    return TextModel.fit(*_corpus(spark, data_dir, settings), settings.max_terms)
+
+
 def film_vectors(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[TextModel, DataFrame]:
     """The text model fitted on all films, and every film's vector."""
     overviews, stop_words = _corpus(spark, data_dir, settings)
@@ -44,8 +49,7 @@ def vocabulary_idf(
     spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None
 ) -> DataFrame:
     """Fit the text model. Writes ``vocabulary``, which ``TextModel.load`` takes back."""
-    model = TextModel.fit(*_corpus(spark, data_dir, settings), settings.max_terms)
-    return Workspace(spark, out_dir).publish("vocabulary", model.vocabulary)
+    return Workspace(spark, out_dir).publish("vocabulary", film_model(spark, data_dir, settings).vocabulary)
 
 
 def vocabulary_approx(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:

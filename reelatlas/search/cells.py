@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelatlas.functions.ordering import uniform_draw
-from reelatlas.kernels.routing import MAX_CHILDREN, fit_pivots, to_children_in_reach, to_nearest_children
+from reelatlas.kernels.routing import MAX_CHILDREN, fit_pivots, route_batches, to_children_in_reach, to_nearest_children
 from reelatlas.operators.grouping import top_per_key
 from reelatlas.search.tiles import Kernel, Sizes, run_in_cells
 from reelatlas.sources.scratch import materialize
@@ -57,7 +57,7 @@ class CellTree:
         members, levels, largest, width = _at_root(rows), [], n_rows, dense_width(rows)
         while not levels or (largest > _OVERSIZE * sizes.cell_rows and len(levels) < depth):
             pivots = materialize(_pivots(members, largest, len(levels), sizes))
-            moved = _step(members, pivots, partial(to_nearest_children, beam=1), sizes)
+            moved = _step(members, pivots, len(levels), partial(to_nearest_children, beam=1), sizes)
             members = materialize(moved.drop("gap"))
             levels.append(materialize(_describe(members, pivots, width)))
             largest = levels[-1].agg(F.max("size")).first()[0]
@@ -66,23 +66,23 @@ class CellTree:
     def home_cells(self, queries: DataFrame, min_size: int) -> DataFrame:
         """Each query in one nearby leaf of at least ``min_size`` members."""
         rows = _at_root(queries)
-        for level in self.levels:
+        for depth, level in enumerate(self.levels):
             roomy = level.where(F.col("size") >= min_size)
-            rows = materialize(_step(rows, roomy, partial(to_nearest_children, beam=1), self.sizes).drop("gap"))
+            rows = materialize(_step(rows, roomy, depth, partial(to_nearest_children, beam=1), self.sizes).drop("gap"))
         return rows
 
     def cells_in_reach(self, queries: DataFrame) -> DataFrame:
         """Each dense query in every leaf that may hold a member within its ``reach``."""
         rows = _at_root(queries)
-        for level in self.levels:
-            rows = materialize(_step(rows, level, to_children_in_reach, self.sizes).drop("gap"))
+        for depth, level in enumerate(self.levels):
+            rows = materialize(_step(rows, level, depth, to_children_in_reach, self.sizes).drop("gap"))
         return rows
 
     def likely_cells(self, queries: DataFrame, beam: int) -> DataFrame:
         """Each query in the ``beam`` leaves with the nearest pivots; ``probe`` is the least beam that gets there."""
         rows = _at_root(queries).withColumn("probe", F.lit(1))
-        for level in self.levels:
-            moved = _step(rows, level, partial(to_nearest_children, beam=beam), self.sizes)
+        for depth, level in enumerate(self.levels):
+            moved = _step(rows, level, depth, partial(to_nearest_children, beam=beam), self.sizes)
             ranked = top_per_key(moved, ["id"], ["gap", "cell"], beam)
             rows = materialize(ranked.withColumn("probe", F.greatest("probe", "rank")).drop("gap", "rank"))
         return rows
@@ -92,9 +92,13 @@ def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("bigint"))
 
 
-def _step(rows: DataFrame, children: DataFrame, kernel: Kernel, sizes: Sizes) -> DataFrame:
+def _step(rows: DataFrame, children: DataFrame, depth: int, kernel: Kernel, sizes: Sizes) -> DataFrame:
+    """Send rows one level down. The root has at most ``MAX_CHILDREN`` children, so that step needs no shuffle."""
     schema = rows.withColumn("gap", F.lit(0.0)).schema.toNullable()
-    return run_in_cells(rows, children, kernel, schema, sizes)
+    if depth:
+        return run_in_cells(rows, children, kernel, schema, sizes)
+    top = children.toArrow().combine_chunks()
+    return rows.mapInArrow(partial(route_batches, kernel=kernel, children=top, rows=sizes.tile_rows), schema)
 
 
 def _pivots(members: DataFrame, largest: int, level: int, sizes: Sizes) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelatlas.functions.literals import constant
+from reelatlas.functions.expressions import constant
 from reelatlas.functions.vectors import has_terms
 from reelatlas.settings import MAX_VOCABULARY_SIZE
 from reelatlas.sources.tables import collect_settings

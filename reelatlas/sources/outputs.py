@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelatlas.session import task_slots
 from reelatlas.sources.files import Location
 
 _PART = "part"
@@ -72,7 +73,8 @@ class OutputTable:
             rewritten = tuple(f"/{_PART}={value}" for value in only)
             latest = self.latest()
             kept = [name for name in latest.folders if not name.endswith(rewritten)] if latest else []
-        folder = self._write(split.hint("rebalance", _PART).sortWithinPartitions(_PART, *sort_by), _PART)
+        ranged = split.repartitionByRange(task_slots(self._spark), _PART, *sort_by)
+        folder = self._write(ranged.sortWithinPartitions(_PART, *sort_by), _PART)
         parts = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
         return self._commit(kept + parts, rows.schema, None)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelatlas.functions.expressions import evaluated_once
 from reelatlas.sources.tables import require_columns
 
 OK = "ok"
@@ -42,14 +43,14 @@ def decode_responses(responses: DataFrame, record_schema: str = RECORD_SCHEMA) -
     # first element of an array, and is one complete value exactly if a seal turns up as the second.
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]'))
-    parsed = responses.select("*", _evaluated_once(F.try_parse_json(sealed)).alias("sealed"))
+    parsed = responses.select("*", evaluated_once(F.try_parse_json(sealed)).alias("sealed"))
     # A variant cannot hold an object that repeats a name, so what it rejects gets a second, plain parse.
     second = F.coalesce(
         F.try_variant_get("sealed", "$[1]", "string"), F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1)
     )
 
     results = F.try_variant_get("sealed", "$[0].results", f"array<{record_schema}>")
-    decoded = parsed.select("*", _evaluated_once(results).alias("results"))
+    decoded = parsed.select("*", evaluated_once(results).alias("results"))
     verdict = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
@@ -67,8 +68,3 @@ def page_records(decoded: DataFrame) -> DataFrame:
     response = [name for name in decoded.columns if name not in ("body", "verdict", "results")]
     records = decoded.select(*response, F.posexplode("results").alias("pos", "record"))
     return records.select(*response, "pos", "record.*").withColumnRenamed("id", "film_id")
-
-
-def _evaluated_once(value: Column) -> Column:
-    """``value`` as a generator, which keeps the optimiser from copying it into every filter that uses it."""
-    return F.explode(F.array(value))

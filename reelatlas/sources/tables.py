@@ -84,7 +84,10 @@ def read_stop_words(spark: SparkSession, data_dir: str, languages: Sequence[str]
 
 def read_centres(spark: SparkSession, data_dir: str) -> list[Centre]:
     """The hand-placed cluster centres."""
-    return collect_centres(read_table(spark, data_dir, "map_centres", "centre_id", "x", "y").toDF(*Centre._fields))
+    centres = collect_centres(read_table(spark, data_dir, "map_centres", "centre_id", "x", "y").toDF(*Centre._fields))
+    if not centres:
+        raise ReelAtlasError("map_centres holds no centre")
+    return centres
 
 
 def collect_centres(centres: DataFrame) -> list[Centre]:
@@ -106,10 +109,10 @@ def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def model_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A model-sized list of rows as a table that Spark scans without starting Python workers."""
+    """A model-sized list of rows as a table that needs no Python workers to scan and is saved as one file."""
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared).coalesce(1)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
