@@ -20,8 +20,6 @@ from reelatlas.sources.tables import model_table
 from reelatlas.sources.workspace import Workspace
 from reelatlas.streaming import Pace
 
-_WHOLE_NUMBERS = ("pages", "page-size", "min-votes", "max-terms", "neighbours", "epochs", "clusters", "max-iterations", "seed")
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
@@ -67,7 +65,7 @@ def _lookup(spark: SparkSession, titles: Sequence[str], out_dir: str) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelatlas", description="Film catalogues, maps and recommendations on Spark.")
+    parser = argparse.ArgumentParser(prog="reelatlas", description="Film maps and recommendations on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
@@ -84,8 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--stop-languages", type=lambda text: tuple(text.split(",")), help="such as en,fr")
     settings.add_argument("--min-dist", type=float)
     settings.add_argument("--layout-start", choices=LAYOUT_STARTS)
-    for name in _WHOLE_NUMBERS:
-        settings.add_argument(f"--{name}", type=int)
+    for field in fields(Settings):
+        if field.type.startswith("int"):
+            settings.add_argument(f"--{field.name.replace('_', '-')}", type=int, help=f"default: {field.default}")
 
     lookup = commands.add_parser("lookup", help="answer titles from a written map, without refitting")
     lookup.add_argument("titles", nargs="+")

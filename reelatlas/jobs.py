@@ -24,6 +24,7 @@ _JOBS = (
     ingest.flatten_pages,
     ingest.record_field_census,
     ingest.pages_to_refetch,
+    ingest.crawl_health,
     ingest.feed_rank_changes,
     ingest.catalog_from_pages,
     ingest.catalog_per_crawl,
@@ -87,6 +88,7 @@ _JOBS = (
     lookups.missing_title_suggestions,
     lookups.recommendation_exposure,
     lookups.match_distance_quantiles,
+    lookups.match_genre_agreement,
     lookups.explain_matches,
     lookups.closest_recent_by_text,
     lookups.closest_recent_by_text_approx,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
 Vectors = pa.Array | pa.ChunkedArray
+Rows = TypeVar("Rows", pa.Table, np.ndarray)
 
 # Entries in the largest temporary matrix of a task.
 MATRIX_ENTRIES = 1 << 22
@@ -61,10 +63,10 @@ def from_matrix(matrix: np.ndarray, sparse: bool = False) -> pa.Array:
     return pa.StructArray.from_arrays([indices, weights], ["indices", "weights"])
 
 
-def slices(rows: pa.Table, entries_per_row: int) -> Iterator[pa.Table]:
+def slices(rows: Rows, entries_per_row: int) -> Iterator[Rows]:
     """Cut ``rows`` so that a matrix with ``entries_per_row`` columns stays small for each slice."""
     step = max(1, MATRIX_ENTRIES // max(1, entries_per_row))
-    return (rows.slice(start, step) for start in range(0, len(rows), step))
+    return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -25,6 +25,7 @@ def summarize_terms(batches: Iterable[pa.RecordBatch], counters: int) -> Iterato
         ranked = sums.sort_by([("credit_sum", "descending"), ("term", "ascending")])
         loss = ranked["credit_sum"][counters] if len(ranked) > counters else 0
         top = ranked.slice(0, counters)
-        held = [pa.table({"term": top["term"], "seen": top["seen_sum"], "credit": pc.subtract(top["credit_sum"], loss)})]
+        credit = pc.subtract(top["credit_sum"], loss)
+        held = [pa.table({"term": top["term"], "seen": top["seen_sum"], "credit": credit})]
     for summary in held:
         yield from summary.select(["term", "seen"]).to_batches()

@@ -9,7 +9,7 @@ from operator import iadd
 import numpy as np
 import pyarrow as pa
 
-from reelatlas.kernels.arrays import MATRIX_ENTRIES, Vectors, is_sparse, slices, sparse_entries, to_matrix, values, width_of
+from reelatlas.kernels.arrays import Vectors, is_sparse, slices, sparse_entries, to_matrix, values, width_of
 
 # Distances are compared in whole steps of 1e-9, so that floating-point noise decides no tie.
 STEPS_PER_UNIT = 1e9
@@ -19,9 +19,6 @@ _DIRECT_WIDTH = 4
 _TIE_TOLERANCE = 2e-6
 _NEAR = 1e-3
 
-_HITS = pa.schema(
-    {"src": pa.int64(), "dst": pa.int64(), "neighbour_rank": pa.int32(), "distance": pa.float64(), "tie": pa.float64()}
-)
 _REACHES = pa.schema({"id": pa.int64(), "reach": pa.float64()})
 _COUNTS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "closer": pa.int64()})
 
@@ -38,7 +35,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def with_margin(distance: np.ndarray) -> np.ndarray:
-    """A bound that every distance stays below which rounds to at most ``distance``."""
+    """A bound on every distance that is at most ``distance`` once both are rounded."""
     return distance * (1 + 1e-12) + 2 / STEPS_PER_UNIT
 
 
@@ -56,7 +53,8 @@ def find_nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     Fast, slightly inexact distances give a shortlist that is sure to hold them; only that is measured exactly.
     """
     ids, ties = values(candidates, "id"), values(candidates, "tie")
-    found = [_HITS.empty_table()]
+    nothing = np.empty(0, np.int32)
+    found = [_hits(queries, nothing, candidates, nothing, nothing, np.empty(0))]
     for part, squared, error in _screen(queries, candidates):
         reach = np.sqrt(_kth(squared, k) + error)
         if "reach" in part.column_names:
@@ -68,8 +66,7 @@ def find_nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         order = np.lexsort((ids[candidate], ties[candidate], distance, query))
         rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
         best = order[rank <= k]
-        src, dst = values(part, "id")[query[best]], candidate[best]
-        found.append(pa.table([src, ids[dst], rank[rank <= k], distance[best], ties[dst]], _HITS))
+        found.append(_hits(part, query[best], candidates, candidate[best], rank[rank <= k], distance[best]))
     return pa.concat_tables(found)
 
 
@@ -92,6 +89,22 @@ def count_closer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _hits(
+    queries: pa.Table, src: np.ndarray, candidates: pa.Table, dst: np.ndarray, rank: np.ndarray, distance: np.ndarray
+) -> pa.Table:
+    columns = {
+        "src": queries["id"].take(src),
+        "dst": candidates["id"].take(dst),
+        "neighbour_rank": rank.astype(np.int32),
+        "distance": distance,
+        "tie": candidates["tie"].take(dst),
+    }
+    for name, side, rows in (("src_payload", queries, src), ("dst_payload", candidates, dst)):
+        if "payload" in side.column_names:
+            columns[name] = side["payload"].take(rows)
+    return pa.table(columns)
+
+
 def _screen(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Slices of the queries, their squared distances to all candidates, and a bound on the error of those.
 
@@ -126,12 +139,12 @@ def _measure(left: Vectors, left_rows: np.ndarray, right: Vectors, right_rows: n
     if is_sparse(left):
         rows, _, weights = sparse_entries(left)
         own = np.bincount(rows, weights * weights, len(left))
-        for pairs in _runs(np.arange(len(squared)), width):
+        for pairs in slices(np.arange(len(squared)), width):
             pair, index, weight = sparse_entries(right.take(right_rows[pairs]))
             dots = np.bincount(pair, weight * matrix[left_rows[pairs][pair], index], len(pairs))
             squared[pairs] = own[left_rows[pairs]] + np.bincount(pair, weight * weight, len(pairs)) - 2 * dots
     # That difference loses its digits for near pairs, so those and all dense pairs are subtracted axis by axis.
-    for pairs in _runs(np.flatnonzero(squared < _NEAR), 16 * width):
+    for pairs in slices(np.flatnonzero(squared < _NEAR), 16 * width):
         squared[pairs] = _squared_lengths(matrix[left_rows[pairs]] - to_matrix(right.take(right_rows[pairs]), width))
 
     distance = np.sqrt(squared)
@@ -139,10 +152,5 @@ def _measure(left: Vectors, left_rows: np.ndarray, right: Vectors, right_rows: n
     return np.where(distance < 2**22, np.floor(distance * STEPS_PER_UNIT + 0.5) / STEPS_PER_UNIT, distance)
 
 
-def _runs(pairs: np.ndarray, entries_per_pair: int) -> Iterator[np.ndarray]:
-    step = max(1, MATRIX_ENTRIES // entries_per_pair)
-    return (pairs[start : start + step] for start in range(0, len(pairs), step))
-
-
 def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)

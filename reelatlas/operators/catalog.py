@@ -29,8 +29,9 @@ def categorize(films: DataFrame, settings: Settings) -> DataFrame:
     The other columns of ``films`` are kept.
     """
     others = films.drop("film_id", "vote_count", *feeds.FEATURES).columns
-    in_a_feed = feeds.has_enough_votes(settings) | feeds.is_of_run_year(settings)
-    key = F.when(feeds.has_enough_votes(settings), highest_first("vote_average")).otherwise(newest_first("release_date"))
+    is_popular = feeds.has_enough_votes(settings)
+    in_a_feed = is_popular | feeds.is_of_run_year(settings)
+    key = F.when(is_popular, highest_first("vote_average")).otherwise(newest_first("release_date"))
     cleaned = feeds.clean(films, "vote_count", *others)
     return cleaned.where(in_a_feed).withColumns({"category": _category(settings), "feed_key": key})
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +27,17 @@ def connected_components(films: DataFrame, links: DataFrame, edges_per_step: int
         contractions.append(materialize(_roots(edges, len(contractions), edges_per_step)))
         edges = materialize(_contract(edges, contractions[-1]))
 
-    labels = films.select(F.col("film_id").alias("id"), F.col("film_id").alias("root"))
     # Composed from the smallest graph outwards, so that the full table is joined only once.
-    final = None
-    for roots in reversed([labels, *contractions]):
-        final = roots if final is None else _follow(roots, final)
-    final = materialize(final)
-    components = final.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup_join(final, components, ["root"]).select(F.col("id").alias("film_id"), "component_id", "component_size")
+    alone = films.select(F.col("film_id").alias("id"), F.col("film_id").alias("root"))
+    labels = materialize(reduce(_follow, reversed([alone, *contractions]))).withColumnRenamed("id", "film_id")
+    sizes = labels.groupBy("root").agg(F.min("film_id").alias("component_id"), F.count("*").alias("component_size"))
+    return lookup_join(labels, sizes, ["root"]).drop("root")
 
 
 def _roots(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
     ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
-    offers = ranked.mapInArrow(partial(local_roots, max_edges=edges_per_step), "id bigint, root bigint, priority bigint")
+    kernel = partial(local_roots, max_edges=edges_per_step)
+    offers = ranked.mapInArrow(kernel, "id bigint, root bigint, priority bigint")
     return offers.groupBy("id").agg(F.min_by("root", "priority").alias("root"))
 
 
@@ -47,10 +45,10 @@ def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     hot = find_hot_keys(edges.select(F.explode(F.array("src", "dst")).alias("id")), ["id"])
     for end in ("src", "dst"):
         edges = lookup_join(edges, roots.toDF(end, f"{end}_root"), [end], hot=hot)
-    between = edges.where(F.col("src_root") != F.col("dst_root"))
-    return between.select(F.least("src_root", "dst_root"), F.greatest("src_root", "dst_root")).toDF("src", "dst").distinct()
+    merged = edges.select(F.least("src_root", "dst_root").alias("src"), F.greatest("src_root", "dst_root").alias("dst"))
+    return merged.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _follow(roots: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(later: DataFrame, roots: DataFrame) -> DataFrame:
     joined = lookup_join(roots, later.toDF("root", "later_root"), ["root"], "left")
     return joined.select("id", F.coalesce("later_root", "root").alias("root"))

@@ -83,6 +83,34 @@ def pages_to_refetch(responses: DataFrame) -> DataFrame:
     return missing_pages(materialize(attempts))
 
 
+def crawl_health(responses: DataFrame) -> DataFrame:
+    """Per crawl, when it ran, how its requests fared, and how many of the pages that it wanted it has."""
+    is_ok = F.col("verdict") == OK
+    pages = (
+        decode_responses(responses, _ID_ONLY)
+        .where(F.col("feed").isin(*FEEDS))
+        .groupBy(*_PAGE)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(is_ok).alias("successes"),
+            F.max("pages_wanted").alias("pages_wanted"),
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+        )
+    )
+    # A crawl now has one row per page, however often it retried, so a window on it is small.
+    pages = pages.withColumn("last_page", F.max("pages_wanted").over(Window.partitionBy("crawl_id")))
+    return pages.groupBy("crawl_id").agg(
+        F.min("first_at").alias("started_at"),
+        F.max("last_at").alias("ended_at"),
+        F.sum("attempts").alias("n_requests"),
+        F.sum(F.col("attempts") - F.col("successes")).alias("n_failed"),
+        F.sum(F.col("attempts") - 1).alias("n_repeated"),
+        (len(FEEDS) * F.max("last_page")).cast("bigint").alias("n_pages_wanted"),
+        F.count_if((F.col("successes") > 0) & (F.col("page") <= F.col("last_page"))).alias("n_pages_done"),
+    )
+
+
 def failed_crawls(decoded: DataFrame, pages: int) -> DataFrame:
     """The crawls that lack one of the first ``pages`` pages of a feed, each with the first page that it lacks."""
     return first_per_key(missing_pages(decoded, pages), ["crawl_id"], ["feed", "page"])

@@ -16,9 +16,9 @@ MIN_BANDWIDTH_SHARE = 1e-3
 MIN_WEIGHT = 1e-6
 
 
-def as_search_rows(vectors: DataFrame) -> DataFrame:
+def as_search_rows(vectors: DataFrame, *others: Column) -> DataFrame:
     """Film vectors with the column names that the neighbour search takes."""
-    return vectors.select(F.col("film_id").alias("id"), "vector")
+    return vectors.select(F.col("film_id").alias("id"), "vector", *others)
 
 
 def fuzzy_weights(neighbours: DataFrame, n_neighbours: int) -> DataFrame:

@@ -53,6 +53,13 @@ def top_rows(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> D
     return top.select(F.posexplode("top.row")).select("col.*", (F.col("pos") + 1).alias(rank))
 
 
+def count_sides(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """The rows of two tables per key, as ``n_left`` and ``n_right``, counted in one job."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    is_left = F.col("is_left")
+    return sides.groupBy(*keys).agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
+
+
 class HotKeys(NamedTuple):
     """Hashes of the keys that are too large for one task, and the number of slices to cut each into."""
 

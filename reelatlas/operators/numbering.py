@@ -42,4 +42,5 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     spans = chunks.groupBy(*keys, "chunk").agg(F.count("*").alias("size"), F.min("chunk_pos").alias("first"))
     earlier = F.sum("size").over(Window.partitionBy(*keys).orderBy("chunk")) - F.col("size")
     shifts = spans.select(*keys, "chunk", (earlier - F.col("first")).alias("shift"))
-    return chunks.join(shifts, [*keys, "chunk"]).select(*rows.columns, (F.col("chunk_pos") + F.col("shift")).alias(name))
+    number = F.col("chunk_pos") + F.col("shift")
+    return chunks.join(shifts, [*keys, "chunk"]).select(*rows.columns, number.alias(name))

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from reelatlas.functions.cleaning import is_finite
 from reelatlas.functions.vectors import array_sum
 from reelatlas.operators.graph import as_search_rows
-from reelatlas.operators.grouping import lookup_join
 from reelatlas.search import nearest
-from reelatlas.sources.scratch import materialize
 
 
 def usable_points(stored: DataFrame) -> DataFrame:
@@ -30,16 +28,16 @@ def unusable_points(stored: DataFrame) -> DataFrame:
     return _with_coordinates(stored).where(~_is_usable()).select("film_id", "embedding", reason.alias("reason"))
 
 
-def as_map_rows(points: DataFrame) -> DataFrame:
+def as_map_rows(points: DataFrame, *others: Column) -> DataFrame:
     """Points with the column names that the neighbour search takes."""
-    return points.select(F.col("film_id").alias("id"), F.array("x", "y").alias("vector"))
+    return points.select(F.col("film_id").alias("id"), F.array("x", "y").alias("vector"), *others)
 
 
 def place_by_text(unmapped: DataFrame, mapped: DataFrame, k: int) -> DataFrame:
     """Put each unmapped film at the mean position of the ``k`` mapped films with the nearest vectors."""
-    neighbours = materialize(nearest(as_search_rows(unmapped), as_search_rows(mapped), k))
-    located = lookup_join(neighbours, mapped.select(F.col("film_id").alias("dst"), "x", "y"), ["dst"])
-    in_order = F.sort_array(F.collect_list(F.struct("neighbour_rank", "dst", "distance", "x", "y")))
+    position = F.struct("x", "y").alias("payload")
+    located = nearest(as_search_rows(unmapped), as_search_rows(mapped, position), k)
+    in_order = F.sort_array(F.collect_list(F.struct("neighbour_rank", "dst", "distance", "dst_payload.*")))
     near = F.col("near")
     return (
         located.groupBy(F.col("src").alias("film_id"))

@@ -13,8 +13,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelatlas.functions.geometry import rounded
 from reelatlas.functions.expressions import constant
+from reelatlas.functions.geometry import rounded
 from reelatlas.functions.vectors import array_sum
 from reelatlas.operators import catalog
 from reelatlas.operators.grouping import first_per_key, lookup_join
@@ -25,6 +25,11 @@ from reelatlas.sources.scratch import materialize
 
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
+# The film columns that a match reports, and their names for either film.
+_REPORTED = ("title", "x", "y", "cluster", "genre")
+_ANCHOR_NAMES = {name: f"anchor_{name}" for name in _REPORTED} | {"title": "query_title"}
+_MATCH_NAMES = {name: f"match_{name}" for name in _REPORTED} | {"cluster": "cluster"}
+
 
 def request_counts(lookups: DataFrame) -> DataFrame:
     """Each requested ``title`` with ``n_requests``, counting a redelivered request once."""
@@ -33,9 +38,11 @@ def request_counts(lookups: DataFrame) -> DataFrame:
 
 
 def find_anchors(films: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """The film that each title means: the first that has exactly this title. With ``requests``, for their titles only."""
+    """The film that each title means, stored: the first with exactly that title. ``requests`` narrows the titles."""
     anchors = first_per_key(films.where(F.col("title").isNotNull()), ["title"], catalog.ORDER)
-    return anchors if requests is None else anchors.join(requests.select("title").distinct(), "title", "left_semi")
+    if requests is not None:
+        anchors = anchors.join(requests.select("title").distinct(), "title", "left_semi")
+    return materialize(anchors)
 
 
 def find_candidates(films: DataFrame) -> DataFrame:
@@ -43,32 +50,31 @@ def find_candidates(films: DataFrame) -> DataFrame:
     return films.where(F.col("category") == RECENT)
 
 
-def closest_recent(anchors: DataFrame, films: DataFrame, k: int = 1, search: Search = nearest) -> DataFrame:
+def closest_recent(
+    anchors: DataFrame, films: DataFrame, k: int = 1, search: Search = nearest, vector: Column | None = None
+) -> DataFrame:
     """Each anchor's ``k`` nearest recent films, leaving out itself and its namesakes; catalogue order breaks ties.
 
-    The result has ``query_title``, ``anchor_id``, ``match_rank``, ``match_id``, ``match_title`` and ``distance``.
-    On a map it also has both films' positions, and the match's ``cluster`` if the films have one.
+    Distances are taken on the map, unless another ``vector`` is given. The result has ``query_title``, ``anchor_id``,
+    ``match_rank``, ``match_id``, ``match_title`` and ``distance``. It also has both films' positions, clusters and
+    genres if the films have such columns; ``cluster`` is that of the match.
     """
-    on_map = "vector" not in films.columns
-    vector = F.array("x", "y") if on_map else F.col("vector")
+    vector = F.array("x", "y") if vector is None else vector
     # A film without a title has no namesakes.
     group = F.when(F.col("title").isNull(), F.xxhash64("film_id", F.lit(0))).otherwise(F.xxhash64("title"))
     keys = [F.col("film_id").alias("id"), vector.alias("vector"), group.alias("group")]
 
-    def described(role: str, title: str, *others: str) -> Column:
-        place = [F.col(axis).alias(f"{role}_{axis}") for axis in "xy" if on_map]
-        return F.struct(F.col("title").alias(title), *place, *others).alias(role)
+    def payload(names: dict[str, str]) -> Column:
+        return F.struct(*(F.col(old).alias(new) for old, new in names.items() if old in films.columns)).alias("payload")
 
-    cluster = [name for name in films.columns if name == "cluster"]
-    queries = materialize(anchors.select(*keys, described("anchor", "query_title")))
-    candidates = find_candidates(films).select(*keys, F.col("feed_key").alias("tie"), described("match", "match_title", *cluster))
-    hits = materialize(search(queries, candidates, k).join(queries.select(F.col("id").alias("src"), "anchor"), "src"))
-    return lookup_join(hits, candidates.select(F.col("id").alias("dst"), "match"), ["dst"]).select(
+    queries = anchors.select(*keys, payload(_ANCHOR_NAMES))
+    candidates = find_candidates(films).select(*keys, F.col("feed_key").alias("tie"), payload(_MATCH_NAMES))
+    return search(queries, candidates, k).select(
         F.col("src").alias("anchor_id"),
-        "anchor.*",
+        "src_payload.*",
         F.col("neighbour_rank").alias("match_rank"),
         F.col("dst").alias("match_id"),
-        "match.*",
+        "dst_payload.*",
         "distance",
     )
 
@@ -83,8 +89,7 @@ def closest_in_own_cluster(anchors: DataFrame, films: DataFrame) -> DataFrame:
     clusters, width, height = films.agg(F.sort_array(F.collect_set("cluster")), *extents).first()
     plane = F.array_position(constant(clusters, "array<bigint>"), F.col("cluster"))
     lifted = F.array("x", "y", plane * (2 * math.hypot(width or 0, height or 0) + 1))
-    matches = closest_recent(anchors.withColumn("vector", lifted), films.withColumn("vector", lifted))
-    return matches.join(anchors.select(F.col("film_id").alias("anchor_id"), "cluster"), ["anchor_id", "cluster"])
+    return closest_recent(anchors, films, vector=lifted).where(F.col("cluster") == F.col("anchor_cluster"))
 
 
 def title_answers(anchors: DataFrame, films: DataFrame) -> DataFrame:
@@ -137,24 +142,33 @@ def exposure(films: DataFrame, matches: DataFrame, requested: DataFrame) -> Data
     return shown.fillna(0, ["n_titles", "n_requests"]).withColumn("request_share", F.col("n_requests") / total)
 
 
-def distance_quantiles(films: DataFrame, matches: DataFrame) -> DataFrame:
+def distance_quantiles(matches: DataFrame) -> DataFrame:
     """Per cluster of the anchors, the median, upper quantiles and greatest of their match distances."""
-    distances = matches.select("anchor_id", "distance").join(
-        films.select(F.col("film_id").alias("anchor_id"), "cluster"), "anchor_id"
-    )
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("distance", [percent / 100 for percent in percents], accuracy=10_000)
-    return distances.groupBy("cluster").agg(
+    return matches.groupBy(F.col("anchor_cluster").alias("cluster")).agg(
         F.count("*").alias("n_films"),
         *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
         F.max("distance").alias("max_distance"),
     )
 
 
+def genre_agreement(films: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per ``genre`` of the anchors, the share of their matches that have it too, and the share that luck would give."""
+    sizes = find_candidates(films).groupBy("genre").agg(F.count("*").alias("size"))
+    n_candidates = find_candidates(films).count()
+    agrees = F.col("match_genre").eqNullSafe(F.col("anchor_genre"))
+    shares = matches.groupBy(F.col("anchor_genre").alias("genre")).agg(
+        F.count("*").alias("n_films"), (F.count_if(agrees) / F.count("*")).alias("agreement")
+    )
+    compared = shares.dropna(subset="genre").join(sizes, "genre", "left").fillna(0, ["size"])
+    return compared.select(*shares.columns, F.try_divide("size", F.lit(n_candidates)).alias("by_chance"))
+
+
 def explain(matches: DataFrame, vectors: DataFrame, model: TextModel, limit: int) -> DataFrame:
-    """For each match, the terms that both overviews hold: their number, the cosine, and the ``limit`` that count most."""
+    """Per match, the terms that both overviews hold: their number, the cosine, and the ``limit`` that count most."""
     weights = vectors.select("film_id", F.map_from_arrays("vector.indices", "vector.weights"))
-    pairs = lookup_join(matches, weights.toDF("match_id", "theirs"), ["match_id"])
+    pairs = lookup_join(materialize(matches), weights.toDF("match_id", "theirs"), ["match_id"])
     pairs = pairs.join(weights.toDF("anchor_id", "own"), "anchor_id")
 
     def contribution(term: Column) -> Column:

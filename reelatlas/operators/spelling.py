@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from reelatlas.functions.expressions import constant
 from reelatlas.functions.text import fold_title
 from reelatlas.operators import catalog
-from reelatlas.operators.grouping import first_per_key
-from reelatlas.search.tiles import count_sides
+from reelatlas.operators.grouping import count_sides, first_per_key
 from reelatlas.session import task_slots
 from reelatlas.sources.scratch import materialize
 
@@ -62,7 +61,7 @@ def _candidate_pairs(typed: DataFrame, known: DataFrame, crowd: int) -> DataFram
     while True:
         typed, known = _agreements(typed, (-1, 0, 1)), _agreements(known, (0,))
         counts = count_sides(typed, known, "key")
-        crowded = materialize(counts.where(F.least("n_queries", "n_candidates") > crowd).select("key"))
+        crowded = materialize(counts.where(F.least("n_left", "n_right") > crowd).select("key"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, [*pairs, _paired(typed, known)])
         pairs.append(_paired(typed, materialize(known.join(crowded, "key", "left_anti"))))

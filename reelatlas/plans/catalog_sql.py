@@ -17,7 +17,7 @@ categorised AS (
 catalog AS (
     SELECT row_number() OVER (
                ORDER BY category,
-                        CASE WHEN category = 'popular' AND NOT isnan(vote_average) THEN vote_average END DESC NULLS LAST,
+                        CASE WHEN category = 'popular' AND NOT isnan(vote_average) THEN -vote_average END NULLS LAST,
                         CASE WHEN category = 'recent' THEN release_date END DESC,
                         film_id) - 1 AS row_idx,
            film_id, title, overview, release_date, vote_average, category

@@ -55,7 +55,9 @@ def cluster_profiles(spark: SparkSession, data_dir: str, settings: Settings = YE
     return chart.profiles(with_nearest_centre(mapped_members(spark, data_dir, settings), centres), centres)
 
 
-def cluster_top_terms(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 10) -> DataFrame:
+def cluster_top_terms(
+    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 10
+) -> DataFrame:
     """Label each cluster with the terms that most set it apart."""
     return chart.top_terms(stored_chart(spark, data_dir, settings), film_model(spark, data_dir, settings), limit)
 

@@ -32,7 +32,8 @@ sides AS (
     SELECT film_id, min(mean_square) FILTER (is_own) AS a, min(mean_square) FILTER (NOT is_own) AS b
     FROM to_clusters GROUP BY film_id),
 scores AS (
-    SELECT cluster, coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS score FROM chart LEFT JOIN sides USING (film_id))
+    SELECT cluster, coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS score
+    FROM chart LEFT JOIN sides USING (film_id))
 SELECT cluster, count(*) AS n_films, avg(score) AS mean_silhouette, min(score) AS min_silhouette
 FROM scores GROUP BY cluster"""
 

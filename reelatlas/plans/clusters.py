@@ -13,14 +13,17 @@ from reelatlas.operators.points import unusable_points, usable_points
 from reelatlas.plans.charts import stored_points
 from reelatlas.plans.graph import stored_vectors
 from reelatlas.settings import YEAR_END, Settings
-from reelatlas.sources.tables import CENTRES_SCHEMA, centres_table, collect_centres, model_table, read_centres, read_table
+from reelatlas.sources.tables import centres_table, collect_centres, model_table, read_centres, read_table
 from reelatlas.sources.workspace import Workspace
 
 
 def stage_centres(workspace: Workspace, points: DataFrame, settings: Settings) -> list[Centre]:
     """Fit and publish ``centres``, with which further points can be labelled without refitting."""
-    stored = workspace.stage("centres", lambda: centres_table(workspace.spark, kmeans.fit_map_centres(points, settings)))
-    return collect_centres(stored)
+
+    def fit() -> DataFrame:
+        return centres_table(workspace.spark, kmeans.fit_map_centres(points, settings))
+
+    return collect_centres(workspace.stage("centres", fit))
 
 
 def cluster_map_points(
@@ -41,7 +44,7 @@ def kmeans_from_given_centres(
 ) -> DataFrame:
     """Run k-means from the hand-placed centres until it settles, keeping their ids. Writes ``centres``."""
     rows = kmeans.settle_centres(stored_points(spark, data_dir), read_centres(spark, data_dir), settings.max_iterations)
-    fitted = model_table(spark, rows, f"{CENTRES_SCHEMA}, n_points bigint, inertia double")
+    fitted = model_table(spark, rows, "cluster bigint, x double, y double, n_points bigint, inertia double")
     return Workspace(spark, out_dir).publish("centres", fitted)
 
 

@@ -6,10 +6,11 @@ from reelatlas.plans.text_sql import TEXT_TABLES
 def nearest_fourteen(queries: str, candidates: str) -> str:
     """The neighbours among tables with ``film_id`` and ``features``."""
     return f"""
-    SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY distance, dst)::INT AS neighbour_rank, distance
+    SELECT src, dst, row_number() OVER (PARTITION BY src ORDER BY src = dst, distance, dst)::INT AS neighbour_rank,
+           distance
     FROM (SELECT a.film_id AS src, b.film_id AS dst, round(list_distance(a.features, b.features), 9) AS distance
-          FROM {queries} a JOIN {candidates} b ON a.film_id <> b.film_id)
-    QUALIFY neighbour_rank <= 14"""
+          FROM {queries} a, {candidates} b)
+    QUALIFY neighbour_rank <= 14 AND src <> dst"""
 
 
 # The bandwidth is bisected on a logarithmic scale.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelatlas.errors import BadResponseError
 from reelatlas.operators import catalog, crawls, feeds
+from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
 from reelatlas.sources.pages import OK, decode_responses, page_records, read_page_files
 from reelatlas.sources.scratch import materialize
@@ -43,9 +44,13 @@ def stage_catalog(workspace: Workspace, responses: DataFrame, strict: bool) -> D
         rejected = rejected_responses(decoded)
         if strict and (bad := rejected.select("response_id", "verdict").orderBy("response_id").first()):
             raise BadResponseError(f"response {bad.response_id} is unusable: {bad.verdict}")
-        workspace.publish("rejected_responses", rejected)
-        workspace.publish("rejected_records", rejected_records(decoded))
-        return catalog.catalog_from_records(page_records(decoded))
+        members, *_ = concurrently(
+            workspace.spark,
+            lambda: catalog.catalog_from_records(page_records(decoded)),
+            lambda: workspace.publish("rejected_responses", rejected),
+            lambda: workspace.publish("rejected_records", rejected_records(decoded)),
+        )
+        return members
 
     return workspace.stage("catalog", build)
 
@@ -81,6 +86,11 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.pages_to_refetch(read_responses(spark, data_dir))
 
 
+def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each crawl's requests, failures, repeats and finished pages, to see when the service was unwell."""
+    return crawls.crawl_health(read_responses(spark, data_dir))
+
+
 def feed_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which films entered, left or moved in each feed from one crawl of a market to the next."""
     return crawls.rank_changes(read_responses(spark, data_dir))

@@ -32,7 +32,8 @@ first_records AS (
 VALIDATE_RESPONSES = f"""
 WITH {PAGE_TABLES},
 counts AS (
-    SELECT response_id, count(*) AS n, count(*) FILTER (film_id IS NULL) AS without_id FROM records GROUP BY response_id)
+    SELECT response_id, count(*) AS n, count(*) FILTER (film_id IS NULL) AS without_id
+    FROM records GROUP BY response_id)
 SELECT response_id, crawl_id, feed, page, verdict,
        CASE WHEN verdict = 'ok' THEN coalesce(n, 0) END::INT AS n_records,
        CASE WHEN verdict = 'ok' THEN coalesce(without_id, 0) END::INT AS n_without_id
@@ -68,6 +69,20 @@ SELECT crawl_id, feed, page,
 FROM wanted LEFT JOIN judged USING (crawl_id, feed, page)
 GROUP BY crawl_id, feed, page HAVING count(*) FILTER (verdict = 'ok') = 0"""
 
+CRAWL_HEALTH = f"""
+WITH {PAGE_TABLES}
+SELECT crawl_id,
+       min(fetched_at) AS started_at,
+       max(fetched_at) AS ended_at,
+       count(*) AS n_requests,
+       count(*) FILTER (verdict <> 'ok') AS n_failed,
+       count(*) - count(DISTINCT (feed, page)) AS n_repeated,
+       2 * max(pages_wanted)::BIGINT AS n_pages_wanted,
+       count(DISTINCT (feed, page)) FILTER (verdict = 'ok' AND page <= last_page) AS n_pages_done
+FROM (SELECT *, max(pages_wanted) OVER (PARTITION BY crawl_id) AS last_page
+      FROM judged WHERE feed IN ('popular', 'recent'))
+GROUP BY crawl_id"""
+
 CATALOG_FROM_PAGES = f"""
 WITH {PAGE_TABLES}
 SELECT row_number() OVER (ORDER BY feed, crawl_id, page, response_id, pos) - 1 AS row_idx,
@@ -95,7 +110,8 @@ ranks AS (
     SELECT market_id, feed, crawl_id, film_id,
            row_number() OVER (PARTITION BY market_id, feed, crawl_id ORDER BY page, response_id, pos)::INT AS place
     FROM (SELECT * FROM listed
-          QUALIFY row_number() OVER (PARTITION BY market_id, feed, crawl_id, film_id ORDER BY page, response_id, pos) = 1)),
+          QUALIFY row_number() OVER (
+              PARTITION BY market_id, feed, crawl_id, film_id ORDER BY page, response_id, pos) = 1)),
 steps AS (
     SELECT market_id, feed, crawl_id,
            lag(crawl_id) OVER (PARTITION BY market_id, feed ORDER BY min(fetched_at), crawl_id) AS prev_crawl_id

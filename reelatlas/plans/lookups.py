@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reelatlas.plans.catalog import catalog_members
 from reelatlas.plans.charts import mapped_members, stored_chart
 from reelatlas.plans.text import film_model
 from reelatlas.search import approximate_nearest
+from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import read_spread, read_stop_words, read_table
@@ -34,7 +37,9 @@ def closest_recent_film(spark: SparkSession, data_dir: str, settings: Settings =
     return matches.select("query_title", "anchor_id", *_MATCH, "cluster")
 
 
-def ten_closest_recent(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 10) -> DataFrame:
+def ten_closest_recent(
+    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 10
+) -> DataFrame:
     """Give each requested title a ranked list of the closest recent films."""
     films = searched_films(spark, data_dir, settings)
     matches = recommend.closest_recent(_requested_anchors(films, data_dir), films, limit)
@@ -53,9 +58,10 @@ def closest_recent_for_all_films(
 def closest_recent_in_cluster(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Recommend within the anchor's own cluster, and show where that ``differs`` from the free search."""
     films = searched_films(spark, data_dir, settings)
-    anchors = materialize(_requested_anchors(films, data_dir))
-    free = recommend.closest_recent(anchors, films).select("anchor_id", F.col("match_id").alias("free_match_id"))
-    both = recommend.closest_in_own_cluster(anchors, films).join(free, "anchor_id")
+    anchors = _requested_anchors(films, data_dir)
+    searches = (recommend.closest_recent, recommend.closest_in_own_cluster)
+    free, within = concurrently(spark, *(partial(search, anchors, films) for search in searches))
+    both = within.join(free.select("anchor_id", F.col("match_id").alias("free_match_id")), "anchor_id")
     differs = F.col("match_id") != F.col("free_match_id")
     return both.select("query_title", "anchor_id", *_MATCH, "cluster", differs.alias("differs"))
 
@@ -65,7 +71,7 @@ def answer_lookups(
 ) -> DataFrame:
     """Answer every logged request once, with its match and the French sentence. Writes ``answers``."""
     films = searched_films(spark, data_dir, settings)
-    answers = recommend.title_answers(materialize(_requested_anchors(films, data_dir)), films)
+    answers = recommend.title_answers(_requested_anchors(films, data_dir), films)
     answered = recommend.answer_requests(_lookups(spark, data_dir).distinct(), answers)
     columns = ["lookup_id", "title", "status", "match_id", "distance", "cluster", answer_message().alias("message")]
     return Workspace(spark, out_dir).publish("answers", answered.select(*columns))
@@ -83,7 +89,8 @@ def resolve_titles(spark: SparkSession, data_dir: str, settings: Settings = YEAR
 
 def missing_title_suggestions(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Suggest the intended film for requested titles that the exact lookup does not find."""
-    return suggest_titles(recommend.request_counts(_lookups(spark, data_dir)), catalog_members(spark, data_dir, settings))
+    requested = recommend.request_counts(_lookups(spark, data_dir))
+    return suggest_titles(requested, catalog_members(spark, data_dir, settings))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
@@ -96,7 +103,14 @@ def recommendation_exposure(spark: SparkSession, data_dir: str, settings: Settin
 def match_distance_quantiles(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Estimate per cluster how far films lie from their closest recent film, to find poorly served regions."""
     films = searched_films(spark, data_dir, settings)
-    return recommend.distance_quantiles(films, recommend.closest_recent(films, films))
+    return recommend.distance_quantiles(recommend.closest_recent(films, films))
+
+
+def match_genre_agreement(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
+    """Check the recommendations against the service's main genres, which no model here has seen."""
+    members = mapped_members(spark, data_dir, settings).withColumn("genre", F.get("genre_ids", 0))
+    films = materialize(members.select(*catalog.ORDER, "title", "x", "y", "genre"))
+    return recommend.genre_agreement(films, recommend.closest_recent(films, films))
 
 
 def explain_matches(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, limit: int = 3) -> DataFrame:
@@ -111,14 +125,15 @@ def explain_matches(spark: SparkSession, data_dir: str, settings: Settings = YEA
 def closest_recent_by_text(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Find the recent film with the nearest text vector for every requested title, with no map."""
     films = _catalog_vectors(spark, data_dir, settings)
-    matches = recommend.closest_recent(_requested_anchors(films, data_dir).where(has_terms()), films.where(has_terms()))
+    anchors = _requested_anchors(films, data_dir).where(has_terms())
+    matches = recommend.closest_recent(anchors, films.where(has_terms()), vector=F.col("vector"))
     return matches.select("query_title", "anchor_id", *_MATCH)
 
 
 def closest_recent_by_text_approx(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Precompute a close recent film by text for every catalogue film, where the exact search costs too much."""
     films = _catalog_vectors(spark, data_dir, settings).where(has_terms())
-    matches = recommend.closest_recent(films, films, search=approximate_nearest)
+    matches = recommend.closest_recent(films, films, search=approximate_nearest, vector=F.col("vector"))
     return matches.select(F.col("anchor_id").alias("film_id"), *_MATCH)
 
 

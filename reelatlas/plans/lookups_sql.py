@@ -40,6 +40,17 @@ FROM chart a
 LEFT JOIN chart c ON c.category = 'recent' AND c.film_id <> a.film_id AND coalesce(c.title <> a.title, true)
 QUALIFY row_number() OVER (PARTITION BY a.film_id ORDER BY distance, c.row_idx) = 1"""
 
+MATCH_GENRE_AGREEMENT = f"""
+WITH {CHART_TABLES},
+genres AS (SELECT film_id, category, genre_ids[1] AS genre FROM chart JOIN films USING (film_id))
+SELECT a.genre,
+       count(*) AS n_films,
+       avg((m.genre IS NOT DISTINCT FROM a.genre)::INT) AS agreement,
+       (SELECT avg((c.genre IS NOT DISTINCT FROM a.genre)::INT) FROM genres c WHERE c.category = 'recent') AS by_chance
+FROM ({CLOSEST_RECENT_FOR_ALL_FILMS}) JOIN genres a USING (film_id) JOIN genres m ON m.film_id = match_id
+WHERE a.genre IS NOT NULL
+GROUP BY a.genre"""
+
 CLOSEST_RECENT_IN_CLUSTER = f"""
 WITH {LOOKUP_TABLES}
 SELECT query_title, anchor_id, match_id, match_title, distance, cluster, match_rank > 1 AS differs
@@ -90,7 +101,8 @@ QUALIFY row_number() OVER (PARTITION BY query_title ORDER BY edits, row_idx) = 1
 RECOMMENDATION_EXPOSURE = f"""
 WITH {LOOKUP_TABLES},
 shown AS (
-    SELECT c.film_id, c.title, c.cluster, count(query_title) AS n_titles, coalesce(sum(n_requests), 0)::BIGINT AS n_requests
+    SELECT c.film_id, c.title, c.cluster, count(query_title) AS n_titles,
+           coalesce(sum(n_requests), 0)::BIGINT AS n_requests
     FROM chart c LEFT JOIN matches ON match_id = c.film_id LEFT JOIN requested ON requested.title = query_title
     WHERE category = 'recent' GROUP BY ALL)
 SELECT *, coalesce(n_requests / nullif(sum(n_requests) OVER (), 0), 0) AS request_share FROM shown"""

@@ -6,7 +6,8 @@ from reelatlas.plans.catalog_sql import CLEANED_FEATURES
 RECORD_TABLES = """
 logged AS (SELECT DISTINCT * FROM feed_records WHERE film_id IS NOT NULL),
 latest AS (
-    SELECT * FROM logged QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY fetched_at DESC, record_id DESC) = 1)"""
+    SELECT * FROM logged
+    QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY fetched_at DESC, record_id DESC) = 1)"""
 
 MERGE_FEED_RECORDS = f"""
 WITH {RECORD_TABLES}

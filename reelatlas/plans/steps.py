@@ -32,8 +32,8 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each film's release date as written and as parsed."""
-    films = read_table(spark, data_dir, "films", "film_id", "release_date")
-    return films.select("film_id", F.col("release_date").alias("as_written"), parse_date("release_date").alias("release_date"))
+    films = read_table(spark, data_dir, "films", "film_id", "release_date").toDF("film_id", "as_written")
+    return films.withColumn("release_date", parse_date("as_written"))
 
 
 def filter_min_votes(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
@@ -60,7 +60,8 @@ def union_feeds(spark: SparkSession, data_dir: str, settings: Settings = YEAR_EN
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every word of every overview with its place, stop words included."""
-    return read_overviews(spark, data_dir).select("film_id", F.posexplode(text.tokenize("overview")).alias("pos", "token"))
+    words = F.posexplode(text.tokenize("overview"))
+    return read_overviews(spark, data_dir).select("film_id", words.alias("pos", "token"))
 
 
 def split_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +89,15 @@ def title_exists(spark: SparkSession, data_dir: str, settings: Settings = YEAR_E
 
 def resolve_anchor(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Give each requested title that is on the map the film and position that it means."""
-    anchors = recommend.find_anchors(mapped_members(spark, data_dir, settings), _requested_titles(spark, data_dir))
+    films = mapped_members(spark, data_dir, settings).select(*catalog.ORDER, "title", "x", "y")
+    anchors = recommend.find_anchors(films, _requested_titles(spark, data_dir))
     return anchors.select("title", "film_id", "x", "y").toDF("query_title", "anchor_id", "x", "y")
 
 
 def filter_candidates(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """List the films on the map that can be recommended."""
-    return recommend.find_candidates(stored_chart(spark, data_dir, settings)).select("film_id", "title", "x", "y", "cluster")
+    candidates = recommend.find_candidates(stored_chart(spark, data_dir, settings))
+    return candidates.select("film_id", "title", "x", "y", "cluster")
 
 
 def exclude_same_title(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:

@@ -66,8 +66,10 @@ FROM films LEFT JOIN words USING (film_id) LEFT JOIN vocabulary USING (term) GRO
 
 VOCABULARY_DRIFT = f"""
 WITH updated AS ({UPSERT_FILMS}),
-old_terms AS (WITH {TEXT_TABLES} SELECT term, totals.total, idf FROM totals LEFT JOIN vocabulary USING (term)),
-new_terms AS (WITH {text_tables("updated")} SELECT term, totals.total, idf FROM totals LEFT JOIN vocabulary USING (term))
+old_terms AS (
+    WITH {TEXT_TABLES} SELECT term, totals.total, idf FROM totals LEFT JOIN vocabulary USING (term)),
+new_terms AS (
+    WITH {text_tables("updated")} SELECT term, totals.total, idf FROM totals LEFT JOIN vocabulary USING (term))
 SELECT term,
        CASE WHEN o.idf IS NULL THEN 'entered' WHEN n.idf IS NULL THEN 'left' ELSE 'kept' END AS change,
        coalesce(o.total, 0) AS old_total, coalesce(n.total, 0) AS new_total, o.idf AS old_idf, n.idf AS new_idf

@@ -94,7 +94,7 @@ def _at_root(rows: DataFrame) -> DataFrame:
 
 def _step(rows: DataFrame, children: DataFrame, depth: int, kernel: Kernel, sizes: Sizes) -> DataFrame:
     """Send rows one level down. The root has at most ``MAX_CHILDREN`` children, so that step needs no shuffle."""
-    schema = rows.withColumn("gap", F.lit(0.0)).schema.toNullable()
+    schema = rows.withColumn("gap", F.lit(0.0)).schema
     if depth:
         return run_in_cells(rows, children, kernel, schema, sizes)
     top = children.toArrow().combine_chunks()

@@ -1,10 +1,12 @@
 """The k nearest candidates of every query.
 
 Both tables have a unique ``id`` and a ``vector``, either dense or sparse of length 1 or 0. They are read more than
-once, so they should be stored or cheap to compute. Two more columns are optional:
+once, so they should be stored or cheap to compute. Three more columns are optional:
 
 * ``group`` (bigint, both sides): a query never gets a candidate of its own group. By default this is the id.
 * ``tie`` (double, candidates): the lower value wins between equally near candidates, and then the lower id.
+* ``payload`` (any type, either side): comes back as ``src_payload`` or ``dst_payload``. This saves a join, which would
+  be skewed wherever many queries have the same neighbour.
 
 The result has ``src``, ``dst``, ``neighbour_rank`` from 1, and the Euclidean ``distance`` rounded to 9 decimals.
 """
@@ -17,17 +19,18 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelatlas.functions.ordering import uniform_draw
 from reelatlas.functions.vectors import digest, has_terms
 from reelatlas.kernels.distances import bound_reach, find_nearest
-from reelatlas.operators.grouping import top_per_key
+from reelatlas.operators.grouping import count_sides, top_per_key
 from reelatlas.search.cells import CellTree, dense_width
 from reelatlas.search.terms import TermIndex
-from reelatlas.search.tiles import Sizes, count_sides, run_in_cells, run_in_one_cell
+from reelatlas.search.tiles import Sizes, run_in_cells, run_in_one_cell
+from reelatlas.session import concurrently
 from reelatlas.sources.scratch import materialize
 
-_HITS = "src bigint, dst bigint, neighbour_rank int, distance double, tie double"
 # Boxes prune little in many dimensions, so cells are made larger there and queries are copied less often.
 _DIMENSIONS_PER_CELL_FACTOR = 4
 _CALIBRATION_QUERIES = 1024
@@ -46,19 +49,10 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, sizes: Sizes = Si
         return _scan(queries, candidates, counts, k, sizes)
 
     candidates = materialize(candidates)
-    width = dense_width(candidates)
-    if width:
+    if width := dense_width(candidates):
         cell_rows = max(8 * k, sizes.cell_rows * math.ceil(width / _DIMENSIONS_PER_CELL_FACTOR))
-        tree = CellTree.build(candidates, candidates.count(), replace(sizes, cell_rows=cell_rows))
-        bounded = _with_reach(queries, tree.home_cells(queries, 2 * k), tree.members, k, sizes)
-        visits, members = tree.cells_in_reach(materialize(bounded)), tree.members
-    else:
-        index = TermIndex(candidates)
-        bounded = _with_reach(queries, *index.home_cells(queries), k, sizes)
-        # All zero candidates are equally far from a query, and so are all others that share no term with it.
-        fillers = _first_of_equals(candidates, has_terms(), k)
-        visits, members = materialize(index.cells_in_reach(bounded)), index.members(fillers)
-    return _search_cells(visits, members, k, sizes)
+        return _search_by_boxes(queries, candidates, k, replace(sizes, cell_rows=cell_rows))
+    return _search_by_terms(queries, candidates, k, sizes)
 
 
 def approximate_nearest(
@@ -90,21 +84,48 @@ def approximate_nearest(
     return kept.unionByName(nearest(short, candidates, k, sizes))
 
 
+def _search_by_boxes(queries: DataFrame, candidates: DataFrame, k: int, sizes: Sizes) -> DataFrame:
+    tree = CellTree.build(candidates, candidates.count(), sizes)
+    bounded = _with_reach(queries, tree.home_cells(queries.drop("payload"), 2 * k), tree.members, k, sizes)
+    return _search_cells(tree.cells_in_reach(bounded), tree.members, k, sizes)
+
+
+def _search_by_terms(queries: DataFrame, candidates: DataFrame, k: int, sizes: Sizes) -> DataFrame:
+    index = TermIndex(candidates)
+    bounded = _with_reach(queries, *index.home_cells(queries), k, sizes)
+    # All zero candidates are equally far from a query, and so are all others that share no term with it.
+    fillers = materialize(_first_of_equals(candidates, has_terms(), k))
+    found = _search_cells(index.cells_in_reach(bounded), index.members(fillers), k, sizes)
+    # A pair that shares several terms may have met in several cells.
+    return found.distinct()
+
+
+def _search_cells(visits: DataFrame, members: DataFrame, k: int, sizes: Sizes) -> DataFrame:
+    return _merge(run_in_cells(visits, members, partial(find_nearest, k=k), _hit_schema(visits, members), sizes), k)
+
+
 def _is_small(counts: tuple[int, int], sizes: Sizes) -> bool:
     """Whether an index would cost more than it saves: one side is no larger than a cell, or both are modest."""
     return min(counts) <= sizes.cell_rows or math.prod(counts) <= sizes.scan_pairs
 
 
-def _as_queries(rows: DataFrame) -> DataFrame:
-    return rows.select("id", "vector", F.col("group" if "group" in rows.columns else "id").alias("group"))
+def _scan(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int], k: int, sizes: Sizes) -> DataFrame:
+    schema = _hit_schema(queries, candidates)
+    hits = run_in_one_cell(queries, candidates, counts, partial(find_nearest, k=k), schema, sizes)
+    _, blocks = sizes.split(*counts)
+    return hits.drop("tie") if blocks == 1 else _merge(hits, k)
+
+
+def _as_queries(rows: DataFrame, *others: str) -> DataFrame:
+    group = F.col("group" if "group" in rows.columns else "id").alias("group")
+    return rows.select("id", "vector", group, *others, *({"payload"} & set(rows.columns)))
 
 
 def _as_candidates(rows: DataFrame, k: int) -> DataFrame:
     """The candidates with all their columns. Of many copies of one vector, only those stay that can be in a list."""
     if "tie" not in rows.columns:
         rows = rows.withColumn("tie", F.lit(0.0))
-    kept = _first_of_equals(rows, digest(), k)
-    return kept.select("id", "vector", F.col("group" if "group" in rows.columns else "id").alias("group"), "tie")
+    return _as_queries(_first_of_equals(rows, digest(), k), "tie")
 
 
 def _first_of_equals(candidates: DataFrame, kind: Column, k: int) -> DataFrame:
@@ -115,36 +136,37 @@ def _first_of_equals(candidates: DataFrame, kind: Column, k: int) -> DataFrame:
     return top_per_key(rows, ["kind"], order, k + barred).select(candidates.columns)
 
 
-def _scan(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int], k: int, sizes: Sizes) -> DataFrame:
-    hits = run_in_one_cell(queries, candidates, counts, partial(find_nearest, k=k), _HITS, sizes)
-    _, blocks = sizes.split(*counts)
-    return hits.drop("tie") if blocks == 1 else _merge(hits, k)
-
-
 def _with_reach(queries: DataFrame, homes: DataFrame, members: DataFrame, k: int, sizes: Sizes) -> DataFrame:
     """Add ``reach``: a distance within which the query has ``k`` candidates, or infinity if its home has fewer."""
-    bounds = run_in_cells(homes, members, partial(bound_reach, k=k), "id bigint, reach double", sizes)
+    bounds = run_in_cells(homes, members.drop("payload"), partial(bound_reach, k=k), "id bigint, reach double", sizes)
     reaches = bounds.groupBy("id").agg(F.min("reach").alias("reach"))
     return queries.join(reaches, "id", "left").withColumn("reach", F.coalesce("reach", F.lit(math.inf)))
 
 
-def _search_cells(visits: DataFrame, members: DataFrame, k: int, sizes: Sizes) -> DataFrame:
-    return _merge(run_in_cells(visits, members, partial(find_nearest, k=k), _HITS, sizes), k)
+def _hit_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
+    schema = StructType.fromDDL("src bigint, dst bigint, neighbour_rank int, distance double, tie double")
+    for end, side in (("src", queries), ("dst", candidates)):
+        if "payload" in side.columns:
+            schema.add(f"{end}_payload", side.schema["payload"].dataType)
+    return schema
 
 
 def _merge(hits: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` of the hits from all tiles. A pair that met in several cells counts once."""
+    """The hits with the best ``k`` candidates from all tiles."""
     rank = F.dense_rank().over(Window.partitionBy("src").orderBy("distance", "tie", "dst"))
-    best = hits.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k)
-    return best.drop("tie").distinct()
+    return hits.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k).drop("tie")
 
 
 def _calibrate_beam(queries: DataFrame, tree: CellTree, n_candidates: int, k: int, recall: float) -> int | None:
-    """The fewest cells per query that find a share ``recall`` of a sample's true neighbours, if a modest number does."""
-    sample = materialize(queries.orderBy(uniform_draw("calibration", "id"), "id").limit(_CALIBRATION_QUERIES))
-    truth = _scan(sample, tree.members, (_CALIBRATION_QUERIES, n_candidates), k, tree.sizes)
-    homes = tree.members.select(F.col("id").alias("dst"), "cell").join(F.broadcast(materialize(truth)), "dst")
-    probes = tree.likely_cells(sample, _MAX_BEAM).select(F.col("id").alias("src"), "cell", "probe")
+    """The fewest cells per query that find a share ``recall`` of a sample's neighbours, if a modest number does."""
+    drawn = queries.drop("payload").orderBy(uniform_draw("calibration", "id"), "id").limit(_CALIBRATION_QUERIES)
+    sample, members = materialize(drawn), tree.members.drop("payload")
+    truth, probes = concurrently(
+        queries.sparkSession,
+        lambda: materialize(_scan(sample, members, (_CALIBRATION_QUERIES, n_candidates), k, tree.sizes)),
+        lambda: tree.likely_cells(sample, _MAX_BEAM).select(F.col("id").alias("src"), "cell", "probe"),
+    )
+    homes = members.select(F.col("id").alias("dst"), "cell").join(F.broadcast(truth), "dst")
     needed = homes.join(probes, ["src", "cell"], "left").fillna(_MAX_BEAM + 1, ["probe"])
     beam = needed.agg(F.ceil(F.percentile("probe", recall))).first()[0]
     return beam if beam and beam <= _MAX_BEAM else None

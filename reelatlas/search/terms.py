@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelatlas.functions.expressions import constant
+from reelatlas.functions.expressions import constant, let
 from reelatlas.functions.vectors import has_terms
+from reelatlas.session import concurrently
 from reelatlas.settings import MAX_VOCABULARY_SIZE
+from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import collect_settings
 
 # The cell of the candidates that can be neighbours without sharing a term.
@@ -30,12 +32,13 @@ class TermIndex:
         lengths = dict(collect_settings(counts, MAX_VOCABULARY_SIZE, "terms"))
         self._lengths = [lengths.get(term) for term in range(max(lengths, default=0) + 1)]
 
-    def home_cells(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def home_cells(self, queries: DataFrame) -> list[DataFrame]:
         """Queries and candidates under their most telling terms only: few pairs, and mostly close ones."""
         telling_first = F.reverse(self._least_telling_first()["term"])
-        return (
-            _in_cells(queries, F.slice(telling_first, 1, 1)),
-            _in_cells(self._candidates, F.slice(telling_first, 1, _HOME_TERMS)),
+        return concurrently(
+            queries.sparkSession,
+            lambda: _stored_in_cells(queries.drop("payload"), F.slice(telling_first, 1, 1)),
+            lambda: _stored_in_cells(self._candidates.drop("payload"), F.slice(telling_first, 1, _HOME_TERMS)),
         )
 
     def members(self, fillers: DataFrame) -> DataFrame:
@@ -44,18 +47,20 @@ class TermIndex:
 
     def cells_in_reach(self, queries: DataFrame) -> DataFrame:
         """Each query in cells that together hold every candidate within its ``reach``."""
-        reach, terms = F.col("reach"), F.col("terms")
+        reach = F.col("reach")
         least_cosine = F.greatest(1 - reach * reach / 2 - 1e-8, F.lit(0.0))
 
         def skip(state: Column, entry: Column) -> Column:
             spare = state.spare - entry.mass
             return F.struct(spare.alias("spare"), (state.skipped + (spare > 0).cast("int")).alias("skipped"))
 
-        start = F.struct((least_cosine * least_cosine).alias("spare"), F.lit(0).alias("skipped"))
-        needed = F.slice(terms["term"], F.aggregate(terms, start, skip)["skipped"] + 1, F.size(terms))
+        def not_skipped(terms: Column) -> Column:
+            start = F.struct((least_cosine * least_cosine).alias("spare"), F.lit(0).alias("skipped"))
+            return F.slice(terms["term"], F.aggregate(terms, start, skip)["skipped"] + 1, F.size(terms))
+
         # Without a shared term, two vectors are at least 1 apart unless both are zero.
-        cells = F.when((reach >= 1) | ~has_terms(), F.array_append(needed, NO_TERM)).otherwise(needed)
-        return _in_cells(queries.withColumn("terms", self._least_telling_first()), cells).drop("terms")
+        fillers = F.array_repeat(F.lit(NO_TERM), ((reach >= 1) | ~has_terms()).cast("int"))
+        return _stored_in_cells(queries, F.concat(let(self._least_telling_first(), not_skipped), fillers))
 
     def _least_telling_first(self) -> Column:
         """A vector's terms that some candidate holds, ordered by squared weight per holder."""
@@ -71,3 +76,8 @@ class TermIndex:
 
 def _in_cells(rows: DataFrame, terms: Column) -> DataFrame:
     return rows.withColumn("cell", F.explode(terms.cast("array<bigint>")))
+
+
+def _stored_in_cells(rows: DataFrame, terms: Column) -> DataFrame:
+    """``_in_cells`` for terms that are costly to choose. Each row is stored once, with its terms."""
+    return _in_cells(materialize(rows.withColumn("terms", terms)), F.col("terms")).drop("terms")

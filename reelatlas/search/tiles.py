@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelatlas.operators.grouping import count_sides
 from reelatlas.session import task_slots
 from reelatlas.sources.tables import model_table
 
@@ -50,21 +51,16 @@ class Sizes:
         return math.ceil(shards), blocks
 
 
-def count_sides(queries: DataFrame, candidates: DataFrame, *keys: str) -> DataFrame:
-    """``n_queries`` and ``n_candidates`` per key, counted in one job."""
-    sides = queries.select(*keys, F.lit(True).alias("asks")).union(candidates.select(*keys, F.lit(False)))
-    return sides.groupBy(*keys).agg(F.count_if("asks").alias("n_queries"), F.count_if(~F.col("asks")).alias("n_candidates"))
-
-
 def run_in_cells(
     queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: StructType | str, sizes: Sizes
 ) -> DataFrame:
     """Apply ``kernel`` so that every query meets every candidate of its ``cell`` exactly once."""
-    n_queries, n_candidates = F.col("n_queries"), F.col("n_candidates")
-    too_large = (F.greatest(n_queries, n_candidates) > sizes.tile_rows) | (n_queries * 1.0 * n_candidates > sizes.tile_pairs)
-    counts = count_sides(queries, candidates, "cell").where(too_large)
+    n_queries, n_candidates = F.col("n_left"), F.col("n_right")
+    too_many_rows = F.greatest(n_queries, n_candidates) > sizes.tile_rows
+    too_many_pairs = n_queries.cast("double") * n_candidates > sizes.tile_pairs
+    counts = count_sides(queries, candidates, "cell").where(too_many_rows | too_many_pairs)
     large = counts.orderBy((n_queries + n_candidates).desc()).take(MAX_SPLIT_CELLS)
-    splits = [(row.cell, *sizes.split(row.n_queries, row.n_candidates)) for row in large]
+    splits = [(row.cell, *sizes.split(row.n_left, row.n_right)) for row in large]
     table = model_table(queries.sparkSession, splits, "cell bigint, shards int, blocks int")
 
     def with_split(rows: DataFrame) -> DataFrame:
@@ -75,7 +71,12 @@ def run_in_cells(
 
 
 def run_in_one_cell(
-    queries: DataFrame, candidates: DataFrame, counts: tuple[int, int], kernel: Kernel, schema: str, sizes: Sizes
+    queries: DataFrame,
+    candidates: DataFrame,
+    counts: tuple[int, int],
+    kernel: Kernel,
+    schema: StructType | str,
+    sizes: Sizes,
 ) -> DataFrame:
     """Apply ``kernel`` without an index. ``counts`` are the sizes of the two sides, one of which must be bounded."""
     shards, blocks = sizes.split(*counts)

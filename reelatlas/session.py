@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Batch work in a single process wants throughput rather than short pauses, and room for much generated code.
+_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m"
 
 
 def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
@@ -32,6 +35,7 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", local_memory)
+            .config("spark.driver.defaultJavaOptions", _LOCAL_JAVA_OPTIONS)
             .config("spark.sql.shuffle.partitions", local_cores)
         )
     return builder.getOrCreate()
@@ -45,5 +49,5 @@ def task_slots(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that the tail of one Spark job does not idle the cluster."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelatlas.errors import ReelAtlasError
 from reelatlas.sources.files import Location
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,10 +37,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them back.
 
     The result has no lineage, outlives any executor and tells the optimiser its true size.
-    Its files are removed when the application ends.
+    Its files are removed when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, "scratch")
     rows.write.parquet(path)
-    Location(spark, path).remove_at_exit()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Location(spark, path))
+    else:
+        Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the tables that ``materialize`` made within it, so that a long run does not pile them up."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()

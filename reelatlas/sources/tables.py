@@ -31,8 +31,6 @@ STREAM_SCHEMAS = {
 MAX_STOP_WORDS = 20_000
 MAX_CENTRES = 4096
 
-CENTRES_SCHEMA = "cluster bigint, x double, y double"
-
 _SPLIT_BYTES = 128 << 20
 
 
@@ -97,7 +95,7 @@ def collect_centres(centres: DataFrame) -> list[Centre]:
 
 def centres_table(spark: SparkSession, centres: Iterable[Centre]) -> DataFrame:
     """The reverse of ``collect_centres``."""
-    return model_table(spark, centres, CENTRES_SCHEMA)
+    return model_table(spark, centres, "cluster bigint, x double, y double")
 
 
 def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:

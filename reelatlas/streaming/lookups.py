@@ -20,7 +20,12 @@ LATE_AFTER = "1 HOUR"
 
 
 def stream_answer_lookups(
-    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = YEAR_END,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append one row to ``answers`` for every request, however late or often it is delivered.
 
@@ -37,15 +42,20 @@ def stream_answer_lookups(
 
     def handle(requests: DataFrame, batch_id: int) -> None:
         asked = materialize(requests.select("lookup_id", "title", "requested_at"))
-        answered = recommend.answer_requests(asked, known)
-        answers.merge(answered.select(*asked.columns, "status", "match_id", "match_title", "distance", "cluster"), batch_id)
+        columns = [*asked.columns, "status", "match_id", "match_title", "distance", "cluster"]
+        answers.merge(recommend.answer_requests(asked, known).select(columns), batch_id)
 
     run_stream(workspace, data_dir, "title_lookups", handle, pace, unique_key="lookup_id")
     return answers.read()
 
 
 def stream_daily_lookups(
-    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = YEAR_END,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep in ``daily_figures`` how many requests arrive per day, how many miss the catalogue, and which title leads.
 
@@ -53,7 +63,7 @@ def stream_daily_lookups(
     late request corrects its own day.
     """
     workspace = Workspace(spark, out_dir)
-    titles = materialize(catalog_members(spark, data_dir, settings).select("title", F.lit(True).alias("known")).distinct())
+    titles = materialize(catalog_members(spark, data_dir, settings).select("title").distinct())
     counts = workspace.merged_table("title_counts", _add_up_counts)
     figures = workspace.merged_table("daily_figures", partial(last_per_key, keys=["request_day"], order=["batch_id"]))
 
@@ -77,7 +87,7 @@ def _add_up_counts(counts: DataFrame) -> DataFrame:
 def _daily_figures(counts: DataFrame, titles: DataFrame) -> DataFrame:
     has_title, requests = F.col("title").isNotNull(), F.col("n_requests")
     return (
-        counts.join(titles, "title", "left")
+        counts.join(titles.withColumn("known", F.lit(True)), "title", "left")
         .groupBy("request_day")
         .agg(
             F.sum(requests).alias("n_requests"),

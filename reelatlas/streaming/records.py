@@ -27,7 +27,12 @@ _RESERVE = 10
 
 
 def stream_popular_feed(
-    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = YEAR_END,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Publish the best-rated films as ``ranking`` after each batch, while ratings and vote counts change.
 
@@ -62,7 +67,12 @@ def stream_popular_feed(
 
 
 def stream_vocabulary(
-    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = YEAR_END,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Publish the text model as ``vocabulary`` after each batch, while films appear and overviews are edited."""
     workspace = Workspace(spark, out_dir)
@@ -78,9 +88,14 @@ def stream_vocabulary(
 
 
 def stream_film_vectors(
-    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = YEAR_END,
+    *,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep ``vectors`` current with a frozen text model, which the first run fits on the film table as ``vocabulary``."""
+    """Keep ``vectors`` current with a frozen ``vocabulary``, which the first run fits on the film table."""
     workspace = Workspace(spark, out_dir)
     if workspace.table("vocabulary").latest() is None:
         vocabulary_idf(spark, data_dir, settings, out_dir=workspace.folder)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reelatlas.sources.files import Location
+from reelatlas.sources.scratch import scratch_scope
 from reelatlas.sources.tables import stream_table
 from reelatlas.sources.workspace import Workspace
 
@@ -41,11 +42,16 @@ def run_stream(
     With ``unique_key``, rows that repeat a key are dropped first, however late they come. If the input has no files
     yet, ``handle`` gets one empty batch numbered -1, so that its tables exist.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     spark = workspace.spark
     stream = stream_table(spark, data_dir, table, pace.files_per_batch)
     writer = (
         (stream.dropDuplicates([unique_key]) if unique_key else stream)
-        .writeStream.foreachBatch(handle)
+        .writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", workspace.path("_progress"))
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
     )

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from math import inf, nan
 from pathlib import Path
 
@@ -19,7 +20,12 @@ _FILM_FIELDS = {
     "popularity": pa.float64(),
 }
 SCHEMAS = {
-    "films": {"film_id": pa.int64(), **_FILM_FIELDS, "genre_ids": pa.list_(pa.int32()), "original_language": pa.string()},
+    "films": {
+        "film_id": pa.int64(),
+        **_FILM_FIELDS,
+        "genre_ids": pa.list_(pa.int32()),
+        "original_language": pa.string(),
+    },
     "feed_responses": {
         "response_id": pa.int64(),
         "crawl_id": pa.int64(),
@@ -51,17 +57,17 @@ STOP_WORDS = [("the", "en"), ("the", "en"), ("of", "en"), ("on", "en"), ("on", "
 
 _TITLES = [None, "", " ", "Orbite", "orbite", " Orbite ", "Marée", "Marée", "L'île 100%s", "海", "海底", "🎬 Nuit"]
 _OVERVIEWS = [None, "", " ", "...", "the of ON", "a b c", "ÉTÉ L'été été", "<b>海底 мир</b>\n𝒜𝒜 ｚｚ x_1 ²³"]
-_DATES = [
-    None, "", "2025", "2025-2-30", "2025-1-5", "2025-01-05", "2025-12-31", "2025-12-31\n", " 2025-03-01", "2026-01-01",
-    "0000-01-01", "0001-1-1", "1582-10-10", "9999-12-31", "05/11/2025", "2025-03-01T00:00:00", "２０２５-01-01", "2024-2-29",
-]
+_GOOD_DATES = ["2025-1-5", "2025-12-31", "2026-01-01", "0001-1-1", "1582-10-10", "9999-12-31", "2024-2-29"]
+_BAD_DATES = [None, "", "2025", "2025-2-30", "0000-01-01", "05/11/2025"]
+_NEARLY_DATES = ["2025-12-31\n", " 2025-03-01", "2025-03-01T00:00:00", "２０２５-01-01"]
+_DATES = ["2025-01-05", *_GOOD_DATES, *_BAD_DATES, *_NEARLY_DATES]
 _RATINGS = [None, nan, inf, -inf, 0.0, -0.0, 7.0, 7.0, 7.5, 10.0]
 _EMBEDDINGS = [None, [], [1.0], [None, 1.0], [nan, 0.0], [0.0, inf], [1.0, 2.0, nan], [-0.0, 0.0], [900.0, -4000.0]]
-_BAD_BODIES = [
-    None, "", " ", "<html>", '{"results":[{"id":1}', '{"results":[]} x', '{"results":[]}{"results":[]}', '{"results":[]}]',
-    '{"results":[]},"1"', "{'results':[]}", "null", "7", "[]", '[{"results":[]}]', '{"Results":[]}', '{"results":null}',
-    '{"results":{}}', '{"results":"[]"}', '{"success":false}', '{"inner":{"results":[]}}',
-]
+_NOT_JSON = [None, "", " ", "<html>", '{"results":[{"id":1}', "{'results':[]}"]
+_TRAILING_TEXT = ['{"results":[]}' + rest for rest in (" x", '{"results":[]}', "]", ',"1"')]
+_NO_RESULTS = ["null", "7", "[]", '[{"results":[]}]', '{"Results":[]}', '{"success":false}', '{"inner":{"results":[]}}']
+_NO_ARRAY = ['{"results":null}', '{"results":{}}', '{"results":"[]"}']
+_BAD_BODIES = [*_NOT_JSON, *_TRAILING_TEXT, *_NO_RESULTS, *_NO_ARRAY]
 
 
 def write_table(path, name, rows):
@@ -108,9 +114,10 @@ def _sometimes(draw, hot, odd, usual):
 def _film(draw):
     theme = draw.randrange(12)
     words = [f"mot{theme}x{int(draw.expovariate(0.02))}" for _ in range(draw.choice([1, 3, 25, 40]))]
+    words += draw.choices(["la", "ou", "où", "the"])
     return {
         "title": _sometimes(draw, "Sans titre", _TITLES, f"Le film {draw.randrange(400)}"),
-        "overview": _sometimes(draw, "Résumé à venir.", _OVERVIEWS, " ".join(words + draw.choices(["la", "ou", "où", "the"]))),
+        "overview": _sometimes(draw, "Résumé à venir.", _OVERVIEWS, " ".join(words)),
         "release_date": _sometimes(draw, "2025-06-01", _DATES, f"2025-{draw.randint(1, 12)}-{draw.randint(1, 28)}"),
         "vote_average": draw.choice(_RATINGS),
         "vote_count": draw.choice([None, 0, 999, 1000, 2**40]),
@@ -131,31 +138,35 @@ def _dense(draw):
 
 
 def _responses(draw, ids):
-    pages = [(crawl, feed, page) for crawl in range(9) for feed in ("popular", "recent", "other") for page in range(1, 7)]
+    pages = list(product(range(9), ("popular", "recent", "other"), range(1, 7)))
     rows = []
     for crawl, feed, page in pages + draw.sample(pages, 60):
         records = [_page_record(draw, ids) for _ in range(draw.choice([0, 3, 6]))]
         row = response(len(rows) * 37 % 1009, feed, page, records, crawl)
         row.update(market_id=min(crawl % 4, 2), pages_wanted=draw.choice([1, 5, 7]), fetched_at=_moment(draw))
         if crawl > 4 and draw.random() < 0.6:
-            row.update(draw.choice([{"body": draw.choice(_BAD_BODIES)}] * 5 + [{"http_status": draw.choice([None, 399, 400])}]))
+            faults = [{"body": draw.choice(_BAD_BODIES)}] * 5 + [{"http_status": draw.choice([None, 399, 400])}]
+            row.update(draw.choice(faults))
         if (crawl, feed) != (8, "recent"):
             rows.append(row)
     return rows + [response(2000 + place, "popular", 1, [], 9, body=body) for place, body in enumerate(_BAD_BODIES)]
 
 
 def _page_record(draw, ids):
-    record = {"id": draw.choice([None, *ids[:90]]), **_film(draw), "Title": None, "saga": {"id": 1, "name": "x"}, "a.b": 1}
+    unknown_fields = {"Title": None, "saga": {"id": 1, "name": "x"}, "a.b": 1}
+    record = {"id": draw.choice([None, *ids[:90]]), **_film(draw), **unknown_fields}
     record.update(vote_average=draw.choice([None, 7, 6.125, 1e-3]), popularity=1.5)
     return {} if draw.random() < 0.03 else {name: value for name, value in record.items() if draw.random() < 0.93}
 
 
 def _record(draw, number, films):
-    film = _sometimes(draw, films[7], [{**_film(draw), "film_id": draw.choice([None, 10**14 + number])}], draw.choice(films))
+    stranger = {**_film(draw), "film_id": draw.choice([None, 10**14 + number])}
+    film = _sometimes(draw, films[7], [stranger], draw.choice(films))
     edits = {name: value for name, value in _film(draw).items() if draw.random() < 0.12}
     fetched_at = _moment(draw)
     times = {"fetched_at": fetched_at, "landed_at": fetched_at + _delay(draw)}
-    return {**film, **edits, **times, "record_id": number, "feed": draw.choice(["popular", "recent", "recent", "other"])}
+    feed = draw.choice(["popular", "recent", "recent", "other"])
+    return {**film, **edits, **times, "record_id": number, "feed": feed}
 
 
 def _lookup(draw, number, films):

@@ -22,8 +22,9 @@ from tests.support import assert_matches_sql, rows_of
 @pytest.fixture
 def pages_dir(tmp_path):
     orbite = {"id": 1, "title": "Orbite", "overview": "Un robot", "release_date": "2014-11-05", "vote_average": 8.4}
+    remake = {"id": 3, "title": "Orbite", "release_date": "2023-02-30"}
     responses = [
-        response(1, "recent", 1, [{"id": 3, "title": "Orbite", "release_date": "2023-02-30"}, {**orbite, "overview": "Autre"}]),
+        response(1, "recent", 1, [remake, {**orbite, "overview": "Autre"}]),
         response(2, "recent", 2, [{"title": "Sans id"}, {"id": 9, "title": "Comète", "release_date": "2024-1-5"}]),
         response(3, "popular", 2, [{"id": 2, "title": "Marée", "overview": "Doublon", "release_date": "2001-01-01"}]),
         response(4, "popular", 1, [{**orbite, "extra": True}, {"id": 2, "title": "Marée", "vote_average": 8}]),
@@ -42,7 +43,8 @@ def test_the_first_whole_record_wins_and_the_rest_is_quarantined(spark, pages_di
         (3, 9, "Comète", "", date(2024, 1, 5), None, "recent"),
     ]
     assert rows_of(out.read("rejected_responses"), "response_id", "verdict") == [(5, "http_error"), (6, "no_results")]
-    assert rows_of(out.read("rejected_records"), "response_id", "pos", "title", "reason") == [(2, 0, "Sans id", "no_id")]
+    without_id = out.read("rejected_records")
+    assert rows_of(without_id, "response_id", "pos", "title", "reason") == [(2, 0, "Sans id", "no_id")]
 
 
 def test_a_strict_run_publishes_nothing(spark, pages_dir, tmp_path):
@@ -92,7 +94,8 @@ def test_crawls_are_read_alone_and_failed_ones_are_listed(spark, tmp_path):
     for _ in range(2):
         assert ingest.catalog_per_crawl(spark, data_dir, Settings(pages=2), out_dir=out_dir).count() == 8
 
-    assert rows_of(ingest.read_crawl_catalog(spark, out_dir, -9), "row_idx", "film_id") == [(0, 4), (1, 5), (2, 6), (3, 7)]
+    one_crawl = ingest.read_crawl_catalog(spark, out_dir, -9)
+    assert rows_of(one_crawl, "row_idx", "film_id") == [(0, 4), (1, 5), (2, 6), (3, 7)]
     assert ingest.read_crawl_catalog(spark, out_dir, 8).count() == 0
     assert rows_of(Workspace(spark, out_dir).read("failed_crawls"), "crawl_id", "feed", "page") == [(8, "popular", 2)]
 
@@ -143,8 +146,10 @@ def test_a_stopped_upsert_stays_readable_and_can_be_run_again(spark, odd_dir, tm
     assert partly.count() == partly.select("film_id").distinct().count() >= read_table(spark, odd_dir, "films").count()
 
     for batches in (3, 1):
-        assert_matches_sql(records.upsert_films(spark, odd_dir, out_dir=out.folder, batches=batches), odd_dir, UPSERT_FILMS)
-    assert out.read("rejected_records").count() == read_table(spark, odd_dir, "feed_records").where("film_id IS NULL").count()
+        films = records.upsert_films(spark, odd_dir, out_dir=out.folder, batches=batches)
+        assert_matches_sql(films, odd_dir, UPSERT_FILMS)
+    without_id = read_table(spark, odd_dir, "feed_records").where("film_id IS NULL")
+    assert out.read("rejected_records").count() == without_id.count()
 
 
 def test_an_undone_edit_starts_a_new_version(spark, tmp_path):
@@ -155,4 +160,8 @@ def test_an_undone_edit_starts_a_new_version(spark, tmp_path):
     log = [record(9, 1, None), record(2, 2, ""), record(3, 3, "b"), record(3, 3, "b"), record(4, 3, "")]
     history = records.film_text_history(spark, write_tables(tmp_path, feed_records=log))
     third = datetime(2025, 11, 3)
-    assert rows_of(history, "version", "overview", "valid_to", "n_records") == [(1, "", third, 2), (2, "b", third, 1), (3, "", None, 1)]
+    assert rows_of(history, "version", "overview", "valid_to", "n_records") == [
+        (1, "", third, 2),
+        (2, "b", third, 1),
+        (3, "", None, 1),
+    ]

@@ -26,7 +26,8 @@ from tests.support import (
 @pytest.fixture(scope="module")
 def outliers_dir(tmp_path_factory):
     """More points than the sample holds, and a few that are remote on very different scales."""
-    positions = [*np.random.default_rng(0).normal(0, 3, (12_000, 2)).tolist(), [1e30, 0.0], [0.0, -1e15], [1e6, 1e6], [-3e3, 0.0]]
+    positions = np.random.default_rng(0).normal(0, 3, (12_000, 2)).tolist()
+    positions += [[1e30, 0.0], [0.0, -1e15], [1e6, 1e6], [-3e3, 0.0]]
     return write_tables(tmp_path_factory.mktemp("outliers"), map_points=list(enumerate(positions)))
 
 
@@ -90,9 +91,10 @@ def test_given_centres_settle_exactly(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points, given = matrix_of(charts.stored_points(spark, data_dir), "x", "y"), read_centres(spark, data_dir)
     centres, labels = lloyd(points, np.array([centre[1:] for centre in given]))
+    members = [points[labels == place] for place in range(len(given))]
     expected = [
-        (start.cluster, *centre.tolist(), int((labels == place).sum()), float(np.square(points[labels == place] - centre).sum()))
-        for place, (start, centre) in enumerate(zip(given, centres))
+        (start.cluster, *centre.tolist(), len(own), float(np.square(own - centre).sum()))
+        for start, centre, own in zip(given, centres, members)
     ]
     assert_same_rows(clusters.kmeans_from_given_centres(spark, data_dir).collect(), expected)
 
@@ -100,7 +102,8 @@ def test_given_centres_settle_exactly(spark, request, tables):
 @pytest.mark.parametrize("tables", ["tiny_dir", "small_dir", "odd_dir"])
 def test_text_clusters(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    found, vectors = matrix_of(clusters.cluster_text_vectors(spark, data_dir), "cluster", "distance"), text_matrix(data_dir)[1]
+    found = matrix_of(clusters.cluster_text_vectors(spark, data_dir), "cluster", "distance")
+    vectors = text_matrix(data_dir)[1]
     has_terms = vectors.any(axis=1)
     assert np.isnan(found[~has_terms]).all()
 
@@ -138,5 +141,6 @@ def test_the_sample_is_fair_complete_and_repeatable(spark, medium_dir):
     assert drawn.groupby(group).size().equals(every.groupby(group).size().clip(upper=25))
     assert drawn.stands_for.sum() == pytest.approx(len(every))
     for column in ("film_id", "x", "y"):
-        quantile = (every.groupby(group)[column].rank(method="first") - 0.5) / every.groupby(group)[column].transform("size")
+        within_group = every.groupby(group)[column]
+        quantile = (within_group.rank(method="first") - 0.5) / within_group.transform("size")
         assert abs(quantile[every.film_id.isin(drawn.film_id)].mean() - 0.5) <= 1.5 / np.sqrt(len(drawn))

@@ -42,7 +42,8 @@ def pages_with(folder, overviews):
 def test_from_pages(spark, request, tmp_path, tables, least):
     data_dir = request.getfixturevalue(tables)
     chart = end_to_end.film_map_from_pages(spark, data_dir, out_dir=str(tmp_path))
-    assert_matches_sql(chart.drop("x", "y", "cluster"), data_dir, f"SELECT * EXCLUDE (row_idx, overview) FROM ({CATALOG_FROM_PAGES})")
+    hover_columns = f"SELECT * EXCLUDE (row_idx, overview) FROM ({CATALOG_FROM_PAGES})"
+    assert_matches_sql(chart.drop("x", "y", "cluster"), data_dir, hover_columns)
     positions, labels = matrix_of(chart, "x", "y"), matrix_of(chart, "cluster")[:, 0]
     assert trustworthiness(text_matrix(data_dir, CATALOG_FROM_PAGES)[1], positions) >= least
     assert set(labels) == set(range(10)) and share_nearest_own_mean(positions, labels) >= 0.98
@@ -66,12 +67,13 @@ def test_from_films(spark, request, tmp_path, tables, lift):
     requested = {title for (title,) in read_table(spark, data_dir, "title_lookups", "title").dropna().collect()}
     found = {title: brute_force_lookup(films, title) for title in requested}
     expected = [
-        (title, anchor.film_id, anchor.x, anchor.y, match.film_id, match.title, match.x, match.y, distance, match.cluster)
-        for title, (anchor, match, distance) in found.items()
+        (title, anchor.film_id, anchor.x, anchor.y, match.film_id, match.title, match.x, match.y, gap, match.cluster)
+        for title, (anchor, match, gap) in found.items()
         if match
     ]
     assert_same_rows(answers, expected)
-    assert {row.title for row in out.read("titles_not_found").collect()} == {title for title in requested if not found[title][0]}
+    unknown = {title for title, (anchor, _, _) in found.items() if anchor is None}
+    assert {row.title for row in out.read("titles_not_found").collect()} == unknown
 
     vectors = dict(zip(*text_matrix(data_dir, FULL_CATALOG)))
     typical = np.mean([vectors[film.film_id] for film in films if film.category == "recent"], axis=0)

@@ -31,6 +31,7 @@ JOBS_WITH_SQL = [
     (ingest.flatten_pages, ingest_sql.FLATTEN_PAGES),
     (ingest.record_field_census, ingest_sql.RECORD_FIELD_CENSUS),
     (ingest.pages_to_refetch, ingest_sql.PAGES_TO_REFETCH),
+    (ingest.crawl_health, ingest_sql.CRAWL_HEALTH),
     (ingest.feed_rank_changes, ingest_sql.FEED_RANK_CHANGES),
     (ingest.catalog_from_pages, ingest_sql.CATALOG_FROM_PAGES),
     (ingest.catalog_per_crawl, ingest_sql.CATALOG_PER_CRAWL),
@@ -79,6 +80,7 @@ JOBS_WITH_SQL = [
     (lookups.resolve_titles, lookups_sql.RESOLVE_TITLES),
     (lookups.missing_title_suggestions, lookups_sql.MISSING_TITLE_SUGGESTIONS),
     (lookups.recommendation_exposure, lookups_sql.RECOMMENDATION_EXPOSURE),
+    (lookups.match_genre_agreement, lookups_sql.MATCH_GENRE_AGREEMENT),
     (lookups.explain_matches, lookups_sql.EXPLAIN_MATCHES),
     (lookups.closest_recent_by_text, lookups_sql.CLOSEST_RECENT_BY_TEXT),
     (steps.scan_pages, steps_sql.SCAN_PAGES),

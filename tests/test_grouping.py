@@ -10,11 +10,12 @@ from tests.support import rows_of
 
 @pytest.fixture
 def skewed(spark, many_partitions):
-    return spark.range(6000, numPartitions=5).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50))
+    return spark.range(6000, numPartitions=5).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS key")
 
 
 def test_a_picked_row_is_whole_with_its_nulls(spark):
-    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, None), (1, None, "a"), (None, 5, "c")], "key int, at int, text string")
+    values = [(1, 2, "b"), (1, 1, None), (1, None, "a"), (None, 5, "c")]
+    rows = spark.createDataFrame(values, "key int, at int, text string")
     assert rows_of(first_per_key(rows.dropna(subset="at"), ["key"], ["at"])) == [(1, 1, None), (None, 5, "c")]
     assert rows_of(last_per_key(rows, ["key"], ["at"])) == [(1, 2, "b"), (None, 5, "c")]
 

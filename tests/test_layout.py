@@ -24,9 +24,8 @@ from tests.support import matrix_of, rows_of, run_sql, text_matrix, trustworthin
 @pytest.fixture(scope="module")
 def graph_in_blocks(spark, small_dir):
     """The graph of 2,000 films, cut into several blocks."""
-    whole = layout.TextGraph.build(stored_vectors(spark, small_dir, YEAR_END), YEAR_END, Workspace(spark))
     sizes = layout.BlockSizes(single_block_points=0, block_edges=12_000)
-    return replace(whole, edges=materialize(layout.cut_into_blocks(whole.edges, whole.texts, whole.n_points, sizes)))
+    return layout.TextGraph.build(stored_vectors(spark, small_dir, YEAR_END), YEAR_END, Workspace(spark), sizes)
 
 
 def test_similarity_curve():
@@ -65,7 +64,8 @@ def test_a_hub_that_every_film_lists_is_shared_among_blocks(spark, small_dir, gr
     spokes = texts.where(F.col("film_id") != hub).select(F.lit(hub), "film_id", F.lit(0.01)).toDF(*links.columns)
     links = links.where(f"{hub} NOT IN (src, dst)").union(spokes).union(spokes.select("dst", "src", "weight"))
     sizes = layout.BlockSizes(single_block_points=0, block_edges=1500, hub_edges=100)
-    edges = materialize(layout.cut_into_blocks(links, texts, graph_in_blocks.n_points, sizes))
+    homes = layout.similar_cells(texts, graph_in_blocks.n_points, sizes)
+    edges = materialize(layout.cut_into_blocks(links, homes, sizes))
 
     assert edges.where(F.col("src") == hub).select("block").distinct().count() > 1
     moved = layout.lay_out_graph(replace(graph_in_blocks, edges=edges), YEAR_END, Workspace(spark))
@@ -76,7 +76,8 @@ def test_a_stopped_layout_resumes_from_its_saved_positions(spark, graph_in_block
     settings, finish = replace(YEAR_END, epochs=3), Workspace.stage
 
     def run(folder):
-        return rows_of(layout.lay_out_graph(graph_in_blocks, settings, Workspace(spark, str(tmp_path / folder), "same")))
+        workspace = Workspace(spark, str(tmp_path / folder), fingerprint="same inputs")
+        return rows_of(layout.lay_out_graph(graph_in_blocks, settings, workspace))
 
     def stop_before_the_last_sweep(workspace, name, build):
         if name == "positions_3":
@@ -93,7 +94,8 @@ def test_a_stopped_layout_resumes_from_its_saved_positions(spark, graph_in_block
 
 @pytest.mark.parametrize("overviews", [["mer"], ["mer", "mer", None], ["mer", "lune"], ["mer", "lune", "mer lune", ""]])
 def test_very_few_films_still_get_finite_points(spark, tmp_path, overviews):
-    data_dir = write_tables(tmp_path, films=[(film_id, "", text) for film_id, text in enumerate(overviews)], stop_words=[])
+    films = [(film_id, "", text) for film_id, text in enumerate(overviews)]
+    data_dir = write_tables(tmp_path, films=films, stop_words=[])
     positions = matrix_of(maps.embed_films_2d(spark, data_dir), "x", "y")
     assert positions.shape == (len(overviews), 2) and np.isfinite(positions).all()
 
@@ -106,7 +108,8 @@ def test_optimising_improves_the_stored_map(spark, request, tables, least):
     taking_part = vectors.any(axis=1) & np.isin(ids, stored_points(spark, data_dir).toPandas().film_id)
     assert moved.film_id.tolist() == ids[taking_part].tolist()
 
-    before, after = (trustworthiness(vectors[taking_part], moved[axes].to_numpy()) for axes in (["start_x", "start_y"], ["x", "y"]))
+    before = trustworthiness(vectors[taking_part], moved[["start_x", "start_y"]].to_numpy())
+    after = trustworthiness(vectors[taking_part], moved[["x", "y"]].to_numpy())
     assert after >= least and after > before
 
 
@@ -142,5 +145,6 @@ def test_anchors_are_added_until_the_estimate_is_precise_enough(spark, small_dir
 
 def test_the_search_prefers_settings_that_work(spark, tiny_dir):
     trials = layout_parameter_search(spark, tiny_dir, neighbour_counts=[2, 10], min_dists=[0.1]).toPandas()
-    assert sorted(zip(trials.neighbours, trials.seed, trials.chosen)) == [(2, 42, False), (2, 43, False), (10, 42, True), (10, 43, True)]
+    choices = sorted(zip(trials.neighbours, trials.seed, trials.chosen))
+    assert choices == [(2, 42, False), (2, 43, False), (10, 42, True), (10, 43, True)]
     assert trials.stability.between(0, 1, inclusive="neither").all()

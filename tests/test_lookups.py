@@ -10,8 +10,11 @@ from reelatlas.operators import recommend
 from reelatlas.operators.spelling import suggest_titles
 from reelatlas.plans import lookups
 from reelatlas.plans.catalog_sql import FULL_CATALOG
-from tests.support import all_distances, assert_same_rows, rows_of, run_sql, text_matrix
+from reelatlas.plans.charts_sql import SCATTER_EXPORT
+from reelatlas.plans.lookups_sql import CLOSEST_RECENT_FOR_ALL_FILMS
+from tests.support import all_distances, assert_same_rows, run_sql, text_matrix
 
+SCHEMA = "feed_key double, film_id bigint, title string, category string, x double, y double, cluster int"
 FILMS = [
     (0.0, 1, "Orbite", "popular", 0.0, 0.0, 0),
     (1.0, 2, "Marée", "popular", 0.0, 1.0625, 0),
@@ -25,9 +28,10 @@ FILMS = [
 
 
 def answer(spark, films, *titles):
-    films = spark.createDataFrame(films, "feed_key double, film_id bigint, title string, category string, x double, y double, cluster int")
+    films = spark.createDataFrame(films, SCHEMA)
     requests = spark.createDataFrame([[title] for title in titles], "title string")
-    answers = recommend.answer_requests(requests, recommend.title_answers(recommend.find_anchors(films, requests), films))
+    known = recommend.title_answers(recommend.find_anchors(films, requests), films)
+    answers = recommend.answer_requests(requests, known)
     return {row.title: row for row in answers.withColumn("message", answer_message()).collect()}
 
 
@@ -51,9 +55,11 @@ def test_worked_example(spark):
         "orbite": ("not_found", None, None, None),
         None: ("not_found", None, None, None),
     }
-    assert answers["Marée"].message == "Le film le plus proche de 'Marée' est 'Orbite' dans le cluster 0 à une distance de 0.062"
-    assert answers["Phare"].message == "Le film le plus proche de 'Phare' est 'None' dans le cluster 2 à une distance de 1.000"
-    assert answers[None].message == "Le film 'None' n'a pas été trouvé dans le dataset."
+    assert [answers[title].message for title in ("Marée", "Phare", None)] == [
+        "Le film le plus proche de 'Marée' est 'Orbite' dans le cluster 0 à une distance de 0.062",
+        "Le film le plus proche de 'Phare' est 'None' dans le cluster 2 à une distance de 1.000",
+        "Le film 'None' n'a pas été trouvé dans le dataset.",
+    ]
 
 
 def test_a_title_whose_only_recent_film_is_its_namesake(spark):
@@ -78,6 +84,21 @@ def test_approximate_matches_by_text(spark, request, tables):
     assert np.isclose(found.distance, distances.min(axis=1)).mean() >= 0.9
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_distance_quantiles_are_distances_of_the_right_rank(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    matches = f"({CLOSEST_RECENT_FOR_ALL_FILMS}) JOIN ({SCATTER_EXPORT}) own USING (film_id)"
+    by_cluster = run_sql(data_dir, f"SELECT own.cluster, distance FROM {matches}").to_pandas().groupby("cluster")
+    found = lookups.match_distance_quantiles(spark, data_dir).collect()
+    assert {row.cluster for row in found} == set(by_cluster.groups)
+    for row in found:
+        distances = by_cluster.get_group(row.cluster).distance.to_numpy()
+        assert (row.n_films, row.max_distance) == (len(distances), distances.max())
+        for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert estimate in distances
+            assert (distances < estimate).mean() - 0.001 <= share <= (distances <= estimate).mean() + 0.001
+
+
 @pytest.mark.parametrize("crowd", [1000, 1], ids=["compared at once", "narrowed to single letters"])
 def test_suggestions_among_many_similar_titles(spark, crowd):
     draw = random.Random(0)

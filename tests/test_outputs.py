@@ -6,13 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from reelatlas import ReelAtlasError, Settings
 from reelatlas.operators.grouping import last_per_key
+from reelatlas.session import concurrently
 from reelatlas.sources.files import Location
 from reelatlas.sources.outputs import MergedTable, OutputTable
-from reelatlas.sources.scratch import materialize, shared_folder
+from reelatlas.sources.scratch import materialize, scratch_scope, shared_folder
 from reelatlas.sources.tables import collect_settings
 from reelatlas.sources.workspace import Workspace
 from tests.odd_tables import write_tables
@@ -36,7 +36,7 @@ def test_a_failed_write_leaves_the_last_version(spark, tmp_path):
     table = OutputTable(spark, tmp_path)
     table.replace(spark.range(2))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("stop")))))
+        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) AS id"))
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
@@ -81,9 +81,13 @@ def test_a_stage_is_reused_only_for_the_same_inputs_and_settings(spark, tmp_path
     assert run(5, seed=1) == 5
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
+def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
-    assert all(Path(file.removeprefix("file:")).is_relative_to(folder) for file in materialize(spark.range(3)).inputFiles())
+    with scratch_scope():
+        tables = concurrently(spark, lambda: materialize(spark.range(3)), lambda: materialize(spark.range(4)))
+        files = [Path(file.removeprefix("file:")) for table in tables for file in table.inputFiles()]
+        assert files and all(file.is_relative_to(folder) and file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():

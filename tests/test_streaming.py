@@ -35,7 +35,9 @@ STREAMS = [
     (streaming.stream_answer_lookups, "title_lookups", results_sql.STREAM_ANSWER_LOOKUPS, 1),
     (streaming.stream_daily_lookups, "title_lookups", results_sql.STREAM_DAILY_LOOKUPS, 2),
 ]
-every_stream = pytest.mark.parametrize(("job", "table", "sql", "commits"), STREAMS, ids=[row[0].__name__ for row in STREAMS])
+every_stream = pytest.mark.parametrize(
+    ("job", "table", "sql", "commits"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
 
 
 class Arrivals:
@@ -99,8 +101,8 @@ def test_films_drop_out_of_the_ranking_and_return(spark, tmp_path):
     arrivals, numbers = Arrivals(tmp_path / "in", "feed_records", {"feed_records": []}, 1), count()
 
     def ranking_after(*states):
-        fields = ("film_id", "vote_average", "vote_count")
-        arrivals.deliver([{"record_id": next(numbers), "fetched_at": START, **dict(zip(fields, state))} for state in states])
+        fields = ("record_id", "fetched_at", "film_id", "vote_average", "vote_count")
+        arrivals.deliver([dict(zip(fields, (next(numbers), START, *state))) for state in states])
         top_two = Settings(pages=1, page_size=2)
         ranking = streaming.stream_popular_feed(spark, arrivals.data_dir, top_two, out_dir=str(tmp_path / "out"))
         return [film_id for _, film_id in rows_of(ranking, "feed_rank", "film_id")]

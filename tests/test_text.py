@@ -13,7 +13,7 @@ from reelatlas.plans import text
 from reelatlas.plans.text_sql import VOCABULARY_IDF
 from reelatlas.sources.workspace import Workspace
 from tests.odd_tables import STOP_WORDS, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of
 
 OVERVIEWS = ["The robot, the ROBOT, robot et la lune", "L'été et la lune", "La mer en été", "", "the a I"]
 
@@ -65,8 +65,8 @@ def test_a_saved_model_gives_the_same_weights(spark, tmp_path):
 
 
 def test_the_estimate_is_exact_while_all_terms_fit(spark, small_dir):
-    exact = run_sql(small_dir, f"SELECT term, total, row_number() OVER (ORDER BY total DESC, term) FROM ({VOCABULARY_IDF})")
-    assert_same_rows(text.vocabulary_approx(spark, small_dir).collect(), [tuple(row.values()) for row in exact.to_pylist()])
+    ranked = "term, total AS est_total, row_number() OVER (ORDER BY total DESC, term)::INT AS term_rank"
+    assert_matches_sql(text.vocabulary_approx(spark, small_dir), small_dir, f"SELECT {ranked} FROM ({VOCABULARY_IDF})")
 
 
 def test_the_estimate_keeps_its_bound_when_most_terms_do_not_fit(spark):
