@@ -132,29 +132,35 @@ def overview_tokens(documents: DataFrame, stop_words: Sequence[str]) -> DataFram
 
 def term_totals(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Every term's ``total`` occurrences and ``doc_freq``. Only partial counts per term are shuffled."""
-    split = documents.select(F.sort_array(tokenize("overview")).alias("words"))
-    terms = split.select("words", F.posexplode_outer("words").alias("place", "term"))
-    first_in_document = ~F.get("words", F.col("place") - 1).eqNullSafe(F.col("term"))
+    split = documents.select(tokenize("overview").alias("words")).withColumn("unique", F.array_distinct("words"))
+    # A document lists its distinct terms and then all its tokens, so one pass gives both counts.
+    listed = F.posexplode(F.concat("unique", "words")).alias("place", "term")
+    terms = split.select(F.size("unique").alias("n_unique"), "unique", "words").select("n_unique", listed)
+    is_token = F.col("place") >= F.col("n_unique")
     return (
-        terms.where(F.col("term").isNotNull() & ~F.col("term").isin(*stop_words))
-        .select("term", first_in_document.alias("first"))
+        terms.where(~F.col("term").isin(*stop_words))
         .groupBy("term")
-        .agg(F.count("*").alias("total"), F.count_if("first").alias("doc_freq"))
+        .agg(F.count_if(is_token).alias("total"), F.count_if(~is_token).alias("doc_freq"))
     )
 
 
 def vocabulary_drift(old: DataFrame, new: DataFrame, stop_words: Sequence[str], max_terms: int) -> DataFrame:
     """Compare the models of two sets of documents, term by term."""
 
-    def describe(documents: DataFrame, age: str) -> DataFrame:
+    def fit(documents: DataFrame) -> tuple[DataFrame, TextModel]:
         totals = materialize(term_totals(documents, stop_words))
-        idf = TextModel.from_totals(totals, documents.count(), max_terms).vocabulary.select("term", "idf")
-        described = totals.join(F.broadcast(idf), "term", "left").select("term", "total", "idf")
-        return described.toDF("term", f"{age}_total", f"{age}_idf")
+        return totals, TextModel.from_totals(totals, documents.count(), max_terms)
 
-    in_old, in_new = F.col("old_idf").isNotNull(), F.col("new_idf").isNotNull()
-    change = F.when(in_old & in_new, "kept").when(in_new, "entered").otherwise("left")
-    terms = describe(old, "old").join(describe(new, "new"), "term", "full").where(in_old | in_new)
+    (old_totals, old_model), (new_totals, new_model) = fit(old), fit(new)
+    either = model_table(old.sparkSession, [[term] for term in {*old_model.terms, *new_model.terms}], "term string")
+
+    def describe(totals: DataFrame, model: TextModel, age: str) -> DataFrame:
+        counted = totals.select("term", "total").join(F.broadcast(either), "term")
+        weighted = counted.join(F.broadcast(model.vocabulary.select("term", "idf")), "term", "left")
+        return weighted.toDF("term", f"{age}_total", f"{age}_idf")
+
+    terms = describe(old_totals, old_model, "old").join(describe(new_totals, new_model, "new"), "term", "full")
+    change = F.when(F.col("old_idf").isNull(), "entered").when(F.col("new_idf").isNull(), "left").otherwise("kept")
     return terms.fillna(0, ["old_total", "new_total"]).select(
         "term", change.alias("change"), "old_total", "new_total", "old_idf", "new_idf"
     )

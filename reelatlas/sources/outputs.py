@@ -8,7 +8,7 @@ earlier output without removing any of its files.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -40,15 +40,21 @@ class OutputTable:
         self._log = self._root / "_versions"
         self._format = file_format
         self._written: set[str] = set()
-
-    def versions(self) -> Iterator[Version]:
-        """The table's versions, newest first."""
-        for name in reversed(self._log.names()):
-            if name.endswith(".json"):
-                yield Version(**json.loads((self._log / name).read_text()))
+        self._committed: Version | None = None
 
     def latest(self) -> Version | None:
-        return next(self.versions(), None)
+        """The newest version. A writer knows it without listing the log, which grows with every batch."""
+        if self._committed:
+            return self._committed
+        numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
+        return self._version(max(numbers)) if numbers else None
+
+    def before_batch(self, batch_id: int) -> Version:
+        """The newest version from a batch with a lower number."""
+        version = self.latest()
+        while version.tag >= batch_id:
+            version = self._version(version.number - 1)
+        return version
 
     def read(self, version: Version | None = None, part: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest; with ``part``, only that part's folder is opened."""
@@ -78,6 +84,12 @@ class OutputTable:
         parts = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
         return self._commit(kept + parts, rows.schema, None)
 
+    def _log_file(self, number: int) -> Location:
+        return self._log / f"{number:012d}.json"
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._log_file(number).read_text()))
+
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self._root.path}/{name}" for name in folders]
         return self._spark.read.schema(schema).format(self._format).load(paths)
@@ -91,7 +103,8 @@ class OutputTable:
     def _commit(self, folders: list[str], schema: StructType, tag: str | int | None) -> DataFrame:
         previous = self.latest()
         version = Version(previous.number + 1 if previous else 1, folders, schema.jsonValue(), tag)
-        (self._log / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
+        self._log_file(version.number).create_text(json.dumps(asdict(version)))
+        self._committed = version
 
         # A long-running stream clears what it has itself written once two newer versions exist.
         in_use = {name.split("/")[0] for name in folders + (previous.folders if previous else [])}

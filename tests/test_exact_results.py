@@ -110,6 +110,7 @@ JOBS_WITH_SQL = [
 every_job = pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL])
 
 
+@pytest.mark.slow
 @every_job
 def test_sample_tables(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)

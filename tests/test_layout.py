@@ -44,6 +44,7 @@ def test_the_map_keeps_text_neighbours_together(spark, request, tables, start, l
     assert trustworthiness(text_matrix(data_dir)[1], positions) >= least
 
 
+@pytest.mark.slow
 def test_a_large_map_is_good_and_does_not_depend_on_the_row_order(spark, medium_dir, tmp_path):
     for name in ("films", "stop_words"):
         read_table(spark, medium_dir, name).repartition(11).write.parquet(str(tmp_path / f"{name}.parquet"))
