@@ -15,19 +15,25 @@ def constant(value: list, data_type: str) -> Column:
 
     ``lit`` builds an expression per element; this is folded into a single value when the plan is optimised.
     """
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def position_in(words: Sequence[str]) -> Callable[[Column], Column]:
     """A function that gives a text's place in ``words``, or null.
 
-    Spark searches a map from end to end, so the words are dealt by checksum into many maps of about one entry.
+    Spark searches arrays and maps from end to end, so the words are dealt by checksum into buckets of about one each.
     """
     buckets = [{} for _ in range(len(words) + 1)]
     for place, word in enumerate(words):
         buckets[zlib.crc32(word.encode()) % len(buckets)][word] = place
-    table = constant(buckets, "array<map<string,int>>")
-    return lambda text: table[(F.crc32(text.cast("binary")) % len(buckets)).cast("int")][text]
+    bucket_words = constant([list(bucket) for bucket in buckets], "array<array<string>>")
+    bucket_places = constant([list(bucket.values()) for bucket in buckets], "array<array<int>>")
+
+    def position(text: Column) -> Column:
+        bucket = (F.crc32(text.cast("binary")) % len(buckets)).cast("int")
+        return F.get(bucket_places[bucket], F.array_position(bucket_words[bucket], text).cast("int") - 1)
+
+    return position
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

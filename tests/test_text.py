@@ -48,6 +48,12 @@ def test_tokens_follow_unicode_and_long_texts_count_in_full(spark):
     assert rows[2][1] == overviews[2]
 
 
+def test_a_very_long_term_is_a_term_like_any_other(spark):
+    texts = documents(spark, ["mer " + "a" * 100_000, "mer"])
+    counts = TextModel.fit(texts, [], 5).term_counts(texts)
+    assert rows_of(counts, "film_id", "term_idx", "term_count") == [(1, 0, 1), (1, 1, 1), (2, 1, 1)]
+
+
 @pytest.mark.parametrize("job", [text.vocabulary_idf, text.tfidf_vectors])
 def test_an_empty_vocabulary_fails_clearly(spark, tmp_path, job):
     data_dir = write_tables(tmp_path, films=[(1, "a", "The... of"), (2, "b", None)], stop_words=STOP_WORDS)
