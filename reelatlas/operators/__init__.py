@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and can be combined freely."""
+"""Transformations from DataFrames to DataFrames. They read no input tables and can be combined freely."""

@@ -9,7 +9,7 @@ from reelatlas.operators import catalog, feeds
 from reelatlas.operators.grouping import first_per_key, lookup_join
 from reelatlas.operators.numbering import number_within
 from reelatlas.settings import FEEDS
-from reelatlas.sources.pages import OK, decode_responses, page_records
+from reelatlas.sources.pages import OK, RECORD_ID_SCHEMA, decode_responses, page_records
 from reelatlas.sources.scratch import materialize
 
 REQUIRED_FIELDS = ("id", *feeds.FEATURES)
@@ -17,7 +17,6 @@ REQUIRED_FIELDS = ("id", *feeds.FEATURES)
 _PAGE = ["crawl_id", "feed", "page"]
 _SERIES = ["market_id", "feed"]
 _LISTING = [*_SERIES, "crawl_id"]
-_ID_ONLY = "struct<id:bigint>"
 
 
 def response_verdicts(decoded: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def missing_pages(decoded: DataFrame, pages: int | None = None) -> DataFrame:
 
 def pages_to_refetch(responses: DataFrame) -> DataFrame:
     """The pages that stopped or failed crawls still need."""
-    decoded = decode_responses(responses, _ID_ONLY)
+    decoded = decode_responses(responses, RECORD_ID_SCHEMA)
     attempts = decoded.select(*_PAGE, "pages_wanted", "response_id", "fetched_at", "http_status", "verdict")
     return missing_pages(materialize(attempts))
 
@@ -87,7 +86,7 @@ def crawl_health(responses: DataFrame) -> DataFrame:
     """Per crawl, when it ran, how its requests fared, and how many of the pages that it wanted it has."""
     is_ok = F.col("verdict") == OK
     pages = (
-        decode_responses(responses, _ID_ONLY)
+        decode_responses(responses, RECORD_ID_SCHEMA)
         .where(F.col("feed").isin(*FEEDS))
         .groupBy(*_PAGE)
         .agg(
@@ -131,7 +130,7 @@ def catalog_per_crawl(decoded: DataFrame, pages: int) -> DataFrame:
 
 def rank_changes(responses: DataFrame) -> DataFrame:
     """The films that entered, left or moved in each feed from one crawl of a market to the next."""
-    records = page_records(decode_responses(responses, _ID_ONLY)).where(F.col("film_id").isNotNull())
+    records = page_records(decode_responses(responses, RECORD_ID_SCHEMA)).where(F.col("film_id").isNotNull())
     places = records.groupBy(*_LISTING, "film_id").agg(
         F.min(F.struct("page", "response_id", "pos")).alias("place"), F.min("fetched_at").alias("fetched_at")
     )

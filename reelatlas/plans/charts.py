@@ -9,6 +9,7 @@ from reelatlas.operators.kmeans import with_nearest_centre
 from reelatlas.operators.points import usable_points
 from reelatlas.plans.catalog import catalog_members
 from reelatlas.plans.text import film_model
+from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
 from reelatlas.sources.tables import read_centres, read_table
 from reelatlas.sources.workspace import Workspace
@@ -35,11 +36,13 @@ def scatter_export(
     """Publish the table behind the chart. Writes ``chart``, ``chart_json`` and ``films_without_point``."""
     workspace = Workspace(spark, out_dir)
     members, points = catalog_members(spark, data_dir, settings), stored_points(spark, data_dir)
-    unmapped = members.join(points, "film_id", "left_anti")
-    workspace.publish("films_without_point", unmapped.select("film_id", "title", "category"))
-
+    unmapped = members.join(points, "film_id", "left_anti").select("film_id", "title", "category")
     labelled = with_nearest_centre(members.join(points, "film_id"), read_centres(spark, data_dir))
-    published = workspace.publish("chart", labelled.select(*chart.COLUMNS))
+    published, _ = concurrently(
+        spark,
+        lambda: workspace.publish("chart", labelled.select(*chart.COLUMNS)),
+        lambda: workspace.publish("films_without_point", unmapped),
+    )
     workspace.table("chart_json", "json").replace(published)
     return published
 

@@ -9,7 +9,7 @@ from reelatlas.errors import BadResponseError
 from reelatlas.operators import catalog, crawls, feeds
 from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
-from reelatlas.sources.pages import OK, decode_responses, page_records, read_page_files
+from reelatlas.sources.pages import OK, RECORD_ID_SCHEMA, RECORD_SCHEMA, decode_responses, page_records, read_page_files
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import read_responses
 from reelatlas.sources.workspace import Workspace
@@ -18,9 +18,10 @@ from reelatlas.sources.workspace import Workspace
 CRAWL_FOLDERS = 16
 
 
-def decode_once(responses: DataFrame) -> DataFrame:
+def decode_once(responses: DataFrame, record_schema: str = RECORD_SCHEMA) -> DataFrame:
     """Decoded responses, stored so that the bodies are parsed once. Only rejected responses keep their body."""
-    return materialize(decode_responses(responses).withColumn("body", F.when(F.col("verdict") != OK, F.col("body"))))
+    decoded = decode_responses(responses, record_schema)
+    return materialize(decoded.withColumn("body", F.when(F.col("verdict") != OK, F.col("body"))))
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def stage_catalog(workspace: Workspace, responses: DataFrame, strict: bool) -> D
 def validate_responses(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Judge every saved response. Writes ``verdicts`` for all and ``rejected_responses`` with untouched bodies."""
     workspace = Workspace(spark, out_dir)
-    decoded = decode_once(read_responses(spark, data_dir))
+    decoded = decode_once(read_responses(spark, data_dir), RECORD_ID_SCHEMA)
     workspace.publish("rejected_responses", rejected_responses(decoded))
     return workspace.publish("verdicts", crawls.response_verdicts(decoded))
 

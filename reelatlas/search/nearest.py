@@ -33,6 +33,7 @@ from reelatlas.sources.scratch import materialize
 
 # Boxes prune little in many dimensions, so cells are made larger there and queries are copied less often.
 _DIMENSIONS_PER_CELL_FACTOR = 4
+_FEW_CELLS = 4
 _CALIBRATION_QUERIES = 1024
 _MAX_BEAM = 64
 
@@ -105,8 +106,8 @@ def _search_cells(visits: DataFrame, members: DataFrame, k: int, sizes: Sizes) -
 
 
 def _is_small(counts: tuple[int, int], sizes: Sizes) -> bool:
-    """Whether an index would cost more than it saves: one side is no larger than a cell, or both are modest."""
-    return min(counts) <= sizes.cell_rows or math.prod(counts) <= sizes.scan_pairs
+    """Whether an index would cost more than it saves: one side fills only a few cells, or both are modest."""
+    return min(counts) <= _FEW_CELLS * sizes.cell_rows or math.prod(counts) <= sizes.scan_pairs
 
 
 def _scan(queries: DataFrame, candidates: DataFrame, counts: tuple[int, int], k: int, sizes: Sizes) -> DataFrame:

@@ -24,6 +24,8 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 # Only this many of the largest cells are cut up. Any other holds less than 1 / MAX_SPLIT_CELLS of the rows.
 MAX_SPLIT_CELLS = 1 << 16
 _MIN_TILE_PAIRS = 1 << 21
+# Cells differ in cost, so there are several tasks per slot and the scheduler evens them out.
+_WAVES_OF_CELLS = 2
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ def run_in_cells(
         joined = rows.join(F.broadcast(table), "cell", "left").fillna(1, ["shards", "blocks"])
         return joined.select(*rows.columns, "shards", "blocks")
 
-    return _run(with_split(queries), with_split(candidates), kernel, schema)
+    return _run(with_split(queries), with_split(candidates), kernel, schema, _WAVES_OF_CELLS)
 
 
 def run_in_one_cell(
@@ -83,11 +85,11 @@ def run_in_one_cell(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     shards = max(1, shards, min(cores, math.prod(counts) // _MIN_TILE_PAIRS) // blocks)
     split = {"cell": F.lit(0), "shards": F.lit(shards), "blocks": F.lit(blocks)}
-    return _run(queries.withColumns(split), candidates.withColumns(split), kernel, schema)
+    return _run(queries.withColumns(split), candidates.withColumns(split), kernel, schema, waves=1)
 
 
-def _run(queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
-    slots = task_slots(queries.sparkSession)
+def _run(queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: StructType | str, waves: int) -> DataFrame:
+    slots = waves * task_slots(queries.sparkSession)
     tile_only = ["slot", "shard", "block"]
 
     def tiled(rows: DataFrame, hashed: str, copied: str) -> GroupedData:

@@ -13,6 +13,7 @@ OK = "ok"
 # The declared fields of a page and of its records. Others are ignored, and absent ones read as null.
 PAGE_HEADER_SCHEMA = "struct<page:int,total_pages:int,total_results:bigint>"
 _RECORD_FIELDS = "id:bigint,title:string,overview:string,release_date:string,vote_average:double,vote_count:bigint"
+RECORD_ID_SCHEMA = "struct<id:bigint>"
 RECORD_SCHEMA = f"struct<{_RECORD_FIELDS}>"
 WHOLE_RECORD_SCHEMA = f"struct<{_RECORD_FIELDS},popularity:double,genre_ids:array<int>,original_language:string>"
 

@@ -86,6 +86,7 @@ def test_spectral_start(spark, request, tables):
     ],
     ids=["three films", "all linked", "disconnected"],
 )
+@pytest.mark.slow
 def test_spectral_start_of_degenerate_graphs(spark, links):
     assert_lowest_eigenvectors(starts.spectral_start(symmetric(spark, links), seed=42), symmetric(spark, links))
 

@@ -59,6 +59,7 @@ def test_a_map_from_several_blocks(spark, small_dir, graph_in_blocks):
     assert trustworthiness(text_matrix(small_dir)[1], positions) >= 0.95
 
 
+@pytest.mark.slow
 def test_a_hub_that_every_film_lists_is_shared_among_blocks(spark, small_dir, graph_in_blocks):
     texts, links = graph_in_blocks.texts, graph_in_blocks.edges.drop("block")
     hub = texts.agg(F.min("film_id")).first()[0]
@@ -73,6 +74,7 @@ def test_a_hub_that_every_film_lists_is_shared_among_blocks(spark, small_dir, gr
     assert trustworthiness(text_matrix(small_dir)[1], matrix_of(moved, "x", "y")) >= 0.95
 
 
+@pytest.mark.slow
 def test_a_stopped_layout_resumes_from_its_saved_positions(spark, graph_in_blocks, tmp_path, monkeypatch):
     settings, finish = replace(YEAR_END, epochs=3), Workspace.stage
 

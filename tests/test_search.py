@@ -69,6 +69,7 @@ def test_neighbours_within_one_table(spark, sparse, sizes):
 
 
 @pytest.mark.parametrize("n_zero", [0, 2])
+@pytest.mark.slow
 def test_texts_without_a_shared_term_fill_short_lists(spark, n_zero):
     matrix = awkward_texts(n_zero=n_zero)
     rows = as_rows(spark, matrix, sparse=True)
@@ -79,6 +80,7 @@ def test_texts_without_a_shared_term_fill_short_lists(spark, n_zero):
 
 @pytest.mark.parametrize("k", [1, 4])
 @pytest.mark.parametrize("sparse", [False, True], ids=["points", "texts"])
+@pytest.mark.slow
 def test_groups_are_barred_and_ties_follow_their_key(spark, sparse, k):
     matrix = awkward_texts() if sparse else awkward_points()
     random = np.random.default_rng(5)
@@ -91,6 +93,7 @@ def test_groups_are_barred_and_ties_follow_their_key(spark, sparse, k):
 
 
 @pytest.mark.parametrize("sizes", [Sizes(), TINY], ids=["one block", "indexed"])
+@pytest.mark.slow
 def test_dense_vectors_far_from_the_origin(spark, sizes):
     random = np.random.default_rng(6)
     matrix = 1e7 + random.normal(0, 10, (6, 12))[random.integers(0, 6, 400)] + random.normal(0, 1, (400, 12))
@@ -107,7 +110,7 @@ def test_empty_sides_and_lists_longer_than_the_table(spark, search):
     assert_same_rows(search(rows, rows, 14).collect(), [(0, 1, 1, 5.0), (1, 0, 1, 5.0)])
 
 
-@pytest.mark.parametrize("themed", [True, False], ids=["overviews", "no structure"])
+@pytest.mark.parametrize("themed", [True, pytest.param(False, marks=pytest.mark.slow)])
 def test_approximate_lists_are_full_true_and_mostly_right(spark, small_dir, themed):
     matrix = text_matrix(small_dir)[1] if themed else awkward_texts(1500, 0)
     matrix = matrix[matrix.any(axis=1)]

@@ -69,6 +69,7 @@ def run_until_commit(monkeypatch, number, run):
 
 
 @every_stream
+@pytest.mark.slow
 def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job, table, sql, commits):
     arrivals = Arrivals(tmp_path / "in", table, odd_rows(), commits + 2)
     out = Workspace(spark, str(tmp_path / "out"))
@@ -84,6 +85,8 @@ def test_a_stop_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monke
         run_until_commit(monkeypatch, number, run)
         assert_matches_sql(run(), arrivals.data_dir, sql)
 
+    if table == "title_lookups":
+        assert "RocksDB" in Path(out.path("_progress/offsets/0")).read_text()
     if table == "feed_responses":
         rejected = validate_responses(spark, arrivals.data_dir).where("verdict != 'ok'")
         assert rows_of(out.read("rejected_responses"), "response_id") == rows_of(rejected, "response_id")
@@ -113,6 +116,7 @@ def test_films_drop_out_of_the_ranking_and_return(spark, tmp_path):
     assert ranking_after((0, 100.0, 1000)) == [0, 1]
 
 
+@pytest.mark.slow
 def test_patching_keeps_vectors_and_neighbours_exact_and_moves_only_changed_films(spark, tmp_path, monkeypatch):
     arrivals, out = Arrivals(tmp_path / "in", "feed_records", odd_rows(), 8), Workspace(spark, str(tmp_path / "out"))
 
