@@ -69,6 +69,19 @@ def slices(rows: Rows, entries_per_row: int) -> Iterator[Rows]:
     return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of whole numbers with the given starts and lengths, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places at which a run of rows begins that are equal in all ``columns``."""
+    begins = np.ones(len(columns[0]), bool)
+    begins[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(begins)
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Join a task's batches into tables of about ``rows`` rows."""
     held, size = [], 0

@@ -19,10 +19,15 @@ def local_roots(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[p
         order = np.argsort(priorities[first], kind="stable")
         ids, priorities = ids[order], priorities[first][order]
         src, dst = np.split(np.argsort(order)[node], 2)
-
-        root = np.arange(len(ids))
-        while not np.array_equal(root[src], root[dst]):
-            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
+        root = merge_roots(np.arange(len(ids)), src, dst)
         yield pa.record_batch({"id": ids, "root": ids[root], "priority": priorities[root]})
+
+
+def merge_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node once the given edges are added to the components in ``root``."""
+    root = root.copy()
+    while not np.array_equal(root[src], root[dst]):
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return root

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,35 +10,58 @@ from pyspark.sql import functions as F
 
 from reelatlas.kernels.islands import local_roots
 from reelatlas.operators.grouping import find_hot_keys, lookup_join
-from reelatlas.sources.scratch import materialize
+from reelatlas.sources.scratch import discard, materialize, materialize_result
 
 EDGES_PER_STEP = 1_000_000
 
 
 def connected_components(films: DataFrame, links: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
-    """Each film with the lowest ``film_id`` in its component and the size of that component.
+    """Each film with the lowest ``film_id`` in its component and the size of that component."""
+    linked = label_components(links, edges_per_step).withColumnRenamed("id", "film_id")
+    sizes = linked.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    labelled = films.select("film_id").join(lookup_join(linked, sizes, ["component_id"]), "film_id", "left")
+    return labelled.select(
+        "film_id",
+        F.coalesce("component_id", "film_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+    )
+
+
+def label_components(links: DataFrame, edges_per_step: int = EDGES_PER_STEP) -> DataFrame:
+    """Every ``id`` that is the ``src`` or ``dst`` of a link, with the lowest id that it reaches as ``component_id``.
 
     Every task merges what its own edges connect, and each node then follows the task that took it to the lowest
-    random priority. The merged nodes form a smaller graph, until no edge is left. Priorities are drawn anew each
-    time, so even a long chain shrinks by a constant factor per contraction.
+    priority. The merged nodes form a smaller graph, until no edge is left. The first priorities are the ids. Later
+    ones are drawn anew each time, so even a long chain shrinks by a constant factor per contraction.
     """
+    return materialize_result(lambda: _label(links, edges_per_step))
+
+
+def _label(links: DataFrame, edges_per_step: int) -> DataFrame:
     contractions = []
     edges = materialize(links.select("src", "dst"))
-    while not edges.isEmpty():
-        contractions.append(materialize(_roots(edges, len(contractions), edges_per_step)))
-        edges = materialize(_contract(edges, contractions[-1]))
+    while True:
+        steps = max(1, math.ceil(edges.count() / edges_per_step))
+        contractions.append(materialize(_roots(edges, steps, len(contractions), edges_per_step)))
+        if steps == 1:
+            break
+        edges, before = materialize(_contract(edges, contractions[-1])), edges
+        discard(before)
+    if len(contractions) == 1:
+        return contractions[0].toDF("id", "component_id")
 
     # Composed from the smallest graph outwards, so that the full table is joined only once.
-    alone = films.select(F.col("film_id").alias("id"), F.col("film_id").alias("root"))
-    labels = materialize(reduce(_follow, reversed([alone, *contractions]))).withColumnRenamed("id", "film_id")
-    sizes = labels.groupBy("root").agg(F.min("film_id").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup_join(labels, sizes, ["root"]).drop("root")
+    labels = materialize(reduce(_follow, reversed(contractions)))
+    lowest = labels.groupBy("root").agg(F.min("id").alias("component_id"))
+    return lookup_join(labels, lowest, ["root"]).drop("root")
 
 
-def _roots(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
-    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
+def _roots(edges: DataFrame, steps: int, seed: int, edges_per_step: int) -> DataFrame:
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("src", "dst")}
     kernel = partial(local_roots, max_edges=edges_per_step)
-    offers = ranked.mapInArrow(kernel, "id bigint, root bigint, priority bigint")
+    offers = edges.coalesce(steps).withColumns(priorities).mapInArrow(kernel, "id bigint, root bigint, priority bigint")
+    if steps == 1:
+        return offers.select("id", "root")
     return offers.groupBy("id").agg(F.min_by("root", "priority").alias("root"))
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelatlas.session import task_slots
+from reelatlas.sources.scratch import materialize
+
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1024
+# A table of up to so many hot keys is sent to every task. A longer one is joined by shuffle, with the same result.
+BROADCAST_KEYS = 100_000
 _TOP_SALTS = 256
 
 Order = Sequence[Column | str]
@@ -61,30 +64,64 @@ def count_sides(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 
 class HotKeys(NamedTuple):
-    """Hashes of the keys that are too large for one task, and the number of slices to cut each into."""
-
-    hashes: list[int]
-    slices: int
+    """All keys that are too large for one task: a table of their ``key_hash`` and of how each is to be cut."""
+
+    splits: DataFrame
+    count: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, splits: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> HotKeys:
+        """Compute ``splits``, whose other columns are numbers of parts, and check its size."""
+        some = splits.limit(broadcast_keys + 1).toArrow()
+        if len(some) <= broadcast_keys:
+            return cls(splits.sparkSession.createDataFrame(some, splits.schema), len(some), True)
+        stored = materialize(splits)
+        return cls(stored, stored.count(), False)
+
+    def mark(self, rows: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+        """Add the numbers of parts of each row's key; they are 1 if it is not hot. ``spread`` hashes the row."""
+        parts = [name for name in self.splits.columns if name != "key_hash"]
+        if not self.count:
+            return rows.withColumns(dict.fromkeys(parts, F.lit(1)))
+        hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+        if self.is_small:
+            joined = hashed.join(F.broadcast(self.splits), "key_hash", "left")
+        else:
+            lanes = task_slots(rows.sparkSession)
+            copies = self.splits.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+            joined = hashed.withColumn("lane", F.pmod(spread, F.lit(lanes))).join(copies, ["key_hash", "lane"], "left")
+        return joined.select(*rows.columns, *(F.coalesce(name, F.lit(1)).cast("int").alias(name) for name in parts))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """The largest keys with over ``hot_rows`` rows. Any other holds less than 1 / ``MAX_HOT_KEYS`` of the table."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
-    hot = sizes.where(F.col("size") > hot_rows).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
-    return HotKeys([row.hash for row in hot], min(MAX_HOT_KEYS, math.ceil(hot[0].size / hot_rows)) if hot else 1)
+    """Every key with over ``hot_rows`` rows, and the ``slices`` that bring it down to that size."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
+    return _over(sizes, hot_rows)
+
+
+def hot_keys_of(counted: DataFrame, keys: Sequence[str], size: str, hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    """``find_hot_keys`` from a table that already holds the ``size`` of each key."""
+    return _over(counted.select(F.xxhash64(*keys).alias("key_hash"), F.col(size).alias("size")), hot_rows)
+
+
+def _over(sizes: DataFrame, hot_rows: int) -> HotKeys:
+    slices = F.ceil(F.col("size") / hot_rows).alias("slices")
+    return HotKeys.of(sizes.where(F.col("size") > hot_rows).select("key_hash", slices))
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Inner or left join of ``rows`` to a ``table`` with one row per key, salting the keys that are hot in ``rows``.
+    """Inner or left join of ``rows`` to a ``table`` with few rows per key, salting the keys that are hot in ``rows``.
 
     Finding those keys reads ``rows`` once more; pass ``hot`` where they are known.
     """
     hot = hot or find_hot_keys(rows, keys)
-    if not hot.hashes:
+    if not hot.count:
         return rows.join(table, list(keys), how)
-    slices = F.when(F.xxhash64(*keys).isin(hot.hashes), hot.slices).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), slices))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    spread = F.hash(*rows.columns)
+    salted = hot.mark(rows, keys, spread).withColumn("salt", F.pmod(spread, "slices")).drop("slices")
+    copied = hot.mark(table, keys, F.hash(*keys))
+    copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
     return salted.join(copied, [*keys, "salt"], how).drop("salt")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelatlas.functions.expressions import constant
@@ -30,10 +30,20 @@ def sorted_chunks(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, order: Order, name: str = "row_idx") -> DataFrame:
     """Put a column in front that numbers all rows from 0, without gaps."""
     chunks = sorted_chunks(rows, order)
-    sizes = dict(chunks.groupBy("chunk").count().collect())
+    return chunks.select((_before_chunk(chunks, F.count("*")) + F.col("chunk_pos")).alias(name), *rows.columns)
+
+
+def running_total(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
+    """Add a column that sums the whole numbers in ``weight`` over all earlier rows."""
+    chunks = sorted_chunks(rows, order)
+    in_chunk = F.sum(weight).over(Window.partitionBy("chunk").orderBy("chunk_pos")) - F.col(weight)
+    return chunks.select(*rows.columns, (_before_chunk(chunks, F.sum(weight)) + in_chunk).alias(name))
+
+
+def _before_chunk(chunks: DataFrame, total: Column) -> Column:
+    sizes = dict(chunks.groupBy("chunk").agg(total).collect())
     starts = accumulate((sizes.get(chunk, 0) for chunk in range(max(sizes, default=0))), initial=0)
-    number = constant(list(starts), "array<bigint>")[F.col("chunk")] + F.col("chunk_pos")
-    return chunks.select(number.alias(name), *rows.columns)
+    return constant(list(starts), "array<bigint>")[F.col("chunk")]
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from reelatlas.errors import ReelAtlasError
 from reelatlas.sources.files import Location
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,27 +38,51 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to the shared folder and read them back.
 
-    The result has no lineage, outlives any executor and tells the optimiser its true size.
-    Its files are removed when the enclosing ``scratch_scope`` ends, or else when the application does.
+    The result has no lineage, outlives any executor and tells the optimiser its true size. Its files are removed by
+    ``discard``, when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
     spark = rows.sparkSession
-    path = fresh_path(spark, "scratch")
-    rows.write.parquet(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(Location(spark, path))
-    else:
-        Location(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Location(spark, fresh_path(spark, "scratch"))
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    _remove_later(folder)
+    return table
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, unless it has done so, and remove the tables that it made on the way."""
+    with scratch_scope() as made:
+        result = build()
+        if _folders.get(result) not in made:
+            result = materialize(result)
+        made.remove(_folders[result])
+    _remove_later(_folders[result])
+    return result
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of those ``tables`` that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Location]]:
     """Remove, at its end, the tables that ``materialize`` made within it, so that a long run does not pile them up."""
     made = []
     outer = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
             folder.remove()
+
+
+def _remove_later(folder: Location) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    else:
+        folder.remove_at_exit()

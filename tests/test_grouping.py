@@ -3,8 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelatlas.operators.grouping import find_hot_keys, first_per_key, last_per_key, lookup_join, top_per_key, top_rows
-from reelatlas.operators.numbering import number_rows, number_within, sorted_chunks
+from reelatlas.operators.grouping import (
+    HotKeys,
+    find_hot_keys,
+    first_per_key,
+    last_per_key,
+    lookup_join,
+    top_per_key,
+    top_rows,
+)
+from reelatlas.operators.numbering import number_rows, number_within, running_total, sorted_chunks
 from tests.support import rows_of
 
 
@@ -36,7 +44,7 @@ def test_top_rows(skewed):
 def test_a_salted_join_gives_the_plain_rows_and_spreads_the_hot_key(spark, skewed, how):
     table = spark.range(0, 30).selectExpr("id AS key", "id * 10 AS value").hint("merge")
     hot = find_hot_keys(skewed, ["key"], hot_rows=150)
-    assert (len(hot.hashes), hot.slices) == (1, 20)
+    assert rows_of(hot.splits, "slices") == [(20,)]
 
     joined = lookup_join(skewed, table, ["key"], how, hot)
     assert rows_of(joined) == rows_of(skewed.join(table, "key", how))
@@ -44,6 +52,24 @@ def test_a_salted_join_gives_the_plain_rows_and_spreads_the_hot_key(spark, skewe
     assert tasks[tasks.key == 0].task.nunique() > 4
 
 
+@pytest.mark.parametrize("broadcast_keys", [10, 100_000])
+def test_every_one_of_very_many_hot_keys_is_split(spark, broadcast_keys):
+    rows = spark.range(15_000).selectExpr("id", "if(id < 6000, -1, id % 3000) AS key")
+    hot = HotKeys.of(find_hot_keys(rows, ["key"], hot_rows=2).splits, broadcast_keys)
+    assert (hot.count, hot.is_small) == (3001, broadcast_keys > 3001)
+    slices = hot.mark(rows, ["key"], F.hash("id")).groupBy("slices").count()
+    assert rows_of(slices) == [(2, 9000), (3000, 6000)]
+
+    table = spark.range(-1, 2000).selectExpr("id AS key", "id * 10 AS value")
+    assert rows_of(lookup_join(rows, table, ["key"], "left", hot)) == rows_of(rows.join(table, "key", "left"))
+
+
+def test_running_total_crosses_chunks(skewed):
+    totals = running_total(skewed, ["id"], "key", "before").toPandas().sort_values("id")
+    assert totals.before.tolist() == (totals.key.cumsum() - totals.key).tolist()
+    assert running_total(skewed.where("id < 0"), ["id"], "key", "before").count() == 0
+
+
 def test_rows_are_numbered_across_chunks(skewed):
     expected = [(number, *row) for number, row in enumerate(rows_of(skewed, "key", "id"))]
     assert rows_of(number_rows(skewed, ["key", "id"]), "row_idx", "key", "id") == expected
