@@ -3,19 +3,54 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelatlas.llm.collisions import Similarity
 from reelatlas.llm.decontamination import find_contamination
+from reelatlas.llm.embeddings import find_similar_vectors
+from reelatlas.llm.lines import remove_repeated_lines
+from reelatlas.llm.minhash import find_near_duplicates
 from reelatlas.llm.packing import pack_examples, tokenize_pieces
 from reelatlas.llm.pii import find_pii, fit_pii_tagger, label_by_patterns
 from reelatlas.llm.pii_patterns import KINDS
 from reelatlas.llm.quality import fit_quality_model, score_quality
+from reelatlas.llm.substrings import remove_repeated_passages
+from reelatlas.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, mine_block_rules
+from reelatlas.llm.warc import read_warc, write_warc
+from reelatlas.sources.scratch import fresh_path
 from reelatlas.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+# The pages carry no time of their own, and a fixed one keeps their archive repeatable.
+CAPTURED_AT = datetime(2025, 12, 31, tzinfo=timezone.utc)
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, where linked documents share 80% of their two-word shingles."""
+    return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=2))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group, where linked vectors have one label and a cosine of at least 0.93."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages below ``out_dir``, or a new shared folder, and report each record as it is read back."""
+    out_dir = out_dir or fresh_path(spark, "archive")
+    write_warc(read_table(spark, data_dir, "pages"), out_dir, CAPTURED_AT)
+    return read_warc(spark, out_dir, with_payload=False).drop("url", "payload")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +59,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "key_passage")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by the listed rules or, where none fits, by rules mined from what the list blocks."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url")
+    judged = judge_urls(pages, URL_RULES, mine_block_rules(label_by_rules(pages, URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to 13-word runs of earlier documents, and a digest of what it keeps."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's e-mail addresses, IP addresses, card and phone numbers: counts, a digest and all spans."""
     docs = _documents(spark, data_dir)
@@ -44,6 +92,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_documents(_documents(spark, data_dir), tokenizer_dir)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of three or more lines that occurred before."""
+    cleaned = remove_repeated_lines(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", F.col("kept_text").alias("text"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 13-word runs of benchmark items, and of which items."""
     found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
