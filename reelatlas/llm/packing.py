@@ -24,6 +24,7 @@ from reelatlas.operators.numbering import number_rows, running_total
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import require_columns
 
+_TOLERATED_WASTE = 0.01
 _PIECES = "array<struct<start: bigint, length: bigint, loss_tokens: bigint, doc_tokens: bigint, ids: binary>>"
 
 
@@ -96,10 +97,19 @@ def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> list[list[
     """Bins, as lists of rows of ``demands``.
 
     One bin is open at a time. Of the items that still fit, it takes the one whose demand has the largest dot product
-    with its remaining room. Both are measured as shares of the capacity, and scarce dimensions weigh more.
+    with its remaining room. Both are measured as shares of the capacity, and scarce dimensions weigh more. That puts
+    large items first, which is best while one limit binds. If it wastes room, the packing is also tried with demands
+    scaled to length 1, which balances several binding limits, and the better one is returned.
     """
     shares = demands / capacity
     appeal = shares * shares.mean(axis=0) / capacity
+    bins = _fill_bins(demands, capacity, appeal)
+    if len(bins) <= np.ceil((1 + _TOLERATED_WASTE) * shares.sum(axis=0).max()):
+        return bins
+    return min(bins, _fill_bins(demands, capacity, appeal / np.linalg.norm(shares, axis=1, keepdims=True)), key=len)
+
+
+def _fill_bins(demands: np.ndarray, capacity: np.ndarray, appeal: np.ndarray) -> list[list[int]]:
     needs = [np.ascontiguousarray(dimension) for dimension in demands.T]
     waiting = np.ones(len(demands), bool)
     bins = []
@@ -142,9 +152,8 @@ def _pieces(
     text_ids, n_text = encoder().encode(texts)
     prompt_ids, n_prompt = (text_ids[:0], np.zeros_like(n_text)) if prompts is None else encoder().encode(prompts)
     totals = n_prompt + n_text + 1
-    before = np.cumsum(n_text) - n_text
-    places = np.r_[before + n_text, np.repeat(before, n_prompt)]
-    ids = np.insert(text_ids, places, np.r_[np.full(len(totals), end_id, np.uint32), prompt_ids]).astype("<u4")
+    firsts, ids = np.cumsum(totals) - totals, np.full(totals.sum(), end_id, "<u4")
+    ids[ranges(firsts, n_prompt)], ids[ranges(firsts + n_prompt, n_text)] = prompt_ids, text_ids
 
     pieces = []
     for text, (total, unscored) in enumerate(zip(totals.tolist(), n_prompt.tolist())):

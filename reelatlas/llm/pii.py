@@ -23,7 +23,7 @@ from reelatlas.sources.tables import require_columns
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-_TRAINING_WINDOW = 80
+_TRAINING_WINDOW, _WINDOWS_PER_DECOY = 80, 6
 # A window decides the characters of its core and reads a margin on either side, which it shares with its neighbours.
 _CORE, _MARGIN = 320, 24
 _WINDOWS_PER_PASS = 1024
@@ -46,7 +46,8 @@ def fit_pii_tagger(labelled: DataFrame, windows_per_stratum: int = 512, steps: i
 
     Windows are cut from all rows, in strata: around the spans of each kind, around digits and @ signs that are no
     personal data, and anywhere. The first ``windows_per_stratum`` distinct windows of each stratum in hash order are
-    the sample. Null spans count as none, and without any span the tagger finds nothing.
+    the sample. Some are shown once more with letters in place of their spans, so that mere length is no sign of
+    personal data. Null spans count as none, and without any span the tagger finds nothing.
     """
     require_columns(labelled, ["text", "spans"], "labelled texts")
     windows = map_texts(labelled.select("text", "spans"), _training_windows, "stratum int, codes binary, tags binary")
@@ -57,7 +58,8 @@ def fit_pii_tagger(labelled: DataFrame, windows_per_stratum: int = 512, steps: i
         np.frombuffer(b"".join(sample[name].to_pylist()), np.uint8).reshape(-1, _TRAINING_WINDOW).T
         for name in ("codes", "tags")
     )
-    return tagger.train(codes, tags, len(KINDS), steps, seed)
+    decoys = np.where(tags > 0, tagger.character_codes(b"x"), codes)[:, ::_WINDOWS_PER_DECOY]
+    return tagger.train(np.c_[codes, decoys], np.c_[tags, np.zeros_like(decoys)], len(KINDS), steps, seed)
 
 
 def find_pii(docs: DataFrame, weights: Weights) -> DataFrame:
@@ -79,7 +81,7 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def tagged_spans(weights: Weights, texts: pa.Array) -> list[list[Span]]:
-    """The spans that the tagger finds in each text."""
+    """The spans that the tagger finds in each text, except those of mere letters, which fit none of the kinds."""
     coded = [tagger.character_codes(text) for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
     lengths = np.array([len(codes) for codes in coded])
     n_windows = -(-lengths // _CORE)
@@ -106,9 +108,10 @@ def tagged_spans(weights: Weights, texts: pa.Array) -> list[list[Span]]:
     firsts = run_starts(kinds, opens, inside - np.arange(len(inside)))
     found = [[] for _ in coded]
     for first, length in zip(firsts, np.diff(np.r_[firsts, len(inside)]).tolist()):
-        text = np.searchsorted(begins, inside[first], "right") - 1
-        start = int(inside[first] - begins[text])
-        found[text].append(Span(start, int(kinds[first]), start + length))
+        if tagger.has_digit_or_mark(row[inside[first] : inside[first] + length]):
+            text = np.searchsorted(begins, inside[first], "right") - 1
+            start = int(inside[first] - begins[text])
+            found[text].append(Span(start, int(kinds[first]), start + length))
     return found
 
 

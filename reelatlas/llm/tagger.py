@@ -29,6 +29,10 @@ def character_codes(text: bytes) -> np.ndarray:
     return np.frombuffer(text.translate(_CHARACTER_KINDS, _CONTINUATION_BYTES), np.uint8)
 
 
+def has_digit_or_mark(codes: np.ndarray) -> bool:
+    return bool(((codes >= _KINDS.index(string.digits)) & (codes < len(_KINDS))).any())
+
+
 def train(codes: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, seed: int) -> Weights:
     """Weights fitted to tagged windows. Without any tagged span, they tag nothing."""
     random, n_tags = np.random.default_rng(seed), 2 * n_kinds + 1
@@ -84,7 +88,7 @@ def best_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     path = np.zeros(scores.shape[::2], np.uint8)
     # A span can only beat "outside" if one of its positions does, even when credited with the best transitions.
     gain = transitions - transitions[0, 0]
-    credit = gain[:, 1:].max(axis=0) + np.maximum(gain[1:, 0], 0)
+    credit = gain[:, 1:].max(axis=0, initial=0) + np.maximum(gain[1:, 0], 0)
     doubtful = np.flatnonzero(((scores[:, 1:] - scores[:, :1]).max(axis=0) + credit[:, None] > 0).any(axis=0))
     if len(doubtful):
         path[:, doubtful] = viterbi(scores.take(doubtful, axis=2), transitions)
