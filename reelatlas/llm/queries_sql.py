@@ -61,7 +61,8 @@ REPEATED_LINES = """
 WITH split AS (SELECT doc_id, text, string_split(text, chr(10)) AS lines FROM documents),
 placed AS (SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM split),
 filled AS (
-    SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM placed WHERE bare != ''
+    SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
+    FROM placed WHERE bare != ''
 ),
 runs AS (
     SELECT doc_id, place, max(place) OVER ahead AS last_place, string_agg(bare, chr(10)) OVER ahead AS run FROM filled

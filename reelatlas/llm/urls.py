@@ -30,10 +30,10 @@ _TOKENS = (
     ("domain", "host", r"(?:^|\.)([^.]*+)\.[^.]*+\z"),
     ("site", "host", r"(?:^|\.)([^.]*+)(?:\.[^.]*+){2}\z"),
     ("subdomain", "host", r"(?s)^(.*)(?:\.[^.]*+){3}\z"),
-    ("section", "path", r"^/([^/]*)/"),
-    ("folder", "path", r"(?s)^/[^/]*/(.*)/"),
-    ("name", "path", r"/([^/.]*+)[^/]*+\z"),
-    ("extension", "path", r"/[^/.]*+\.([^/]*+)\z"),
+    ("section", "shape", r"^/([^/]*)/"),
+    ("folder", "shape", r"(?s)^/[^/]*/(.*)/"),
+    ("name", "shape", r"/([^/.]*+)[^/]*+\z"),
+    ("extension", "shape", r"/[^/.]*+\.([^/]*+)\z"),
     ("parameters", "parameters", r"(?s)(.*)"),
 )
 
@@ -126,10 +126,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
 def _tokenized(pages: DataFrame) -> DataFrame:
     """Add ``tokens``, with null for an absent part. All numbers in a path are alike."""
     rows = _parsed(pages).withColumn("shape", evaluated_once(F.regexp_replace(F.lower("path"), "[0-9]+", "0")))
-    tokens = (
-        F.concat(F.lit(f"{name}="), F.nullif(F.regexp_extract("shape" if part == "path" else part, value, 1), F.lit("")))
-        for name, part, value in _TOKENS
-    )
+    found = ((name, F.nullif(F.regexp_extract(part, value, 1), F.lit(""))) for name, part, value in _TOKENS)
+    tokens = (F.concat(F.lit(f"{name}="), value) for name, value in found)
     return rows.withColumn("tokens", evaluated_once(F.array(*tokens)))
 
 

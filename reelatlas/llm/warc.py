@@ -77,8 +77,8 @@ def _write(pages: DataFrame, archive: Archive, min_ranges: int, min_revisit_byte
 
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     known = index.where(F.col("page_id").isNotNull() & (F.col("size") >= min_bytes))
-    originals = known.groupBy("content").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    originals = materialize(originals.where(F.col("n") > 1))
+    original = F.min(F.struct("page_id", "url")).alias("original")
+    originals = materialize(known.groupBy("content").agg(original, F.count("*").alias("n")).where(F.col("n") > 1))
     copies = lookup_join(known, originals, ["content"], hot=hot_keys_of(originals, ["content"], "n"))
     return copies.where(F.col("page_id") > F.col("original.page_id")).select("page_id", "content", "original")
 

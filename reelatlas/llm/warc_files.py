@@ -17,6 +17,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+from reelatlas.llm.frames import text_slices
+
 MANIFEST = pa.schema(
     {"file": pa.string(), "sha256": pa.string()}
     | dict.fromkeys(["bytes", "records", "first_page_id", "last_page_id"], pa.int64())
@@ -49,7 +51,7 @@ class Archive(NamedTuple):
 
 def write_ranges(archive: Archive, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write sorted pages and return a manifest row per file. A row with an ``original`` announces revisits."""
-    rows = (row for batch in batches for first in range(0, len(batch), 64) for row in batch.slice(first, 64).to_pylist())
+    rows = (row for batch in batches for part in text_slices(batch["payload"]) for row in batch[part].to_pylist())
     for number, in_range in groupby(rows, itemgetter("range")):
         shard = _Shard(archive, number, 0)
         for page_id, member in _members(archive.date, in_range):

@@ -27,7 +27,7 @@ def tree_of(vectors):
 def brute_force(rows):
     groups, n_links, links = {}, [0] * len(rows), []
     for n, (vec_id, vector, label) in enumerate(rows):
-        if None not in (vec_id, vector, label) and None not in vector and all(map(math.isfinite, vector)) and any(vector):
+        if vector and None not in (vec_id, label, *vector) and all(map(math.isfinite, vector)) and any(vector):
             groups.setdefault((label, len(vector)), []).append(n)
     for members in groups.values():
         vectors = unit(np.array([rows[n][1] for n in members]))
@@ -45,7 +45,8 @@ def test_links_and_components_are_those_of_all_pairs(spark, many_partitions):
     rows = [(7 * n % 1009, vector.tolist(), int(n % 5 == 0)) for n, vector in enumerate(vectors)]
     odd = [None, [], [0.0] * 6, [None, *hot[1:].tolist()], [math.nan] * 6, [math.inf] * 6, [1e300, 1e300], [1e-300] * 2]
     rows += [(2000 + n, vector, 0) for n, vector in enumerate(odd)]
-    rows += [(3000, hot.tolist(), None), (3001, hot.tolist(), None), (None, hot.tolist(), 0), rows[1], (7, [1.0, 1.0], 0)]
+    rows += [(3000, hot.tolist(), None), (3001, hot.tolist(), None), (None, hot.tolist(), 0)]
+    rows += [rows[1], (7, [1.0, 1.0], 0)]
     found = find_similar_vectors(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS cell"), cell_size=60)
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
     assert rows_of(found) == brute_force(rows)

@@ -29,10 +29,11 @@ def plain_encoder(name=TOKENIZER_FILE):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize(("name", "slots"), [(TOKENIZER_FILE, 1 << 16), (TOKENIZER_FILE, 64), ("byte_bpe_50k.json", 64)])
+@pytest.mark.parametrize(("name", "slots"), [(TOKENIZER_FILE, 9999), (TOKENIZER_FILE, 64), ("byte_bpe_50k.json", 64)])
 def test_remembered_words_give_the_ids_of_whole_texts(name, slots):
     draw, encode = random.Random(0), plain_encoder(name)
-    parts = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u0301\x00", "'s", "ΑΣ", "İ", "e", "Word", "42", "?!", "😀", "<|endoftext|>"]
+    parts = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u0301\x00"]
+    parts += ["'s", "ΑΣ", "İ", "e", "Word", "42", "?!", "😀", "<|endoftext|>"]
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"), slots)
     for _ in range(60):
         texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(draw.randrange(8)))]

@@ -61,7 +61,8 @@ def weights(spark):
 
 def test_patterns_equal_their_plain_definition():
     draw = random.Random(0)
-    parts = ["a", "_", "@", "@b.c", ".", ".", "-", " ", "+1", "(", "0", "25", "256", "1.2.3", "4111111111111111", "é", "٣"]
+    parts = ["a", "_", "@", "@b.c", ".", ".", "-", " ", "+1", "("]
+    parts += ["0", "25", "256", "1.2.3", "4111111111111111", "é", "٣"]
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(16)))
         assert pattern_spans(text) == plain_spans(text), text
@@ -103,7 +104,8 @@ def test_gradients_match_finite_differences():
     weights = {name: random.normal(0, 0.5, start.shape) for name, start in tagger.train(codes, tags, 2, 0, 0).items()}
     for name, slope in tagger.loss_and_gradients(weights, codes, tags)[1].items():
         step = 1e-6 * random.normal(size=slope.shape)
-        above, below = (tagger.loss_and_gradients(weights | {name: weights[name] + s}, codes, tags) for s in (step, -step))
+        shifted = (weights | {name: weights[name] + change} for change in (step, -step))
+        above, below = (tagger.loss_and_gradients(changed, codes, tags) for changed in shifted)
         assert (above[0] - below[0]) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
 
 

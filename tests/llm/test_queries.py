@@ -23,7 +23,7 @@ ADDING = {
     "n_lines": remove_repeated_lines,
     "n_removed": lambda docs: remove_repeated_passages(docs, waves=1),
     "spans": lambda docs: find_pii(docs, fit_pii_tagger(label_by_patterns(docs))),
-    "score": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS label"), steps=1)),
+    "score": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS label"))),
 }
 
 

@@ -69,7 +69,8 @@ def test_the_longest_listed_rule_wins_over_all_others(spark, mined):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = spark.createDataFrame([(n, case[0], "own") for n, case in enumerate(cases)], "n int, url string, key string")
+    rows = [(n, case[0], "own") for n, case in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "n int, url string, key string")
     judged = rows_of(judge_urls(pages, URL_RULES, mined), "n", "key", "url", "host", "path", "rule", "verdict")
     assert judged == [(n, "own", *case) for n, case in enumerate(cases)]
 
