@@ -4,6 +4,7 @@ from reelatlas.errors import (
     BadResponseError,
     EmptyVocabularyError,
     MissingColumnsError,
+    NotConvergedError,
     ReelAtlasError,
     TooFewFilmsError,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "BadResponseError",
     "EmptyVocabularyError",
     "MissingColumnsError",
+    "NotConvergedError",
     "ReelAtlasError",
     "Settings",
     "TooFewFilmsError",

@@ -15,7 +15,7 @@ from reelatlas.errors import ReelAtlasError
 from reelatlas.jobs import JOBS
 from reelatlas.plans.end_to_end import answer_titles
 from reelatlas.session import build_session
-from reelatlas.settings import LAYOUT_STARTS, Settings
+from reelatlas.settings import LAYOUT_STARTS, RECENT_ORDERS, Settings
 from reelatlas.sources.tables import model_table
 from reelatlas.sources.workspace import Workspace
 from reelatlas.streaming import Pace
@@ -80,6 +80,8 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     settings.add_argument("--strict", action="store_true", help="fail on the first bad response")
     settings.add_argument("--stop-languages", type=lambda text: tuple(text.split(",")), help="such as en,fr")
+    settings.add_argument("--recent-order", choices=RECENT_ORDERS, help="what ranks the second feed")
+    settings.add_argument("--recent-any-year", action="store_true", help="let the second feed take films of any year")
     settings.add_argument("--min-dist", type=float)
     settings.add_argument("--layout-start", choices=LAYOUT_STARTS)
     for field in fields(Settings):

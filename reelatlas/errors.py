@@ -19,3 +19,7 @@ class EmptyVocabularyError(ReelAtlasError):
 
 class TooFewFilmsError(ReelAtlasError):
     """There are fewer films, or fewer distinct ones, than the model needs."""
+
+
+class NotConvergedError(ReelAtlasError):
+    """An iterative method used up its steps without reaching the accuracy that it promises."""

@@ -20,6 +20,7 @@ _JOBS = (
     end_to_end.film_map_from_pages,
     end_to_end.recommend_from_pages,
     end_to_end.recommend_from_films,
+    end_to_end.recommend_per_crawl,
     ingest.validate_responses,
     ingest.flatten_pages,
     ingest.record_field_census,
@@ -34,6 +35,7 @@ _JOBS = (
     catalog.feed_by_popularity,
     catalog.recent_feed_by_year,
     catalog.catalog_from_films,
+    catalog.catalog_with_popularity_feed,
     catalog.full_catalog,
     catalog.film_quality_report,
     catalog.ambiguous_titles,
@@ -63,6 +65,7 @@ _JOBS = (
     graph.pca_start,
     maps.embed_films_2d,
     maps.optimize_layout,
+    maps.spectral_layout_from_graph,
     maps.align_refitted_map,
     maps.place_unmapped_films,
     maps.map_neighbours,
@@ -84,6 +87,7 @@ _JOBS = (
     lookups.closest_recent_for_all_films,
     lookups.closest_recent_in_cluster,
     lookups.answer_lookups,
+    lookups.backtest_lookups,
     lookups.resolve_titles,
     lookups.missing_title_suggestions,
     lookups.recommendation_exposure,
@@ -91,6 +95,7 @@ _JOBS = (
     lookups.match_genre_agreement,
     lookups.explain_matches,
     lookups.closest_recent_by_text,
+    lookups.closest_recent_to_description,
     lookups.closest_recent_by_text_approx,
     steps.scan_pages,
     steps.records_to_table,

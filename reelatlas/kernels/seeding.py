@@ -1,4 +1,4 @@
-"""Starting centres from a bounded, weighted sample (Arthur and Vassilvitskii, k-means++, SODA 2007)."""
+"""Starting centres from a bounded number of weighted points (Arthur and Vassilvitskii, k-means++, SODA 2007)."""
 
 from __future__ import annotations
 
@@ -7,16 +7,13 @@ import numpy as np
 from reelatlas.kernels.distances import squared_distances
 
 _RESTARTS = 5
-_TRIAL_ITERATIONS = 10
-_FINAL_ITERATIONS = 100
+_ITERATIONS = 50
 
 
-def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ starts, settled on the sample, which must hold ``k`` distinct points."""
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
+    """A few k-means++ starts, each settled on the points, of which ``k`` must be distinct."""
     random = np.random.default_rng([seed, k])
-    trials = [settle(points, weights, _spread(points, weights, k, random), _TRIAL_ITERATIONS) for _ in range(_RESTARTS)]
-    best = min(trials, key=lambda centres: weights @ squared_distances(centres, points).min(axis=0))
-    return settle(points, weights, best, _FINAL_ITERATIONS)
+    return [settle(points, weights, _spread(points, weights, k, random), _ITERATIONS) for _ in range(_RESTARTS)]
 
 
 def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:

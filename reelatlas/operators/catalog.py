@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelatlas.functions.cleaning import fill_text
-from reelatlas.functions.ordering import highest_first, newest_first
+from reelatlas.functions.ordering import highest_first
 from reelatlas.operators import feeds
 from reelatlas.operators.grouping import first_per_key, top_rows
 from reelatlas.operators.numbering import number_rows
@@ -30,8 +30,8 @@ def categorize(films: DataFrame, settings: Settings) -> DataFrame:
     """
     others = films.drop("film_id", "vote_count", *feeds.FEATURES).columns
     is_popular = feeds.has_enough_votes(settings)
-    in_a_feed = is_popular | feeds.is_of_run_year(settings)
-    key = F.when(is_popular, highest_first("vote_average")).otherwise(newest_first("release_date"))
+    in_a_feed = is_popular | feeds.is_recent(settings)
+    key = F.when(is_popular, highest_first("vote_average")).otherwise(feeds.recent_key(settings))
     cleaned = feeds.clean(films, "vote_count", *others)
     return cleaned.where(in_a_feed).withColumns({"category": _category(settings), "feed_key": key})
 
@@ -107,4 +107,4 @@ def ambiguous_titles(members: DataFrame) -> DataFrame:
 
 def _category(settings: Settings) -> Column:
     popular = F.when(feeds.has_enough_votes(settings), POPULAR)
-    return popular.when(feeds.is_of_run_year(settings), RECENT).otherwise("none")
+    return popular.when(feeds.is_recent(settings), RECENT).otherwise("none")

@@ -33,10 +33,20 @@ def has_enough_votes(settings: Settings) -> Column:
 
 
 def is_of_run_year(settings: Settings) -> Column:
-    """Whether a cleaned film qualifies for the recent feed."""
+    """Whether a cleaned film was released in the run date's year."""
     return F.year("release_date") == settings.run_date.year
 
 
+def is_recent(settings: Settings) -> Column:
+    """Whether a cleaned film qualifies for the second feed."""
+    return F.lit(True) if settings.recent_any_year else is_of_run_year(settings)
+
+
+def recent_key(settings: Settings) -> Column:
+    """The ascending sort key of the second feed."""
+    return highest_first("popularity") if settings.recent_order == "popularity" else newest_first("release_date")
+
+
 def popular_feed(films: DataFrame, settings: Settings) -> DataFrame:
     """The best-rated films that have enough votes, in pages."""
     voted = clean(films, "vote_count").where(has_enough_votes(settings))
@@ -44,9 +54,11 @@ def popular_feed(films: DataFrame, settings: Settings) -> DataFrame:
 
 
 def recent_feed(films: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """The newest films of the run date's year, in pages. Without settings the run date is today."""
+    """The second feed in pages: by default the newest films of the run date's year, which without settings is now."""
     settings = settings or Settings()
-    return _first_pages(clean(films).where(is_of_run_year(settings)), newest_first("release_date"), settings)
+    ranked_by = {settings.recent_order} - set(FEATURES)
+    qualified = clean(films, *ranked_by).where(is_recent(settings))
+    return _first_pages(qualified, recent_key(settings), settings).drop(*ranked_by)
 
 
 def feed_by_popularity(films: DataFrame, settings: Settings) -> DataFrame:

@@ -125,3 +125,20 @@ def lookup_join(
     copied = hot.mark(table, keys, F.hash(*keys))
     copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, counts: DataFrame, hot_rows: int) -> DataFrame:
+    """Inner join in which a key may be hot on either side. ``counts`` are its rows there, as from ``count_sides``."""
+    parts = (F.ceil(F.col(f"n_{side}") / hot_rows).alias(f"{side}_parts") for side in ("left", "right"))
+    splits = counts.where(F.least("n_left", "n_right") > 0).select(F.xxhash64(key).alias("key_hash"), *parts)
+    hot = HotKeys.of(splits.where(F.greatest("left_parts", "right_parts") > 1))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        spread = F.hash(*rows.columns)
+        copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_salt")
+        salt = F.pmod(spread, f"{own}_parts").alias(f"{own}_salt")
+        return hot.mark(rows, [key], spread).select(*rows.columns, salt, copies)
+
+    # Spark does not know how much the rows have been multiplied, and must not take a side for small.
+    salts = ["left_salt", "right_salt"]
+    return salted(left, "left", "right").join(salted(right, "right", "left").hint("merge"), [key, *salts]).drop(*salts)

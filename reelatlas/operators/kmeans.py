@@ -1,18 +1,21 @@
 """k-means on map positions and on text vectors.
 
-Centres start from k-means++ on a bounded sample and are then improved on all rows, with one aggregation per step.
-Samples are drawn by hashing, so a seed gives the same clusters however the input is partitioned. MLlib's k-means does
-not, and can neither start from given centres nor fit several cluster counts in one pass.
+Starts come from k-means|| (Bahmani et al., Scalable K-Means++, VLDB 2012): a few passes over all rows draw candidates,
+which are weighted by the rows nearest to them and reduced to several sets of centres. The set with the least inertia on
+all rows is improved with one aggregation per step. Draws are hashes, so a seed gives the same clusters however the
+input is partitioned. MLlib's k-means does not, and can neither start from given centres nor fit several cluster counts
+in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelatlas.errors import TooFewFilmsError
@@ -21,15 +24,14 @@ from reelatlas.functions.geometry import Centre, distances_to
 from reelatlas.functions.ordering import uniform_draw
 from reelatlas.functions.vectors import digest, has_terms
 from reelatlas.kernels.arrays import to_matrix, values
-from reelatlas.kernels.distances import squared_distances
-from reelatlas.kernels.moments import label_vectors, partial_cluster_sums
-from reelatlas.kernels.seeding import farthest_point, seed_centres
+from reelatlas.kernels.moments import label_vectors, nearest_candidates, partial_cluster_sums
+from reelatlas.kernels.seeding import farthest_point, starting_centres
 from reelatlas.operators.grouping import lookup_join
 from reelatlas.operators.matrices import sum_over_tasks
 from reelatlas.settings import Settings
 from reelatlas.sources.scratch import materialize
 
-SAMPLE_ROWS = 4096
+_SEEDING_PASSES, _DRAWS_PER_PASS = 4, 256
 # A fit has settled when the squared shifts of its centres sum to less than this share of the rows' variance.
 TOLERANCE = 5e-5
 _CHECKSUM_RANGE = 1 << 20
@@ -75,16 +77,27 @@ def with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFra
 def fit_map(points: DataFrame, cluster_counts: Sequence[int], settings: Settings) -> dict[int, Clustering]:
     """A clustering for each of ``cluster_counts`` that the distinct points allow, all fitted in the same passes."""
     spots = _distinct_spots(points)
-    sample, weights = _map_sample(spots, max(cluster_counts), settings.seed)
-    return _fit(spots, sample, weights, [k for k in cluster_counts if k <= len(sample)], settings)
+    candidates, weights = _candidates(spots, max(cluster_counts), 2, settings.seed)
+    return _fit(spots, candidates, weights, [k for k in cluster_counts if k <= len(candidates)], settings)
 
 
-def fit_map_centres(points: DataFrame, settings: Settings) -> list[Centre]:
-    """The centres of ``settings.clusters`` clusters, numbered from 0 from left to right."""
-    fitted = fit_map(points, [settings.clusters], settings)
-    if not fitted:
+def fit_map_centres(points: DataFrame, settings: Settings, allow_fewer: bool = False) -> list[Centre]:
+    """The centres of ``settings.clusters`` clusters, numbered from 0 from left to right.
+
+    Fewer distinct points than that are an error, unless ``allow_fewer`` makes each of them a centre.
+    """
+    spots = _distinct_spots(points)
+    candidates, weights = _candidates(spots, settings.clusters, 2, settings.seed)
+    k = min(settings.clusters, len(candidates))
+    if k < (1 if allow_fewer else settings.clusters):
         raise TooFewFilmsError(f"{settings.clusters} clusters need at least as many distinct points")
-    return _numbered(fitted[settings.clusters].centres)
+    return _numbered(_fit(spots, candidates, weights, [k], settings)[k].centres)
+
+
+def spare_films(points: DataFrame, count: int) -> list[Row]:
+    """The first ``count`` films that share their spot with an earlier one. Each can found a cluster at no cost."""
+    firsts = points.groupBy("x", "y").agg(F.min("film_id").alias("film_id")).select("film_id")
+    return points.join(firsts, "film_id", "left_anti").orderBy("film_id").take(count)
 
 
 def settle_centres(points: DataFrame, centres: Sequence[Centre], max_iterations: int) -> list[tuple]:
@@ -108,30 +121,34 @@ def cluster_texts(vectors: DataFrame, settings: Settings) -> DataFrame:
     k, keyed = settings.clusters, vectors.withColumn("digest", digest())
     distinct = keyed.where(has_terms()).groupBy("digest")
     texts = materialize(distinct.agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
-    sample, weights = _priority_sample(texts, F.col("copies"), max(SAMPLE_ROWS, k), settings.max_terms, settings.seed)
-    if len({vector.tobytes() for vector in sample.round(12)}) < k:
+    candidates, weights = _candidates(texts, k, settings.max_terms, settings.seed)
+    if len({vector.tobytes() for vector in candidates.round(12)}) < k:
         raise TooFewFilmsError(f"{k} clusters need at least as many distinct non-zero vectors")
 
-    fitted = _fit(texts, sample, weights, [k], settings)[k]
+    fitted = _fit(texts, candidates, weights, [k], settings)[k]
     schema = "digest struct<high:bigint,low:bigint>, cluster int, distance double"
     labels = texts.mapInArrow(partial(label_vectors, centres=fitted.centres, means=fitted.means), schema)
     return lookup_join(keyed.select("film_id", "digest"), labels, ["digest"], "left").drop("digest")
 
 
 def _fit(
-    rows: DataFrame, sample: np.ndarray, weights: np.ndarray, cluster_counts: Sequence[int], settings: Settings
+    rows: DataFrame, candidates: np.ndarray, weights: np.ndarray, cluster_counts: Sequence[int], settings: Settings
 ) -> dict[int, Clustering]:
-    """Improve seeds from ``sample`` on all ``rows``. A centre without rows moves to the worst served sample row."""
+    """Improve the best start of each count on all ``rows``. A centre without rows moves to a badly served candidate."""
 
     def next_centres(clustering: Clustering) -> np.ndarray:
-        return np.where(clustering.sizes[:, None] > 0, clustering.means, farthest_point(sample, clustering.means))
+        return np.where(clustering.sizes[:, None] > 0, clustering.means, farthest_point(candidates, clustering.means))
 
-    fitted, running = {}, {k: seed_centres(sample, weights, k, settings.seed) for k in cluster_counts}
+    fitted = {}
+    running = [start for k in cluster_counts for start in starting_centres(candidates, weights, k, settings.seed)]
     for _ in range(settings.max_iterations):
         if not running:
             break
-        fitted.update(zip(running, _assign(rows, list(running.values()))))
-        running = {k: next_centres(fitted[k]) for k in running if not fitted[k].has_settled()}
+        by_count = groupby(_assign(rows, running), lambda clustering: len(clustering.centres))
+        # Seven digits hide the order of adding, so that equally good starts tie in every run.
+        best = {k: min(tried, key=lambda one: float(f"{one.inertia.sum():.7g}")) for k, tried in by_count}
+        fitted |= best
+        running = [next_centres(clustering) for clustering in best.values() if not clustering.has_settled()]
     return fitted
 
 
@@ -157,31 +174,22 @@ def _numbered(positions: np.ndarray) -> list[Centre]:
     return [Centre(cluster, x, y) for cluster, (x, y) in enumerate(sorted(positions.tolist()))]
 
 
-def _map_sample(spots: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that misses no costly outlier.
+def _candidates(rows: DataFrame, k: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors drawn in passes, each by its squared distance to the earlier draws, and the rows nearest to each."""
+    draws, drawn, odds = max(_DRAWS_PER_PASS, 2 * k), np.empty((0, width)), F.col("copies")
+    for turn in range(_SEEDING_PASSES):
+        ranked = rows.select("vector", (odds / uniform_draw(f"{seed} {turn}", "vector")).alias("priority"))
+        more = ranked.orderBy(F.desc("priority")).limit(draws).toArrow()
+        drawn = np.vstack([drawn, to_matrix(more["vector"], width)[values(more, "priority") > 0]])
+        if len(drawn) < (turn + 1) * draws:
+            break
+        odds = F.col("copies") * _nearest_of(drawn)["gap"]
 
-    A plain sample gives a rough clustering. The second favours points far from its centres or in its small clusters.
-    """
-    size = max(SAMPLE_ROWS, 2 * k)
-    sample, weights = _priority_sample(spots, F.col("copies"), size, 2, seed)
-    if len(sample) < size:
-        return sample, weights
-    rough = _numbered(seed_centres(sample, weights, k, seed))
-    costs = squared_distances(sample, np.array(rough)[:, 1:])
-    sizes = np.bincount(costs.argmin(axis=1), weights, k)
-    floors = constant((weights @ costs.min(axis=1) / k / np.maximum(sizes, 1)).tolist(), "array<double>")
-    importance = F.col("copies") * (F.pow("to_centre", 2) + floors[F.col("cluster").cast("int")])
-    return _priority_sample(with_nearest_centre(spots, rough), importance, size, 2, seed + 1)
-
-
-def _priority_sample(
-    rows: DataFrame, importance: Column, size: int, width: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` vectors drawn by ``importance``, with unbiased weights (Duffield, Lund and Thorup, 2007)."""
-    priority = F.col("importance") / uniform_draw(seed, "vector")
-    ranked = rows.select("vector", "copies", importance.alias("importance")).withColumn("priority", priority)
-    drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow()
-    threshold = drawn["priority"][size].as_py() if len(drawn) > size else 0.0
-    drawn = drawn.slice(0, size)
-    weights = values(drawn, "copies") * np.maximum(1, threshold / values(drawn, "importance"))
-    return to_matrix(drawn["vector"], width), weights
+    weights, served = np.zeros(len(drawn)), rows.select(_nearest_of(drawn)["place"].alias("place"), "copies")
+    for place, copies in served.groupBy("place").sum("copies").collect():
+        weights[place] = copies
+    return drawn[weights > 0], weights[weights > 0]
+
+
+def _nearest_of(candidates: np.ndarray) -> Column:
+    return F.arrow_udf(lambda vectors: nearest_candidates(vectors, candidates), "place bigint, gap double")("vector")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelatlas.functions.expressions import constant
 from reelatlas.functions.geometry import rounded
-from reelatlas.functions.vectors import array_sum
+from reelatlas.functions.vectors import array_sum, digest
 from reelatlas.operators import catalog
 from reelatlas.operators.grouping import first_per_key, lookup_join
 from reelatlas.operators.tfidf import TextModel
@@ -79,6 +79,18 @@ def closest_recent(
     )
 
 
+def closest_to_vectors(requests: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """For each ``request_id``, the ``k`` candidates with the nearest ``vector``. Equal requests are searched once."""
+    keyed = requests.select("request_id", "vector", digest().alias("digest"))
+    distinct = materialize(first_per_key(keyed, ["digest"], ["request_id"]))
+    # Requests and films are in different groups, so that none is barred because their ids happen to be equal.
+    queries = distinct.selectExpr("request_id AS id", "vector", "0 AS group", "digest AS payload")
+    films = candidates.selectExpr("film_id AS id", "vector", "1 AS group", "title AS payload", "feed_key AS tie")
+    matches = nearest(queries, films, k).select("src_payload", "neighbour_rank", "dst", "dst_payload", "distance")
+    matches = matches.toDF("digest", "match_rank", "match_id", "match_title", "distance")
+    return lookup_join(keyed.drop("vector"), matches, ["digest"]).drop("digest")
+
+
 def closest_in_own_cluster(anchors: DataFrame, films: DataFrame) -> DataFrame:
     """``closest_recent`` among the films of the anchor's cluster.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelatlas.functions.expressions import constant
 from reelatlas.functions.text import fold_title
 from reelatlas.operators import catalog
-from reelatlas.operators.grouping import count_sides, first_per_key
+from reelatlas.operators.grouping import count_sides, first_per_key, spread_join
 from reelatlas.session import task_slots
 from reelatlas.sources.scratch import materialize
 
@@ -24,6 +24,8 @@ MAX_EDITS = 2
 PIECES = 6
 # An agreement is narrowed further if both sides have more rows under it than this.
 CROWD = 64
+# If only one side is crowded, it is dealt over tasks in slices of this many rows.
+SLICE_ROWS = 2000
 
 
 def suggest_titles(requested: DataFrame, members: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -60,11 +62,12 @@ def _candidate_pairs(typed: DataFrame, known: DataFrame, crowd: int) -> DataFram
     pairs = []
     while True:
         typed, known = _agreements(typed, (-1, 0, 1)), _agreements(known, (0,))
-        counts = count_sides(typed, known, "key")
-        crowded = materialize(counts.where(F.least("n_left", "n_right") > crowd).select("key"))
+        large = materialize(count_sides(typed, known, "key").where(F.greatest("n_left", "n_right") > crowd))
+        crowded = large.where(F.least("n_left", "n_right") > crowd).select("key")
+        one_sided = large.where(F.least("n_left", "n_right") <= crowd)
         if crowded.isEmpty():
-            return reduce(DataFrame.union, [*pairs, _paired(typed, known)])
-        pairs.append(_paired(typed, materialize(known.join(crowded, "key", "left_anti"))))
+            return reduce(DataFrame.union, [*pairs, _paired(typed, known, one_sided)])
+        pairs.append(_paired(typed, materialize(known.join(crowded, "key", "left_anti")), one_sided))
 
         typed, known = (materialize(side.join(crowded, "key", "left_semi").distinct()) for side in (typed, known))
         is_short = F.length("open") <= MAX_EDITS
@@ -126,9 +129,10 @@ def _best_by_letters(typed: DataFrame, known: DataFrame) -> DataFrame:
 
     letters = [F.substring("open", place + 1, 1) for place in range(2 * MAX_EDITS)]
     firsts = first_per_key(filed_under(known, F.array(letters[0]), F.array(letters[1])), ["key"], ["order"])
-    return _paired(filed_under(typed, F.array(*letters), F.array(*letters)), materialize(firsts))
+    typed, firsts = filed_under(typed, F.array(*letters), F.array(*letters)), materialize(firsts)
+    return _paired(typed, firsts, count_sides(typed, firsts, "key"))
 
 
-def _paired(typed: DataFrame, known: DataFrame) -> DataFrame:
-    # Spark does not know how much the cuts have multiplied the rows, and must not take a side for small.
-    return typed.join(known.hint("merge"), "key").select("typed", "known", "order")
+def _paired(typed: DataFrame, known: DataFrame, counts: DataFrame) -> DataFrame:
+    sides = typed.select("key", "typed"), known.select("key", "known", "order")
+    return spread_join(*sides, "key", counts, SLICE_ROWS).drop("key")

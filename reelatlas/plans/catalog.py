@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +65,24 @@ def catalog_from_films(
     return Workspace(spark, out_dir).publish("catalog", merged)
 
 
+def catalog_with_popularity_feed(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = YEAR_END,
+    *,
+    out_dir: str | None = None,
+    order: str = "popularity",
+    year: int | None = None,
+) -> DataFrame:
+    """Build the catalogue with the most popular films of any year as its second feed. Writes ``catalog``.
+
+    That feed can be given another ``order``, and be narrowed to one release ``year``.
+    """
+    run_date = settings.run_date if year is None else date(year, 12, 31)
+    chosen = replace(settings, recent_order=order, recent_any_year=year is None, run_date=run_date)
+    return catalog_from_films(spark, data_dir, chosen, out_dir=out_dir)
+
+
 def full_catalog(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Merge both feeds without a page limit and number the films in feed order."""
     return catalog.full_catalog(read_table(spark, data_dir, "films"), settings)

@@ -65,6 +65,15 @@ SELECT row_number() OVER (ORDER BY category, page, pos) - 1 AS row_idx,
        film_id, title, overview, release_date, vote_average, category
 FROM (SELECT * FROM ({BOTH_FEEDS}) QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY category) = 1)"""
 
+CATALOG_WITH_POPULARITY_FEED = f"""
+WITH both_feeds AS (
+    SELECT * EXCLUDE (vote_count), 'popular' AS category FROM ({POPULAR_FEED})
+    UNION ALL
+    SELECT * EXCLUDE (popularity), 'recent' FROM ({FEED_BY_POPULARITY}))
+SELECT row_number() OVER (ORDER BY category, page, pos) - 1 AS row_idx,
+       film_id, title, overview, release_date, vote_average, category
+FROM (SELECT * FROM both_feeds QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY category) = 1)"""
+
 FULL_CATALOG = f"WITH {CATALOG_TABLES} SELECT * FROM catalog"
 
 FILM_QUALITY_REPORT = f"""

@@ -17,15 +17,32 @@ from reelatlas.sources.tables import centres_table, collect_centres, model_table
 from reelatlas.sources.workspace import Workspace
 
 
-def stage_centres(workspace: Workspace, points: DataFrame, settings: Settings) -> list[Centre]:
-    """Fit and publish ``centres``, with which further points can be labelled without refitting."""
+def stage_centres(
+    workspace: Workspace, points: DataFrame, settings: Settings, allow_fewer: bool = False
+) -> list[Centre]:
+    """Fit and publish ``centres``, with which further points can be labelled without refitting.
+
+    With ``allow_fewer``, there may be fewer spots than clusters; the remaining centres then lie on spots with copies.
+    """
 
     def fit() -> DataFrame:
-        return centres_table(workspace.spark, kmeans.fit_map_centres(points, settings))
+        centres = kmeans.fit_map_centres(points, settings, allow_fewer)
+        spare = kmeans.spare_films(points, settings.clusters - len(centres))
+        centres += [Centre(cluster, film.x, film.y) for cluster, film in enumerate(spare, len(centres))]
+        return centres_table(workspace.spark, centres)
 
     return collect_centres(workspace.stage("centres", fit))
 
 
+def label_films(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add the nearest centre as ``cluster``. Where centres coincide, each later one gets one of the films there."""
+    n_spots = len({centre[1:] for centre in centres})
+    cluster = F.col("cluster")
+    for centre, film in zip(centres[n_spots:], kmeans.spare_films(points, len(centres) - n_spots)):
+        cluster = F.when(F.col("film_id") == film.film_id, centre.cluster).otherwise(cluster)
+    return kmeans.with_nearest_centre(points, centres).select(*points.columns, cluster.cast("int").alias("cluster"))
+
+
 def cluster_map_points(
     spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,20 +6,21 @@ with other inputs or settings it replaces them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelatlas.errors import TooFewFilmsError
 from reelatlas.functions.messages import answer_message
-from reelatlas.operators import catalog, chart, feeds, recommend
-from reelatlas.operators.kmeans import with_nearest_centre
+from reelatlas.operators import catalog, chart, crawl_maps, crawls, feeds, recommend
 from reelatlas.operators.layout import lay_out
 from reelatlas.plans.catalog import catalog_members
-from reelatlas.plans.clusters import stage_centres
-from reelatlas.plans.ingest import stage_catalog
+from reelatlas.plans.clusters import label_films, stage_centres
+from reelatlas.plans.ingest import decode_once, publish_by_crawl, stage_catalog
 from reelatlas.plans.text import stage_vectors
+from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
-from reelatlas.sources.tables import read_responses, read_table
+from reelatlas.sources.scratch import materialize
+from reelatlas.sources.tables import read_responses, read_stop_words, read_table
 from reelatlas.sources.workspace import Workspace
 
 _PAGE_INPUTS = ["feed_responses", "stop_words"]
@@ -79,6 +80,42 @@ def recommend_from_films(
     return workspace.stage("answers", answer)
 
 
+def recommend_per_crawl(
+    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole job for every complete crawl on its own: vocabulary, map, clusters and closest recent films.
+
+    Writes ``crawl_vocabularies``, ``crawl_maps``, ``crawl_centres`` and ``crawl_answers``, from which ``read_crawl``
+    takes one crawl, and ``skipped_crawls`` with the reason why a crawl gives no rows.
+    """
+    workspace = Workspace(spark, out_dir)
+    decoded = decode_once(read_responses(spark, data_dir))
+    n_films = F.count("*").over(Window.partitionBy("crawl_id"))
+    members = materialize(crawls.catalog_per_crawl(decoded, settings.pages).withColumn("n_films", n_films))
+    members = members.where(F.col("n_films") >= settings.clusters)
+
+    counts = materialize(crawl_maps.term_counts(members, read_stop_words(spark, data_dir, settings.stop_languages)))
+    vocabulary = crawl_maps.vocabularies(counts, settings.max_terms)
+    vocabulary = publish_by_crawl(workspace, "crawl_vocabularies", vocabulary, "term_idx")
+    fitted = vocabulary.select("crawl_id").distinct()
+    maps = crawl_maps.maps(members.join(fitted, "crawl_id"), crawl_maps.distinct_vectors(counts, vocabulary), settings)
+    maps = publish_by_crawl(workspace, "crawl_maps", materialize(maps), "row_idx")
+
+    skipped = decoded.select("crawl_id").distinct().join(fitted, "crawl_id", "left_anti")
+    skipped = skipped.join(crawls.failed_crawls(decoded, settings.pages).select("crawl_id", "page"), "crawl_id", "left")
+    skipped = skipped.join(members.select("crawl_id", "n_films").distinct(), "crawl_id", "left")
+    reason = F.when(F.col("page").isNotNull(), "missing_page").when(F.col("n_films").isNull(), "too_few_films")
+    skipped = skipped.select("crawl_id", reason.otherwise("empty_vocabulary").alias("reason"))
+    centres = maps.select("crawl_id", "cluster", F.col("centre_x").alias("x"), F.col("centre_y").alias("y")).distinct()
+    answers, *_ = concurrently(
+        spark,
+        lambda: materialize(crawl_maps.answers(maps)),
+        lambda: publish_by_crawl(workspace, "crawl_centres", centres, "cluster"),
+        lambda: workspace.publish("skipped_crawls", skipped),
+    )
+    return publish_by_crawl(workspace, "crawl_answers", answers, "row_idx")
+
+
 def answer_titles(requests: DataFrame, out_dir: str) -> DataFrame:
     """Answer a table with a ``title`` column from the map that one of these jobs wrote, without refitting."""
     films = Workspace(requests.sparkSession, out_dir).read("map")
@@ -98,7 +135,7 @@ def _stage_map(workspace: Workspace, members: DataFrame, data_dir: str, settings
         if (n_films := members.count()) < settings.clusters:
             raise TooFewFilmsError(f"the catalogue has {n_films} films, fewer than the {settings.clusters} clusters")
         points = lay_out(stage_vectors(workspace, members, data_dir, settings), settings, workspace)
-        labelled = with_nearest_centre(points, stage_centres(workspace, points, settings))
-        return members.drop("overview").join(labelled.select(*points.columns, F.col("cluster").cast("int")), "film_id")
+        centres = stage_centres(workspace, points, settings, allow_fewer=True)
+        return members.drop("overview").join(label_films(points, centres), "film_id")
 
     return workspace.stage("map", build)

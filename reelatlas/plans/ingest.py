@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelatlas.errors import BadResponseError
 from reelatlas.operators import catalog, crawls, feeds
 from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
-from reelatlas.sources.pages import OK, RECORD_ID_SCHEMA, RECORD_SCHEMA, decode_responses, page_records, read_page_files
+from reelatlas.sources.pages import (
+    OK,
+    RECORD_ID_SCHEMA,
+    RECORD_SCHEMA,
+    decode_responses,
+    page_records,
+    read_page_files,
+    require_usable,
+)
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import read_responses
 from reelatlas.sources.workspace import Workspace
@@ -42,13 +49,12 @@ def stage_catalog(workspace: Workspace, responses: DataFrame, strict: bool) -> D
 
     def build() -> DataFrame:
         decoded = decode_once(responses)
-        rejected = rejected_responses(decoded)
-        if strict and (bad := rejected.select("response_id", "verdict").orderBy("response_id").first()):
-            raise BadResponseError(f"response {bad.response_id} is unusable: {bad.verdict}")
+        if strict:
+            require_usable(decoded)
         members, *_ = concurrently(
             workspace.spark,
             lambda: catalog.catalog_from_records(page_records(decoded)),
-            lambda: workspace.publish("rejected_responses", rejected),
+            lambda: workspace.publish("rejected_responses", rejected_responses(decoded)),
             lambda: workspace.publish("rejected_records", rejected_records(decoded)),
         )
         return members
@@ -111,14 +117,15 @@ def catalog_per_crawl(
     workspace = Workspace(spark, out_dir)
     decoded = decode_once(read_responses(spark, data_dir))
     workspace.publish("failed_crawls", crawls.failed_crawls(decoded, settings.pages))
-    return workspace.table("crawl_catalogs").replace_parts(
-        crawls.catalog_per_crawl(decoded, settings.pages),
-        part=F.pmod("crawl_id", F.lit(CRAWL_FOLDERS)),
-        sort_by=["crawl_id", "row_idx"],
-    )
+    return publish_by_crawl(workspace, "crawl_catalogs", crawls.catalog_per_crawl(decoded, settings.pages), "row_idx")
 
 
-def read_crawl_catalog(spark: SparkSession, out_dir: str, crawl_id: int) -> DataFrame:
-    """One crawl's catalogue as ``catalog_per_crawl`` wrote it. Only its folder and its row groups are read."""
-    stored = Workspace(spark, out_dir).table("crawl_catalogs").read(part=crawl_id % CRAWL_FOLDERS)
+def publish_by_crawl(workspace: Workspace, name: str, rows: DataFrame, order: str) -> DataFrame:
+    """Replace a table whole, laid out so that ``read_crawl`` finds one crawl without reading the others."""
+    return workspace.table(name).replace_parts(rows, F.pmod("crawl_id", F.lit(CRAWL_FOLDERS)), ["crawl_id", order])
+
+
+def read_crawl(spark: SparkSession, out_dir: str, crawl_id: int, name: str = "crawl_catalogs") -> DataFrame:
+    """One crawl's rows of a table that was published by crawl. Only its folder and its row groups are read."""
+    stored = Workspace(spark, out_dir).table(name).read(part=crawl_id % CRAWL_FOLDERS)
     return stored.where(F.col("crawl_id") == crawl_id)

@@ -7,19 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelatlas.functions.cleaning import fill_text
 from reelatlas.functions.messages import answer_message
 from reelatlas.functions.vectors import has_terms
-from reelatlas.operators import catalog, recommend
+from reelatlas.operators import catalog, history, recommend
+from reelatlas.operators.grouping import lookup_join
+from reelatlas.operators.kmeans import with_nearest_centre
 from reelatlas.operators.spelling import suggest_titles
 from reelatlas.operators.tfidf import TextModel
 from reelatlas.plans.catalog import catalog_members
-from reelatlas.plans.charts import mapped_members, stored_chart
+from reelatlas.plans.charts import mapped_members, stored_chart, stored_points
 from reelatlas.plans.text import film_model
 from reelatlas.search import approximate_nearest
 from reelatlas.session import concurrently
 from reelatlas.settings import YEAR_END, Settings
 from reelatlas.sources.scratch import materialize
-from reelatlas.sources.tables import read_spread, read_stop_words, read_table
+from reelatlas.sources.tables import read_centres, read_spread, read_stop_words, read_table
 from reelatlas.sources.workspace import Workspace
 
 _MATCH = ("match_id", "match_title", "distance")
@@ -77,6 +80,37 @@ def answer_lookups(
     return Workspace(spark, out_dir).publish("answers", answered.select(*columns))
 
 
+def backtest_lookups(
+    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None
+) -> DataFrame:
+    """Answer every request from the records that had landed by its moment. Writes ``answers_as_known``.
+
+    ``differs`` marks the requests that the film table alone, never refreshed, answers with another film.
+    """
+    requests = read_table(spark, data_dir, "title_lookups", "lookup_id", "title", "requested_at").distinct()
+    requests = materialize(requests.withColumn("at", history.moment("requested_at")))
+
+    def as_known() -> DataFrame:
+        states = history.known_states(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "feed_records"))
+        points = with_nearest_centre(stored_points(spark, data_dir), read_centres(spark, data_dir))
+        listed = catalog.categorize(states.withColumn("overview", F.lit("")), settings)
+        listed = listed.select(*catalog.ORDER, "title", "since", "until")
+        mapped = lookup_join(materialize(listed), points.select("film_id", "x", "y", "cluster"), ["film_id"])
+        return history.answer_as_of(requests, mapped)
+
+    def as_stored() -> DataFrame:
+        stale = closest_recent_film(spark, data_dir, settings)
+        return materialize(stale.select("query_title", "match_id").toDF("title", "stale_id"))
+
+    known, stale = concurrently(spark, as_known, as_stored)
+    answers = lookup_join(materialize(lookup_join(requests, stale, ["title"], "left")), known, ["title", "at"], "left")
+    status = F.when(F.col("anchor_id").isNull(), "not_found").when(F.col("match_id").isNull(), "no_candidate")
+    differs = ~F.col("match_id").eqNullSafe(F.col("stale_id"))
+    judged = answers.withColumns({"status": status.otherwise("found"), "differs": differs})
+    columns = ["lookup_id", "title", "requested_at", "status", "anchor_id", *_MATCH, "cluster", "differs"]
+    return Workspace(spark, out_dir).publish("answers_as_known", judged.select(columns))
+
+
 def resolve_titles(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
     """Tell for each requested title which film it means, or why it was not found."""
     return recommend.resolve_titles(
@@ -137,6 +171,40 @@ def closest_recent_by_text_approx(spark: SparkSession, data_dir: str, settings:
     return matches.select(F.col("anchor_id").alias("film_id"), *_MATCH)
 
 
+def closest_recent_to_description(
+    spark: SparkSession, data_dir: str, settings: Settings = YEAR_END, *, out_dir: str | None = None, limit: int = 10
+) -> DataFrame:
+    """Give each free-text search the recent films whose overviews are closest to it.
+
+    Writes ``vocabulary`` and ``recent_vectors``, from which ``answer_descriptions`` serves further requests, and then
+    ``unanswered_searches`` and ``search_answers``.
+    """
+    workspace = Workspace.resumable(spark, out_dir, data_dir, ["films", "stop_words"], settings)
+    vocabulary = workspace.stage("vocabulary", lambda: film_model(spark, data_dir, settings).vocabulary)
+
+    def recent_vectors() -> DataFrame:
+        members = catalog.categorize(read_spread(spark, data_dir, "films", "film_id"), settings)
+        vectors = TextModel.load(vocabulary).vectorize(recommend.find_candidates(members), "title", "feed_key")
+        return vectors.where(has_terms())
+
+    workspace.stage("recent_vectors", recent_vectors)
+    searches = read_table(spark, data_dir, "description_searches", "request_id", "description")
+    answers, unanswered = answer_descriptions(searches, workspace.folder, limit)
+    workspace.publish("unanswered_searches", unanswered)
+    return workspace.publish("search_answers", answers)
+
+
+def answer_descriptions(searches: DataFrame, out_dir: str, limit: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Answer rows of ``request_id`` and ``description`` from a saved model; also the rest, each with its ``reason``."""
+    workspace = Workspace(searches.sparkSession, out_dir)
+    texts = searches.select(F.col("request_id").alias("film_id"), F.col("description").alias("overview")).distinct()
+    texts = texts.withColumn("reason", F.when(fill_text("overview") == "", "empty").otherwise("no_known_term"))
+    vectors = TextModel.load(workspace.read("vocabulary")).vectorize(texts, "reason")
+    requests = materialize(vectors.withColumnRenamed("film_id", "request_id"))
+    answers = recommend.closest_to_vectors(requests.where(has_terms()), workspace.read("recent_vectors"), limit)
+    return answers, requests.where(~has_terms()).select("request_id", "reason")
+
+
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_lookups", "lookup_id", "title")
 

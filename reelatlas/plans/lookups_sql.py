@@ -1,8 +1,8 @@
 """The results of the exact lookup jobs at the default settings, in brute-force DuckDB SQL for small tables."""
 
-from reelatlas.plans.catalog_sql import CATALOG_TABLES
+from reelatlas.plans.catalog_sql import CATALOG_TABLES, PARSED_DATE
 from reelatlas.plans.charts_sql import CHART_TABLES
-from reelatlas.plans.text_sql import TEXT_TABLES, text_tables
+from reelatlas.plans.text_sql import TEXT_TABLES, WORDS, text_tables
 
 _REQUESTED_TABLE = """
 requested AS (
@@ -128,3 +128,50 @@ SELECT a.title AS query_title, a.film_id AS anchor_id, c.film_id AS match_id, c.
 FROM anchors a JOIN described c ON c.category = 'recent' AND c.title IS DISTINCT FROM a.title
 WHERE a.n_terms > 0 AND c.n_terms > 0
 QUALIFY row_number() OVER (PARTITION BY a.film_id ORDER BY distance, c.row_idx) = 1"""
+
+CLOSEST_RECENT_TO_DESCRIPTION = f"""
+WITH {CATALOG_TABLES}, {TEXT_TABLES},
+searches AS (SELECT DISTINCT request_id, description AS overview FROM description_searches),
+scores AS (
+    SELECT request_id, term, count(*) * idf AS score
+    FROM (SELECT request_id, unnest({WORDS}) AS term FROM searches) JOIN vocabulary USING (term)
+    GROUP BY request_id, term, idf),
+requests AS (
+    SELECT request_id, list(coalesce(score, 0) / norm ORDER BY term_idx) AS wanted
+    FROM (SELECT request_id, sqrt(sum(score ** 2)) AS norm FROM scores GROUP BY request_id) CROSS JOIN vocabulary
+    LEFT JOIN scores USING (request_id, term)
+    GROUP BY request_id),
+options AS (
+    SELECT request_id, film_id, title, row_idx, round(list_distance(wanted, features), 9) AS distance
+    FROM requests, (SELECT * FROM catalog JOIN vectors USING (film_id) WHERE category = 'recent' AND n_terms > 0))
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, row_idx)::INT AS match_rank,
+       film_id AS match_id, title AS match_title, distance
+FROM options QUALIFY match_rank <= 10"""
+
+BACKTEST_LOOKUPS = f"""
+WITH {LOOKUP_TABLES},
+states AS (
+    SELECT film_id, title, {PARSED_DATE} AS released, vote_average, vote_count, fetched_at, record_id, landed_at
+    FROM (FROM films UNION ALL BY NAME FROM feed_records)),
+known AS (
+    SELECT requested_at, film_id, title,
+           CASE WHEN vote_count >= 1000 THEN 'popular' WHEN year(released) = 2025 THEN 'recent' END AS category,
+           CASE WHEN category = 'recent' THEN -epoch(released)
+                WHEN NOT isnan(vote_average) THEN -vote_average END AS key
+    FROM (SELECT DISTINCT requested_at FROM answers) JOIN states ON coalesce(landed_at <= requested_at, true)
+    QUALIFY row_number() OVER (
+        PARTITION BY requested_at, film_id ORDER BY fetched_at DESC NULLS LAST, record_id DESC) = 1),
+shown AS (SELECT * FROM known JOIN labelled USING (film_id) WHERE category IS NOT NULL),
+meant AS (
+    SELECT lookup_id, s.* FROM answers JOIN shown s USING (requested_at, title)
+    QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY category, key NULLS LAST, film_id) = 1),
+best AS (
+    SELECT lookup_id, c.film_id, c.title, round(sqrt((a.x - c.x) ** 2 + (a.y - c.y) ** 2), 9) AS distance, c.cluster
+    FROM meant a JOIN shown c USING (requested_at) WHERE c.category = 'recent' AND c.title IS DISTINCT FROM a.title
+    QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY distance, c.key, c.film_id) = 1)
+SELECT lookup_id, r.title, r.requested_at,
+       CASE WHEN a.film_id IS NULL THEN 'not_found'
+            WHEN b.film_id IS NULL THEN 'no_candidate' ELSE 'found' END AS status,
+       a.film_id AS anchor_id, b.film_id AS match_id, b.title AS match_title, b.distance, b.cluster,
+       b.film_id IS DISTINCT FROM r.match_id AS differs
+FROM answers r LEFT JOIN meant a USING (lookup_id) LEFT JOIN best b USING (lookup_id)"""

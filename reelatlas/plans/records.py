@@ -34,18 +34,19 @@ def upsert_films(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
 
     The log is merged in up to ``batches`` spans of landing days, each of which leaves a complete version. The most
     recently read record always wins, so a late record overwrites nothing newer and a batch can be applied again.
+    The copy is made anew whenever the film table has changed.
     """
-    workspace = Workspace(spark, out_dir)
+    workspace = Workspace.resumable(spark, out_dir, data_dir, ["films"], None)
     films = read_table(spark, data_dir, "films", "film_id", *records.STATE)
     log = read_table(spark, data_dir, "feed_records")
     workspace.publish("rejected_records", log.where(F.col("film_id").isNull()).withColumn("reason", F.lit("no_id")))
 
-    table = workspace.merged_table("films", records.latest_per_film)
-    if table.latest() is None:
-        table.replace(records.as_oldest_records(films).withColumn("action", F.lit("unchanged")))
+    table = workspace.merged_table("films", "film_id", records.latest_per_film)
+    stored = records.as_oldest_records(films)
+    workspace.stage("films_copied", lambda: table.replace(stored).agg(F.count("*").alias("n_films")))
     for batch in landing_batches(log, batches):
-        table.merge(records.film_changes(films, batch))
-    return table.compact().select("film_id", *records.STATE, F.col("fetched_at").alias("updated_at"), "action")
+        table.merge(batch.select(stored.columns))
+    return records.with_action(table.read(), films)
 
 
 def landing_batches(log: DataFrame, batches: int) -> Iterator[DataFrame]:

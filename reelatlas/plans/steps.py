@@ -13,21 +13,29 @@ from reelatlas.plans.catalog import catalog_members
 from reelatlas.plans.charts import mapped_members, stored_chart, stored_points
 from reelatlas.plans.lookups import closest_recent_film
 from reelatlas.settings import RECENT, YEAR_END, Settings
-from reelatlas.sources.pages import OK, PAGE_HEADER_SCHEMA, WHOLE_RECORD_SCHEMA, decode_responses, page_records
+from reelatlas.sources.pages import (
+    OK,
+    PAGE_HEADER_SCHEMA,
+    RECORD_ID_SCHEMA,
+    WHOLE_RECORD_SCHEMA,
+    decode_responses,
+    page_records,
+    require_usable,
+)
 from reelatlas.sources.tables import read_centres, read_overviews, read_responses, read_table
 
 
-def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read what each usable page says about itself and its feed."""
-    usable = decode_responses(read_responses(spark, data_dir)).where(F.col("verdict") == OK)
+def scan_pages(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
+    """Read what each usable page says about itself and its feed. A strict run fails on any other page."""
+    usable = _usable_pages(read_responses(spark, data_dir), RECORD_ID_SCHEMA, settings)
     pages = usable.withColumn("header", F.from_json("body", PAGE_HEADER_SCHEMA))
     return pages.select("response_id", "crawl_id", "feed", "header.*", F.size("results").alias("n_records"))
 
 
-def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the records of all usable pages into rows with every column of the film table."""
+def records_to_table(spark: SparkSession, data_dir: str, settings: Settings = YEAR_END) -> DataFrame:
+    """Turn the records of all usable pages into rows of the film table. A strict run fails on any other page."""
     responses = read_responses(spark, data_dir).select("response_id", "http_status", "body")
-    return page_records(decode_responses(responses, WHOLE_RECORD_SCHEMA)).drop("http_status")
+    return page_records(_usable_pages(responses, WHOLE_RECORD_SCHEMA, settings)).drop("http_status")
 
 
 def parse_release_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +125,10 @@ def closest_item(spark: SparkSession, data_dir: str, settings: Settings = YEAR_E
 
 def _requested_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_lookups", "title").dropna().distinct()
+
+
+def _usable_pages(responses: DataFrame, record_schema: str, settings: Settings) -> DataFrame:
+    decoded = decode_responses(responses, record_schema)
+    if settings.strict:
+        require_usable(decoded)
+    return decoded.where(F.col("verdict") == OK)

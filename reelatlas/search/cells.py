@@ -60,7 +60,7 @@ class CellTree:
             moved = _step(members, pivots, len(levels), partial(to_nearest_children, beam=1), sizes)
             members = materialize(moved.drop("gap"))
             levels.append(materialize(_describe(members, pivots, width)))
-            largest = levels[-1].agg(F.max("size")).first()[0]
+            largest = levels[-1].agg(F.max("size")).first()[0] or 0
         return cls(members, levels, sizes)
 
     def home_cells(self, queries: DataFrame, min_size: int) -> DataFrame:
@@ -103,7 +103,7 @@ def _step(rows: DataFrame, children: DataFrame, depth: int, kernel: Kernel, size
 
 def _pivots(members: DataFrame, largest: int, level: int, sizes: Sizes) -> DataFrame:
     """Pivots for every cell. All cells are sampled at one rate, so their children come out about equally large."""
-    rate = min(1.0, sizes.sample_rows / largest)
+    rate = min(1.0, sizes.sample_rows / max(1, largest))
     rows_per_pivot = max(_MIN_ROWS_PER_PIVOT, sizes.cell_rows * rate)
     sample = members.select("cell", "id", "vector", uniform_draw(f"level {level}", "id").alias("draw"))
     schema = sample.drop("draw").schema.toNullable()

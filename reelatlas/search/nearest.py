@@ -34,8 +34,11 @@ from reelatlas.sources.scratch import materialize
 # Boxes prune little in many dimensions, so cells are made larger there and queries are copied less often.
 _DIMENSIONS_PER_CELL_FACTOR = 4
 _FEW_CELLS = 4
-_CALIBRATION_QUERIES = 1024
-_MAX_BEAM = 64
+# The cells of the approximate search hold this many times the square root of the candidates.
+_CELL_GROWTH = 3
+_FIRST_BEAM, _BEAM_GROWTH = 32, 4
+# How likely the sample of queries may be to overstate the recall by more than the allowed error.
+_CALIBRATION_RISK = 0.01
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, sizes: Sizes = Sizes()) -> DataFrame:
@@ -57,24 +60,24 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, sizes: Sizes = Si
 
 
 def approximate_nearest(
-    queries: DataFrame, candidates: DataFrame, k: int, recall: float = 0.95, sizes: Sizes = Sizes()
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    max_error: float = 0.05,
+    sizes: Sizes = Sizes(),
 ) -> DataFrame:
-    """Full lists with true distances, of which a share of about ``recall`` or more are exact neighbours.
+    """Full lists with true distances, of which a share of ``recall``, less at most ``max_error``, are exact neighbours.
 
-    Each query is compared with the few cells nearest to it. How many that must be is measured on a sample of the
-    queries against their exact neighbours. Queries whose list stays short are searched exactly.
+    At every size, each query is compared with the few cells nearest to it. How many that must be is measured on a
+    sample of the queries against their exact neighbours. Queries whose list stays short are searched exactly.
     """
-    counts = tuple(count_sides(queries, candidates).first())
-    queries, candidates = _as_queries(queries), _as_candidates(candidates, k)
-    if _is_small(counts, sizes):
-        return _scan(queries, candidates, counts, k, sizes)
-
-    candidates = materialize(candidates)
-    n_candidates = candidates.count()
-    tree = CellTree.build(candidates, n_candidates, sizes)
-    beam = _calibrate_beam(queries, tree, n_candidates, k, recall)
-    if beam is None:
-        return nearest(queries, candidates, k, sizes)
+    queries, candidates = _as_queries(queries), materialize(_as_candidates(candidates, k))
+    if not (n_candidates := candidates.count()):
+        return queries.sparkSession.createDataFrame([], _hit_schema(queries, candidates)).drop("tie")
+    cell_rows = min(sizes.cell_rows, _CELL_GROWTH * math.isqrt(n_candidates))
+    tree = CellTree.build(candidates, n_candidates, replace(sizes, cell_rows=cell_rows))
+    beam = _calibrate_beam(queries, tree, n_candidates, k, recall, max_error)
 
     found = materialize(_search_cells(tree.likely_cells(queries, beam), tree.members, k, sizes))
     complete = found.where(F.col("neighbour_rank") == k).select(F.col("src").alias("id"))
@@ -158,16 +161,23 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("neighbour_rank", rank).where(F.col("neighbour_rank") <= k).drop("tie")
 
 
-def _calibrate_beam(queries: DataFrame, tree: CellTree, n_candidates: int, k: int, recall: float) -> int | None:
-    """The fewest cells per query that find a share ``recall`` of a sample's neighbours, if a modest number does."""
-    drawn = queries.drop("payload").orderBy(uniform_draw("calibration", "id"), "id").limit(_CALIBRATION_QUERIES)
-    sample, members = materialize(drawn), tree.members.drop("payload")
+def _calibrate_beam(
+    queries: DataFrame, tree: CellTree, n_candidates: int, k: int, recall: float, max_error: float
+) -> int:
+    """The fewest cells per query that find a share ``recall`` of a sample's neighbours, however many that takes."""
+    n_sample = math.ceil(math.log(1 / _CALIBRATION_RISK) / (2 * max_error**2))
+    drawn = queries.drop("payload").orderBy(uniform_draw("calibration", "id"), "id").limit(n_sample)
+    sample, members, width = materialize(drawn), tree.members.drop("payload"), _FIRST_BEAM
     truth, probes = concurrently(
         queries.sparkSession,
-        lambda: materialize(_scan(sample, members, (_CALIBRATION_QUERIES, n_candidates), k, tree.sizes)),
-        lambda: tree.likely_cells(sample, _MAX_BEAM).select(F.col("id").alias("src"), "cell", "probe"),
+        lambda: materialize(_scan(sample, members, (n_sample, n_candidates), k, tree.sizes)),
+        lambda: tree.likely_cells(sample, width),
     )
     homes = members.select(F.col("id").alias("dst"), "cell").join(F.broadcast(truth), "dst")
-    needed = homes.join(probes, ["src", "cell"], "left").fillna(_MAX_BEAM + 1, ["probe"])
-    beam = needed.agg(F.ceil(F.percentile("probe", recall))).first()[0]
-    return beam if beam and beam <= _MAX_BEAM else None
+    while True:
+        needed = homes.join(probes.select(F.col("id").alias("src"), "cell", "probe"), ["src", "cell"], "left")
+        beam = needed.agg(F.ceil(F.percentile(F.coalesce("probe", F.lit(width + 1)), recall))).first()[0] or 1
+        if beam <= width:
+            return beam
+        width *= _BEAM_GROWTH
+        probes = tree.likely_cells(sample, width)

@@ -15,14 +15,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelatlas.operators.grouping import count_sides
+from reelatlas.operators.grouping import HotKeys, count_sides
 from reelatlas.session import task_slots
-from reelatlas.sources.tables import model_table
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
-# Only this many of the largest cells are cut up. Any other holds less than 1 / MAX_SPLIT_CELLS of the rows.
-MAX_SPLIT_CELLS = 1 << 16
 _MIN_TILE_PAIRS = 1 << 21
 # Cells differ in cost, so there are several tasks per slot and the scheduler evens them out.
 _WAVES_OF_CELLS = 2
@@ -58,18 +55,14 @@ def run_in_cells(
 ) -> DataFrame:
     """Apply ``kernel`` so that every query meets every candidate of its ``cell`` exactly once."""
     n_queries, n_candidates = F.col("n_left"), F.col("n_right")
-    too_many_rows = F.greatest(n_queries, n_candidates) > sizes.tile_rows
-    too_many_pairs = n_queries.cast("double") * n_candidates > sizes.tile_pairs
-    counts = count_sides(queries, candidates, "cell").where(too_many_rows | too_many_pairs)
-    large = counts.orderBy((n_queries + n_candidates).desc()).take(MAX_SPLIT_CELLS)
-    splits = [(row.cell, *sizes.split(row.n_left, row.n_right)) for row in large]
-    table = model_table(queries.sparkSession, splits, "cell bigint, shards int, blocks int")
-
-    def with_split(rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(table), "cell", "left").fillna(1, ["shards", "blocks"])
-        return joined.select(*rows.columns, "shards", "blocks")
-
-    return _run(with_split(queries), with_split(candidates), kernel, schema, _WAVES_OF_CELLS)
+    blocks = F.greatest(F.ceil(n_candidates / sizes.tile_rows), F.lit(1))
+    shards = F.ceil(F.greatest(n_queries / sizes.tile_rows, n_queries / blocks * n_candidates / sizes.tile_pairs))
+    splits = count_sides(queries, candidates, "cell").select(
+        F.xxhash64("cell").alias("key_hash"), shards.alias("shards"), blocks.alias("blocks")
+    )
+    crowded = HotKeys.of(splits.where(F.greatest("shards", "blocks") > 1))
+    queries, candidates = (crowded.mark(side, ["cell"], F.hash("id")) for side in (queries, candidates))
+    return _run(queries, candidates, kernel, schema, _WAVES_OF_CELLS)
 
 
 def run_in_one_cell(

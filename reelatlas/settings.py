@@ -10,6 +10,7 @@ RECENT = "recent"
 # In catalogue order, which is also alphabetical order: jobs sort on the name itself.
 FEEDS = (POPULAR, RECENT)
 
+RECENT_ORDERS = ("release_date", "popularity")
 LAYOUT_STARTS = ("pca", "spectral")
 # The vocabulary is broadcast and tasks hold square matrices of its size.
 MAX_VOCABULARY_SIZE = 4096
@@ -24,6 +25,8 @@ class Settings:
         pages: Pages per feed.
         page_size: Films per page.
         min_votes: Votes that a film needs to be popular.
+        recent_order: What ranks the second feed, ``release_date`` or ``popularity``.
+        recent_any_year: Whether the second feed takes films of any year, and those without a date.
         strict: Whether one bad response fails a run instead of being quarantined.
         max_terms: Size of the vocabulary.
         stop_languages: The stop lists that apply.
@@ -40,6 +43,8 @@ class Settings:
     pages: int = 5
     page_size: int = 20
     min_votes: int = 1000
+    recent_order: str = "release_date"
+    recent_any_year: bool = False
     strict: bool = False
     max_terms: int = 500
     stop_languages: tuple[str, ...] = ("en",)
@@ -63,6 +68,8 @@ class Settings:
             raise ValueError("min_dist must lie between 0 and 1")
         if self.epochs is not None and self.epochs < 1:
             raise ValueError("epochs must be at least 1")
+        if self.recent_order not in RECENT_ORDERS:
+            raise ValueError(f"recent_order must be one of {RECENT_ORDERS}")
         if self.layout_start not in LAYOUT_STARTS:
             raise ValueError(f"layout_start must be one of {LAYOUT_STARTS}")
         if self.seed < 0:

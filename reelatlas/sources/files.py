@@ -39,12 +39,6 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._handle).getLength()
 
-    def signature(self) -> str:
-        """A text that changes when files are added here, removed or replaced."""
-        content = self._files.getContentSummary(self._handle)
-        changed_at = self._files.getFileStatus(self._handle).getModificationTime()
-        return f"{self.path}:{content.getFileCount()}:{content.getLength()}:{changed_at}"
-
     def read_text(self) -> str:
         stream = self._files.open(self._handle)
         try:

@@ -8,11 +8,14 @@ earlier output without removing any of its files.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelatlas.session import task_slots
@@ -29,6 +32,7 @@ class Version:
     folders: list[str]
     schema: dict
     tag: str | int | None
+    buckets: int | None = None
 
 
 class OutputTable:
@@ -61,12 +65,12 @@ class OutputTable:
         version = version or self.latest()
         if version is None:
             raise FileNotFoundError(f"nothing has been published at {self._root.path}")
-        folders = [name for name in version.folders if part is None or name.endswith(f"/{_PART}={part}")]
+        folders = [name for name in version.folders if part is None or _part_of(name) == part]
         return self._read_folders(folders, StructType.fromJson(version.schema))
 
     def replace(self, rows: DataFrame, tag: str | int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        return self._commit([self._write(rows)], rows.schema, tag)
+        return self.read(self._commit(self._store(rows), rows.schema, tag))
 
     def replace_parts(
         self, rows: DataFrame, part: Column, sort_by: Sequence[str], only: Sequence[int] | None = None
@@ -76,13 +80,17 @@ class OutputTable:
         kept = []
         if only is not None:
             split = split.where(split[_PART].isin(*only))
-            rewritten = tuple(f"/{_PART}={value}" for value in only)
-            latest = self.latest()
-            kept = [name for name in latest.folders if not name.endswith(rewritten)] if latest else []
+            kept = [name for name in self._folders() if _part_of(name) not in only]
         ranged = split.repartitionByRange(task_slots(self._spark), _PART, *sort_by)
-        folder = self._write(ranged.sortWithinPartitions(_PART, *sort_by), _PART)
-        parts = [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
-        return self._commit(kept + parts, rows.schema, None)
+        parts = self._write_parts(ranged.sortWithinPartitions(_PART, *sort_by))
+        return self.read(self._commit(kept + parts, rows.schema, None))
+
+    def _folders(self) -> list[str]:
+        latest = self.latest()
+        return latest.folders if latest else []
+
+    def _buckets(self) -> int | None:
+        return None
 
     def _log_file(self, number: int) -> Location:
         return self._log / f"{number:012d}.json"
@@ -94,15 +102,22 @@ class OutputTable:
         paths = [f"{self._root.path}/{name}" for name in folders]
         return self._spark.read.schema(schema).format(self._format).load(paths)
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"data-{uuid4().hex}"
+    def _store(self, rows: DataFrame) -> list[str]:
+        return [self._write(rows)]
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None, tier: int = 0) -> str:
+        folder = f"data-{tier}-{uuid4().hex}"
         rows.write.save(f"{self._root.path}/{folder}", format=self._format, partitionBy=partition_by)
         self._written.add(folder)
         return folder
 
-    def _commit(self, folders: list[str], schema: StructType, tag: str | int | None) -> DataFrame:
+    def _write_parts(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        folder = self._write(rows, _PART, tier)
+        return [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
+
+    def _commit(self, folders: list[str], schema: StructType, tag: str | int | None) -> Version:
         previous = self.latest()
-        version = Version(previous.number + 1 if previous else 1, folders, schema.jsonValue(), tag)
+        version = Version(previous.number + 1 if previous else 1, folders, schema.jsonValue(), tag, self._buckets())
         self._log_file(version.number).create_text(json.dumps(asdict(version)))
         self._committed = version
 
@@ -111,55 +126,74 @@ class OutputTable:
         for folder in self._written - in_use:
             (self._root / folder).remove()
         self._written &= in_use
-        return self.read(version)
-
-
-class MergedTable(OutputTable):
-    """A table that numbered batches are merged into, at a cost that follows the size of the batch.
+        return version
 
-    ``combine`` reduces rows to one per key, and must give the same result however the rows are grouped. Each batch
-    is written beside the earlier ones and ``combine`` is applied on reading; after ``max_folders`` batches the
-    table is rewritten in combined form. Without ``combine``, batches are simply appended.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        max_folders: int = 32,
-    ) -> None:
-        super().__init__(spark, path)
-        self._combine = combine or (lambda rows: rows)
-        self._max_folders = max_folders
+class AppendedTable(OutputTable):
+    """A table that numbered batches are added to. What has been written is never read or written again for that."""
 
     def has_merged(self, batch_id: int) -> bool:
         latest = self.latest()
         return latest is not None and latest.tag is not None and latest.tag >= batch_id
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch, unless a batch with this or a later number has been merged."""
-        if batch_id is not None and self.has_merged(batch_id):
-            return
-        latest = self.latest()
-        rows = self._combine(batch)
-        folders = [*(latest.folders if latest else []), self._write(rows)]
-        self._commit(folders, rows.schema, batch_id)
-        if len(folders) >= self._max_folders:
-            self.compact()
+        """Add a batch, unless a batch with this or a later number has been added."""
+        if batch_id is None or not self.has_merged(batch_id):
+            self._add(batch, batch_id)
 
-    def compact(self) -> DataFrame:
-        """Store the table as one folder of combined rows and return it."""
-        latest = self.latest()
-        rows = self.read(latest)
-        return rows if len(latest.folders) == 1 else self.replace(rows, latest.tag)
+    def _add(self, batch: DataFrame, batch_id: int | None) -> None:
+        self._commit(self._folders() + self._store(batch), batch.schema, batch_id)
+
+
+class MergedTable(AppendedTable):
+    """A table in hash buckets of ``key``, of which a batch reads and writes only those that it has rows for.
+
+    ``combine`` reduces rows to their current form, and must give the same result however the rows are grouped. Each
+    batch is written beside the earlier ones and ``combine`` is applied on reading. Once a bucket has ``fan_in`` folders
+    of one tier, they become one of the next, so a row is rewritten only a logarithmic number of times. There are as
+    many buckets as the session that first writes the table has shuffle partitions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8
+    ) -> None:
+        super().__init__(spark, path)
+        self._key, self._combine, self._fan_in = key, combine, fan_in
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows with the given keys. The others are dropped before anything is combined."""
+        touched = {bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        folders = [name for name in self._folders() if _part_of(name) in touched]
+        stored = super()._read_folders(folders, StructType.fromJson(self.latest().schema))
+        return self._combine(stored.join(keys, self._key, "left_semi"))
+
+    def _buckets(self) -> int:
         latest = self.latest()
-        stored = super()._read_folders(latest.folders, StructType.fromJson(latest.schema))
-        return self._combine(stored.join(keys, keys.columns, "left_semi"))
+        return latest.buckets if latest else task_slots(self._spark)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(self._buckets()))
+
+    def _store(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        dealt = rows.repartition(self._buckets(), self._key).withColumn(_PART, self._bucket())
+        return self._write_parts(dealt.sortWithinPartitions(_PART, self._key), tier)
+
+    def _add(self, batch: DataFrame, batch_id: int | None) -> None:
+        rows = self._combine(batch)
+        folders = self._folders() + self._store(rows)
+        for tier in count():
+            peers = [name for name in folders if name.startswith(f"data-{tier}-")]
+            per_bucket = Counter(map(_part_of, peers))
+            if not (full := {name for name in peers if per_bucket[_part_of(name)] >= self._fan_in}):
+                break
+            gathered = self._store(self._read_folders(sorted(full), rows.schema), tier + 1)
+            folders = [name for name in folders if name not in full] + gathered
+        self._commit(folders, rows.schema, batch_id)
 
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         stored = super()._read_folders(folders, schema)
-        return stored if len(folders) == 1 else self._combine(stored)
+        return stored if len(set(map(_part_of, folders))) == len(folders) else self._combine(stored)
+
+
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelatlas.errors import BadResponseError
 from reelatlas.functions.expressions import evaluated_once
 from reelatlas.sources.tables import require_columns
 
@@ -64,6 +65,12 @@ def decode_responses(responses: DataFrame, record_schema: str = RECORD_SCHEMA) -
     )
 
 
+def require_usable(decoded: DataFrame) -> None:
+    """Raise ``BadResponseError``, naming the first response that is not ``ok``, if there is one."""
+    if bad := decoded.where(F.col("verdict") != OK).select("response_id", "verdict").orderBy("response_id").first():
+        raise BadResponseError(f"response {bad.response_id} is unusable: {bad.verdict}")
+
+
 def page_records(decoded: DataFrame) -> DataFrame:
     """One row per record: the response's columns, the place ``pos`` in the page, and the record's fields."""
     response = [name for name in decoded.columns if name not in ("body", "verdict", "results")]

@@ -50,6 +50,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` so that grouping or joining on ``key`` needs no further shuffle, however often it is done."""
+    spark, name = rows.sparkSession, f"reelatlas_{uuid4().hex}"
+    folder = Location(spark, fresh_path(spark, "scratch"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=folder.path)
+    _remove_later(folder)
+    # Only a catalogue can describe buckets. The table keeps that description once it has been looked up.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``build`` returns, unless it has done so, and remove the tables that it made on the way."""
     with scratch_scope() as made:

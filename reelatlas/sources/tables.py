@@ -38,6 +38,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def signature(spark: SparkSession, data_dir: str, names: Sequence[str]) -> tuple:
+    """A value that changes when any file of these tables is added, removed or replaced. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([table_path(data_dir, name) for name in names])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:
     """Raise ``MissingColumnsError`` unless ``rows`` has all of ``columns``."""
     missing = [name for name in columns if name not in rows.columns]

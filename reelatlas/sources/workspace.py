@@ -9,10 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelatlas.settings import Settings
-from reelatlas.sources.files import Location
-from reelatlas.sources.outputs import MergedTable, OutputTable
-from reelatlas.sources.scratch import fresh_path
-from reelatlas.sources.tables import table_path
+from reelatlas.sources.outputs import AppendedTable, MergedTable, OutputTable
+from reelatlas.sources.scratch import fresh_path, scratch_scope
+from reelatlas.sources.tables import signature
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +27,13 @@ class Workspace:
 
     @classmethod
     def resumable(
-        cls, spark: SparkSession, folder: str | None, data_dir: str, inputs: Sequence[str], settings: Settings
+        cls, spark: SparkSession, folder: str | None, data_dir: str, inputs: Sequence[str], settings: Settings | None
     ) -> Workspace:
         """A workspace whose finished stages count for as long as the inputs and settings stay the same."""
-        signatures = [Location(spark, table_path(data_dir, name)).signature() for name in inputs]
-        return cls(spark, folder, hashlib.sha256(repr((signatures, settings)).encode()).hexdigest())
+        if folder is None:
+            return cls(spark)
+        made_from = repr((signature(spark, data_dir, inputs), settings))
+        return cls(spark, folder, hashlib.sha256(made_from.encode()).hexdigest())
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -44,8 +45,11 @@ class Workspace:
     def table(self, name: str, file_format: str = "parquet") -> OutputTable:
         return OutputTable(self.spark, self.path(name), file_format)
 
-    def merged_table(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> MergedTable:
-        return MergedTable(self.spark, self.path(name), combine)
+    def appended_table(self, name: str) -> AppendedTable:
+        return AppendedTable(self.spark, self.path(name))
+
+    def merged_table(self, name: str, key: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        return MergedTable(self.spark, self.path(name), key, combine)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -55,10 +59,14 @@ class Workspace:
         return self.table(name).replace(rows, self._fingerprint)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``name``: read if a run on the same inputs has finished it, else built and published."""
+        """The table ``name``: read if a run on the same inputs has finished it, else built and published.
+
+        Intermediate tables that ``build`` makes are removed once the stage is stored.
+        """
         table = self.table(name)
         finished = table.latest() if self._fingerprint else None
         if finished and finished.tag == self._fingerprint:
             log.info("stage %s is already finished", name)
             return table.read(finished)
-        return table.replace(build(), self._fingerprint)
+        with scratch_scope():
+            return table.replace(build(), self._fingerprint)

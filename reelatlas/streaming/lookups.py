@@ -38,7 +38,7 @@ def stream_answer_lookups(
         return recommend.title_answers(recommend.find_anchors(films), films)
 
     known = workspace.stage("title_answers", search)
-    answers = workspace.merged_table("answers")
+    answers = workspace.appended_table("answers")
 
     def handle(requests: DataFrame, batch_id: int) -> None:
         asked = materialize(requests.select("lookup_id", "title", "requested_at"))
@@ -64,8 +64,9 @@ def stream_daily_lookups(
     """
     workspace = Workspace(spark, out_dir)
     titles = materialize(catalog_members(spark, data_dir, settings).select("title").distinct())
-    counts = workspace.merged_table("title_counts", _add_up_counts)
-    figures = workspace.merged_table("daily_figures", partial(last_per_key, keys=["request_day"], order=["batch_id"]))
+    counts = workspace.merged_table("title_counts", "request_day", _add_up_counts)
+    newest = partial(last_per_key, keys=["request_day"], order=["batch_id"])
+    figures = workspace.merged_table("daily_figures", "request_day", newest)
 
     def handle(requests: DataFrame, batch_id: int) -> None:
         is_late = F.col("landed_at") - F.col("requested_at") > F.expr(f"INTERVAL {LATE_AFTER}")

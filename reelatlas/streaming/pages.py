@@ -19,9 +19,9 @@ def stream_catalog_from_pages(
     The record that is first in page order wins whenever it arrives, so a recent film can turn popular.
     """
     workspace = Workspace(spark, out_dir)
-    films = workspace.merged_table("catalog", catalog.first_entries)
-    bad_responses = workspace.merged_table("rejected_responses")
-    bad_records = workspace.merged_table("rejected_records")
+    films = workspace.merged_table("catalog", "film_id", catalog.first_entries)
+    bad_responses = workspace.appended_table("rejected_responses")
+    bad_records = workspace.appended_table("rejected_records")
 
     def handle(responses: DataFrame, batch_id: int) -> None:
         decoded = decode_once(responses)

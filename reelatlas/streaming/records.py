@@ -39,7 +39,7 @@ def stream_popular_feed(
     Only the ``leaders`` and the films of the batch are ranked again. All ``films`` are, if too few leaders remain.
     """
     workspace = Workspace(spark, out_dir)
-    films = workspace.merged_table("films", latest_per_film)
+    films = workspace.merged_table("films", "film_id", latest_per_film)
     leaders, ranking = workspace.table("leaders"), workspace.table("ranking")
     shown = ["title", "vote_average", "vote_count", "fetched_at"]
     order = [highest_first("vote_average"), "film_id"]
@@ -100,7 +100,7 @@ def stream_film_vectors(
     if workspace.table("vocabulary").latest() is None:
         vocabulary_idf(spark, data_dir, settings, out_dir=workspace.folder)
     model = TextModel.load(workspace.read("vocabulary"))
-    vectors = workspace.merged_table("vectors", latest_per_film)
+    vectors = workspace.merged_table("vectors", "film_id", latest_per_film)
 
     def handle(records: DataFrame, batch_id: int) -> None:
         arrived = latest_per_film(records.select("film_id", "overview", *READ_ORDER))

@@ -7,13 +7,6 @@ from reelatlas.session import build_session
 from tests import odd_tables
 
 
-def pytest_collection_modifyitems(items):
-    """Where a test runs on several sets of ``tables``, only its run on the odd ones belongs to the quick suite."""
-    for item in items:
-        if hasattr(item, "callspec") and item.callspec.params.get("tables", "odd_dir") != "odd_dir":
-            item.add_marker(pytest.mark.slow)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(local_cores=8)

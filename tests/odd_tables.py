@@ -46,6 +46,7 @@ SCHEMAS = {
         "landed_at": _TIME,
     },
     "title_lookups": {"lookup_id": pa.int64(), "title": pa.string(), "requested_at": _TIME, "landed_at": _TIME},
+    "description_searches": {"request_id": pa.int64(), "description": pa.string()},
     "map_points": {"film_id": pa.int64(), "embedding": pa.list_(pa.float32())},
     "map_centres": {"centre_id": pa.int64(), "x": pa.float64(), "y": pa.float64()},
     "stop_words": {"word": pa.string(), "lang": pa.string()},
@@ -104,6 +105,7 @@ def odd_rows(seed=1, n_films=240):
         "map_centres": [(7, 0.0, 0.0), (-2, 2.0, 0.0), (2**40, 0.0, 2.0), (3, 2.0, 0.0), (5, -1e6, 1e6)],
         "stop_words": STOP_WORDS,
         "embeddings": [(number, _dense(draw)) for number in range(90)],
+        "description_searches": _redelivered(draw, [(film_id, _film(draw)["overview"]) for film_id in ids[:80]]),
     }
 
 

@@ -5,10 +5,16 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 
 from reelatlas.plans.text_sql import text_tables
 
 
+def slow(*values):
+    """A further variant of a test, which only runs with ``-m slow``."""
+    return pytest.param(*values, marks=pytest.mark.slow)
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -94,8 +100,10 @@ def best_inertia(points, k, runs):
 
 
 def share_nearest_own_mean(points, labels):
+    """The share of points that lie no nearer to another cluster's mean than to their own."""
     means = [points[labels == label].mean(axis=0) for label in range(labels.max() + 1)]
-    return (squared_distances(points, means).argmin(axis=1) == labels).mean()
+    distances = squared_distances(points, means)
+    return (distances[np.arange(len(points)), labels] <= distances.min(axis=1) + 1e-18).mean()
 
 
 def _exact_part(row):

@@ -9,7 +9,7 @@ import pytest
 from reelatlas import BadResponseError, MissingColumnsError, Settings
 from reelatlas.operators import feeds
 from reelatlas.operators.records import latest_per_film
-from reelatlas.plans import catalog, ingest, records
+from reelatlas.plans import catalog, ingest, records, steps
 from reelatlas.plans.records_sql import UPSERT_FILMS
 from reelatlas.settings import YEAR_END
 from reelatlas.sources.pages import decode_responses
@@ -94,9 +94,9 @@ def test_crawls_are_read_alone_and_failed_ones_are_listed(spark, tmp_path):
     for _ in range(2):
         assert ingest.catalog_per_crawl(spark, data_dir, Settings(pages=2), out_dir=out_dir).count() == 8
 
-    one_crawl = ingest.read_crawl_catalog(spark, out_dir, -9)
+    one_crawl = ingest.read_crawl(spark, out_dir, -9)
     assert rows_of(one_crawl, "row_idx", "film_id") == [(0, 4), (1, 5), (2, 6), (3, 7)]
-    assert ingest.read_crawl_catalog(spark, out_dir, 8).count() == 0
+    assert ingest.read_crawl(spark, out_dir, 8).count() == 0
     assert rows_of(Workspace(spark, out_dir).read("failed_crawls"), "crawl_id", "feed", "page") == [(8, "popular", 2)]
 
 
@@ -114,6 +114,29 @@ def test_pages_votes_and_run_date_are_parameters(spark, tmp_path):
     assert rows_of(built, "row_idx", "film_id", "category") == [(0, 2, "popular"), (1, 3, "recent")]
 
 
+def test_the_second_feed_has_an_order_and_an_optional_year(spark, tmp_path):
+    films = [(1, "a", "", None, 9.0, 1000, 9.0), (2, "b", "", "2025-1-1", 1.0, 0, 2.0), (3, "c", "", None, 1.0, 0, 5.0)]
+    data_dir = write_tables(tmp_path, films=[*films, (4, "d", "", "2025-2-1", 1.0, 0, 1.0)])
+
+    def ids(**feed):
+        built = catalog.catalog_with_popularity_feed(spark, data_dir, Settings(pages=1, page_size=3), **feed)
+        return [film_id for _, film_id in rows_of(built, "row_idx", "film_id")]
+
+    assert (ids(), ids(year=2025), ids(order="release_date")) == ([1, 3, 2], [1, 2, 4], [1, 4, 2])
+    whole = catalog.full_catalog(spark, data_dir, Settings(recent_order="popularity", recent_any_year=True))
+    assert rows_of(whole, "row_idx", "film_id") == [(0, 1), (1, 3), (2, 2), (3, 4)]
+
+
+@pytest.mark.parametrize("job", [steps.scan_pages, steps.records_to_table])
+def test_a_strict_scan_fails_on_a_bad_page(spark, tmp_path, job):
+    good, strict = response(1, "popular", 1, [{"id": 1}]), Settings(strict=True)
+    assert job(spark, write_tables(tmp_path, feed_responses=[good]), strict).count() == 1
+    data_dir = write_tables(tmp_path, feed_responses=[good, response(2, "popular", 2, [], http_status=500)])
+    assert job(spark, data_dir).count() == 1
+    with pytest.raises(BadResponseError, match="response 2 is unusable: http_error"):
+        job(spark, data_dir, strict)
+
+
 def test_the_run_date_defaults_to_today(spark, tmp_path):
     data_dir = write_tables(tmp_path, films=[(1, "old", "", "2001-1-1"), (2, "new", "", date.today().isoformat())])
     assert rows_of(feeds.recent_feed(read_table(spark, data_dir, "films")), "title") == [("new",)]
@@ -142,7 +165,7 @@ def test_a_stopped_upsert_stays_readable_and_can_be_run_again(spark, odd_dir, tm
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(records, "landing_batches", stop_after_one)
         records.upsert_films(spark, odd_dir, out_dir=out.folder)
-    partly = out.merged_table("films", latest_per_film).read()
+    partly = out.merged_table("films", "film_id", latest_per_film).read()
     assert partly.count() == partly.select("film_id").distinct().count() >= read_table(spark, odd_dir, "films").count()
 
     for batches in (3, 1):
@@ -152,6 +175,18 @@ def test_a_stopped_upsert_stays_readable_and_can_be_run_again(spark, odd_dir, tm
     assert out.read("rejected_records").count() == without_id.count()
 
 
+def test_an_upsert_after_the_film_table_changed_equals_a_fresh_one(spark, tmp_path):
+    read_at = datetime(2025, 11, 1)
+    log = [{"record_id": 1, "film_id": 2, "title": "b", "fetched_at": read_at, "landed_at": read_at}]
+
+    def upsert(*films):
+        data_dir = write_tables(tmp_path / "in", films=films, feed_records=log)
+        return rows_of(records.upsert_films(spark, data_dir, out_dir=str(tmp_path / "out")), "film_id", "action")
+
+    assert upsert((1, "a")) == [(1, "unchanged"), (2, "inserted")]
+    assert upsert((2, "old"), (3, "c")) == [(2, "updated"), (3, "unchanged")]
+
+
 def test_an_undone_edit_starts_a_new_version(spark, tmp_path):
     def record(number, day, overview):
         read_at = datetime(2025, 11, day)

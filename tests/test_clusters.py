@@ -18,6 +18,7 @@ from tests.support import (
     matrix_of,
     rows_of,
     share_nearest_own_mean,
+    slow,
     squared_distances,
     text_matrix,
 )
@@ -25,7 +26,7 @@ from tests.support import (
 
 @pytest.fixture(scope="module")
 def outliers_dir(tmp_path_factory):
-    """More points than the sample holds, and a few that are remote on very different scales."""
+    """More points than are drawn as candidates, and a few that are remote on very different scales."""
     positions = np.random.default_rng(0).normal(0, 3, (12_000, 2)).tolist()
     positions += [[1e30, 0.0], [0.0, -1e15], [1e6, 1e6], [-3e3, 0.0]]
     return write_tables(tmp_path_factory.mktemp("outliers"), map_points=list(enumerate(positions)))
@@ -73,7 +74,7 @@ def test_too_few_distinct_points(spark, tmp_path):
     assert rows_of(clusters.cluster_count_sweep(spark, data_dir).groupBy("k").sum("n_points")) == [(2, 50), (4, 50)]
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", [slow("medium_dir"), "small_dir", "odd_dir"])
 def test_count_sweep(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = matrix_of(charts.stored_points(spark, data_dir), "x", "y")
@@ -99,7 +100,7 @@ def test_given_centres_settle_exactly(spark, request, tables):
     assert_same_rows(clusters.kmeans_from_given_centres(spark, data_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "small_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", [slow("tiny_dir"), "small_dir", "odd_dir"])
 def test_text_clusters(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = matrix_of(clusters.cluster_text_vectors(spark, data_dir), "cluster", "distance")

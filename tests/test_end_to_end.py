@@ -1,6 +1,7 @@
 """The whole job, from Python and from the command line."""
 
 from dataclasses import replace
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from reelatlas import EmptyVocabularyError, MissingColumnsError, TooFewFilmsError, cli
 from reelatlas.plans import end_to_end
 from reelatlas.plans.catalog_sql import FULL_CATALOG
-from reelatlas.plans.ingest_sql import CATALOG_FROM_PAGES
+from reelatlas.plans.ingest import read_crawl
+from reelatlas.plans.ingest_sql import CATALOG_FROM_PAGES, CATALOG_PER_CRAWL
+from reelatlas.plans.text_sql import text_tables
 from reelatlas.settings import YEAR_END
 from reelatlas.sources.tables import read_table
 from reelatlas.sources.workspace import Workspace
@@ -20,6 +23,7 @@ from tests.support import (
     rows_of,
     run_sql,
     share_nearest_own_mean,
+    slow,
     text_matrix,
     trustworthiness,
 )
@@ -33,12 +37,19 @@ def brute_force_lookup(films, title):
     return (anchor, candidates[np.argmin(distances)], min(distances)) if candidates else (anchor, None, None)
 
 
+def assert_answered_on_own_map(films):
+    for film in films:
+        anchor, match, distance = brute_force_lookup(films, film.title)
+        found = (match.film_id, match.title, match.cluster) if match else (None, None, None)
+        assert_same_rows([film[-5:]], [(anchor and anchor.film_id, *found, distance)])
+
+
 def pages_with(folder, overviews):
     records = [{"id": number, "title": f"film {number}", "overview": text} for number, text in enumerate(overviews)]
     return write_tables(folder, feed_responses=[response(1, "popular", 1, records)], stop_words=STOP_WORDS)
 
 
-@pytest.mark.parametrize(("tables", "least"), [("tiny_dir", 0.7), ("small_dir", 0.92), ("odd_dir", 0.6)])
+@pytest.mark.parametrize(("tables", "least"), [slow("tiny_dir", 0.7), ("small_dir", 0.92), ("odd_dir", 0.6)])
 def test_from_pages(spark, request, tmp_path, tables, least):
     data_dir = request.getfixturevalue(tables)
     chart = end_to_end.film_map_from_pages(spark, data_dir, out_dir=str(tmp_path))
@@ -50,14 +61,45 @@ def test_from_pages(spark, request, tmp_path, tables, least):
 
     answers = end_to_end.recommend_from_pages(spark, data_dir, out_dir=str(tmp_path))
     assert np.array_equal(matrix_of(answers, "x", "y"), positions)
-    films = answers.orderBy("row_idx").collect()
-    for film in films:
-        anchor, match, distance = brute_force_lookup(films, film.title)
-        found = (match.film_id, match.title, match.cluster) if match else (None, None, None)
-        assert_same_rows([film[-5:]], [(anchor and anchor.film_id, *found, distance)])
+    assert_answered_on_own_map(answers.orderBy("row_idx").collect())
 
 
-@pytest.mark.parametrize(("tables", "lift"), [("tiny_dir", 2), ("small_dir", 4), ("odd_dir", 1)])
+@pytest.mark.parametrize(("tables", "least"), [("small_dir", 0.65), ("odd_dir", None)])
+def test_every_crawl_gets_its_own_model_map_and_answers(spark, request, tmp_path, tables, least):
+    data_dir = request.getfixturevalue(tables)
+    answers = end_to_end.recommend_per_crawl(spark, data_dir, out_dir=str(tmp_path))
+    columns = ["crawl_id", "film_id", "row_idx", "title", "category"]
+    assert_matches_sql(answers.select(columns), data_dir, f"SELECT {', '.join(columns)} FROM ({CATALOG_PER_CRAWL})")
+
+    for crawl_id, films in groupby(answers.orderBy("crawl_id", "row_idx").collect(), lambda film: film.crawl_id):
+        films, own = list(films), f"SELECT * FROM ({CATALOG_PER_CRAWL}) WHERE crawl_id = {crawl_id}"
+        assert_answered_on_own_map(films)
+        chart = np.array([(film.x, film.y, film.cluster) for film in sorted(films)])
+        positions, labels = chart[:, :2], chart[:, 2].astype(int)
+        assert set(labels) == set(range(10)) and share_nearest_own_mean(positions, labels) >= 0.98
+        assert least is None or trustworthiness(text_matrix(data_dir, own)[1], positions) >= least
+    vocabulary = read_crawl(spark, str(tmp_path), crawl_id, "crawl_vocabularies").drop("crawl_id")
+    assert_matches_sql(vocabulary, data_dir, f"WITH own AS ({own}), {text_tables('own')} SELECT * FROM vocabulary")
+
+
+def test_unusable_crawls_are_listed_and_no_crawl_affects_another(spark, tmp_path):
+    varied = [f"mot{n % 7} mot{n % 5} mot{n}" for n in range(20)]
+    overviews = {1: varied, 2: ["à venir"] * 12, 3: ["the"] * 12, 4: varied[:9], 5: varied, 6: varied}
+    responses = [response(-crawl, "recent", 1, [], crawl) for crawl in range(1, 6)]
+    for crawl, texts in overviews.items():
+        records = [{"id": number, "overview": text} for number, text in enumerate(texts)]
+        responses.append(response(crawl, "popular", 1, records, crawl))
+    data_dir = write_tables(tmp_path / "in", feed_responses=responses, stop_words=STOP_WORDS)
+    out = Workspace(spark, str(tmp_path / "out"))
+    answers = end_to_end.recommend_per_crawl(spark, data_dir, replace(YEAR_END, pages=1), out_dir=out.folder)
+
+    assert rows_of(out.read("skipped_crawls")) == [(3, "empty_vocabulary"), (4, "too_few_films"), (6, "missing_page")]
+    assert rows_of(answers.select("crawl_id", "cluster").distinct()) == list(product((1, 2, 5), range(10)))
+    first, twin = (rows_of(answers.where(f"crawl_id = {crawl}").drop("crawl_id")) for crawl in (1, 5))
+    assert first == twin
+
+
+@pytest.mark.parametrize(("tables", "lift"), [slow("tiny_dir", 2), ("small_dir", 4), ("odd_dir", 1)])
 def test_from_films(spark, request, tmp_path, tables, lift):
     data_dir, out = request.getfixturevalue(tables), Workspace(spark, str(tmp_path))
     answers = end_to_end.recommend_from_films(spark, data_dir, out_dir=out.folder).collect()
@@ -84,7 +126,7 @@ def test_from_films(spark, request, tmp_path, tables, lift):
 def test_a_stopped_run_resumes_and_other_settings_start_afresh(spark, tiny_dir, tmp_path, monkeypatch):
     out = Workspace(spark, str(tmp_path))
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

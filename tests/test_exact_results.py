@@ -41,6 +41,7 @@ JOBS_WITH_SQL = [
     (catalog.feed_by_popularity, catalog_sql.FEED_BY_POPULARITY),
     (catalog.recent_feed_by_year, catalog_sql.RECENT_FEED_BY_YEAR),
     (catalog.catalog_from_films, catalog_sql.CATALOG_FROM_FILMS),
+    (catalog.catalog_with_popularity_feed, catalog_sql.CATALOG_WITH_POPULARITY_FEED),
     (catalog.full_catalog, catalog_sql.FULL_CATALOG),
     (catalog.film_quality_report, catalog_sql.FILM_QUALITY_REPORT),
     (catalog.ambiguous_titles, catalog_sql.AMBIGUOUS_TITLES),
@@ -77,12 +78,14 @@ JOBS_WITH_SQL = [
     (lookups.closest_recent_for_all_films, lookups_sql.CLOSEST_RECENT_FOR_ALL_FILMS),
     (lookups.closest_recent_in_cluster, lookups_sql.CLOSEST_RECENT_IN_CLUSTER),
     (lookups.answer_lookups, lookups_sql.ANSWER_LOOKUPS),
+    (lookups.backtest_lookups, lookups_sql.BACKTEST_LOOKUPS),
     (lookups.resolve_titles, lookups_sql.RESOLVE_TITLES),
     (lookups.missing_title_suggestions, lookups_sql.MISSING_TITLE_SUGGESTIONS),
     (lookups.recommendation_exposure, lookups_sql.RECOMMENDATION_EXPOSURE),
     (lookups.match_genre_agreement, lookups_sql.MATCH_GENRE_AGREEMENT),
     (lookups.explain_matches, lookups_sql.EXPLAIN_MATCHES),
     (lookups.closest_recent_by_text, lookups_sql.CLOSEST_RECENT_BY_TEXT),
+    (lookups.closest_recent_to_description, lookups_sql.CLOSEST_RECENT_TO_DESCRIPTION),
     (steps.scan_pages, steps_sql.SCAN_PAGES),
     (steps.records_to_table, steps_sql.RECORDS_TO_TABLE),
     (steps.parse_release_date, steps_sql.PARSE_RELEASE_DATE),

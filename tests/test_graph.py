@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelatlas import TooFewFilmsError
+from reelatlas import NotConvergedError, TooFewFilmsError
 from reelatlas.operators import graph, starts
 from reelatlas.operators.components import connected_components
 from reelatlas.plans import graph as jobs
 from reelatlas.search import nearest
 from tests.odd_tables import write_tables
-from tests.support import matrix_of, rows_of, text_matrix
+from tests.support import matrix_of, rows_of, slow, text_matrix
 
 
 def symmetric(spark, links):
@@ -71,7 +71,7 @@ def test_a_long_chain_and_a_star_stay_whole_when_tasks_see_few_edges(spark, many
     assert found.where("component_size = 1 AND component_id = film_id").count() == 1000 - 603
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "small_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", [slow("tiny_dir"), "small_dir", "odd_dir"])
 def test_spectral_start(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     assert_lowest_eigenvectors(jobs.spectral_start(spark, data_dir), jobs.fuzzy_graph(spark, data_dir))
@@ -91,6 +91,12 @@ def test_spectral_start_of_degenerate_graphs(spark, links):
     assert_lowest_eigenvectors(starts.spectral_start(symmetric(spark, links), seed=42), symmetric(spark, links))
 
 
+def test_a_spectral_start_that_has_not_converged_is_an_error(spark):
+    path = symmetric(spark, [(film, film + 1, 1.0) for film in range(300)])
+    with pytest.raises(NotConvergedError):
+        starts.spectral_start(path, seed=42, tolerance=1e-6, max_restarts=1)
+
+
 def test_spectral_start_needs_three_films(spark):
     with pytest.raises(TooFewFilmsError):
         starts.spectral_start(symmetric(spark, [(1, 2, 1.0)]), seed=42)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from reelatlas.operators.grouping import (
     HotKeys,
+    count_sides,
     find_hot_keys,
     first_per_key,
     last_per_key,
     lookup_join,
+    spread_join,
     top_per_key,
     top_rows,
 )
@@ -64,6 +66,15 @@ def test_every_one_of_very_many_hot_keys_is_split(spark, broadcast_keys):
     assert rows_of(lookup_join(rows, table, ["key"], "left", hot)) == rows_of(rows.join(table, "key", "left"))
 
 
+def test_a_key_that_is_hot_on_either_side_is_spread_over_tasks(spark, many_partitions):
+    requests = spark.range(3003).selectExpr("id AS request", "if(id < 3, 'many titles', 'many requests') AS key")
+    titles = spark.range(3002).selectExpr("id AS title", "if(id < 2, 'many requests', 'many titles') AS key")
+    joined = spread_join(requests, titles, "key", count_sides(requests, titles, "key"), hot_rows=100)
+    assert rows_of(joined) == rows_of(requests.join(titles, "key"))
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.groupby("key").task.value_counts(normalize=True).max() < 0.3
+
+
 def test_running_total_crosses_chunks(skewed):
     totals = running_total(skewed, ["id"], "key", "before").toPandas().sort_values("id")
     assert totals.before.tolist() == (totals.key.cumsum() - totals.key).tolist()

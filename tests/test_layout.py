@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelatlas.operators import layout, points
-from reelatlas.operators.trust import score_map
-from reelatlas.plans import maps
+from reelatlas.operators.starts import frame_start
+from reelatlas.operators.trust import anchors_needed, score_map
+from reelatlas.plans import graph, maps
 from reelatlas.plans.charts import stored_points
 from reelatlas.plans.graph import stored_vectors
 from reelatlas.plans.maps_sql import MAP_TRUSTWORTHINESS
@@ -18,16 +19,21 @@ from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import read_table
 from reelatlas.sources.workspace import Workspace
 from tests.odd_tables import write_tables
-from tests.support import matrix_of, rows_of, run_sql, text_matrix, trustworthiness
+from tests.support import all_distances, matrix_of, rows_of, run_sql, slow, text_matrix, trustworthiness
 
 
 @pytest.fixture(scope="module")
 def graph_in_blocks(spark, small_dir):
     """The graph of 2,000 films, cut into several blocks."""
-    sizes = layout.BlockSizes(single_block_points=0, block_edges=12_000)
+    sizes = layout.BlockSizes(block_edges=12_000)
     return layout.TextGraph.build(stored_vectors(spark, small_dir, YEAR_END), YEAR_END, Workspace(spark), sizes)
 
 
+@pytest.fixture(scope="module")
+def optimised(spark, small_dir):
+    return maps.optimize_layout(spark, small_dir)
+
+
 def test_similarity_curve():
     assert layout.similarity_curve(0.1) == pytest.approx((1.5769, 0.8951), abs=1e-3)
     assert layout.similarity_curve(0.0)[0] > layout.similarity_curve(0.5)[0] > layout.similarity_curve(1.0)[0] > 0
@@ -35,7 +41,12 @@ def test_similarity_curve():
 
 @pytest.mark.parametrize(
     ("tables", "start", "least"),
-    [("tiny_dir", "pca", 0.75), ("small_dir", "pca", 0.97), ("small_dir", "spectral", 0.97), ("odd_dir", "pca", 0.8)],
+    [
+        slow("tiny_dir", "pca", 0.75),
+        ("small_dir", "pca", 0.97),
+        slow("small_dir", "spectral", 0.97),
+        ("odd_dir", "pca", 0.8),
+    ],
 )
 def test_the_map_keeps_text_neighbours_together(spark, request, tables, start, least):
     data_dir = request.getfixturevalue(tables)
@@ -65,7 +76,7 @@ def test_a_hub_that_every_film_lists_is_shared_among_blocks(spark, small_dir, gr
     hub = texts.agg(F.min("film_id")).first()[0]
     spokes = texts.where(F.col("film_id") != hub).select(F.lit(hub), "film_id", F.lit(0.01)).toDF(*links.columns)
     links = links.where(f"{hub} NOT IN (src, dst)").union(spokes).union(spokes.select("dst", "src", "weight"))
-    sizes = layout.BlockSizes(single_block_points=0, block_edges=1500, hub_edges=100)
+    sizes = layout.BlockSizes(block_edges=1500, hub_edges=100)
     homes = layout.similar_cells(texts, graph_in_blocks.n_points, sizes)
     edges = materialize(layout.cut_into_blocks(links, homes, sizes))
 
@@ -74,25 +85,60 @@ def test_a_hub_that_every_film_lists_is_shared_among_blocks(spark, small_dir, gr
     assert trustworthiness(text_matrix(small_dir)[1], matrix_of(moved, "x", "y")) >= 0.95
 
 
-@pytest.mark.slow
-def test_a_stopped_layout_resumes_from_its_saved_positions(spark, graph_in_blocks, tmp_path, monkeypatch):
-    settings, finish = replace(YEAR_END, epochs=3), Workspace.stage
-
-    def run(folder):
-        workspace = Workspace(spark, str(tmp_path / folder), fingerprint="same inputs")
-        return rows_of(layout.lay_out_graph(graph_in_blocks, settings, workspace))
+def test_a_stopped_layout_resumes_from_a_middle_sweep(spark, small_dir, optimised, tmp_path, monkeypatch):
+    run_sweep, sweeps = layout._run_sweep, []
 
-    def stop_before_the_last_sweep(workspace, name, build):
-        if name == "positions_3":
+    def stop_once_before_the_third_sweep(positions, exchange, sweep):
+        sweeps.append(sweep.epochs.start)
+        if len(sweeps) == 3:
             raise InterruptedError
-        return finish(workspace, name, build)
+        return run_sweep(positions, exchange, sweep)
+
+    monkeypatch.setattr(layout, "_run_sweep", stop_once_before_the_third_sweep)
+    with pytest.raises(InterruptedError):
+        maps.optimize_layout(spark, small_dir, out_dir=str(tmp_path))
+    assert rows_of(maps.optimize_layout(spark, small_dir, out_dir=str(tmp_path))) == rows_of(optimised)
+    assert 0 < sweeps[2] == sweeps[3] < 500 and sweeps == sorted(sweeps)
+
+
+def test_sweeps_leave_the_edges_where_they_are_stored(graph_in_blocks):
+    exchange = layout._plan_exchange(graph_in_blocks.edges)
+    positions = graph_in_blocks.texts.selectExpr("film_id AS id", "0d AS x", "0d AS y")
+    plan = layout._run_sweep(positions, exchange, None)._jdf.queryExecution().executedPlan().toString()
+    edge_side = plan.split("FlatMapCoGroupsInArrow")[1].split("Bucketed: true")[0]
+    assert "Bucketed: true" in plan and "Exchange" not in edge_side
+
+
+def test_a_given_start_keeps_its_shape_beside_a_remote_outlier(spark):
+    given = np.random.default_rng(0).normal([40, -3], [6, 2], (500, 2))
+    rows = [(film_id, x, y) for film_id, (x, y) in enumerate([*given.tolist(), (1e7, 1e7)])]
+    framed = matrix_of(frame_start(spark.createDataFrame(rows, "film_id bigint, x double, y double")), "x", "y")
+    scale = framed[:-1].std(axis=0) / given.std(axis=0)
+    assert np.allclose(framed[:-1] - framed[:-1].mean(axis=0), scale[0] * (given - given.mean(axis=0)))
+    assert 0.4 < scale[0] < 0.6 and framed[-1].tolist() == [20, 20]
+
+
+def test_copies_share_a_point_whatever_the_cluster_count(spark, tmp_path):
+    films = [(film_id, "", "mer" if film_id < 12 else "lune") for film_id in range(13)]
+    data_dir = write_tables(tmp_path, films=films, stop_words=[])
+    one, ten = (rows_of(maps.embed_films_2d(spark, data_dir, replace(YEAR_END, clusters=k))) for k in (1, 10))
+    assert one == ten and len({row[1:] for row in ten}) == 2
+
+
+@pytest.mark.parametrize(("tables", "least"), [("small_dir", 0.8), slow("odd_dir", 0.5)])
+def test_the_stored_graph_is_laid_out_without_a_second_search(spark, request, tmp_path, monkeypatch, tables, least):
+    data_dir, out = request.getfixturevalue(tables), Workspace(spark, str(tmp_path))
+    links = graph.fuzzy_graph(spark, data_dir, out_dir=out.folder).toPandas()
+    monkeypatch.delattr(graph, "nearest")
+    laid_out = maps.spectral_layout_from_graph(spark, data_dir, replace(YEAR_END, clusters=3), out_dir=out.folder)
+    assert out.table("graph").latest().number == 1
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Workspace, "stage", stop_before_the_last_sweep)
-        run("stopped")
-    saved = set((tmp_path / "stopped" / "positions_2").rglob("*"))
-    assert run("stopped") == run("undisturbed")
-    assert saved and saved == set((tmp_path / "stopped" / "positions_2").rglob("*"))
+    (ids, vectors), positions = text_matrix(data_dir), matrix_of(laid_out, "x", "y")
+    start = matrix_of(laid_out, "start_x", "start_y")
+    assert start.min(axis=0).tolist() == [0, 0] and start.max(axis=0).tolist() == [10, 10]
+    assert trustworthiness(vectors, positions) > max(least, trustworthiness(vectors, start))
+    lengths = np.linalg.norm(positions[ids.searchsorted(links.src)] - positions[ids.searchsorted(links.dst)], axis=1)
+    assert np.average(lengths, weights=links.weight) < 0.9 * all_distances(positions, positions).mean()
 
 
 @pytest.mark.parametrize("overviews", [["mer"], ["mer", "mer", None], ["mer", "lune"], ["mer", "lune", "mer lune", ""]])
@@ -103,10 +149,11 @@ def test_very_few_films_still_get_finite_points(spark, tmp_path, overviews):
     assert positions.shape == (len(overviews), 2) and np.isfinite(positions).all()
 
 
-@pytest.mark.parametrize(("tables", "least"), [("tiny_dir", 0.75), ("small_dir", 0.95), ("odd_dir", 0.8)])
+@pytest.mark.parametrize(("tables", "least"), [slow("tiny_dir", 0.75), ("small_dir", 0.95), slow("odd_dir", 0.8)])
 def test_optimising_improves_the_stored_map(spark, request, tables, least):
     data_dir = request.getfixturevalue(tables)
-    moved = maps.optimize_layout(spark, data_dir).toPandas().sort_values("film_id")
+    moved = request.getfixturevalue("optimised") if tables == "small_dir" else maps.optimize_layout(spark, data_dir)
+    moved = moved.toPandas().sort_values("film_id")
     ids, vectors = text_matrix(data_dir)
     taking_part = vectors.any(axis=1) & np.isin(ids, stored_points(spark, data_dir).toPandas().film_id)
     assert moved.film_id.tolist() == ids[taking_part].tolist()
@@ -139,9 +186,10 @@ def test_scores_agree_with_all_pairs(spark, request, tables):
     assert maps.map_trustworthiness(spark, data_dir).first().asDict() == pytest.approx(expected, abs=1e-4)
 
 
-def test_anchors_are_added_until_the_estimate_is_precise_enough(spark, small_dir):
+def test_the_allowed_error_alone_decides_the_number_of_anchors(spark, small_dir):
     vectors, positions = stored_vectors(spark, small_dir, YEAR_END), stored_points(spark, small_dir)
-    estimate = score_map(vectors, positions, 14, max_error=0.02, first_anchors=20)
+    assert anchors_needed(0.1) == 381 and anchors_needed(0.01) == 38_005
+    estimate = score_map(vectors, positions, 14, max_error=0.1)
     assert estimate == pytest.approx(score_map(vectors, positions, 14), abs=0.02)
     assert score_map(vectors, positions.orderBy("film_id").limit(28), 14)[1:] == (None, None)
 

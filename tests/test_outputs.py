@@ -11,11 +11,11 @@ from reelatlas import ReelAtlasError, Settings
 from reelatlas.operators.grouping import last_per_key
 from reelatlas.session import concurrently
 from reelatlas.sources.files import Location
-from reelatlas.sources.outputs import MergedTable, OutputTable
-from reelatlas.sources.scratch import materialize, scratch_scope, shared_folder
+from reelatlas.sources.outputs import AppendedTable, MergedTable, OutputTable
+from reelatlas.sources.scratch import discard, materialize, materialize_result, scratch_scope, shared_folder
 from reelatlas.sources.tables import collect_settings
 from reelatlas.sources.workspace import Workspace
-from tests.odd_tables import write_tables
+from tests.odd_tables import write_table, write_tables
 from tests.support import rows_of
 
 
@@ -53,20 +53,60 @@ def test_a_version_cannot_be_written_twice(spark, tmp_path):
     assert marker.read_text() == "été"
 
 
-def test_batches_merge_once_and_are_compacted(spark, tmp_path):
+def latest_by_key(spark, folder, **options):
+    return MergedTable(spark, folder, "key", partial(last_per_key, keys=["key"], order=["at"]), **options)
+
+
+def data_files(folder):
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
+def test_batches_merge_once_and_are_gathered_in_tiers(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(rows, "key int, at int")
 
-    table = MergedTable(spark, tmp_path, partial(last_per_key, keys=["key"], order=["at"]), max_folders=3)
+    table = latest_by_key(spark, tmp_path, fan_in=2)
     table.merge(batch((1, 5), (1, 6), (2, 1)), 0)
     table.merge(batch((1, 2), (2, 3)), 1)
     table.merge(batch((9, 9)), 1)
     assert rows_of(table.read()) == [(1, 6), (2, 3)]
     assert rows_of(table.rows_for(batch((2, 0)).select("key"))) == [(2, 3)]
 
-    table.merge(batch((3, 1)), 2)
-    assert len(table.latest().folders) == 1 and table.has_merged(2) and not table.has_merged(3)
-    assert rows_of(table.read()) == [(1, 6), (2, 3), (3, 1)]
+    gathered = table.latest().folders
+    table.merge(batch((1, 7), (2, 0)), 2)
+    assert set(gathered) < set(table.latest().folders) and table.has_merged(2) and not table.has_merged(3)
+    table.merge(batch((1, 0), (2, 8)), 3)
+    assert len(table.latest().folders) == len(gathered) and rows_of(table.read()) == [(1, 7), (2, 8)]
+
+
+def test_a_batch_of_one_key_neither_reads_nor_writes_other_buckets(spark, tmp_path):
+    table = latest_by_key(spark, tmp_path, fan_in=2)
+    table.merge(spark.range(1000).selectExpr("id AS key", "0 AS at"), 0)
+    one, before = spark.sql("SELECT 7L AS key, 1 AS at"), data_files(tmp_path)
+    [read] = [Path(file.removeprefix("file:")) for file in table.rows_for(one.select("key")).inputFiles()]
+
+    table.merge(one, 1)
+    assert len(before) == 8 and before.items() <= data_files(tmp_path).items()
+    assert {file.parent.name for file in data_files(tmp_path).keys() - before} == {read.parent.name}
+    assert rows_of(table.read().groupBy("at").count()) == [(0, 999), (1, 1)]
+
+
+def test_appended_batches_are_never_rewritten(spark, tmp_path):
+    table, written = AppendedTable(spark, tmp_path), {}
+    for batch_id in range(64):
+        table.merge(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert written.items() < data_files(tmp_path).items()
+        written = data_files(tmp_path)
+    assert len(written) == 64 and rows_of(table.read()) == [(number,) for number in range(64)]
+
+
+def test_a_file_of_equal_size_swapped_in_a_subfolder_makes_stages_stale(spark, tmp_path):
+    def run(word):
+        write_table(tmp_path / "in" / "stop_words.parquet" / "day=1" / "0.parquet", "stop_words", [(word, "en")])
+        workspace = Workspace.resumable(spark, str(tmp_path / "out"), str(tmp_path / "in"), ["stop_words"], None)
+        return workspace.stage("copy", lambda: spark.read.parquet(str(tmp_path / "in" / "stop_words.parquet"))).first()
+
+    assert [run(word).word for word in "ab"] == ["a", "b"]
 
 
 def test_a_stage_is_reused_only_for_the_same_inputs_and_settings(spark, tmp_path):
@@ -90,6 +130,23 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not any(file.exists() for file in files)
 
 
+def test_a_result_outlives_the_tables_that_it_was_made_from(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, on_the_way = spark.read.parquet(str(tmp_path / "given")), []
+
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    def build():
+        on_the_way.append(materialize(given))
+        return on_the_way[0].where("id > 0")
+
+    result = materialize_result(build)
+    assert rows_of(result) == [(1,), (2,)] and not exists(on_the_way[0])
+    discard(result, given)
+    assert exists(given) and not exists(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ReelAtlasError, match="spark.checkpoint.dir"):

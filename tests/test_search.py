@@ -1,6 +1,7 @@
 """The neighbour search against brute force, with sizes so small that every index and split comes into play."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelatlas.kernels.arrays import from_matrix
+from reelatlas.operators.grouping import HotKeys
 from reelatlas.search import Sizes, approximate_nearest, nearest
 from reelatlas.search.cells import CellTree
 from reelatlas.search.tiles import run_in_cells
 from reelatlas.sources.scratch import materialize
-from tests.support import all_distances, assert_same_rows, text_matrix
+from tests.support import all_distances, assert_same_rows, slow, text_matrix
 
 TINY = Sizes(tile_rows=60, tile_pairs=2500, cell_rows=8, sample_rows=64, scan_pairs=0)
 BLOCKED_SCAN = Sizes(tile_rows=150, tile_pairs=15_000)
@@ -78,18 +80,37 @@ def test_texts_without_a_shared_term_fill_short_lists(spark, n_zero):
     assert max(row.distance for row in found) == round(2**0.5, 9)
 
 
-@pytest.mark.parametrize("k", [1, 4])
+@pytest.mark.parametrize("k", [slow(1), 4])
 @pytest.mark.parametrize("sparse", [False, True], ids=["points", "texts"])
-@pytest.mark.slow
-def test_groups_are_barred_and_ties_follow_their_key(spark, sparse, k):
+def test_an_index_bars_groups_follows_ties_and_carries_payloads(spark, sparse, k):
     matrix = awkward_texts() if sparse else awkward_points()
     random = np.random.default_rng(5)
     # One group holds every row on one side of the space, so whole cells are of no use to it.
     group = np.where(matrix[:, 0] > np.quantile(matrix[:, 0], 0.7), -1, random.integers(0, 3, len(matrix)))
     tie, is_candidate = random.integers(0, 4, len(matrix)).astype(float), random.random(len(matrix)) < 0.7
     rows = as_rows(spark, matrix, sparse, group=group, tie=tie, is_candidate=is_candidate)
-    found = nearest(rows, rows.where("is_candidate"), k, TINY)
-    assert_same_rows(found.collect(), brute_force(matrix, k, is_candidate, group, tie))
+    rows = rows.withColumn("payload", -F.col("id"))
+    expected = [(*hit, -hit[0], -hit[1]) for hit in brute_force(matrix, k, is_candidate, group, tie)]
+    assert_same_rows(nearest(rows, rows.where("is_candidate"), k, TINY).collect(), expected)
+
+
+def test_the_approximate_search_probes_few_cells_bars_groups_and_carries_payloads(spark, small_dir, monkeypatch):
+    matrix = text_matrix(small_dir)[1]
+    matrix = matrix[matrix.any(axis=1)]
+    group, visit, shares = np.arange(len(matrix)) % 3, CellTree.likely_cells, []
+
+    def counted_visit(tree, queries, beam):
+        shares.append(beam / tree.levels[-1].count())
+        return visit(tree, queries, beam)
+
+    monkeypatch.setattr(CellTree, "likely_cells", counted_visit)
+    rows = as_rows(spark, matrix, sparse=True, group=group).selectExpr("*", "-id AS payload")
+    found = approximate_nearest(rows, rows, 1).toPandas().sort_values("src")
+    assert shares[-1] <= 0.5 and found.src.tolist() == list(range(len(matrix)))
+    assert (group[found.src] != group[found.dst]).all()
+    assert (found.src_payload == -found.src).all() and (found.dst_payload == -found.dst).all()
+    cosines = np.where(group[:, None] == group, -1, matrix @ matrix.T)
+    assert np.isclose(cosines[found.src, found.dst], cosines.max(axis=1)).mean() >= 0.9
 
 
 @pytest.mark.parametrize("sizes", [Sizes(), TINY], ids=["one block", "indexed"])
@@ -145,3 +166,14 @@ def test_a_hot_cell_is_cut_into_bounded_tiles_that_cover_every_pair(spark):
     tiles = run_in_cells(rows, rows, measure, "queries bigint, candidates bigint", TINY).toPandas()
     assert (tiles.queries * tiles.candidates).sum() == 600**2 + 30 * 10**2
     assert tiles.to_numpy().max() <= 1.5 * TINY.tile_rows
+
+
+def test_every_one_of_very_many_crowded_cells_is_cut(spark, monkeypatch):
+    monkeypatch.setattr(HotKeys, "of", partial(HotKeys.of, broadcast_keys=10))
+    rows = spark.range(12_000).withColumn("cell", F.col("id") % 100)
+
+    def measure(queries, candidates):
+        return pa.table({"queries": [len(queries)], "candidates": [len(candidates)]})
+
+    tiles = run_in_cells(rows, rows, measure, "queries bigint, candidates bigint", TINY).toPandas()
+    assert (tiles.queries * tiles.candidates).sum() == 100 * 120**2 and tiles.to_numpy().max() <= 1.5 * TINY.tile_rows
