@@ -18,6 +18,7 @@ _DIRECT_WIDTH = 4
 # Single-precision squared distances between unit vectors that differ by less than this count as tied.
 _TIE_TOLERANCE = 2e-6
 _NEAR = 1e-3
+_BANDS = 8
 
 _REACHES = pa.schema({"id": pa.int64(), "reach": pa.float64()})
 _COUNTS = pa.schema({"src": pa.int64(), "dst": pa.int64(), "closer": pa.int64()})
@@ -70,6 +71,13 @@ def find_nearest(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def find_nearest_by_need(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """``find_nearest`` in bands of queries, each of which skips the candidates whose ``rest`` is below its ``need``."""
+    bands, rests = np.floor(values(queries, "need") * _BANDS), values(candidates, "rest") * _BANDS
+    tiles = [(queries.filter(bands == band), candidates.filter(rests >= band)) for band in np.unique(bands)]
+    return pa.concat_tables([find_nearest(*tile, k) for tile in tiles or [(queries, candidates)]])
+
+
 def count_closer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """For each query and each of its ``targets``, the candidates that are nearer, or as near with a lower id."""
     candidates = candidates.sort_by("id")

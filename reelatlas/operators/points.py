@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelatlas.functions.cleaning import is_finite
 from reelatlas.functions.vectors import array_sum
 from reelatlas.operators.graph import as_search_rows
-from reelatlas.search import nearest
+from reelatlas.search import Search, nearest
 
 
 def usable_points(stored: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def as_map_rows(points: DataFrame, *others: Column) -> DataFrame:
     return points.select(F.col("film_id").alias("id"), F.array("x", "y").alias("vector"), *others)
 
 
-def place_by_text(unmapped: DataFrame, mapped: DataFrame, k: int) -> DataFrame:
+def place_by_text(unmapped: DataFrame, mapped: DataFrame, k: int, search: Search = nearest) -> DataFrame:
     """Put each unmapped film at the mean position of the ``k`` mapped films with the nearest vectors."""
     position = F.struct("x", "y").alias("payload")
-    located = nearest(as_search_rows(unmapped), as_search_rows(mapped, position), k)
+    located = search(as_search_rows(unmapped), as_search_rows(mapped, position), k)
     in_order = F.sort_array(F.collect_list(F.struct("neighbour_rank", "dst", "distance", "dst_payload.*")))
     near = F.col("near")
     return (

@@ -7,7 +7,6 @@ position ``x``, ``y`` or a text ``vector``. They are read more than once and sho
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +18,10 @@ from reelatlas.functions.vectors import array_sum, digest
 from reelatlas.operators import catalog
 from reelatlas.operators.grouping import first_per_key, lookup_join
 from reelatlas.operators.tfidf import TextModel
-from reelatlas.search import nearest
+from reelatlas.search import Search, nearest
 from reelatlas.settings import RECENT
 from reelatlas.sources.scratch import materialize
 
-Search = Callable[[DataFrame, DataFrame, int], DataFrame]
-
 # The film columns that a match reports, and their names for either film.
 _REPORTED = ("title", "x", "y", "cluster", "genre")
 _ANCHOR_NAMES = {name: f"anchor_{name}" for name in _REPORTED} | {"title": "query_title"}

@@ -1,6 +1,6 @@
 """Nearest-neighbour joins between a table of queries and a table of candidates."""
 
-from reelatlas.search.nearest import approximate_nearest, nearest
+from reelatlas.search.nearest import Search, approximate_nearest, nearest
 from reelatlas.search.tiles import Sizes
 
-__all__ = ["Sizes", "approximate_nearest", "nearest"]
+__all__ = ["Search", "Sizes", "approximate_nearest", "nearest"]

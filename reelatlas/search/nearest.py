@@ -14,6 +14,7 @@ The result has ``src``, ``dst``, ``neighbour_rank`` from 1, and the Euclidean ``
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from reelatlas.functions.ordering import uniform_draw
 from reelatlas.functions.vectors import digest, has_terms
-from reelatlas.kernels.distances import bound_reach, find_nearest
+from reelatlas.kernels.distances import bound_reach, find_nearest, find_nearest_by_need
 from reelatlas.operators.grouping import count_sides, top_per_key
 from reelatlas.search.cells import CellTree, dense_width
 from reelatlas.search.terms import TermIndex
@@ -31,6 +32,8 @@ from reelatlas.search.tiles import Sizes, run_in_cells, run_in_one_cell
 from reelatlas.session import concurrently
 from reelatlas.sources.scratch import materialize
 
+Search = Callable[[DataFrame, DataFrame, int], DataFrame]
+
 # Boxes prune little in many dimensions, so cells are made larger there and queries are copied less often.
 _DIMENSIONS_PER_CELL_FACTOR = 4
 _FEW_CELLS = 4
@@ -99,13 +102,15 @@ def _search_by_terms(queries: DataFrame, candidates: DataFrame, k: int, sizes: S
     bounded = _with_reach(queries, *index.home_cells(queries), k, sizes)
     # All zero candidates are equally far from a query, and so are all others that share no term with it.
     fillers = materialize(_first_of_equals(candidates, has_terms(), k))
-    found = _search_cells(index.cells_in_reach(bounded), index.members(fillers), k, sizes)
+    found = _search_cells(*index.cells_in_reach(bounded, fillers), k, sizes, find_nearest_by_need)
     # A pair that shares several terms may have met in several cells.
     return found.distinct()
 
 
-def _search_cells(visits: DataFrame, members: DataFrame, k: int, sizes: Sizes) -> DataFrame:
-    return _merge(run_in_cells(visits, members, partial(find_nearest, k=k), _hit_schema(visits, members), sizes), k)
+def _search_cells(
+    visits: DataFrame, members: DataFrame, k: int, sizes: Sizes, kernel: Callable = find_nearest
+) -> DataFrame:
+    return _merge(run_in_cells(visits, members, partial(kernel, k=k), _hit_schema(visits, members), sizes), k)
 
 
 def _is_small(counts: tuple[int, int], sizes: Sizes) -> bool:
