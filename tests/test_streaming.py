@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from reelatlas import Settings, streaming
 from reelatlas.functions.vectors import has_terms
+from reelatlas.operators.catalog import categorize
 from reelatlas.operators.graph import as_search_rows
+from reelatlas.operators.recommend import closest_recent
 from reelatlas.operators.refresh import Drift
 from reelatlas.operators.tfidf import TextModel
 from reelatlas.plans.charts import stored_points
@@ -18,9 +20,12 @@ from reelatlas.plans.records import upsert_films
 from reelatlas.plans.records_sql import UPSERT_FILMS
 from reelatlas.plans.text_sql import VOCABULARY_IDF, text_tables
 from reelatlas.search import nearest
+from reelatlas.settings import YEAR_END
 from reelatlas.sources.files import Location
+from reelatlas.sources.scratch import materialize
 from reelatlas.sources.workspace import Workspace
 from reelatlas.streaming import Pace, results_sql
+from reelatlas.streaming.maps import read_atlas
 from tests.odd_tables import START, odd_rows, write_table, write_tables
 from tests.support import assert_matches_sql, rows_of
 
@@ -129,16 +134,18 @@ def test_patching_keeps_vectors_and_neighbours_current_and_moves_only_changed_fi
     arrivals.deliver()
     run()
     arrivals.deliver()
-    run_until_commit(monkeypatch, 4, run)
-    answers, points = run(), out.read("points")
+    run_until_commit(monkeypatch, 3, run)
+    answers = run()
+    _, points, neighbours, _ = read_atlas(spark, out.folder)
 
     assert rows_of(out.read("drift_log"), "batch_id", "refitted") == [(0, False), (1, False)]
     assert_matches_sql(out.read("vocabulary"), arrivals.data_dir, VOCABULARY_IDF)
-    expected = TextModel.load(out.read("vocabulary")).vectorize(upsert_films(spark, arrivals.data_dir))
+    current = upsert_films(spark, arrivals.data_dir)
+    expected = TextModel.load(out.read("vocabulary")).vectorize(current)
     assert rows_of(points, "film_id", "vector") == rows_of(expected)
     rows = as_search_rows(points.where(has_terms()))
     every_pair = nearest(rows, rows, points.count()).toPandas()
-    listed = out.read("neighbours").toPandas().merge(every_pair, on=["src", "dst", "distance"])
+    listed = neighbours.toPandas().merge(every_pair, on=["src", "dst", "distance"])
     assert len(listed) == 14 * rows.count() and not listed.duplicated(["src", "dst"]).any()
     assert (listed.neighbour_rank_y <= 14).mean() >= 0.9
 
@@ -149,6 +156,12 @@ def test_patching_keeps_vectors_and_neighbours_current_and_moves_only_changed_fi
     assert answers.count() == points.count()
     assert answers.where("(category IS NOT NULL AND x IS NOT NULL) != (match_id IS NOT NULL)").isEmpty()
 
+    on_map = materialize(categorize(current, YEAR_END).join(points.select("film_id", "x", "y").dropna(), "film_id"))
+    from_scratch = rows_of(closest_recent(on_map, on_map), "anchor_id", "match_id", "match_title", "distance")
+    assert rows_of(answers.dropna(subset="match_id"), "film_id", "match_id", "match_title", "distance") == from_scratch
+    for name, whole in (("points", points), ("neighbours", neighbours), ("answers", answers)):
+        assert 0 < out.read(name).where("batch_id = 1").count() < whole.count()
+
 
 def test_drift_beyond_the_limit_refits_everything(spark, tiny_dir, tmp_path):
     data_dir, out = tiny_dir, Workspace(spark, str(tmp_path))
