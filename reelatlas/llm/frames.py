@@ -27,6 +27,7 @@ IDENTITY = ["doc_id", "variant"]
 
 # Text is worked on in slices of about this size, whose arrays stay in the processor's cache.
 _SLICE_BYTES = 1 << 20
+_SIEVE_BITS_PER_KEY, _MAX_SIEVE_WORDS = 32, 1 << 21
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,9 +64,27 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def look_up(rows: DataFrame, keys: dict[str, Column], table: DataFrame) -> DataFrame:
-    """Each of ``rows`` as the struct ``row``, beside the columns of its match in ``table`` if it has one."""
+    """Each of ``rows`` as the struct ``row``, beside the columns of its match in the stored ``table`` if it has one.
+
+    Most documents have none, and these are not shuffled.
+    """
     keyed = rows.select(whole_row(rows), *(value.alias(name) for name, value in keys.items()))
-    return keyed.join(table, list(keys), "left")
+    possible, unmatched = sift(keyed, list(keys), table)
+    return possible.join(table.hint("merge"), list(keys), "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, keys: list[str], table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in the stored ``table`` and those whose keys are not, told apart without a shuffle.
+
+    The keys are noted in a bitmap of bounded size. A larger table only lets more rows through that have no match.
+    """
+    words = min(_MAX_SIEVE_WORDS, 1 + table.count() * _SIEVE_BITS_PER_KEY // 64)
+    word = F.pmod(F.xxhash64(*keys), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys), F.lit(64)))
+    sieve = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("mask"))
+    marked = rows.withColumn("word", word).join(F.broadcast(sieve), "word", "left")
+    passes = F.coalesce("mask", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
