@@ -111,6 +111,8 @@ def colliding(marks: np.ndarray, needed: int, left: np.ndarray, right: np.ndarra
 
 def link_postings(needed: int, postings: pa.Table) -> pa.Table:
     """Enough links to connect all documents that share a list and have ``needed`` collisions."""
+    # Sorted so that a task that runs again after a loss picks the same links.
+    postings = postings.sort_by([(name, "ascending") for name in ("token", "doc_id", "marks")])
     marks, rows = _marks(postings), np.arange(len(postings))
     roots = merge_lists(values(postings, "token"), rows, rows, lambda *pairs: colliding(marks, needed, *pairs))
     return _forest(values(postings, "doc_id"), roots)

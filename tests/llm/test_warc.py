@@ -5,11 +5,12 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from reelatlas.llm.queries import CAPTURED_AT, warc_round_trip
 from reelatlas.llm.warc import read_warc, write_warc
-from reelatlas.llm.warc_files import parse_records
+from reelatlas.llm.warc_files import Archive, parse_records, write_ranges
 from reelatlas.sources.workspace import Workspace
 from tests.llm.corpora import in_order, prose, table_rows
 from tests.support import rows_of
@@ -98,6 +99,22 @@ def test_a_run_that_stops_before_its_manifest_changes_nothing(spark, tmp_path, m
     assert rows_of(read_warc(spark, str(tmp_path)), *REPORTED) == list(expected_records(first, min_bytes=5))
 
 
+def test_a_task_that_is_lost_and_repeated_commits_each_file_once(tmp_path):
+    rows = [{"page_id": n, "url": "u", "content": b"%d" % n, "payload": prose(n, 300).encode()} for n in range(20)]
+    batch = pa.RecordBatch.from_pylist([row | {"original": None, "range": 0} for row in rows])
+    archive = Archive(str(tmp_path), "2025-12-31T00:00:00Z", 4000)
+
+    def lost_midway():
+        yield batch[:11]
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        list(write_ranges(archive, lost_midway()))
+    listed = pa.Table.from_batches(write_ranges(archive, [batch]))
+    assert sorted(path.name for path in tmp_path.glob("*.warc.gz")) == listed["file"].to_pylist()
+    assert len(listed) > 4 and sum(listed["records"].to_pylist()) == 20
+
+
 def test_a_damaged_record_is_refused(archive, tmp_path):
     plain = gzip.decompress((archive[0] / "warc" / archive[1][0].file).read_bytes())
     # Corrupted on purpose for this test.
