@@ -83,7 +83,7 @@ def sift(rows: DataFrame, keys: list[str], table: DataFrame) -> tuple[DataFrame,
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys), F.lit(64)))
     sieve = table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("mask"))
     marked = rows.withColumn("word", word).join(F.broadcast(sieve), "word", "left")
-    passes = F.coalesce("mask", F.lit(0)).bitwiseAND(bit) != 0
+    passes = F.col(keys[0]).isNotNull() & (F.coalesce("mask", F.lit(0)).bitwiseAND(bit) != 0)
     return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
 
 

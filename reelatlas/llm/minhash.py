@@ -23,10 +23,11 @@ from reelatlas.llm.frames import (
     bucket_count,
     identified,
     identity_columns,
-    look_up,
     map_groups,
+    sift,
     stored_step,
     text_function,
+    whole_row,
 )
 from reelatlas.operators.components import label_components
 from reelatlas.operators.grouping import find_hot_keys, first_per_key, hot_keys_of, lookup_join, top_per_key
@@ -63,6 +64,8 @@ def find_near_duplicates(
     originals = distinct.select("digest", F.col("doc_id").alias("dst"))
     copies = lookup_join(linkable.select("digest", F.col("doc_id").alias("src")), originals, ["digest"])
     copies = materialize(copies.select("src", "dst").where(F.col("src") != F.col("dst")))
+    set_sizes = materialize(sketches.select("doc_id", "n_shingles"))
+    discard(sketches)
 
     candidates = _prefixes(distinct, similarity.min_collisions())
     discard(distinct)
@@ -74,16 +77,20 @@ def find_near_duplicates(
         labels = label_components(links)
         links = labels.toDF("src", "dst").union(_links_between_blocks(crowded, labels, similarity, sizes.block_weight))
 
-    labelled = _with_components(sketches, label_components(links.union(copies)))
+    labelled = _with_components(set_sizes, label_components(links.union(copies)))
     return labelled.select("doc_id", "n_shingles", "component_id", _is_kept().alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that ``find_near_duplicates`` keeps, and of rows with the same id and text only one."""
-    dropped = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id", "kept").distinct()
-    rows = look_up(docs, {"doc_id": identity_columns()["doc_id"]}, dropped).where(F.col("kept").isNull())
-    rows = rows.withColumn("variant", F.xxhash64("row.text"))
-    return top_per_key(rows, IDENTITY, [F.to_json(F.col("row").dropFields("text"))], 1).select("row.*")
+    verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
+    verdicts = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    rows = docs.select(whole_row(docs), identity_columns()["doc_id"].alias("doc_id"))
+    doubtful, clear = sift(rows, ["doc_id"], verdicts)
+    staying = doubtful.join(verdicts.where(~F.col("kept")).hint("merge"), "doc_id", "left_anti")
+    staying = staying.withColumn("variant", F.xxhash64("row.text"))
+    once = top_per_key(staying, IDENTITY, [F.to_json(F.col("row").dropFields("text"))], 1)
+    return once.select("row").union(clear.select("row")).select("row.*")
 
 
 @stored_step
@@ -125,7 +132,8 @@ def _members(candidates: DataFrame, families: DataFrame, texts: DataFrame) -> Da
     totals = members.groupBy("family").agg(
         F.sum("weight").alias("family_weight"), F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("anchor")
     )
-    return lookup_join(members, totals, ["family"]).join(texts, IDENTITY).distinct()
+    needed, _ = sift(texts, IDENTITY, members)
+    return needed.join(lookup_join(members, totals, ["family"]).hint("merge"), IDENTITY).distinct()
 
 
 def _links_within_blocks(members: DataFrame, similarity: Similarity, capacity: int) -> DataFrame:
