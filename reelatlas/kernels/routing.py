@@ -53,7 +53,7 @@ def to_nearest_children(rows: pa.Table, children: pa.Table, beam: int) -> pa.Tab
         gaps[_own_group_only(part, children)] = np.inf
         nearest = gaps.argmin(axis=1)[:, None] if beam == 1 else gaps.argsort(axis=1, kind="stable")[:, :beam]
         row, child = np.repeat(np.arange(len(part)), nearest.shape[1]), nearest.ravel()
-        moved.append(_moved(part.take(row), values(children, "id")[child], gaps[row, child]))
+        moved.append(_moved(part.take(row), values(children, "id")[child], gaps[row, child], nearest.shape[1]))
     return pa.concat_tables(moved)
 
 
@@ -80,6 +80,7 @@ def _own_group_only(rows: pa.Table, children: pa.Table) -> np.ndarray:
     return (values(rows, "group")[:, None] == sole.fill_null(0).to_numpy()) & sole.is_valid().to_numpy()
 
 
-def _moved(rows: pa.Table, cells: np.ndarray, gaps: np.ndarray) -> pa.Table:
+def _moved(rows: pa.Table, cells: np.ndarray, gaps: np.ndarray, per_row: int = 1) -> pa.Table:
     rows = rows.set_column(rows.column_names.index("cell"), "cell", pa.array(cells, pa.int64()))
-    return rows.append_column("gap", pa.array(gaps, pa.float64()))
+    ranks = pa.array(np.arange(len(rows)) % per_row + 1, pa.int32())
+    return rows.append_column("gap", pa.array(gaps, pa.float64())).append_column("rank", ranks)

@@ -56,7 +56,7 @@ def distinct_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def maps(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Each film with its position, cluster and centre. Films with a zero vector share a spot beside their map."""
-    k, clusters, rounds, seed = settings.other_neighbours, settings.clusters, settings.max_iterations, settings.seed
+    k, clusters, steps, seed = settings.other_neighbours, settings.clusters, settings.max_iterations, settings.seed
     epochs, vectors = settings.epochs or SMALL_MAP_EPOCHS, texts.select("crawl_id", "id", "vector")
     sweep = Sweep(range(epochs), epochs, 0, *similarity_curve(settings.min_dist), seed)
 
@@ -73,7 +73,7 @@ def maps(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     films = members.select("crawl_id", "row_idx", "film_id", "title", "category")
     placed = films.join(points, ["crawl_id", "row_idx"], "left").withColumns(beside)
     schema = placed.schema.toNullable().add("cluster", "integer").add("centre_x", "double").add("centre_y", "double")
-    return _by_crawl(placed).applyInArrow(lambda own: crawl_clusters(own, clusters, rounds, seed), schema)
+    return _by_crawl(placed).applyInArrow(lambda own: crawl_clusters(own, clusters, steps, seed), schema)
 
 
 def answers(films: DataFrame) -> DataFrame:

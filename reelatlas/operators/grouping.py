@@ -94,8 +94,14 @@ class HotKeys(NamedTuple):
         return joined.select(*rows.columns, *(F.coalesce(name, F.lit(1)).cast("int").alias(name) for name in parts))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> HotKeys:
-    """Every key with over ``hot_rows`` rows, and the ``slices`` that bring it down to that size."""
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS, n_rows: int | None = None
+) -> HotKeys:
+    """Every key with over ``hot_rows`` rows, and the ``slices`` that bring it down to that size.
+
+    A table that is known to have no more ``n_rows`` than that is not read.
+    """
+    rows = rows.limit(0) if n_rows is not None and n_rows <= hot_rows else rows
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("size"))
     return _over(sizes, hot_rows)
 

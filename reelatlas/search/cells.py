@@ -10,21 +10,25 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelatlas.functions.ordering import uniform_draw
+from reelatlas.kernels.arrays import values
 from reelatlas.kernels.routing import MAX_CHILDREN, fit_pivots, route_batches, to_children_in_reach, to_nearest_children
 from reelatlas.operators.grouping import top_per_key
 from reelatlas.search.tiles import Kernel, Sizes, run_in_cells
-from reelatlas.sources.scratch import materialize
+from reelatlas.sources.scratch import discard, materialize
 
 # A cell is split again if it holds this many times the intended rows.
 _OVERSIZE = 6
 _MIN_ROWS_PER_PIVOT = 16
 # Cell numbers of this many levels fit in 64 bits.
 _MAX_LEVELS = 7
+# What a step adds to a row: its squared distance to the cell, and the place of that cell among those it was sent to.
+_ROUTING = ("gap", "rank")
 
 
 def dense_width(rows: DataFrame) -> int | None:
@@ -40,10 +44,12 @@ class CellTree:
 
     Each of ``levels`` has one row per cell: its number ``id``, its parent ``cell``, its pivot ``vector``, its ``size``,
     the ``sole_group`` if all members share one, and for dense vectors the corners ``low`` and ``high`` of its box.
+    ``top`` is the first level in memory; it has at most ``MAX_CHILDREN`` rows.
     """
 
     members: DataFrame
     levels: list[DataFrame]
+    top: pa.Table
     sizes: Sizes
 
     @classmethod
@@ -57,48 +63,52 @@ class CellTree:
         members, levels, largest, width = _at_root(rows), [], n_rows, dense_width(rows)
         while not levels or (largest > _OVERSIZE * sizes.cell_rows and len(levels) < depth):
             pivots = materialize(_pivots(members, largest, len(levels), sizes))
-            moved = _step(members, pivots, len(levels), partial(to_nearest_children, beam=1), sizes)
-            members = materialize(moved.drop("gap"))
+            moved = _step(members, pivots if levels else pivots.toArrow(), partial(to_nearest_children, beam=1), sizes)
+            members, above = materialize(moved.drop(*_ROUTING)), members
             levels.append(materialize(_describe(members, pivots, width)))
-            largest = levels[-1].agg(F.max("size")).first()[0] or 0
-        return cls(members, levels, sizes)
+            discard(above, pivots)
+            if len(levels) == 1:
+                top = levels[0].toArrow()
+                largest = max(top["size"].to_pylist(), default=0)
+            else:
+                largest = levels[-1].agg(F.max("size")).first()[0]
+        return cls(members, levels, top, sizes)
 
     def home_cells(self, queries: DataFrame, min_size: int) -> DataFrame:
         """Each query in one nearby leaf of at least ``min_size`` members."""
-        rows = _at_root(queries)
-        for depth, level in enumerate(self.levels):
-            roomy = level.where(F.col("size") >= min_size)
-            rows = materialize(_step(rows, roomy, depth, partial(to_nearest_children, beam=1), self.sizes).drop("gap"))
+        rows, roomy = _at_root(queries), (level.where(F.col("size") >= min_size) for level in self.levels[1:])
+        for level in (self.top.filter(values(self.top, "size") >= min_size), *roomy):
+            rows = materialize(_step(rows, level, partial(to_nearest_children, beam=1), self.sizes).drop(*_ROUTING))
         return rows
 
     def cells_in_reach(self, queries: DataFrame) -> DataFrame:
         """Each dense query in every leaf that may hold a member within its ``reach``."""
         rows = _at_root(queries)
-        for depth, level in enumerate(self.levels):
-            rows = materialize(_step(rows, level, depth, to_children_in_reach, self.sizes).drop("gap"))
+        for level in (self.top, *self.levels[1:]):
+            rows = materialize(_step(rows, level, to_children_in_reach, self.sizes).drop(*_ROUTING))
         return rows
 
     def likely_cells(self, queries: DataFrame, beam: int) -> DataFrame:
         """Each query in the ``beam`` leaves with the nearest pivots; ``probe`` is the least beam that gets there."""
-        rows = _at_root(queries).withColumn("probe", F.lit(1))
-        for depth, level in enumerate(self.levels):
-            moved = _step(rows, level, depth, partial(to_nearest_children, beam=beam), self.sizes)
-            ranked = top_per_key(moved, ["id"], ["gap", "cell"], beam)
-            rows = materialize(ranked.withColumn("probe", F.greatest("probe", "rank")).drop("gap", "rank"))
-        return rows
+        route = partial(to_nearest_children, beam=beam)
+        rows = _step(_at_root(queries), self.top, route, self.sizes).withColumn("probe", F.col("rank"))
+        for level in self.levels[1:]:
+            moved = _step(materialize(rows.drop(*_ROUTING)), level, route, self.sizes)
+            rows = top_per_key(moved, ["id"], ["gap", "cell"], beam).withColumn("probe", F.greatest("probe", "rank"))
+        return materialize(rows.drop(*_ROUTING))
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("bigint"))
 
 
-def _step(rows: DataFrame, children: DataFrame, depth: int, kernel: Kernel, sizes: Sizes) -> DataFrame:
-    """Send rows one level down. The root has at most ``MAX_CHILDREN`` children, so that step needs no shuffle."""
-    schema = rows.withColumn("gap", F.lit(0.0)).schema
-    if depth:
+def _step(rows: DataFrame, children: DataFrame | pa.Table, kernel: Kernel, sizes: Sizes) -> DataFrame:
+    """Send rows one level down. The children of the root are in memory, so that step needs no shuffle."""
+    schema = rows.withColumns({"gap": F.lit(0.0), "rank": F.lit(0)}).schema
+    if isinstance(children, DataFrame):
         return run_in_cells(rows, children, kernel, schema, sizes)
-    top = children.toArrow().combine_chunks()
-    return rows.mapInArrow(partial(route_batches, kernel=kernel, children=top, rows=sizes.tile_rows), schema)
+    route = partial(route_batches, kernel=kernel, children=children.combine_chunks(), rows=sizes.tile_rows)
+    return rows.mapInArrow(route, schema)
 
 
 def _pivots(members: DataFrame, largest: int, level: int, sizes: Sizes) -> DataFrame:

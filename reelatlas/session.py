@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -21,14 +22,22 @@ _OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tables are committed by their version files, so the marker of a finished job is not needed.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 # Batch work in a single process wants throughput rather than short pauses, and room for much generated code.
-_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m"
+# Without its native library, Hadoop starts a process for every local file, which should then be cheap.
+_LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m"
+    + " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
+)
 
 
-def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
+def build_session(
+    local_cores: int | None = None, local_memory: str = "8g", options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session: on this machine if ``local_cores`` is given, else as submitted."""
     builder = SparkSession.builder.appName("reelatlas").config(map=_OPTIONS)
     if local_cores is not None:
@@ -38,7 +47,7 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
             .config("spark.driver.defaultJavaOptions", _LOCAL_JAVA_OPTIONS)
             .config("spark.sql.shuffle.partitions", local_cores)
         )
-    return builder.getOrCreate()
+    return builder.config(map=options or {}).getOrCreate()
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -9,7 +9,8 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=8)
+    # Thousands of tiny jobs end before optimised code pays for its compilation.
+    session = build_session(local_cores=8, options={"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
