@@ -24,7 +24,7 @@ from reelatlas.operators.numbering import number_rows, running_total
 from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import require_columns
 
-_TOLERATED_WASTE = 0.01
+_TOLERATED_WASTE, _SCARCITY_POWER = 0.01, 8
 _PIECES = "array<struct<start: bigint, length: bigint, loss_tokens: bigint, doc_tokens: bigint, ids: binary>>"
 
 
@@ -97,33 +97,34 @@ def dot_product_packing(demands: np.ndarray, capacity: np.ndarray) -> list[list[
     """Bins, as lists of rows of ``demands``.
 
     One bin is open at a time. Of the items that still fit, it takes the one whose demand has the largest dot product
-    with its remaining room. Both are measured as shares of the capacity, and scarce dimensions weigh more. That puts
-    large items first, which is best while one limit binds. If it wastes room, the packing is also tried with demands
-    scaled to length 1, which balances several binding limits, and the better one is returned.
+    with its remaining room. Both are measured as shares of the capacity, and the dimension that the waiting items need
+    most weighs most. That puts large items first, which is best while one limit binds. If it wastes room, the packing
+    is also tried with demands scaled to length 1, which balances several binding limits, and the better one is kept.
     """
     shares = demands / capacity
-    appeal = shares * shares.mean(axis=0) / capacity
-    bins = _fill_bins(demands, capacity, appeal)
+    bins = _fill_bins(demands, capacity, shares)
     if len(bins) <= np.ceil((1 + _TOLERATED_WASTE) * shares.sum(axis=0).max()):
         return bins
-    return min(bins, _fill_bins(demands, capacity, appeal / np.linalg.norm(shares, axis=1, keepdims=True)), key=len)
+    return min(bins, _fill_bins(demands, capacity, shares / np.linalg.norm(shares, axis=1, keepdims=True)), key=len)
 
 
-def _fill_bins(demands: np.ndarray, capacity: np.ndarray, appeal: np.ndarray) -> list[list[int]]:
+def _fill_bins(demands: np.ndarray, capacity: np.ndarray, vectors: np.ndarray) -> list[list[int]]:
     needs = [np.ascontiguousarray(dimension) for dimension in demands.T]
-    waiting = np.ones(len(demands), bool)
+    waiting, unplaced = np.ones(len(demands), bool), demands.sum(axis=0)
     bins = []
     while waiting.any():
         room, fitting = capacity.copy(), np.flatnonzero(waiting)
+        weights = (unplaced / capacity) ** _SCARCITY_POWER / capacity
         bins.append([])
         while len(fitting):
-            best = fitting[np.argmax(appeal.take(fitting, axis=0) @ room.astype(np.float64))]
+            best = fitting[np.argmax(vectors.take(fitting, axis=0) @ (weights * room))]
             bins[-1].append(best)
             waiting[best] = False
             room -= demands[best]
             fitting = fitting[fitting != best]
             for need, left in zip(needs, room):
                 fitting = fitting[need[fitting] <= left]
+        unplaced -= capacity - room
     return bins
 
 

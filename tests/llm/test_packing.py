@@ -81,7 +81,7 @@ def test_all_limits_hold_with_few_sequences_whatever_the_partitioning(spark, man
 
 def test_the_dot_product_pairs_items_that_complement_each_other():
     demands = np.array([[6, 1], [4, 1], [6, 1], [4, 9], [3, 8]])
-    assert dot_product_packing(demands, np.array([10, 10])) == [[3, 0], [4, 2], [1]]
+    assert dot_product_packing(demands, np.array([10, 10])) == [[3, 0], [2, 4], [1]]
 
 
 def test_an_example_beyond_a_limit_is_refused(spark):
