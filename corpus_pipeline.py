@@ -3,10 +3,14 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns that they were given, whatever their names. A null text counts as an empty one, and an empty table
 gives an empty result.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,10 @@ from reelatlas.llm.frames import stored_step, whole_row
 from reelatlas.llm.lines import remove_repeated_lines
 from reelatlas.llm.minhash import drop_near_duplicates
 from reelatlas.llm.queries import pack_documents, score_by_labels
+from reelatlas.session import build_session
 from reelatlas.sources.scratch import discard
 from reelatlas.sources.tables import read_table
+from reelatlas.sources.workspace import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="folder in which the table packed_pieces is published")
+    options, spark = parser.parse_args(), build_session()
+    Workspace(spark, options.out).publish("packed_pieces", run(spark, options.data))
+
+
 def _carried(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole row, in which no column can be replaced by one that an operator adds."""
     return docs.select("doc_id", "text", whole_row(docs).alias("document"))
+
+
+if __name__ == "__main__":
+    main()
