@@ -53,20 +53,24 @@ def to_nearest_children(rows: pa.Table, children: pa.Table, beam: int) -> pa.Tab
         gaps[_own_group_only(part, children)] = np.inf
         nearest = gaps.argmin(axis=1)[:, None] if beam == 1 else gaps.argsort(axis=1, kind="stable")[:, :beam]
         row, child = np.repeat(np.arange(len(part)), nearest.shape[1]), nearest.ravel()
+        if beam == 1 and not is_sparse(rows["vector"]):
+            # A cell's radius is taken from these gaps, and a matrix product loses digits far from the origin.
+            gaps[row, child] = np.square(to_matrix(part["vector"], width) - pivots[child]).sum(axis=1)
         moved.append(_moved(part.take(row), values(children, "id")[child], gaps[row, child], nearest.shape[1]))
     return pa.concat_tables(moved)
 
 
 def to_children_in_reach(rows: pa.Table, children: pa.Table) -> pa.Table:
-    """Each row once for every child whose bounding box lies within the row's ``reach``."""
+    """Each row once for every child whose bounding box and whose ball both lie within the row's ``reach``."""
     width = width_of(rows["vector"], children["low"])
-    low, high = to_matrix(children["low"], width), to_matrix(children["high"], width)
+    low, high, pivots = (to_matrix(children[name], width) for name in ("low", "high", "vector"))
     moved = [_moved(rows.slice(0, 0), np.empty(0, np.int64), np.empty(0))]
     for part in slices(rows, len(children) * width):
         points = to_matrix(part["vector"], width)[:, None, :]
         outside = points - np.clip(points, low, high)
         gaps = np.einsum("ijk,ijk->ij", outside, outside)
-        in_reach = np.sqrt(gaps) <= with_margin(values(part, "reach"))[:, None]
+        reach, to_pivot = values(part, "reach")[:, None], np.linalg.norm(points - pivots, axis=2)
+        in_reach = (np.sqrt(gaps) <= with_margin(reach)) & (to_pivot <= with_margin(reach + values(children, "radius")))
         row, child = np.nonzero(in_reach & ~_own_group_only(part, children))
         moved.append(_moved(part.take(row), values(children, "id")[child], gaps[row, child]))
     return pa.concat_tables(moved)

@@ -43,8 +43,8 @@ class CellTree:
     """``members`` are the indexed rows with their leaf ``cell``.
 
     Each of ``levels`` has one row per cell: its number ``id``, its parent ``cell``, its pivot ``vector``, its ``size``,
-    the ``sole_group`` if all members share one, and for dense vectors the corners ``low`` and ``high`` of its box.
-    ``top`` is the first level in memory; it has at most ``MAX_CHILDREN`` rows.
+    the ``sole_group`` if all members share one, and for dense vectors the ``radius`` around its pivot and the corners
+    ``low`` and ``high`` of its box. ``top`` is the first level in memory; it has at most ``MAX_CHILDREN`` rows.
     """
 
     members: DataFrame
@@ -63,8 +63,9 @@ class CellTree:
         members, levels, largest, width = _at_root(rows), [], n_rows, dense_width(rows)
         while not levels or (largest > _OVERSIZE * sizes.cell_rows and len(levels) < depth):
             pivots = materialize(_pivots(members, largest, len(levels), sizes))
-            moved = _step(members, pivots if levels else pivots.toArrow(), partial(to_nearest_children, beam=1), sizes)
-            members, above = materialize(moved.drop(*_ROUTING)), members
+            route = partial(to_nearest_children, beam=1)
+            moved = _step(members.drop(*_ROUTING), pivots if levels else pivots.toArrow(), route, sizes)
+            members, above = materialize(moved), members
             levels.append(materialize(_describe(members, pivots, width)))
             discard(above, pivots)
             if len(levels) == 1:
@@ -72,7 +73,7 @@ class CellTree:
                 largest = max(top["size"].to_pylist(), default=0)
             else:
                 largest = levels[-1].agg(F.max("size")).first()[0]
-        return cls(members, levels, top, sizes)
+        return cls(members.drop(*_ROUTING), levels, top, sizes)
 
     def home_cells(self, queries: DataFrame, min_size: int) -> DataFrame:
         """Each query in one nearby leaf of at least ``min_size`` members."""
@@ -126,7 +127,10 @@ def _describe(members: DataFrame, pivots: DataFrame, width: int | None) -> DataF
     if width:
         axes = [F.col("vector")[axis] for axis in range(width)]
         facts += [F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")]
+    facts.append(F.sqrt(F.max("gap")).alias("radius"))
     cells = members.groupBy(F.col("cell").alias("id")).agg(*facts).join(pivots.drop("cell"), "id", "left")
     # A cell too small to be sampled has one child and no pivot. Any vector will do for an only child.
     stand_in = F.col("low") if width else F.struct(F.array().alias("indices"), F.array().alias("weights"))
-    return cells.withColumns({"cell": F.expr(f"id div {MAX_CHILDREN}"), "vector": F.coalesce("vector", stand_in)})
+    radius = F.when(F.col("vector").isNull(), math.inf).otherwise(F.col("radius"))
+    parent = F.expr(f"id div {MAX_CHILDREN}")
+    return cells.withColumns({"cell": parent, "vector": F.coalesce("vector", stand_in), "radius": radius})

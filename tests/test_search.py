@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelatlas.kernels.arrays import from_matrix
+from reelatlas.kernels.routing import to_children_in_reach
 from reelatlas.operators.grouping import HotKeys
 from reelatlas.search import Sizes, approximate_nearest, nearest
 from reelatlas.search.cells import CellTree
@@ -157,6 +158,12 @@ def test_the_tree_sends_a_query_to_few_of_its_cells(spark):
     assert tree.cells_in_reach(rows.withColumn("reach", F.lit(0.05))).count() < 3 * 4000
 
 
+def test_a_ball_prunes_the_corners_of_a_box_in_many_dimensions():
+    cell = {"id": [1], "vector": [[0.0] * 64], "low": [[-1.0] * 64], "high": [[1.0] * 64], "radius": [1.0]}
+    queries = pa.table({"cell": [0, 0], "vector": [[0.5] * 64] * 2, "reach": [2.9, 3.0]})
+    assert to_children_in_reach(queries, pa.table(cell))["reach"].to_pylist() == [3.0]
+
+
 def test_a_hot_cell_is_cut_into_bounded_tiles_that_cover_every_pair(spark):
     rows = spark.range(900).withColumn("cell", F.when(F.col("id") < 600, 0).otherwise(F.col("id") % 30 + 1))
 
