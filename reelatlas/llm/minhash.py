@@ -99,16 +99,18 @@ def _prefixes(sketches: DataFrame, needed: int) -> DataFrame:
     postings = sketches.select(*IDENTITY, F.explode("tokens").alias("token"))
     lengths = materialize(postings.groupBy("token").agg(F.count("*").alias("length")).where(F.col("length") > 1))
     shared = lookup_join(postings, lengths, ["token"], hot=hot_keys_of(lengths, ["token"], "length"))
-    lists = shared.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("length", "token"))).alias("lists"))
-
+    # One small number orders a document's lists by length and names their coordinates.
+    coordinate = F.pmod("token", F.lit(COORDINATES))
+    ranks = shared.select(*IDENTITY, (F.col("length") * COORDINATES + coordinate).alias("rank"))
+    ranks = ranks.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    ranks = materialize(ranks.where(F.size("ranks") >= needed))
+
+    rarest = F.slice("ranks", 1, F.size("ranks") - needed + 1)
+    prefix = F.transform(rarest, lambda rank: F.col("tokens")[(rank % COORDINATES).cast("int")])
     # A document whose tokens are all common lies in the middle of its family, and so makes the best head of a list.
-    centrality = F.aggregate("lists.length", F.lit(0.0), lambda total, length: total + 1 - 1 / length) / COORDINATES
-    prefixes = lists.where(F.size("lists") >= needed).select(
-        *IDENTITY,
-        F.slice("lists.token", 1, F.size("lists") - needed + 1).alias("prefix"),
-        centrality.alias("centrality"),
-    )
-    return prefixes.join(sketches.select(*IDENTITY, "n_shingles", "marks"), IDENTITY)
+    centrality = F.aggregate("ranks", F.lit(0.0), lambda total, rank: total + 1 - COORDINATES / rank)
+    signed = sift(sketches, IDENTITY, ranks)[0].join(ranks.hint("merge"), IDENTITY)
+    return signed.select(*IDENTITY, "n_shingles", "marks", prefix.alias("prefix"), centrality.alias("centrality"))
 
 
 def _collision_links(candidates: DataFrame, needed: int, list_length: int) -> DataFrame:
