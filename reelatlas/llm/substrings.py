@@ -29,6 +29,7 @@ from reelatlas.llm.frames import (
     map_groups,
     map_texts,
     merge_row,
+    sift,
     stored_step,
     text_function,
 )
@@ -94,7 +95,8 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     runs = materialize(_runs_per_document(runs))
     discard(seeds, shared)
 
-    stretches = map_texts(texts.join(runs, IDENTITY), partial(suffix_tree.stretches, window), f"{schema}, text string")
+    affected = sift(texts, IDENTITY, runs)[0].join(runs.hint("merge"), IDENTITY)
+    stretches = map_texts(affected, partial(suffix_tree.stretches, window), f"{schema}, text string")
     stretches = materialize(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))))
     dated = lookup_join(stretches, stretches.groupBy("digest").agg(F.min("doc_id").alias("earliest")), ["digest"])
     text = F.when(F.col("doc_id") == F.col("earliest"), F.col("text"))
@@ -120,4 +122,6 @@ def partition_suffixes(stretches: DataFrame, window: int, crowded: np.ndarray, g
 
 
 def _runs_per_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "suffixes")).alias("runs"))
+    """A document's runs are scattered over all tasks, so gathering them before the shuffle would only cost time."""
+    dealt = runs.select(*IDENTITY, "start", "suffixes").repartition(*IDENTITY)
+    return dealt.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "suffixes")).alias("runs"))
