@@ -28,6 +28,7 @@ IDENTITY = ["doc_id", "variant"]
 # Text is worked on in slices of about this size, whose arrays stay in the processor's cache.
 _SLICE_BYTES = 1 << 20
 _SIEVE_BITS_PER_KEY, _MAX_SIEVE_WORDS = 32, 1 << 21
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -103,6 +104,7 @@ def text_function(
         parts = text_slices(columns[0], slice_bytes)
         return pa.concat_arrays([compute(*(values[part] for values in columns)) for part in parts])
 
+    _limit_batches(SparkSession.active())
     # Marked so that the optimiser does not evaluate it again for every filter on its result.
     return F.arrow_udf(by_slice, data_type).asNondeterministic()
 
@@ -113,9 +115,16 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatc
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (compute(batch[part]) for batch in batches for part in text_slices(batch["text"]))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(by_slice, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep Arrow batches small: several copies of each lie outside the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(8 * _SLICE_BYTES))
+
+
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each group. Groups must be of bounded size; they are spread over all cores."""
     spread = rows.repartition(task_slots(rows.sparkSession), *keys)
