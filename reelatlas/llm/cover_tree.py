@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -127,23 +127,27 @@ def plant(cell: pa.Table) -> pa.Table:
     return pa.table({"cell": cell["cell"][:1], "tree": pa.array([CoverTree.build(cell).save()], pa.binary())})
 
 
-def traverse(min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of trees: the rows within reach of each vector, and one link that keeps it in its component."""
-    for pairs in batches:
-        for left, right, same in zip(pairs["left_tree"], pairs["right_tree"], pairs["same"].to_pylist()):
-            one = CoverTree.load(left.as_py())
-            other = one if same else CoverTree.load(right.as_py())
-            lefts, rights = linked_nodes(one, other, min_cosine)
+def traverse(min_cosine: float, tile: pa.Table) -> pa.Table:
+    """Hold the ``tree`` of each ``cell`` in a tile against those of its ``partners`` there.
 
-            shift = len(one.vectors)
-            inner = np.r_[one.chained(lefts), shift + other.chained(rights)]
-            src, dst = np.r_[one.first[lefts], inner], np.r_[shift + other.first[rights], inner + 1]
-            roots = merge_roots(np.arange(shift + len(other.vectors)), src, dst)
-            reached = np.r_[one.spread(lefts, other.weight(rights)), other.spread(rights, one.weight(lefts))]
-            shown = np.flatnonzero(reached[:shift] if same else reached)
-            ids = np.r_[one.vec_ids, other.vec_ids]
-            columns = {"point": np.r_[one.points, other.points], "reached": reached, "src": ids, "dst": ids[roots]}
-            yield pa.record_batch(columns).take(shown)
+    Per vector that has any: the rows ``reached`` from it, and one link that keeps it in its component.
+    """
+    trees = {cell: CoverTree.load(saved.as_py()) for cell, saved in zip(tile["cell"].to_pylist(), tile["tree"])}
+    begins = dict(zip(trees, np.cumsum([0, *(len(tree.vectors) for tree in trees.values())])))
+    points, ids = np.concatenate([(tree.points, tree.vec_ids) for tree in trees.values()], axis=1)
+    roots, reached = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+
+    for left, partners in zip(trees, tile["partners"].to_pylist()):
+        for right in partners:
+            one, other, here, there = trees[left], trees[right], begins[left], begins[right]
+            lefts, rights = linked_nodes(one, other, min_cosine)
+            inner = np.r_[here + one.chained(lefts), there + other.chained(rights)]
+            src, dst = np.r_[here + one.first[lefts], inner], np.r_[there + other.first[rights], inner + 1]
+            roots = merge_roots(roots, src, dst)
+            reached[here : here + len(one.vectors)] += one.spread(lefts, other.weight(rights))
+            if left != right:
+                reached[there : there + len(other.vectors)] += other.spread(rights, one.weight(lefts))
+    return pa.table({"point": points, "reached": reached, "src": ids, "dst": ids[roots]}).filter(reached > 0)
 
 
 def _by_node(nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

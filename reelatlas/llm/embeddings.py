@@ -2,7 +2,8 @@
 
 The upper levels of the tree are tables: a cell with too many vectors is divided among centres drawn from it, and the
 pairs of cells descend with it by joins, pruned by their covering radii. Each final cell holds a cover tree with
-halving radii, and a task carries the traversal on for each pair that is left.
+halving radii. Neighbouring cells travel in bundles, and a task carries the traversal on for the pairs that are left
+between two bundles.
 
 Beygelzimer, Kakade and Langford, "Cover trees for nearest neighbor", 2006; Curtin et al., "Tree-independent dual-tree
 algorithms", 2013.
@@ -21,7 +22,7 @@ from reelatlas.llm.cover_tree import SLACK, chord, plant, traverse
 from reelatlas.llm.frames import map_groups, stored_step
 from reelatlas.operators.components import label_components
 from reelatlas.operators.grouping import hot_keys_of, lookup_join, top_per_key
-from reelatlas.session import task_slots
+from reelatlas.operators.numbering import number_rows
 from reelatlas.sources.scratch import discard, materialize
 from reelatlas.sources.tables import require_columns
 
@@ -30,13 +31,16 @@ _DIAMETER = 2.0
 
 
 @stored_step
-def find_similar_vectors(embeddings: DataFrame, min_cosine: float = 0.93, cell_size: int = 2048) -> DataFrame:
+def find_similar_vectors(
+    embeddings: DataFrame, min_cosine: float = 0.93, cell_size: int = 2048, bundle_cells: int = 8
+) -> DataFrame:
     """Link all rows (``vec_id``, ``embedding``, ``label``) of one label whose cosine is at least ``min_cosine``.
 
     Per row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the lowest id that links lead to)
     and ``kept``. A row links with nothing if its id or label is null, or its vector is null, zero or has a null or
     non-finite component. Vectors of different lengths are not compared. Repeated rows link with each other, and rows
-    that share an id lie in one component. A task holds two cells of at most ``cell_size`` distinct vectors.
+    that share an id lie in one component. A task holds two bundles of ``bundle_cells`` cells, each of at most
+    ``cell_size`` distinct vectors; the result depends on neither.
     """
     require_columns(embeddings, ["vec_id", "embedding", "label"], "embeddings")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
@@ -47,13 +51,12 @@ def find_similar_vectors(embeddings: DataFrame, min_cosine: float = 0.93, cell_s
     distinct = rows.where(usable).groupBy("label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
     distinct = materialize(distinct.withColumn("point", F.monotonically_increasing_id()))
-    points, pairs = cell_pairs(distinct, float(chord(min_cosine)), cell_size)
+    points, cells, pairs = cell_pairs(distinct, float(chord(min_cosine)), cell_size)
 
     trees = materialize(map_groups(points, ["cell"], plant, "cell bigint, tree binary"))
-    tiles = pairs.join(trees.toDF("left", "left_tree"), "left").repartition(task_slots(rows.sparkSession), "right")
-    tiles = tiles.join(trees.toDF("right", "right_tree"), "right").withColumn("same", F.col("left") == F.col("right"))
-    found = tiles.mapInArrow(partial(traverse, min_cosine), "point bigint, reached bigint, src bigint, dst bigint")
-    found = materialize(found)
+    tiles = tile_cells(cells, pairs, bundle_cells).join(trees.hint("merge"), "cell")
+    schema = "point bigint, reached bigint, src bigint, dst bigint"
+    found = materialize(map_groups(tiles, ["low", "high"], partial(traverse, min_cosine), schema))
 
     n_links = found.groupBy("point").agg((F.sum("reached") - 1).alias("n_links"))
     per_vector = distinct.join(n_links, "point").select("label", "embedding", "n_links", F.col("vec_id").alias("dst"))
@@ -68,8 +71,11 @@ def find_similar_vectors(embeddings: DataFrame, min_cosine: float = 0.93, cell_s
     return labelled.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("vec_id"))})
 
 
-def cell_pairs(distinct: DataFrame, reach: float, cell_size: int) -> tuple[DataFrame, DataFrame]:
-    """The vectors with their final ``cell``, and the pairs of cells (``left`` <= ``right``) that may hold a link."""
+def cell_pairs(distinct: DataFrame, reach: float, cell_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The vectors with their final ``cell``, these cells, and the pairs of them that may hold a link.
+
+    A cell has the ``route`` that leads to it from its root, and a pair has ``left`` <= ``right``.
+    """
     points = distinct.select(
         "point",
         "vec_id",
@@ -78,23 +84,40 @@ def cell_pairs(distinct: DataFrame, reach: float, cell_size: int) -> tuple[DataF
         F.xxhash64("label", F.size("embedding")).alias("cell"),
         F.lit(_DIAMETER).alias("gap"),
     )
-    cells = materialize(points.groupBy("cell").agg(F.count("*").alias("size")))
+    cells = materialize(points.groupBy("cell").agg(F.count("*").alias("size"), F.array("cell").alias("route")))
     pairs = cells.select(F.col("cell").alias("left"), F.col("cell").alias("right"))
     for level in count():
         if cells.where(F.col("size") > cell_size).isEmpty():
-            return points, pairs
-        above = points, cells, pairs
+            return points, cells, pairs
+        above, routes = (points, cells, pairs), cells.select(F.col("cell").alias("parent"), "route")
         points = materialize(_divide(points, cells, level, cell_size))
         cells = points.groupBy("parent", "cell").agg(
             F.min_by("unit", "gap").alias("centre"),
             F.greatest(F.max("gap"), F.lit(0.0)).alias("radius"),
             F.count("*").alias("size"),
         )
-        cells = materialize(cells)
+        cells = materialize(cells.join(routes, "parent").withColumn("route", F.array_append("route", F.col("cell"))))
         pairs = materialize(_descend(pairs, cells, reach))
         discard(*above)
 
 
+def tile_cells(cells: DataFrame, pairs: DataFrame, bundle_cells: int) -> DataFrame:
+    """One row for each ``cell`` that the tile of two bundles (``low``, ``high``) needs, with its ``partners`` there.
+
+    A tree is thus sent once per bundle that it meets rather than once per cell. Each pair is listed at its left cell.
+    """
+    numbered = number_rows(cells.select("route", "cell"), ["route"], "place")
+    bundles = materialize(numbered.select("cell", F.floor(F.col("place") / bundle_cells).alias("bundle")))
+    for side in ("left", "right"):
+        pairs = pairs.join(bundles.toDF(side, f"{side}_bundle"), side)
+    ends = pairs.select(
+        F.least("left_bundle", "right_bundle").alias("low"),
+        F.greatest("left_bundle", "right_bundle").alias("high"),
+        F.stack(F.lit(2), "left", "right", "right").alias("cell", "partner"),
+    )
+    return ends.groupBy("low", "high", "cell").agg(F.collect_list("partner").alias("partners"))
+
+
 def _divide(points: DataFrame, cells: DataFrame, level: int, cell_size: int) -> DataFrame:
     """Send each vector of an overfull cell to the nearest of some of its vectors. A centre's own ``gap`` is -1."""
     drawn = top_per_key(points, ["cell"], [F.xxhash64("unit", F.lit(level)), "point"], _MAX_CHILDREN)

@@ -1,13 +1,15 @@
 """The cover-tree join against a comparison of all pairs."""
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelatlas.llm.cover_tree import CoverTree, chord, linked_nodes
-from reelatlas.llm.embeddings import cell_pairs, find_similar_vectors
+from reelatlas.llm.embeddings import cell_pairs, find_similar_vectors, tile_cells
 from tests.llm.corpora import in_order, lowest_reachable
 from tests.support import rows_of
 
@@ -56,12 +58,23 @@ def test_cells_are_bounded_and_distant_ones_are_pruned(spark):
     angles = np.linspace(0, 6, 600)
     rows = [(n, [math.cos(angle), math.sin(angle)], 0) for n, angle in enumerate(angles)]
     distinct = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "vec_id AS point", "1L AS weight")
-    points, pairs = cell_pairs(distinct, 0.05, cell_size=100)
+    points, _, pairs = cell_pairs(distinct, 0.05, cell_size=100)
     sizes = [size for _, size in rows_of(points.groupBy("cell").count())]
     assert sum(sizes) == 600 and max(sizes) <= 100
     assert pairs.count() < len(sizes) ** 2 / 4
 
 
+def test_tiles_hold_every_pair_once_and_a_cell_once_per_bundle(spark):
+    cells = spark.createDataFrame([(n, [n % 3, n]) for n in range(20)], "cell bigint, route array<bigint>")
+    pairs = list(combinations_with_replacement(range(20), 2))
+    tiles = tile_cells(cells, spark.createDataFrame(pairs, "left bigint, right bigint"), bundle_cells=4).collect()
+    assert sorted((row.cell, partner) for row in tiles for partner in row.partners) == pairs
+    present = {(row.low, row.high, row.cell) for row in tiles}
+    assert all((row.low, row.high, partner) in present for row in tiles for partner in row.partners)
+    assert max(Counter((row.low, row.high) for row in tiles).values()) == 8
+    assert set(Counter(row.cell for row in tiles).values()) == {5}
+
+
 def test_levels_nest_cover_and_halve():
     tree = tree_of(np.random.default_rng(1).normal(size=(400, 3)))
     for node in np.flatnonzero(tree.last - tree.first > 1):
