@@ -98,9 +98,11 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
     affected = sift(texts, IDENTITY, runs)[0].join(runs.hint("merge"), IDENTITY)
     stretches = map_texts(affected, partial(suffix_tree.stretches, window), f"{schema}, text string")
     stretches = materialize(stretches.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    dated = lookup_join(stretches, stretches.groupBy("digest").agg(F.min("doc_id").alias("earliest")), ["digest"])
-    text = F.when(F.col("doc_id") == F.col("earliest"), F.col("text"))
-    return dated.select(*IDENTITY, "start", "suffixes", text.alias("text"))
+    firsts = materialize(stretches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.lit(True).alias("first")))
+    # With the document in the key, the copies of one stretch never meet, and most are not shuffled at all.
+    dated = look_up(stretches, {name: F.col(name) for name in ("digest", "doc_id")}, firsts)
+    text = F.when(F.col("first"), F.col("row.text"))
+    return dated.select(*(f"row.{name}" for name in (*IDENTITY, "start", "suffixes")), text.alias("text"))
 
 
 def crowded_prefixes(stretches: DataFrame, window: int, limit: int) -> np.ndarray:
