@@ -9,15 +9,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelatlas.kernels.arrays import ranges, run_starts
 from reelatlas.llm import tagger
-from reelatlas.llm.frames import map_texts, text_function, with_fields
+from reelatlas.llm.frames import map_texts, stored_step, text_function, with_fields
 from reelatlas.llm.learning import Weights
 from reelatlas.llm.pii_patterns import KINDS, Span, pattern_spans
 from reelatlas.operators.grouping import top_per_key
+from reelatlas.sources.scratch import materialize
 from reelatlas.sources.tables import require_columns
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -29,6 +30,7 @@ _CORE, _MARGIN = 320, 24
 _WINDOWS_PER_PASS = 1024
 _SLICE_BYTES = 4 << 20
 _SUSPECT = "[0-9@]"
+_LOWEST_HASH = -(1 << 63)
 
 
 def label_by_patterns(docs: DataFrame) -> DataFrame:
@@ -51,8 +53,7 @@ def fit_pii_tagger(labelled: DataFrame, windows_per_stratum: int = 512, steps: i
     """
     require_columns(labelled, ["text", "spans"], "labelled texts")
     windows = map_texts(labelled.select("text", "spans"), _training_windows, "stratum int, codes binary, tags binary")
-    order = [F.xxhash64("codes", F.lit(seed)), "codes", "tags"]
-    sample = top_per_key(windows.distinct(), ["stratum"], order, windows_per_stratum).toArrow()
+    sample = sample_windows(windows, windows_per_stratum, seed).toArrow()
     sample = sample.sort_by([("stratum", "ascending"), ("rank", "ascending")])
     codes, tags = (
         np.frombuffer(b"".join(sample[name].to_pylist()), np.uint8).reshape(-1, _TRAINING_WINDOW).T
@@ -62,6 +63,21 @@ def fit_pii_tagger(labelled: DataFrame, windows_per_stratum: int = 512, steps: i
     return tagger.train(np.c_[codes, decoys], np.c_[tags, np.zeros_like(decoys)], len(KINDS), steps, seed)
 
 
+@stored_step
+def sample_windows(windows: DataFrame, per_stratum: int, seed: int) -> DataFrame:
+    """The first ``per_stratum`` distinct windows of each stratum in hash order, with their ``rank``.
+
+    Hashes are first counted by their number of bits, at most 64 counts a stratum. Only the shortest that suffice are
+    ranked, so a task gets up to about twice the sample, however many rows and partitions there are.
+    """
+    draw = F.xxhash64("codes", F.lit(seed))
+    drawn = materialize(windows.distinct().withColumn("bits", F.length(F.bin(draw.bitwiseXOR(_LOWEST_HASH)))))
+    shorter = F.sum("count").over(Window.partitionBy("stratum").orderBy("bits")) - F.col("count")
+    counts = drawn.groupBy("stratum", "bits").count().withColumn("shorter", shorter)
+    near_top = drawn.join(F.broadcast(counts.where(F.col("shorter") < per_stratum)), ["stratum", "bits"], "left_semi")
+    return top_per_key(near_top.drop("bits"), ["stratum"], [draw, "codes", "tags"], per_stratum)
+
+
 def find_pii(docs: DataFrame, weights: Weights) -> DataFrame:
     """Add ``base_spans``, which the checked patterns find, and ``spans``, which adds those of the tagger.
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelatlas.llm import tagger
-from reelatlas.llm.pii import SPANS, find_pii, fit_pii_tagger, redact, tagged_spans
+from reelatlas.llm.pii import SPANS, find_pii, fit_pii_tagger, redact, sample_windows, tagged_spans
 from reelatlas.llm.pii_patterns import KINDS, Span, pattern_spans
 from reelatlas.llm.queries import personal_data
 from tests.llm.corpora import DOCS, odd_documents, prose, table_rows
@@ -68,6 +68,15 @@ def test_patterns_equal_their_plain_definition():
         assert pattern_spans(text) == plain_spans(text), text
 
 
+def test_the_sample_is_the_top_of_each_stratum_in_hash_order(spark, many_partitions):
+    stratum = F.when(F.col("id") < 3, 0).when(F.col("id") < 23, 1).otherwise(2).alias("stratum")
+    windows = spark.range(0, 5000, 1, 7).select(stratum, (F.col("id") % 2000).alias("codes"), F.lit(0).alias("tags"))
+    ordered = sorted(set(rows_of(windows.select("stratum", F.xxhash64("codes", F.lit(5)), "codes"))))
+    tops = [[codes for owner, _, codes in ordered if owner == n][:20] for n in range(3)]
+    expected = [(n, rank, codes) for n, top in enumerate(tops) for rank, codes in enumerate(top, start=1)]
+    assert sorted(rows_of(sample_windows(windows, 20, seed=5), "stratum", "rank", "codes")) == expected
+
+
 def test_held_out_spans_are_found_exactly(weights):
     texts, spans = zip(*map(labelled_text, range(1000, 1400)))
     found = tagged_spans(weights, pa.array(texts))
