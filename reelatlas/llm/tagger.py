@@ -3,6 +3,9 @@
 Arrays are laid out as (position, ..., window), so that one step of all windows is one matrix product. Tag 0 is
 "outside"; kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``. Lample et al., "Neural architectures for
 named entity recognition", 2016.
+
+Gates are hard sigmoids and values are squashed by softsign. Every character of a corpus passes 80 of these functions,
+and on common processors tanh in their place would cost more than all the rest.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _EMBEDDING, _HIDDEN = 7, 8
 _WINDOWS_PER_STEP, _RATE = 48, 0.03
+# A gate is half open at 0 and never opens fully. Cells thus stay bounded in windows longer than those of training.
+_GATE_SLOPE, _WIDEST_OPENING = 0.2, 0.95
 
 
 def character_codes(text: bytes) -> np.ndarray:
@@ -54,28 +59,29 @@ def emissions(weights: Weights, codes: np.ndarray, tape: list | None = None) ->
     """The score of every tag at every position: (position, tag, window). ``tape`` gets what training needs."""
     length, n_windows = codes.shape
     dtype = weights["gates"].dtype
-    # The first three gates are sigmoids, computed as tanh(x / 2) / 2 + 1 / 2 in one go with the fourth.
-    halved = weights["gates"] * np.repeat([0.5, 0.5, 0.5, 1], _HIDDEN).astype(dtype)[:, None]
+    # With the straight part of the gates folded into their weights, only the clipping is left to do.
+    folded = weights["gates"].copy()
+    folded[:, : 3 * _HIDDEN] *= _GATE_SLOPE
+    folded[:, : 3 * _HIDDEN, -1] += 0.5
     inputs = np.zeros((2, _EMBEDDING + _HIDDEN + 1, n_windows), dtype)
     inputs[:, -1] = 1
-    hidden, cell = inputs[:, _EMBEDDING:-1], np.zeros((2, _HIDDEN, n_windows), dtype)
-    embedded = weights["embedding"].take(codes, axis=1)
+    hidden, gates = inputs[:, _EMBEDDING:-1], np.empty((2, 4 * _HIDDEN, n_windows), dtype)
+    openings, (admit, forget, show, content) = gates[:, : 3 * _HIDDEN], _four_gates(gates)
+    cell, squashed, spare = np.zeros((3, 2, _HIDDEN, n_windows), dtype)
     scores = np.empty((length, len(weights["output_bias"]), n_windows), dtype)
     scores[:] = weights["output_bias"]
 
     for step in range(length):
-        inputs[0, :_EMBEDDING], inputs[1, :_EMBEDDING] = embedded[:, step], embedded[:, -1 - step]
-        gates = halved @ inputs
-        np.tanh(gates, out=gates)
-        sigmoids = gates[:, : 3 * _HIDDEN]
-        sigmoids += 1
-        sigmoids *= 0.5
-        admit, forget, show, content = _four_gates(gates)
-        earlier, cell = cell, forget * cell
-        cell += admit * content
-        squashed = np.tanh(cell)
+        for direction, place in enumerate((step, -1 - step)):
+            weights["embedding"].take(codes[place], axis=1, out=inputs[direction, :_EMBEDDING], mode="wrap")
+        np.matmul(folded, inputs, out=gates)
+        openings.clip(0, _WIDEST_OPENING, out=openings)
+        _softsign(content, content, spare)
+        cell *= forget
+        cell += np.multiply(admit, content, out=spare)
+        _softsign(cell, squashed, spare)
         if tape is not None:
-            tape.append((inputs.copy(), gates, earlier, squashed))
+            tape.append((inputs.copy(), gates.copy(), cell.copy(), squashed.copy()))
         np.multiply(show, squashed, out=hidden)
         ahead, behind = weights["output"] @ hidden
         scores[step] += ahead
@@ -108,36 +114,50 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 def loss_and_gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The windows' mean negative log-likelihood, and its gradient by back-propagation through time."""
-    tape = []
+    tape, dtype = [], weights["gates"].dtype
     loss, d_scores, d_transitions = _crf_loss(emissions(weights, codes, tape), weights["transitions"], tags)
-    d_scores = d_scores.astype(weights["gates"].dtype)
-    slopes = {name: np.zeros_like(values) for name, values in weights.items()}
-    slopes["transitions"] += d_transitions
-    slopes["output_bias"] += d_scores.sum(axis=(0, 2))[:, None]
-
-    d_embedded = np.zeros((_EMBEDDING, *codes.shape), d_scores.dtype)
-    d_hidden = d_cell = 0
-    for step, (inputs, gates, earlier, squashed) in reversed(list(enumerate(tape))):
-        admit, forget, show, content = _four_gates(gates)
-        d_output = np.stack([d_scores[step], d_scores[-1 - step]])
-        slopes["output"] += d_output @ (show * squashed).mT
-        d_hidden = d_hidden + weights["output"].mT @ d_output
-        d_cell = d_cell + d_hidden * show * (1 - squashed**2)
-        d_gates = np.concatenate([d_cell * content, d_cell * earlier, d_hidden * squashed, d_cell * admit], axis=1)
-        d_gates[:, : 3 * _HIDDEN] *= gates[:, : 3 * _HIDDEN] * (1 - gates[:, : 3 * _HIDDEN])
-        d_gates[:, 3 * _HIDDEN :] *= 1 - content**2
-        slopes["gates"] += d_gates @ inputs.mT
-        d_inputs = weights["gates"].mT @ d_gates
-        d_embedded[:, step] += d_inputs[0, :_EMBEDDING]
-        d_embedded[:, -1 - step] += d_inputs[1, :_EMBEDDING]
-        d_hidden, d_cell = d_inputs[:, _EMBEDDING:-1], d_cell * forget
-    for slope, d_row in zip(slopes["embedding"], d_embedded):
-        slope += np.bincount(codes.ravel(), d_row.ravel(), len(slope))
-    return loss, slopes
-
-
-def _four_gates(gates: np.ndarray) -> np.ndarray:
-    return gates.reshape(2, 4, _HIDDEN, -1).swapaxes(0, 1)
+    inputs, gates, cells, squashed = map(np.array, zip(*tape))
+    admit, forget, show, content = _four_gates(gates)
+    d_output = np.stack([d_scores, d_scores[::-1]], axis=1, dtype=dtype)
+
+    # What does not depend on later steps is worked out for all steps at once.
+    earlier = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
+    d_gates = np.concatenate([content, earlier, squashed, admit * _softsign_slope(content)], axis=2)
+    openings = gates[:, :, : 3 * _HIDDEN]
+    d_gates[:, :, : 3 * _HIDDEN] *= ((openings > 0) & (openings < _WIDEST_OPENING)) * dtype.type(_GATE_SLOPE)
+    from_scores, into_cell = weights["output"].mT @ d_output, show * _softsign_slope(squashed)
+
+    d_inputs, d_hidden, d_cell = np.empty_like(inputs), 0, 0
+    for step in reversed(range(len(codes))):
+        d_hidden = d_hidden + from_scores[step]
+        d_cell = d_cell + d_hidden * into_cell[step]
+        d_gates[step] *= np.concatenate([d_cell, d_cell, d_hidden, d_cell], axis=1)
+        np.matmul(weights["gates"].mT, d_gates[step], out=d_inputs[step])
+        d_hidden, d_cell = d_inputs[step, :, _EMBEDDING:-1], d_cell * forget[step]
+
+    d_embedded = (d_inputs[:, 0, :_EMBEDDING] + d_inputs[::-1, 1, :_EMBEDDING]).swapaxes(0, 1)
+    slopes = {
+        "gates": (d_gates @ inputs.mT).sum(axis=0),
+        "embedding": np.array([np.bincount(codes.ravel(), row.ravel(), len(_KINDS) + 1) for row in d_embedded]),
+        "output": (d_output @ (show * squashed).mT).sum(axis=0),
+        "output_bias": d_scores.sum(axis=(0, 2))[:, None],
+        "transitions": d_transitions,
+    }
+    return loss, {name: slope.astype(dtype) for name, slope in slopes.items()}
+
+
+def _four_gates(gates: np.ndarray) -> list[np.ndarray]:
+    return np.split(gates, 4, axis=-2)
+
+
+def _softsign(values: np.ndarray, out: np.ndarray, spare: np.ndarray) -> None:
+    np.abs(values, out=spare)
+    spare += 1
+    np.divide(values, spare, out=out)
+
+
+def _softsign_slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed))
 
 
 def _crf_loss(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
