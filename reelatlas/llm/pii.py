@@ -49,7 +49,8 @@ def fit_pii_tagger(labelled: DataFrame, windows_per_stratum: int = 512, steps: i
     Windows are cut from all rows, in strata: around the spans of each kind, around digits and @ signs that are no
     personal data, and anywhere. The first ``windows_per_stratum`` distinct windows of each stratum in hash order are
     the sample. Some are shown once more with letters in place of their spans, so that mere length is no sign of
-    personal data. Null spans count as none, and without any span the tagger finds nothing.
+    personal data. A null list has no spans. A span is ignored if it is null, has a null field, starts before 0 or is
+    empty, and so is one of another kind than ``KINDS``. Without any span, the tagger finds nothing.
     """
     require_columns(labelled, ["text", "spans"], "labelled texts")
     windows = map_texts(labelled.select("text", "spans"), _training_windows, "stratum int, codes binary, tags binary")
@@ -92,7 +93,10 @@ def find_pii(docs: DataFrame, weights: Weights) -> DataFrame:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with a marker such as ``<email>`` in place of each of its sorted ``spans``; overlaps share one."""
+    """``text`` with a marker such as ``<email>`` in place of each of its ``spans``, in any order; overlaps share one.
+
+    A null text stays null. A span is ignored if it is null, has a null field, starts before 0 or is empty.
+    """
     return text_function(_redact, "string")(text, spans)
 
 
@@ -164,11 +168,11 @@ def _training_windows(labelled: pa.RecordBatch) -> pa.RecordBatch:
         codes, draw = tagger.character_codes(text), zlib.crc32(text)
         tags = np.zeros_like(codes)
         centres = [(len(KINDS), draw % len(codes))]
-        for span in spans or []:
-            kind, start, end = KINDS.index(span["kind"]), span["start"], span["end"]
-            tags[start:end] = 2 * kind + 2
-            tags[start : min(start + 1, end)] = 2 * kind + 1
-            centres.append((kind, (start + end) // 2))
+        for start, end, name in _usable(spans, len(codes)):
+            if name in KINDS:
+                kind = KINDS.index(name)
+                tags[start], tags[start + 1 : end] = 2 * kind + 1, 2 * kind + 2
+                centres.append((kind, (start + end) // 2))
         if has_digits:
             harmless = [match.start() for match in re.finditer(_SUSPECT, text.decode()) if not tags[match.start()]]
             centres += [(len(KINDS) + 1, harmless[draw % len(harmless)])] if harmless else []
@@ -188,9 +192,15 @@ def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
     redacted = []
     for text, found in zip(texts.to_pylist(), spans.to_pylist()):
         parts, done = [], 0
-        for span in found or []:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"<{span['kind']}>"]
-            done = max(done, span["end"])
+        for start, end, kind in _usable(found, len(text or "")):
+            if start >= done:
+                parts += [text[done:start], f"<{kind}>"]
+            done = max(done, end)
         redacted.append(text and "".join(parts) + text[done:])
     return pa.array(redacted, pa.string())
+
+
+def _usable(spans: list[dict | None] | None, length: int) -> list[tuple[int, int, str]]:
+    """Start, end and kind of the given spans that cover some of a text of ``length``, by start."""
+    whole = ((span["start"], span["end"], span["kind"]) for span in spans or [] if span and None not in span.values())
+    return sorted((span for span in whole if 0 <= span[0] < min(span[1], length)), key=lambda span: span[0])

@@ -98,6 +98,16 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_other_text_alone(spark, weig
         assert result == (with_data if original == text else [[], [], original])
 
 
+def test_broken_spans_are_ignored_and_unsorted_ones_are_all_redacted(spark):
+    broken = [None, (None, 0, 1), ("ip", None, 1), ("ip", 0, None), ("ip", -3, 1), ("ip", 2, 2), ("ip", 50, 60)]
+    rows = [("ab cd ef", [("card", 6, 8), *broken, ("name", 0, 2)]), (None, [("ip", 0, 1)]), ("", broken)]
+    labelled = spark.createDataFrame(rows, f"text string, spans {SPANS}")
+    assert rows_of(labelled, redact(F.col("text"), F.col("spans"))) == [("",), ("<name> cd <card>",), (None,)]
+
+    clean = spark.createDataFrame([("ab cd ef", [("card", 6, 8)])], labelled.schema)
+    np.testing.assert_equal(fit_pii_tagger(labelled, steps=3), fit_pii_tagger(clean, steps=3))
+
+
 def test_decoding_finds_the_best_of_all_paths():
     random = np.random.default_rng(0)
     scores, transitions = random.normal(size=(5, 3, 300)), random.normal(size=(3, 3))
