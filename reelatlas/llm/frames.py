@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from typing import TypeVar
 
@@ -157,12 +158,18 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
+        with freeing_shuffles(rows.sparkSession):
             return materialize_result(lambda: step(rows, *args, **options))
-        finally:
-            settings.set(_FREE_SHUFFLES, before)
 
     return run
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark removes the shuffle files of each query as soon as that has ended."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

@@ -122,12 +122,16 @@ def score_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return score_quality(docs, fit_quality_model(docs, training))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs`` with a checksum in place of their ids. The folder defaults to ``TOKENIZER_DIR``."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The packed pieces of ``docs`` with a checksum of their ids. The folder defaults to ``TOKENIZER_DIR``.
+
+    ``with_ids`` adds what ``assemble_sequences`` needs, at the price of shuffling the ids; the places are the same.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(docs, tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    packed = pack_examples(pieces, ["doc_id", "start", "ids_crc32"])
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = tokenize_pieces(docs, tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_examples(pieces if with_ids else pieces.drop("ids"), ["doc_id", "start", "ids_crc32"])
+    content = ["loss_tokens", "ids"] if with_ids else []
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *content)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
