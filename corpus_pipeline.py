@@ -10,17 +10,19 @@ gives an empty result.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelatlas.llm.decontamination import find_contamination
-from reelatlas.llm.frames import stored_step, whole_row
+from reelatlas.llm.frames import freeing_shuffles, stored_step, whole_row
 from reelatlas.llm.lines import remove_repeated_lines
 from reelatlas.llm.minhash import drop_near_duplicates
+from reelatlas.llm.packing import Limits, assemble_sequences
 from reelatlas.llm.queries import pack_documents, score_by_labels
 from reelatlas.session import build_session
-from reelatlas.sources.scratch import discard
+from reelatlas.sources.scratch import discard, scratch_scope
 from reelatlas.sources.tables import read_table
 from reelatlas.sources.workspace import Workspace
 
@@ -76,12 +78,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply all stages, keep their tables below ``out_dir`` and return ``sequences``, the padded token ids to train on.
+
+    Each filtering stage is a table of its name. A rerun on unchanged inputs goes on after the last finished one, so a
+    lost application costs only the stage under way. Packing is always done anew, since the tokenizer may have changed;
+    ``packed_pieces`` tells where each document went.
+    """
+    workspace = Workspace.resumable(spark, out_dir, data_dir, ["documents", "labels", "benchmark"], None)
+    docs = read_table(spark, data_dir, "documents")
+    with freeing_shuffles(spark), scratch_scope():
+        for name, stage in STAGES[:-1]:
+            docs = workspace.stage(name, partial(stage, spark, docs, data_dir))
+        packed = pack_documents(docs, with_ids=True)
+        workspace.publish("packed_pieces", packed.drop("loss_tokens", "ids"))
+        return workspace.publish("sequences", assemble_sequences(packed, Limits().tokens))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
-    parser.add_argument("out", help="folder in which the table packed_pieces is published")
-    options, spark = parser.parse_args(), build_session()
-    Workspace(spark, options.out).publish("packed_pieces", run(spark, options.data))
+    parser.add_argument("out", help="folder for the sequences and all stages; name it again to resume")
+    options = parser.parse_args()
+    publish(build_session(), options.data, options.out)
 
 
 def _carried(docs: DataFrame) -> DataFrame:
