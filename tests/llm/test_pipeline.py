@@ -1,9 +1,12 @@
 """The corpus pipeline on made-up documents, among which each stage has something to remove."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from reelatlas.sources.scratch import materialize
+from reelatlas.sources.workspace import Workspace
 from tests.llm.corpora import edited, prose
 from tests.support import rows_of
 
@@ -36,7 +39,12 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
+@pytest.fixture(scope="module")
+def packed(spark, data_dir):
+    return corpus_pipeline.run(spark, data_dir)
+
+
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir, packed):
     docs, dropped = spark.read.parquet(f"{data_dir}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, data_dir))
@@ -45,11 +53,34 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         docs = kept
     assert dropped == [list(range(100, 130)), [202], [0, 301], [400]]
     assert rows_of(docs.where("doc_id = 201")) == [(201, prose(201, 80), len(prose(201, 80)), "a", None, "c")]
-
-    packed = corpus_pipeline.run(spark, data_dir)
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_a_stopped_run_resumes_and_publishes_the_ids_of_every_piece(spark, data_dir, packed, tmp_path, monkeypatch):
+    begun, names = [], [name for name, _ in corpus_pipeline.STAGES]
+
+    def watched(name, stage):
+        def run(*arguments):
+            begun.append(name)
+            if len(begun) == 3:
+                raise InterruptedError
+            return stage(*arguments)
+
+        return name, run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, data_dir, str(tmp_path))
+    sequences = dict(rows_of(corpus_pipeline.publish(spark, data_dir, str(tmp_path)), "sequence_id", "ids"))
+    assert begun == names[:3] + names[2:4]
+
+    pieces = Workspace(spark, str(tmp_path)).read("packed_pieces")
+    assert rows_of(pieces) == rows_of(packed)
+    assert {len(ids) for ids in sequences.values()} == {4 * 2048}
+    for sequence_id, offset, length, checksum in rows_of(pieces, "sequence_id", "offset", "length", "ids_crc32"):
+        assert zlib.crc32(sequences[sequence_id][4 * offset : 4 * (offset + length)]) == checksum
+
+
 def test_every_stage_passes_on_an_empty_table(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.createDataFrame([], COLUMNS), data_dir).collect() == []
