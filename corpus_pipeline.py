@@ -34,7 +34,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three or more lines that occurred before, and drop documents of which that leaves nothing."""
+    """Delete long or common runs of lines that occurred before, and drop documents of which that leaves nothing."""
     is_edited, document = F.col("n_removed_lines") > 0, F.col("document")
     remaining = remove_repeated_lines(_carried(docs)).where(~is_edited | F.col("kept_text").rlike(r"\S"))
     edited = document.withField("text", F.col("kept_text"))

@@ -16,15 +16,20 @@ from reelatlas.sources.scratch import materialize
 _PADDING = " \t\r\x0b\x0c"
 
 
-def remove_repeated_lines(docs: DataFrame, gram_lines: int = 2, window: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, gram_lines: int = 2, window: int = 2, run_words: int = 8, common_docs: int = 20
+) -> DataFrame:
     """Add ``kept_text``, ``n_lines`` and ``n_removed_lines``.
 
-    Every run of at least ``gram_lines + window - 1`` lines is deleted that also begins earlier, in a document with a
-    smaller id or in the same one. Its first occurrence stays. Lines end at line feeds and are compared without their
-    outer white space. Blank lines do not count, and go only if they lie inside a deleted run. A null text stays null
-    and has no lines. Rows without an id are left as they are, and repeated rows are not copies of each other.
+    Every run of at least ``gram_lines + window - 1`` lines or ``run_words`` words, be it a single line, is deleted that
+    also begins earlier, in a document with a smaller id or in the same one. So is a line of any length that
+    ``common_docs`` documents share. The first occurrence stays. Words end at white space. Lines end at line feeds and
+    are compared without their outer white space. Blank lines do not count, and go only if they lie inside a deleted
+    run. A null text stays null and has no lines. Rows without an id are left as they are, and repeated rows are not
+    copies of each other.
     """
-    found = look_up(docs, identity_columns(), _later_lines(identified(docs), gram_lines, window))
+    later = _later_lines(identified(docs), gram_lines, window, run_words, common_docs)
+    found = look_up(docs, identity_columns(), later)
     text, removed = F.col("row.text"), F.col("removed")
 
     def without_removed(lines: Column) -> Column:
@@ -40,31 +45,52 @@ def remove_repeated_lines(docs: DataFrame, gram_lines: int = 2, window: int = 2)
 
 
 @stored_step
-def _later_lines(texts: DataFrame, gram_lines: int, window: int) -> DataFrame:
+def _later_lines(texts: DataFrame, gram_lines: int, window: int, run_words: int, common_docs: int) -> DataFrame:
     """Per document with repeated runs, the numbers of the lines to be ``removed``."""
     run_lines = gram_lines + window - 1
-    positions = materialize(_fingerprints(texts.where(F.col("doc_id").isNotNull()), gram_lines, window))
+    positions = materialize(_fingerprints(texts.where(F.col("doc_id").isNotNull()), gram_lines, window, run_words))
     matches = _repeated(positions, "fingerprint")
 
     # A match is extended in every way that reaches the guaranteed length, from wholly backwards to wholly forwards.
     # Positions with the same extension are grouped, not paired, and overlapping extensions add up to the whole run.
-    extended = matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - run_lines)))
-    run = F.slice("around", F.col("shift") + 1, run_lines)
+    length = F.least(F.size("around"), F.lit(run_lines))
+    extended = matches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - length)))
+    run = F.slice("around", F.col("shift") + 1, length)
     runs = extended.select(
-        *IDENTITY, run["hash"].alias("run"), run[0]["line"].alias("first"), run[run_lines - 1]["line"].alias("last")
+        *IDENTITY,
+        run["hash"].alias("run"),
+        run[0]["line"].alias("first"),
+        run[length - 1]["line"].alias("last"),
+        ((length == run_lines) | (_words(run) >= run_words)).alias("is_long"),
     )
     position = F.struct(*IDENTITY, "first")
-    later = _repeated(materialize(runs), "run", F.min(position).alias("origin")).where(position > F.col("origin"))
+    facts = F.min(position).alias("origin"), F.count_distinct(*IDENTITY).alias("n_docs")
+    later = _repeated(materialize(runs), "run", *facts).where(position > F.col("origin"))
+    later = later.where(F.col("is_long") | (F.col("n_docs") >= common_docs))
     lines = later.select(*IDENTITY, F.explode(F.sequence("first", "last")).alias("line"))
     return lines.groupBy(*IDENTITY).agg(F.collect_set("line").alias("removed"))
 
 
-def _fingerprints(texts: DataFrame, gram_lines: int, window: int) -> DataFrame:
-    """The least hash in every ``window`` of grams, once per position, with the lines within reach ``around`` it."""
+def _fingerprints(texts: DataFrame, gram_lines: int, window: int, run_words: int) -> DataFrame:
+    """A ``fingerprint`` for every window minimum and every short run, with the lines within reach ``around`` it."""
 
-    def hashed(line: Column, number: Column) -> Column:
-        content = let(F.btrim(line, F.lit(_PADDING)), lambda bare: F.when(bare != "", F.xxhash64(bare)))
-        return F.struct(number.alias("line"), content.alias("hash"))
+    def described(line: Column, number: Column) -> Column:
+        def facts(bare: Column) -> Column:
+            # Words beyond ``run_words`` decide nothing, so the rest of a line is not split.
+            words = F.size(F.split(bare, f"[{_PADDING}]+", run_words))
+            return F.struct(number.alias("line"), F.xxhash64(bare).alias("hash"), words.alias("words"))
+
+        return let(F.btrim(line, F.lit(_PADDING)), lambda bare: F.when(bare != "", facts(bare)))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), described), lambda line: line.isNotNull())
+    rows = texts.select(*IDENTITY, evaluated_once(lines).alias("lines"))
+    rows = rows.withColumn("grams", evaluated_once(F.transform(_runs(gram_lines), lambda run: F.xxhash64(run["hash"]))))
+    short = (_short_runs(length, run_words) for length in range(1, gram_lines + window - 1))
+    return rows.select(*IDENTITY, F.inline(F.concat(_window_minima(gram_lines, window), *short)))
+
+
+def _window_minima(gram_lines: int, window: int) -> Column:
+    """The least hash in every ``window`` of ``grams``, once per position."""
 
     def least_from(start: Column) -> Column:
         return let(F.slice("grams", start, window), lambda some: start + F.array_position(some, F.array_min(some)) - 1)
@@ -74,14 +100,39 @@ def _fingerprints(texts: DataFrame, gram_lines: int, window: int) -> DataFrame:
         around = F.slice("lines", start, place - start + gram_lines + window - 1)
         return F.struct(F.element_at("grams", place).alias("fingerprint"), around.alias("around"))
 
-    lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line["hash"].isNotNull())
-    rows = texts.select(*IDENTITY, evaluated_once(lines).alias("lines"))
-    rows = rows.where(F.size("lines") >= gram_lines + window - 1)
-    starts = F.sequence(F.lit(1), F.size("lines") - gram_lines + 1)
-    grams = F.transform(starts, lambda start: F.xxhash64(F.slice("lines", start, gram_lines)["hash"]))
-    rows = rows.withColumn("grams", evaluated_once(grams))
-    chosen = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("grams") - window + 1), least_from))
-    return rows.select(*IDENTITY, F.inline(F.transform(chosen.cast("array<int>"), fingerprint)))
+    chosen = F.array_distinct(F.transform(_starts(gram_lines + window - 1), least_from))
+    return F.transform(chosen.cast("array<int>"), fingerprint)
+
+
+def _short_runs(length: int, run_words: int) -> Column:
+    """The runs of ``length`` lines that may have to go. Winnowing can miss them, so each is its own fingerprint.
+
+    Any single line may be a common one. A longer run must reach ``run_words``, and if it does so both without its
+    first line and without its last, those two shorter runs cover it.
+    """
+
+    def is_needed(run: Column) -> Column:
+        words = _words(run)
+        return (words >= run_words) & (words - F.greatest(run[0]["words"], run[length - 1]["words"]) < run_words)
+
+    def fingerprint(run: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(length), run["hash"]).alias("fingerprint"), run.alias("around"))
+
+    return F.transform(_runs(length) if length == 1 else F.filter(_runs(length), is_needed), fingerprint)
+
+
+def _words(run: Column) -> Column:
+    return F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+
+
+def _runs(length: int) -> Column:
+    return F.transform(_starts(length), lambda start: F.slice("lines", start, length))
+
+
+def _starts(length: int) -> Column:
+    """The places in ``lines``, counted from 1, at which ``length`` of them begin."""
+    last = F.size("lines") - length + 1
+    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
 def _repeated(rows: DataFrame, key: str, *facts: Column) -> DataFrame:

@@ -93,7 +93,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the repeats of three lines, of lines with eight words, or of a line in 20 documents."""
     cleaned = remove_repeated_lines(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", F.col("kept_text").alias("text"))
 

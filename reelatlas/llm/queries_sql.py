@@ -57,19 +57,27 @@ SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed, sha256(c
 FROM words LEFT JOIN kept USING (doc_id)
 """
 
-REPEATED_LINES = """
+REPEATED_LINES = f"""
 WITH split AS (SELECT doc_id, text, string_split(text, chr(10)) AS lines FROM documents),
 placed AS (SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM split),
 filled AS (
     SELECT doc_id, place, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
     FROM placed WHERE bare != ''
 ),
-runs AS (
-    SELECT doc_id, place, max(place) OVER ahead AS last_place, string_agg(bare, chr(10)) OVER ahead AS run FROM filled
+following AS (
+    SELECT doc_id, place, list(place) OVER ahead AS places, list(bare) OVER ahead AS bare_lines FROM filled
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-    QUALIFY count(*) OVER ahead = 3
 ),
-later AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
+runs AS (
+    SELECT doc_id, place, places[n] AS last_place, array_to_string(bare_lines[1:n], chr(10)) AS run,
+        n = 3 OR len(regexp_extract_all(run, {_WORD})) >= 8 AS is_long
+    FROM following, range(1, 4) AS lengths(n) WHERE n <= len(places)
+),
+common AS (SELECT bare FROM filled GROUP BY bare HAVING count(DISTINCT doc_id) >= 20),
+later AS (
+    SELECT * FROM runs WHERE is_long OR run IN (SELECT bare FROM common)
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1
+),
 removed AS (SELECT doc_id, unnest(range(place, last_place + 1)) AS place FROM later),
 kept AS (
     SELECT doc_id, count(*) AS n, string_agg(line, chr(10) ORDER BY place) AS kept_text

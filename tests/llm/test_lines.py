@@ -1,20 +1,26 @@
 """Winnowed line deduplication against a dictionary of all runs."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from reelatlas.llm.lines import remove_repeated_lines
-from tests.llm.corpora import DOCS, in_order, odd_documents, prose
+from tests.llm.corpora import DOCS, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
 
 
-def brute_force(rows, run_lines):
+def brute_force(rows, run_lines, run_words=8, common_docs=20):
+    texts = [text for doc_id, text in set(rows) if doc_id is not None and text]
+    n_docs = Counter(run for text in texts for run in {(line.strip(" \t\r\v\f"),) for line in text.split("\n")})
+
     def runs(text):
         filled = [(n, line.strip(" \t\r\v\f")) for n, line in enumerate((text or "").split("\n")) if line.strip()]
-        for at in range(len(filled) - run_lines + 1):
-            numbers, lines = zip(*filled[at : at + run_lines])
-            yield lines, numbers[0], numbers[-1]
+        for length in range(1, run_lines + 1):
+            for at in range(len(filled) - length + 1):
+                numbers, lines = zip(*filled[at : at + length])
+                if length == run_lines or len(words_of(" ".join(lines))) >= run_words or n_docs[lines] >= common_docs:
+                    yield lines, numbers[0], numbers[-1]
 
     origin = {}
     for doc_id, text in in_order(row for row in rows if row[0] is not None):
@@ -27,8 +33,10 @@ def brute_force(rows, run_lines):
         yield doc_id, len(lines), len(removed), text and "\n".join(x for n, x in enumerate(lines) if n not in removed)
 
 
+# No line is in 1,000 documents, so that case leaves all the work to winnowing.
+@pytest.mark.parametrize("common_docs", [20, 1000])
 @pytest.mark.parametrize(("gram_lines", "window"), [(2, 2), (2, 5), (1, 1)])
-def test_every_later_run_of_the_guaranteed_length_goes(spark, many_partitions, gram_lines, window):
+def test_every_later_run_of_the_guaranteed_length_goes(spark, many_partitions, gram_lines, window, common_docs):
     draw, footer = random.Random(0), "\n".join(prose(n, 4) for n in range(8))
     texts = [
         *("\n".join(draw.choices(["a", "b", " b\r", "c", ""], k=draw.randrange(30))) for _ in range(80)),
@@ -36,8 +44,8 @@ def test_every_later_run_of_the_guaranteed_length_goes(spark, many_partitions, g
         "same line\n" * 5000,
     ]
     rows = [(17 * n % 257, text) for n, text in enumerate(texts)] + odd_documents(footer)
-    cleaned = remove_repeated_lines(spark.createDataFrame(rows, DOCS), gram_lines, window)
-    expected = in_order(brute_force(rows, gram_lines + window - 1))
+    cleaned = remove_repeated_lines(spark.createDataFrame(rows, DOCS), gram_lines, window, common_docs=common_docs)
+    expected = in_order(brute_force(rows, gram_lines + window - 1, common_docs=common_docs))
     assert rows_of(cleaned, "doc_id", "n_lines", "n_removed_lines", "kept_text") == expected
 
 
@@ -45,3 +53,35 @@ def test_a_run_is_found_although_its_fingerprint_first_occurs_elsewhere(spark):
     rows = [(1, "p\na\nb\nq\nb\nc\nr"), (2, "a\nb\nc\nd"), (3, "x\n\na\n\n b \nc\nd\n\ny"), (4, "z\na\nb\nz")]
     cleaned = remove_repeated_lines(spark.createDataFrame(rows, DOCS))
     assert rows_of(cleaned, "doc_id", "kept_text") == [rows[0], rows[1], (3, "x\n\n\ny"), rows[3]]
+
+
+def kept_texts(spark, texts):
+    cleaned = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    return [text for _, text in rows_of(cleaned, "doc_id", "kept_text")]
+
+
+def test_one_or_two_lines_go_once_they_have_enough_words(spark):
+    passage, pair, brief = prose(0, 60), f"{prose(1, 4)}\n\n{prose(2, 4)}", prose(3, 7)
+    firsts = [passage, pair, brief]
+    texts = [*firsts, passage, f"a\n {passage}\r\nb", f"c\n{pair}\nd", f"e\n{brief}\nf"]
+    assert kept_texts(spark, texts) == [*firsts, "", "a\nb", "c\nd", texts[-1]]
+
+
+def test_a_boilerplate_line_stays_only_in_its_first_document(spark, many_partitions):
+    texts = [f"head {n}\n{prose('boilerplate', 9)}\ntail {n}" for n in range(2000)]
+    assert kept_texts(spark, texts) == [texts[0], *(f"head {n}\ntail {n}" for n in range(1, 2000))]
+
+
+def test_a_brief_line_goes_once_enough_documents_share_it(spark):
+    texts = [f"share this\nbody {n}\nthanks\nend {n}\nthanks" for n in range(19)] + ["share this"]
+    assert kept_texts(spark, texts) == [texts[0], *(text.partition("\n")[2] for text in texts[1:])]
+
+
+@pytest.mark.parametrize(("gram_lines", "window"), [(2, 2), (2, 5)])
+def test_every_later_run_of_enough_words_goes(spark, many_partitions, gram_lines, window):
+    draw = random.Random(1)
+    lines = ["", *(prose(n, 1 + n % 10).replace(" ", " \t", 1) for n in range(14))]
+    rows = [(n, "\n".join(draw.choices(lines, k=draw.randrange(9)))) for n in range(200)]
+    cleaned = remove_repeated_lines(spark.createDataFrame(rows, DOCS), gram_lines, window, common_docs=1000)
+    expected = in_order(brute_force(rows, gram_lines + window - 1, common_docs=1000))
+    assert rows_of(cleaned, "doc_id", "n_lines", "n_removed_lines", "kept_text") == expected
