@@ -47,9 +47,9 @@ class Rule(NamedTuple):
 
 
 def label_by_rules(pages: DataFrame, listed: Sequence[Rule]) -> DataFrame:
-    """``url`` and ``blocked``: whether a listed rule blocks it. What the list does not cover counts as not blocked."""
+    """``url`` and ``blocked``: whether a listed rule blocks it. It is null where no rule fits, as nothing is known."""
     rule = _listed_rule(listed)
-    return _parsed(pages).select("row.url", rule["verdict"].eqNullSafe(BLOCK).alias("blocked"))
+    return _parsed(pages).select("row.url", (rule["verdict"] == BLOCK).alias("blocked"))
 
 
 @stored_step

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from reelatlas.llm.queries import URL_RULES, url_verdicts
-from reelatlas.llm.urls import judge_urls, mine_block_rules
+from reelatlas.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, mine_block_rules
 from tests.support import rows_of
 
 
@@ -75,6 +75,15 @@ def test_the_longest_listed_rule_wins_over_all_others(spark, mined):
     assert judged == [(n, "own", *case) for n, case in enumerate(cases)]
 
 
+def test_rules_mined_from_listed_urls_judge_the_unlisted_ones(spark):
+    listed = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "bets.example.org", "/")]
+    urls = [url for url, _, _ in made_up_urls(2, 600)]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    judged = judge_urls(pages, listed, mine_block_rules(label_by_rules(pages, listed))).where("rule IS NULL")
+    expected = sorted((url, BLOCK if "//bets." in url else ALLOW) for url in urls if ".io/" in url)
+    assert rows_of(judged, "url", "verdict") == expected
+
+
 def test_rules_mined_from_the_sample_pages_agree_with_the_list(spark, medium_dir):
     listed = url_verdicts(spark, medium_dir).where("rule IS NOT NULL").toPandas()
     assert (listed.mined_rule.notna() == (listed.verdict == "block")).mean() > 0.85
