@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import string
 import zlib
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -43,25 +45,37 @@ def label_by_patterns(docs: DataFrame) -> DataFrame:
     return with_fields(docs, F.struct(label("text").alias("spans")))
 
 
-def fit_pii_tagger(labelled: DataFrame, windows_per_stratum: int = 512, steps: int = 500, seed: int = 42) -> Weights:
+def fit_pii_tagger(
+    labelled: DataFrame, windows_per_stratum: int = 512, steps: int = 500, seed: int = 42, kinds: Sequence[str] = ()
+) -> Weights:
     """Train the tagger on rows of ``text`` and ``spans`` (kind, start and exclusive end in code points).
 
     Windows are cut from all rows, in strata: around the spans of each kind, around digits and @ signs that are no
     personal data, and anywhere. The first ``windows_per_stratum`` distinct windows of each stratum in hash order are
     the sample. Some are shown once more with letters in place of their spans, so that mere length is no sign of
     personal data. A null list has no spans. A span is ignored if it is null, has a null field, starts before 0 or is
-    empty, and so is one of another kind than ``KINDS``. Without any span, the tagger finds nothing.
+    empty. Without any span, the tagger finds nothing.
+
+    It learns the ``KINDS`` of the patterns and the further ``kinds`` given, such as names; other spans are ignored.
+    A kind may be found in mere letters if the sample has such a span of it.
     """
     require_columns(labelled, ["text", "spans"], "labelled texts")
-    windows = map_texts(labelled.select("text", "spans"), _training_windows, "stratum int, codes binary, tags binary")
+    names = list(dict.fromkeys([*KINDS, *kinds]))
+    cut = partial(_training_windows, names)
+    windows = map_texts(labelled.select("text", "spans"), cut, "stratum int, codes binary, tags binary")
     sample = sample_windows(windows, windows_per_stratum, seed).toArrow()
     sample = sample.sort_by([("stratum", "ascending"), ("rank", "ascending")])
     codes, tags = (
         np.frombuffer(b"".join(sample[name].to_pylist()), np.uint8).reshape(-1, _TRAINING_WINDOW).T
         for name in ("codes", "tags")
     )
-    decoys = np.where(tags > 0, tagger.character_codes(b"x"), codes)[:, ::_WINDOWS_PER_DECOY]
-    return tagger.train(np.c_[codes, decoys], np.c_[tags, np.zeros_like(decoys)], len(KINDS), steps, seed)
+    in_letters = _kinds_in_letters(codes, tags, len(names))
+    replaced = np.r_[False, np.repeat(~in_letters, 2)][tags]
+    letters = np.random.default_rng(seed).choice(tagger.character_codes(string.ascii_lowercase.encode()), codes.shape)
+    decoys = np.where(replaced, letters, codes)[:, ::_WINDOWS_PER_DECOY]
+    decoy_tags = np.where(replaced, 0, tags)[:, ::_WINDOWS_PER_DECOY]
+    weights = tagger.train(np.c_[codes, decoys], np.c_[tags, decoy_tags], len(names), steps, seed)
+    return weights | {"kinds": np.array(names), "in_letters": in_letters}
 
 
 @stored_step
@@ -101,7 +115,7 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def tagged_spans(weights: Weights, texts: pa.Array) -> list[list[Span]]:
-    """The spans that the tagger finds in each text, except those of mere letters, which fit none of the kinds."""
+    """The spans that the tagger finds in each text; in mere letters, only of kinds that were labelled so."""
     coded = [tagger.character_codes(text) for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
     lengths = np.array([len(codes) for codes in coded])
     n_windows = -(-lengths // _CORE)
@@ -128,7 +142,7 @@ def tagged_spans(weights: Weights, texts: pa.Array) -> list[list[Span]]:
     firsts = run_starts(kinds, opens, inside - np.arange(len(inside)))
     found = [[] for _ in coded]
     for first, length in zip(firsts, np.diff(np.r_[firsts, len(inside)]).tolist()):
-        if tagger.has_digit_or_mark(row[inside[first] : inside[first] + length]):
+        if weights["in_letters"][kinds[first]] or tagger.has_digit_or_mark(row[inside[first] : inside[first] + length]):
             text = np.searchsorted(begins, inside[first], "right") - 1
             start = int(inside[first] - begins[text])
             found[text].append(Span(start, int(kinds[first]), start + length))
@@ -138,7 +152,8 @@ def tagged_spans(weights: Weights, texts: pa.Array) -> list[list[Span]]:
 def _find(weights: Weights, texts: pa.Array) -> pa.Array:
     base = _pattern_spans(texts, check_luhn=True)
     merged = [sorted([*known, *_beyond(known, tagged)]) for known, tagged in zip(base, tagged_spans(weights, texts))]
-    return pa.StructArray.from_arrays([_to_arrow(base), _to_arrow(merged)], ["base_spans", "spans"])
+    columns = [_to_arrow(base), _to_arrow(merged, weights["kinds"].tolist())]
+    return pa.StructArray.from_arrays(columns, ["base_spans", "spans"])
 
 
 def _beyond(known: list[Span], tagged: list[Span]) -> list[Span]:
@@ -154,11 +169,21 @@ def _pattern_spans(texts: pa.Array, check_luhn: bool) -> list[list[Span]]:
     return [pattern_spans(texts[n].as_py(), check_luhn) if may_hold else [] for n, may_hold in enumerate(suspect)]
 
 
-def _to_arrow(found: list[list[Span]]) -> pa.Array:
-    return pa.array([[(KINDS[span.kind], span.start, span.end) for span in spans] for spans in found], _ARROW_SPANS)
+def _to_arrow(found: list[list[Span]], names: Sequence[str] = KINDS) -> pa.Array:
+    return pa.array([[(names[span.kind], span.start, span.end) for span in spans] for spans in found], _ARROW_SPANS)
+
+
+def _kinds_in_letters(codes: np.ndarray, tags: np.ndarray, n_kinds: int) -> np.ndarray:
+    """Whether each kind has a span without digits and marks. Spans that a window cuts off do not count."""
+    in_letters = np.zeros(n_kinds, bool)
+    for start, window in np.argwhere(tags % 2):
+        others = np.flatnonzero(tags[start + 1 :, window] != tags[start, window] + 1)
+        if len(others) and not tagger.has_digit_or_mark(codes[start : start + 1 + others[0], window]):
+            in_letters[tags[start, window] // 2] = True
+    return in_letters
 
 
-def _training_windows(labelled: pa.RecordBatch) -> pa.RecordBatch:
+def _training_windows(names: list[str], labelled: pa.RecordBatch) -> pa.RecordBatch:
     strata, windows, window_tags = [], [], []
     suspect = pc.match_substring_regex(labelled["text"], _SUSPECT).to_pylist()
     texts = labelled["text"].cast(pa.binary()).to_pylist()
@@ -167,15 +192,15 @@ def _training_windows(labelled: pa.RecordBatch) -> pa.RecordBatch:
             continue
         codes, draw = tagger.character_codes(text), zlib.crc32(text)
         tags = np.zeros_like(codes)
-        centres = [(len(KINDS), draw % len(codes))]
+        centres = [(len(names), draw % len(codes))]
         for start, end, name in _usable(spans, len(codes)):
-            if name in KINDS:
-                kind = KINDS.index(name)
+            if name in names:
+                kind = names.index(name)
                 tags[start], tags[start + 1 : end] = 2 * kind + 1, 2 * kind + 2
                 centres.append((kind, (start + end) // 2))
         if has_digits:
             harmless = [match.start() for match in re.finditer(_SUSPECT, text.decode()) if not tags[match.start()]]
-            centres += [(len(KINDS) + 1, harmless[draw % len(harmless)])] if harmless else []
+            centres += [(len(names) + 1, harmless[draw % len(harmless)])] if harmless else []
 
         margin = bytes(_TRAINING_WINDOW)
         codes, tags = margin + codes.tobytes() + margin, margin + tags.tobytes() + margin

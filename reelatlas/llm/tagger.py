@@ -16,26 +16,31 @@ import numpy as np
 
 from reelatlas.llm.learning import Weights, descend, random_weights
 
-# Characters are read by kind. Kind 0 is white space, which also pads windows; the last is everything not listed.
+# A character's code is its first byte in UTF-8, except that the space has code 0, which also pads windows.
+_CODES = bytes.maketrans(b" \0", b"\0 ")
+# Its embedding is that of its kind plus its own, so a rare one still has a shape. The last kind is all the rest.
 _KINDS = [string.whitespace, string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
-_CHARACTER_KINDS = bytes(
-    next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in range(256)
+_KIND_OF_CODE = np.array(
+    [next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in _CODES]
 )
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _EMBEDDING, _HIDDEN = 7, 8
 _WINDOWS_PER_STEP, _RATE = 48, 0.03
+# A character has far fewer examples than its kind, so its own embedding moves more slowly.
+_OWN_SCALE = 0.3
 # A gate is half open at 0 and never opens fully. Cells thus stay bounded in windows longer than those of training.
 _GATE_SLOPE, _WIDEST_OPENING = 0.2, 0.95
 
 
 def character_codes(text: bytes) -> np.ndarray:
-    """The kind of each code point of a text in UTF-8."""
-    return np.frombuffer(text.translate(_CHARACTER_KINDS, _CONTINUATION_BYTES), np.uint8)
+    """The code of each character of a text in UTF-8."""
+    return np.frombuffer(text.translate(_CODES, _CONTINUATION_BYTES), np.uint8)
 
 
 def has_digit_or_mark(codes: np.ndarray) -> bool:
-    return bool(((codes >= _KINDS.index(string.digits)) & (codes < len(_KINDS))).any())
+    kinds = _KIND_OF_CODE[codes]
+    return bool(((kinds >= _KINDS.index(string.digits)) & (kinds < len(_KINDS))).any())
 
 
 def train(codes: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, seed: int) -> Weights:
@@ -44,6 +49,7 @@ def train(codes: np.ndarray, tags: np.ndarray, n_kinds: int, steps: int, seed: i
     start = random_weights(random, gates=(2, 4 * _HIDDEN, _EMBEDDING + _HIDDEN + 1))
     start["gates"][:, _HIDDEN : 2 * _HIDDEN, -1] = 1
     start["embedding"] = random.normal(size=(_EMBEDDING, len(_KINDS) + 1)).astype(np.float32)
+    start["characters"] = np.zeros((_EMBEDDING, len(_CODES)), np.float32)
     start["output"] = np.zeros((2, n_tags, _HIDDEN), np.float32)
     start["output_bias"] = np.eye(n_tags, 1, dtype=np.float32)
     start["transitions"] = np.zeros((n_tags, n_tags), np.float32)
@@ -63,6 +69,7 @@ def emissions(weights: Weights, codes: np.ndarray, tape: list | None = None) ->
     folded = weights["gates"].copy()
     folded[:, : 3 * _HIDDEN] *= _GATE_SLOPE
     folded[:, : 3 * _HIDDEN, -1] += 0.5
+    embedding = weights["embedding"].take(_KIND_OF_CODE, axis=1) + _OWN_SCALE * weights["characters"]
     inputs = np.zeros((2, _EMBEDDING + _HIDDEN + 1, n_windows), dtype)
     inputs[:, -1] = 1
     hidden, gates = inputs[:, _EMBEDDING:-1], np.empty((2, 4 * _HIDDEN, n_windows), dtype)
@@ -73,7 +80,7 @@ def emissions(weights: Weights, codes: np.ndarray, tape: list | None = None) ->
 
     for step in range(length):
         for direction, place in enumerate((step, -1 - step)):
-            weights["embedding"].take(codes[place], axis=1, out=inputs[direction, :_EMBEDDING], mode="wrap")
+            embedding.take(codes[place], axis=1, out=inputs[direction, :_EMBEDDING], mode="wrap")
         np.matmul(folded, inputs, out=gates)
         openings.clip(0, _WIDEST_OPENING, out=openings)
         _softsign(content, content, spare)
@@ -136,9 +143,11 @@ def loss_and_gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) ->
         d_hidden, d_cell = d_inputs[step, :, _EMBEDDING:-1], d_cell * forget[step]
 
     d_embedded = (d_inputs[:, 0, :_EMBEDDING] + d_inputs[::-1, 1, :_EMBEDDING]).swapaxes(0, 1)
+    d_codes = np.array([np.bincount(codes.ravel(), row.ravel(), len(_CODES)) for row in d_embedded])
     slopes = {
         "gates": (d_gates @ inputs.mT).sum(axis=0),
-        "embedding": np.array([np.bincount(codes.ravel(), row.ravel(), len(_KINDS) + 1) for row in d_embedded]),
+        "embedding": np.array([np.bincount(_KIND_OF_CODE, row) for row in d_codes]),
+        "characters": _OWN_SCALE * d_codes,
         "output": (d_output @ (show * squashed).mT).sum(axis=0),
         "output_bias": d_scores.sum(axis=(0, 2))[:, None],
         "transitions": d_transitions,

@@ -108,6 +108,21 @@ def test_broken_spans_are_ignored_and_unsorted_ones_are_all_redacted(spark):
     np.testing.assert_equal(fit_pii_tagger(labelled, steps=3), fit_pii_tagger(clean, steps=3))
 
 
+def test_cue_words_names_and_spelled_out_addresses_are_learnt(spark):
+    def example(seed):
+        draw = random.Random(seed)
+        name, number = "".join(draw.choices("abcdefghijklmnop", k=5)), str(draw.randrange(10**6, 10**7))
+        cases = [("tel", number, "phone"), ("lot", number, None), ("dear", name.title(), "name")]
+        cue, data, kind = [*cases, ("write:", f"{name} at mail dot com", "email")][seed % 4]
+        before = f"{prose(seed, 12)} {cue} "
+        return f"{before}{data}, {prose(-seed, 12)}", [(kind, len(before), len(before) + len(data))] if kind else []
+
+    labelled = spark.createDataFrame(list(map(example, range(800))), f"text string, spans {SPANS}")
+    unseen = dict(map(example, range(1000, 1200)))
+    found = find_pii(spark.createDataFrame(list(enumerate(unseen)), DOCS), fit_pii_tagger(labelled, kinds=["name"]))
+    assert np.mean([spans == unseen[text] for text, spans in rows_of(found, "text", "spans")]) >= 0.97
+
+
 def test_decoding_finds_the_best_of_all_paths():
     random = np.random.default_rng(0)
     scores, transitions = random.normal(size=(5, 3, 300)), random.normal(size=(3, 3))
