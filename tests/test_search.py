@@ -198,3 +198,12 @@ def test_the_exact_search_does_not_shuffle_a_text_once_per_term(spark, rows_sent
     rows = as_rows(spark, matrix, sparse=True)
     assert_same_rows(nearest(rows, rows, 5, Sizes(cell_rows=8, scan_pairs=0)).collect(), brute_force(matrix, 5))
     assert sum(rows_sent_to_tiles) <= 9 * len(matrix)
+
+
+def test_the_approximate_search_does_not_shuffle_a_text_once_per_probed_cell(spark, rows_sent_to_tiles):
+    matrix = long_texts(900)
+    rows = as_rows(spark, matrix, sparse=True)
+    found = approximate_nearest(rows, rows, 5, sizes=Sizes(cell_rows=16, sample_rows=64)).collect()
+    hits = {row[:2] for row in found} & {row[:2] for row in brute_force(matrix, 5)}
+    assert len(found) == 5 * len(matrix) and len(hits) >= 0.9 * len(found)
+    assert max(rows_sent_to_tiles) == len(matrix)
