@@ -194,6 +194,14 @@ def test_the_allowed_error_alone_decides_the_number_of_anchors(spark, small_dir)
     assert score_map(vectors, positions.orderBy("film_id").limit(28), 14)[1:] == (None, None)
 
 
+def test_scoring_copies_no_text_vector_into_tiles(spark, rows_sent_to_tiles):
+    angle = "id * id / 2000"
+    vector = f"named_struct('indices', array(0, 1), 'weights', array(cos({angle}), sin({angle}))) AS vector"
+    films = spark.range(1, 41).selectExpr("id AS film_id", vector, f"{angle} AS x", "0D AS y")
+    assert score_map(films.select("film_id", "vector"), films.drop("vector"), 1) == (40, 1.0, 1.0)
+    assert not rows_sent_to_tiles
+
+
 def test_the_search_prefers_settings_that_work(spark, tiny_dir):
     trials = layout_parameter_search(spark, tiny_dir, neighbour_counts=[2, 10], min_dists=[0.1]).toPandas()
     choices = sorted(zip(trials.neighbours, trials.seed, trials.chosen))
