@@ -6,6 +6,8 @@ import pytest
 
 from reelatlas import Settings
 from reelatlas.operators import feeds
+from reelatlas.operators.numbering import sorted_chunks
+from reelatlas.operators.records import text_history
 from reelatlas.operators.tfidf import TextModel
 from reelatlas.plans import catalog, lookups, maps, records
 from reelatlas.sources.pages import decode_responses, page_records
@@ -60,3 +62,20 @@ def test_tiles_are_shuffled_once_and_nothing_is_joined_pair_by_pair(spark, tiny_
     plan = plan_of(maps.map_neighbours(spark, tiny_dir))
     assert plan.count("shufflepartitionidpassthrough") == 2 and steps(plan, "Exchange") == 3
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+def test_the_history_sorts_no_texts(spark, monkeypatch):
+    sorted_bytes = []
+
+    def measured(rows, order):
+        sorted_bytes.append(rows.toArrow().nbytes)
+        return sorted_chunks(rows, order)
+
+    monkeypatch.setattr("reelatlas.operators.records.sorted_chunks", measured)
+    texts = ["IF(id < 50, NULL, '') AS title", "repeat('a', 5000) AS overview"]
+    log = spark.range(100).selectExpr("1L AS film_id", "id AS record_id", "id AS fetched_at", *texts)
+    assert sorted(map(tuple, text_history(log.union(log)).collect())) == [
+        (1, 1, None, "a" * 5000, 0, 50, 50),
+        (1, 2, "", "a" * 5000, 50, None, 50),
+    ]
+    assert 0 < sum(sorted_bytes) < 100 * 100
