@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelatlas.kernels.arrays import from_matrix
+from reelatlas.kernels.distances import find_nearest_in_cells
 from reelatlas.kernels.routing import to_children_in_reach
 from reelatlas.operators.grouping import HotKeys
 from reelatlas.search import Sizes, approximate_nearest, nearest
@@ -207,3 +208,20 @@ def test_the_approximate_search_does_not_shuffle_a_text_once_per_probed_cell(spa
     hits = {row[:2] for row in found} & {row[:2] for row in brute_force(matrix, 5)}
     assert len(found) == 5 * len(matrix) and len(hits) >= 0.9 * len(found)
     assert max(rows_sent_to_tiles) == len(matrix)
+
+
+@pytest.mark.parametrize("search", [nearest, approximate_nearest])
+def test_a_large_search_copies_no_text_into_tiles(spark, rows_sent_to_tiles, search):
+    matrix = long_texts(400)
+    rows = as_rows(spark, matrix, sparse=True)
+    found = search(rows, rows, 3, sizes=Sizes(tile_rows=100, cell_rows=16, sample_rows=48, scan_pairs=0)).collect()
+    hits = {row[:2] for row in found} & {row[:2] for row in brute_force(matrix, 3)}
+    assert len(found) == 3 * len(matrix) and len(hits) >= (1 if search is nearest else 0.9) * len(found)
+    assert not rows_sent_to_tiles
+
+
+def test_a_pack_gives_a_query_one_list_however_many_cells_it_probes():
+    matrix, ids = awkward_texts(), np.arange(600)
+    rows = pa.table({"id": ids, "vector": from_matrix(matrix, True), "group": ids, "tie": 0.0 * ids, "cell": ids % 9})
+    found = find_nearest_in_cells(rows.append_column("cells", pa.array([[*range(9)]] * 600)), rows, 5)
+    assert_same_rows([tuple(hit.values()) for hit in found.drop_columns("tie").to_pylist()], brute_force(matrix, 5))
