@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,10 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Thousands of tiny jobs end before optimised code pays for its compilation.
-    session = build_session(local_cores=8, options={"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
+    options = {"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}
+    session = build_session(local_cores=8, options=options | {"spark.local.dir": str(tmp_path_factory.mktemp("spark"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -55,6 +58,30 @@ def rows_sent_to_tiles(monkeypatch):
     return sent
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that runs a step and tells how many bytes of shuffle files it wrote."""
+    folder = Path(spark.sparkContext.getConf().get("spark.local.dir"))
+
+    def files():
+        return set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+    def measure(step):
+        earlier, sizes, done = files(), {}, False
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(step)
+            # Spark removes the files of finished jobs at any time, so they are watched while the step runs.
+            while not done:
+                done = wait([running], timeout=0.2).done
+                for file in files() - earlier - sizes.keys():
+                    with suppress(FileNotFoundError):
+                        sizes[file] = file.stat().st_size
+        running.result()
+        return sum(sizes.values())
+
+    return measure
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small partitions, so that small inputs cross partition borders too."""

@@ -225,3 +225,9 @@ def test_a_pack_gives_a_query_one_list_however_many_cells_it_probes():
     rows = pa.table({"id": ids, "vector": from_matrix(matrix, True), "group": ids, "tie": 0.0 * ids, "cell": ids % 9})
     found = find_nearest_in_cells(rows.append_column("cells", pa.array([[*range(9)]] * 600)), rows, 5)
     assert_same_rows([tuple(hit.values()) for hit in found.drop_columns("tie").to_pylist()], brute_force(matrix, 5))
+
+
+def test_copies_are_dropped_without_shuffling_their_vectors(spark, shuffled_bytes):
+    rows = as_rows(spark, long_texts(500, width=1500), sparse=True)
+    one_copy = shuffled_bytes(rows.repartition(1).collect)
+    assert shuffled_bytes(lambda: nearest(rows, rows, 1, Sizes(cell_rows=64, scan_pairs=0)).collect()) < 3.7 * one_copy
