@@ -89,3 +89,12 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join small tables by shuffle, as large ones would be."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
