@@ -3,11 +3,15 @@
 import numpy as np
 import pyarrow as pa
 
+from reelatlas.kernels.forces import Sweep, move_block
 from reelatlas.kernels.parcels import from_parcels, to_parcels
+from reelatlas.operators import layout
 from reelatlas.operators.starts import spectral_start
 from reelatlas.sources.scratch import materialize
 from tests.support import rows_of
 
+SWEEP = Sweep(range(3), 3, 300, 1.5, 0.9, 1)
+
 
 def complete_graph(spark, n):
     pairs = spark.range(n * n).selectExpr(f"id div {n} AS src", f"id % {n} AS dst").where("src != dst")
@@ -33,3 +37,18 @@ def test_the_spectral_start_does_not_depend_on_its_tiles(spark):
     graph = complete_graph(spark, 30)
     whole, tiled = (rows_of(spectral_start(graph, 1, tolerance=2, tile_links=links)) for links in (900, 100))
     assert whole == tiled
+
+
+def test_a_sweep_sends_a_block_few_bytes_per_point(spark, shuffled_bytes, no_broadcasts):
+    ends = ["id % 2000 AS src", "pmod(hash(id), 2000L) AS dst"]
+    exchange = layout._plan_exchange(spark.range(200_000).selectExpr(*ends, "0.5d AS weight", "int(id % 40) AS block"))
+    positions = spark.range(2000).selectExpr("id", "sin(id) AS x", "cos(id) AS y")
+    assert shuffled_bytes(layout._run_sweep(positions, exchange, SWEEP).collect) < 12 * exchange.needs.count()
+
+
+def test_a_sweep_in_parcels_moves_points_exactly_as_on_plain_rows(spark):
+    edges = complete_graph(spark, 300).selectExpr("*", "0 AS block")
+    positions = spark.range(300).selectExpr("id", "sin(id) AS x", "cos(id) AS y")
+    moved = layout._run_sweep(positions, layout._plan_exchange(edges), SWEEP).toArrow().sort_by("id")
+    expected = move_block(edges.toArrow(), positions.selectExpr("*", "true AS landmark").toArrow(), SWEEP)
+    assert moved.to_pydict() == expected.drop_columns("edges").to_pydict()
