@@ -2,12 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from reelatlas.kernels.arrays import from_matrix
 from reelatlas.kernels.forces import Sweep, move_block
 from reelatlas.kernels.parcels import from_parcels, to_parcels
 from reelatlas.operators import layout
 from reelatlas.operators.starts import spectral_start
+from reelatlas.settings import YEAR_END
 from reelatlas.sources.scratch import materialize
+from reelatlas.sources.workspace import Workspace
 from tests.support import rows_of
 
 SWEEP = Sweep(range(3), 3, 300, 1.5, 0.9, 1)
@@ -18,6 +22,12 @@ def complete_graph(spark, n):
     return materialize(pairs.selectExpr("*", "abs(sin(src * dst + 1)) AS weight"))
 
 
+def long_vectors(spark, n):
+    matrix = np.random.default_rng(0).random((n, 200))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    return materialize(spark.createDataFrame(pa.table({"film_id": np.arange(n), "vector": from_matrix(matrix, True)})))
+
+
 def test_parcels_give_back_their_rows():
     columns = [("id", "i8"), ("x", "f8")]
     rows = pa.table({"key": [1, 0, 1, 1], "id": [2**63 - 1, 7, -(2**63), -(2**63)], "x": [np.inf, 0.1, 1e-300, -3.0]})
@@ -52,3 +62,19 @@ def test_a_sweep_in_parcels_moves_points_exactly_as_on_plain_rows(spark):
     moved = layout._run_sweep(positions, layout._plan_exchange(edges), SWEEP).toArrow().sort_by("id")
     expected = move_block(edges.toArrow(), positions.selectExpr("*", "true AS landmark").toArrow(), SWEEP)
     assert moved.to_pydict() == expected.drop_columns("edges").to_pydict()
+
+
+def test_the_distinct_vectors_of_a_map_are_found_without_shuffling_them(spark, shuffled_bytes, monkeypatch):
+    vectors, workspace = long_vectors(spark, 500), Workspace(spark)
+    films = vectors.union(vectors.where("film_id < 9").selectExpr("film_id + 500", "vector"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    def first_stage():
+        with pytest.raises(InterruptedError):
+            layout.TextGraph.build(films, YEAR_END, workspace)
+
+    monkeypatch.setattr(layout, "count_sides", stop)
+    assert shuffled_bytes(first_stage) < 0.2 * shuffled_bytes(films.repartition(1).collect)
+    assert sorted(row.film_id for row in workspace.read("distinct_vectors").collect()) == list(range(500))
