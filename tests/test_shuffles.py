@@ -78,3 +78,9 @@ def test_the_distinct_vectors_of_a_map_are_found_without_shuffling_them(spark, s
     monkeypatch.setattr(layout, "count_sides", stop)
     assert shuffled_bytes(first_stage) < 0.2 * shuffled_bytes(films.repartition(1).collect)
     assert sorted(row.film_id for row in workspace.read("distinct_vectors").collect()) == list(range(500))
+
+
+def test_stored_ids_take_little_more_room_than_their_digits(spark):
+    ids = spark.range(0, 100_000, 1, 1).selectExpr("pmod(xxhash64(id), 1000000) AS dst")
+    for table in (materialize(ids), Workspace(spark).publish("ids", ids)):
+        assert table.selectExpr("max(_metadata.file_size)").first()[0] < 4 * 100_000
