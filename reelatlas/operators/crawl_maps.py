@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from reelatlas.functions.geometry import rounded
+from reelatlas.functions.expressions import let
+from reelatlas.functions.geometry import DECIMALS, rounded
 from reelatlas.functions.text import tokenize
 from reelatlas.functions.vectors import array_sum
 from reelatlas.kernels.forces import Sweep
@@ -81,14 +82,25 @@ def answers(films: DataFrame) -> DataFrame:
     film, has_title = F.struct("row_idx", "film_id", "title", "cluster", "x", "y"), F.col("title").isNotNull()
     candidates = F.collect_list(F.when(F.col("category") == RECENT, film)).over(Window.partitionBy("crawl_id"))
     anchor = F.when(has_title, F.min(film).over(Window.partitionBy("crawl_id", "title")))
-    known = films.withColumns({"candidates": candidates, "anchor": anchor})
+    # The anchors come first, so that no sort has to carry every row's copy of the candidates.
+    known = films.withColumn("anchor", anchor).withColumn("candidates", candidates)
 
-    def measured(other: Column) -> Column:
+    def distance(other: Column) -> Column:
         across, up = other.x - F.col("anchor.x"), other.y - F.col("anchor.y")
-        return F.struct(rounded(F.sqrt(across * across + up * up)).alias("distance"), other.alias("film"))
+        return F.when(~other["title"].eqNullSafe(F.col("title")), F.sqrt(across * across + up * up))
+
+    def closest(distances: Column) -> Column:
+        def among_nearest(least: Column) -> Column:
+            # Rounding is slow, and only distances next to the least one can tie with it.
+            near = F.filter("candidates", lambda _, place: distances[place] <= least + 2 * 10.0**-DECIMALS)
+            return F.array_min(F.transform(near, measured))
+
+        return let(F.array_min(distances), among_nearest)
+
+    def measured(other: Column) -> Column:
+        return F.struct(rounded(distance(other)).alias("distance"), other.alias("film"))
 
-    others = F.filter("candidates", lambda other: has_title & ~other["title"].eqNullSafe(F.col("title")))
-    return known.withColumn("match", F.array_min(F.transform(others, measured))).select(
+    return known.withColumn("match", let(F.transform("candidates", distance), closest)).select(
         *("crawl_id", "film_id", "row_idx", "title", "category", "x", "y", "cluster"),
         F.col("anchor.film_id").alias("anchor_id"),
         F.col("match.film.film_id").alias("match_id"),
