@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelatlas.kernels.distances import locate_nearest
+from reelatlas.kernels.packs import on_pack_pairs, pack_batches
 from reelatlas.search import Sizes
 
 
@@ -33,3 +34,11 @@ def test_calibration_does_not_make_a_whole_pack_dense():
     hits, peak = with_peak(lambda: locate_nearest(queries, pack, 1))
     assert hits.sort_by("distance")["dst_payload"][:2].to_pylist() == [5, 60_000 % 64]
     assert peak < 40e6
+
+
+def test_a_pair_of_packs_is_opened_without_a_copy():
+    rows = full_pack()
+    (packed,) = pack_batches(rows.to_batches(), len(rows))
+    pair = pa.record_batch({"queries": packed["pack"], "candidates": packed["pack"]})
+    opened, peak = with_peak(lambda: list(on_pack_pairs([pair], lambda _, candidates: candidates)))
+    assert pa.Table.from_batches(opened) == rows and peak < 1e6
