@@ -9,8 +9,9 @@ from reelatlas.kernels.forces import Sweep, move_block
 from reelatlas.kernels.parcels import from_parcels, to_parcels
 from reelatlas.operators import layout
 from reelatlas.operators.starts import spectral_start
+from reelatlas.operators.trust import score_map
 from reelatlas.settings import YEAR_END
-from reelatlas.sources.scratch import materialize
+from reelatlas.sources.scratch import materialize, scratch_scope
 from reelatlas.sources.workspace import Workspace
 from tests.support import rows_of
 
@@ -84,3 +85,11 @@ def test_stored_ids_take_little_more_room_than_their_digits(spark):
     ids = spark.range(0, 100_000, 1, 1).selectExpr("pmod(xxhash64(id), 1000000) AS dst")
     for table in (materialize(ids), Workspace(spark).publish("ids", ids)):
         assert table.selectExpr("max(_metadata.file_size)").first()[0] < 4 * 100_000
+
+
+def test_scoring_a_map_leaves_no_tables_behind(spark):
+    points = spark.range(50).selectExpr("id AS film_id", "sin(id) AS x", "cos(id) AS y")
+    vectors = long_vectors(spark, 60)
+    with scratch_scope() as left:
+        assert score_map(vectors, points, 3).n_films == 50
+    assert not left
