@@ -93,3 +93,11 @@ def test_scoring_a_map_leaves_no_tables_behind(spark):
     with scratch_scope() as left:
         assert score_map(vectors, points, 3).n_films == 50
     assert not left
+
+
+@pytest.mark.parametrize("end", ["src", "dst"])
+def test_a_sweep_merges_positions_only_if_blocks_share_a_point(spark, end):
+    exchange = layout._plan_exchange(complete_graph(spark, 20).selectExpr("*", f"int({end} % 2) AS block"))
+    moved = layout._run_sweep(spark.range(20).selectExpr("id", "sin(id) AS x", "cos(id) AS y"), exchange, SWEEP)
+    assert sorted(row.id for row in moved.collect()) == list(range(20))
+    assert ("Aggregate" in moved._jdf.queryExecution().optimizedPlan().toString()) == (end == "dst")
