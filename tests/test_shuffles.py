@@ -79,6 +79,7 @@ def test_the_distinct_vectors_of_a_map_are_found_without_shuffling_them(spark, s
     monkeypatch.setattr(layout, "count_sides", stop)
     assert shuffled_bytes(first_stage) < 0.2 * shuffled_bytes(films.repartition(1).collect)
     assert sorted(row.film_id for row in workspace.read("distinct_vectors").collect()) == list(range(500))
+    assert "vector" not in workspace.read("distinct_vectors").columns
 
 
 def test_stored_ids_take_little_more_room_than_their_digits(spark):
